@@ -10,14 +10,16 @@ from pyspark.sql.types import IntegralType
 
 from tallyhouse.controls.catalog import LAYER_OF_RELATION
 from tallyhouse.controls.rules import ERROR, PASS, WARN, Control, Failures, Probe, Relations
-from tallyhouse.operators.frames import small_table, stack
+from tallyhouse.functions.columns import text_literal
+from tallyhouse.operators.frames import spread_rows, stack
 
 log = logging.getLogger(__name__)
 
-_IDENTITY = "layer string, relation string, control string, column_name string, severity string"
-REPORT_SCHEMA = f"{_IDENTITY}, rows_checked bigint, failures bigint, status string"
-
-_OBSERVATION = "(check_no, number, text, is_parent)"
+_IDENTITY = ("layer", "relation", "control", "column_name", "severity")
+REPORT_SCHEMA = (
+    "layer string, relation string, control string, column_name string, severity string, "
+    "rows_checked bigint, failures bigint, status string"
+)
 
 
 class ControlFailure(RuntimeError):
@@ -31,43 +33,34 @@ def run_controls(controls: Sequence[Control], relations: Relations) -> DataFrame
     value) pairs, and one aggregation counts those of all relations. Parents and children meet in
     that aggregation instead of a join, so a hot value shrinks to a count before the shuffle.
     """
-    checked = list(dict.fromkeys(control.relation for control in controls))
-    row_count_no = {name: len(controls) + n for n, name in enumerate(checked)}
+    # Checks are numbered: first the controls, then a row count for each checked relation.
+    checked = dict.fromkeys(control.relation for control in controls)
+    row_count_no = {name: check_no for check_no, name in enumerate(checked, len(controls))}
 
     probes: dict[str, list[tuple[int, Probe]]] = defaultdict(list)
     observations = []
     for name, check_no in row_count_no.items():
-        probes[name].append((check_no, Probe(name, "true")))
+        probes[name].append((check_no, Probe(name)))
     for check_no, control in enumerate(controls):
         for probe in control.probes():
             probes[probe.relation].append((check_no, probe))
         if not control.probes():
-            every_row = [(check_no, Probe(control.relation, "true"))]
+            every_row = [(check_no, Probe(control.relation))]
             observations.append(_observe(control.violations(relations), every_row))
     observations += [_observe(relations[name], wanted) for name, wanted in probes.items()]
-    # One row per check.
-    tallies = F.broadcast(_tally(stack(observations)))
-
-    declared = small_table(
-        tallies.sparkSession,
-        [
-            (LAYER_OF_RELATION.get(c.relation), c.relation, c.name, c.column, c.severity)
-            + (c.counts.value, check_no, row_count_no[c.relation])
-            for check_no, c in enumerate(controls)
-        ],
-        f"{_IDENTITY}, counts string, check_no int, row_count_no int",
-    )
-    chosen_count = " ".join(f"WHEN '{kind}' THEN own.{kind}" for kind in Failures)
-    return (
-        declared.join(tallies.alias("own"), "check_no", "left")
-        .join(tallies.alias("size"), F.expr("row_count_no = size.check_no"), "left")
-        .selectExpr(
-            *declared.columns[:5],
-            f"coalesce(size.{Failures.ROWS}, 0) AS rows_checked",
-            f"coalesce(CASE counts {chosen_count} END, 0) AS failures",
-        )
-        .withColumn("status", F.expr(f"if(failures = 0, '{PASS}', severity)"))
+
+    def report_row(check_no: int, control: Control) -> list[str]:
+        layer = LAYER_OF_RELATION.get(control.relation, "other")
+        identity = (layer, control.relation, control.name, control.column, control.severity)
+        rows_checked = _tallied(row_count_no[control.relation], Failures.ROWS)
+        return [*map(text_literal, identity), rows_checked, _tallied(check_no, control.counts)]
+
+    report = spread_rows(
+        _tally(stack(observations)),
+        [report_row(check_no, control) for check_no, control in enumerate(controls)],
+        [*_IDENTITY, "rows_checked", "failures"],
     )
+    return report.selectExpr("*", f"if(failures = 0, '{PASS}', severity) AS status")
 
 
 def verdict(results: Iterable[Row]) -> str:
@@ -88,27 +81,34 @@ def control_label(result: Row) -> str:
 
 def _observe(rows: DataFrame, probes: Sequence[tuple[int, Probe]]) -> DataFrame:
     """One row per row and probe that selects it. Ids stay numbers; other values become text."""
-    cells = []
-    for check_no, probe in probes:
+
+    def observation(check_no: int, probe: Probe) -> list[str]:
         number = text = "NULL"
         if probe.column and isinstance(rows.schema[probe.column].dataType, IntegralType):
             number = probe.column
         elif probe.column:
             text = probe.column
-        cells.append(
-            f"if({probe.condition}, {check_no}, NULL), "
-            f"CAST({number} AS bigint), CAST({text} AS string), {probe.is_parent}"
-        )
-    stacked = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS {_OBSERVATION}")
-    return stacked.where("check_no IS NOT NULL")
+        selected = f"if({probe.condition}, {check_no}, NULL)"
+        return [selected, f"bigint({number})", f"string({text})", str(probe.is_parent)]
+
+    cells = [observation(check_no, probe) for check_no, probe in probes]
+    observed = spread_rows(rows, cells, ["check_no", "number", "text", "is_parent"])
+    return observed.where("check_no IS NOT NULL")
 
 
 def _tally(observations: DataFrame) -> DataFrame:
+    """One row, with the map ``tallies`` from each check to its counts of every kind."""
     per_value = observations.groupBy("check_no", "number", "text").agg(
         F.expr("count_if(NOT is_parent) AS n"), F.expr("bool_or(is_parent) AS has_parent")
     )
-    return per_value.groupBy("check_no").agg(
+    per_check = per_value.groupBy("check_no").agg(
         F.expr(f"sum(if(has_parent, 0, n)) AS {Failures.ROWS}"),
         F.expr(f"count_if(n > 0) AS {Failures.VALUES}"),
         F.expr(f"count_if(n > 1) AS {Failures.REPEATED_VALUES}"),
     )
+    entry = f"struct(check_no, struct({', '.join(Failures)}))"
+    return per_check.selectExpr(f"map_from_entries(collect_list({entry})) AS tallies")
+
+
+def _tallied(check_no: int, kind: Failures) -> str:
+    return f"coalesce(try_element_at(tallies, {check_no}).{kind}, 0)"

@@ -49,8 +49,8 @@ def mart_controls(
     spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:
     """Failures and status of the 16 mart controls, both reconciliations included."""
-    marts = Marts(Staging(spark, data_dir, with_deliveries=True), calendar)
-    return _report(MART_CONTROLS, {"fct_orders": marts.order_lines, **marts.by_name()})
+    marts = Marts(Staging(spark, data_dir, with_deliveries=True), calendar, read_orders_once=True)
+    return _report(MART_CONTROLS, {"fct_orders": marts.order_fact, **marts.by_name()})
 
 
 def _report(controls: Sequence[Control], relations: Relations) -> DataFrame:

@@ -14,6 +14,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import text_literal
 from tallyhouse.functions.metrics import BAD_VALUE
 from tallyhouse.functions.money import CENT, exceeds_tolerance, money, money_product, money_sum
 from tallyhouse.operators.frames import drill_across
@@ -46,7 +47,7 @@ class Probe:
     """
 
     relation: str
-    condition: str
+    condition: str = "true"
     column: str | None = None
     is_parent: bool = False
 
@@ -157,9 +158,7 @@ class AcceptedValues(Control):
 
     @property
     def _unlisted(self) -> str:
-        escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in self.values)
-        literals = ", ".join(f"'{value}'" for value in escaped)
-        return f"{self.column} NOT IN ({literals})"
+        return f"{self.column} NOT IN ({', '.join(map(text_literal, self.values))})"
 
 
 @dataclass(frozen=True, kw_only=True)

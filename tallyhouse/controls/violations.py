@@ -1,14 +1,17 @@
 """Work lists: the rows behind failing controls, over everything received so far."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.controls import catalog
-from tallyhouse.controls.rules import WARN, Control, NotNull, Relationship
+from tallyhouse.controls.rules import WARN, Control, NotNull, Relations, Relationship
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.models.marts import REVENUE_MART, SUBSCRIPTION_MART, Marts
 from tallyhouse.models.staging import Staging
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import spread_rows, stack
+from tallyhouse.operators.skew import lookup_join
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sources.schemas import date_column
 
@@ -34,14 +37,44 @@ def repeated_ids(received: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def broken_references(controls: Sequence[Relationship], relations: Relations) -> DataFrame:
+    """The violations of several relationship controls on ids, from one pass and one join."""
+    numbered = list(enumerate(controls))
+    key = ["control_no", "missing_value"]
+
+    def references(name: str) -> DataFrame:
+        row_id = relations[name].columns[0]
+        cells = [[str(n), c.column, row_id] for n, c in numbered if c.relation == name]
+        return spread_rows(relations[name], cells, [*key, "row_id"])
+
+    children = stack(map(references, dict.fromkeys(c.relation for c in controls)))
+    parents = stack(relations[c.parent].selectExpr(str(n), c.column).toDF(*key) for n, c in numbered)
+    labels = {
+        "relation": [c.relation for c in controls],
+        "column_name": [c.column for c in controls],
+        "severity": [c.severity for c in controls],
+    }
+    return lookup_join(children.dropna(subset=key), parents.distinct(), key, "left_anti").select(
+        *(F.get(F.lit(texts), "control_no").alias(name) for name, texts in labels.items()),
+        "row_id",
+        "missing_value",
+    )
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged row and required value that it lacks."""
     views = _received(spark, data_dir).views()
 
     def listing(control: Control) -> DataFrame:
         rows = control.violations(views)
-        row_date = F.col(date_column(rows.schema)).alias("row_date")
-        return rows.select(*_locate(control, rows), "customer_id", row_date)
+        return rows.selectExpr(
+            f"'{control.relation}' AS relation",
+            f"'{control.column}' AS column_name",
+            f"'{control.severity}' AS severity",
+            f"{rows.columns[0]} AS row_id",
+            "customer_id",
+            f"{date_column(rows.schema)} AS row_date",
+        )
 
     return stack(map(listing, REQUIRED_VALUES))
 
@@ -59,13 +92,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged row and customer, product, geo or order that it names in vain."""
-    views = _received(spark, data_dir).views()
-
-    def listing(control: Control) -> DataFrame:
-        rows = control.violations(views)
-        return rows.select(*_locate(control, rows), F.col(control.column).alias("missing_value"))
-
-    return stack(listing(c) for c in catalog.STAGING_CONTROLS if isinstance(c, Relationship))
+    references = [c for c in catalog.STAGING_CONTROLS if isinstance(c, Relationship)]
+    return broken_references(references, _received(spark, data_dir).views())
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +113,7 @@ def check_totals_reconcile(
 ) -> DataFrame:
     """Total revenue of the mart and of the order fact if they are over a cent apart, else no row."""
     marts = Marts(_received(spark, data_dir), calendar)
-    relations = {REVENUE_MART: marts.revenue(), "fct_orders": marts.order_lines}
+    relations = {REVENUE_MART: marts.revenue(), "fct_orders": marts.order_fact}
     return catalog.REVENUE_RECONCILES.violations(relations)
 
 
@@ -99,12 +127,3 @@ def check_mrr_ties(
 
 def _received(spark: SparkSession, data_dir: str) -> Staging:
     return Staging(spark, data_dir, with_deliveries=True)
-
-
-def _locate(control: Control, rows: DataFrame) -> list[Column]:
-    return [
-        F.lit(control.relation).alias("relation"),
-        F.lit(control.column).alias("column_name"),
-        F.lit(control.severity).alias("severity"),
-        F.col(rows.columns[0]).alias("row_id"),
-    ]

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import zero_if_null
@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import Calendar, month_start, months_apart
 from tallyhouse.functions.metrics import line_revenue
 from tallyhouse.functions.money import money_total
 from tallyhouse.models.staging import Staging
+from tallyhouse.operators.frames import drill_across
 from tallyhouse.policy import PEAK_MONTHS, REPORTING_CALENDAR
 
 # A channel's share of revenue is taken over this many months before the forecast starts.
@@ -54,20 +55,22 @@ def forecast_channel_revenue(lines: DataFrame, channels: DataFrame, horizon: Cal
 
     totals = monthly.groupBy("month_start").agg(F.sum(known).alias("revenue"))
     trend = fit_trend(totals, "revenue", horizon.first_month).select(F.struct("*")).scalar()
-    shares = monthly.groupBy("channel_id").agg(F.sum(recent).alias("recent_revenue"))
-    share = F.try_divide("recent_revenue", monthly.agg(F.sum(recent)).scalar())
+    own_recent = F.sum(recent).over(Window.partitionBy("channel_id"))
+    share = F.try_divide(own_recent, monthly.agg(F.sum(recent)).scalar())
 
     log_daily = (
         F.col("trend.intercept")
         + F.col("trend.slope") * months_apart(start, "month_start")
         + zero_if_null(F.when(_is_peak(), F.col("trend.log_uplift")))
     )
-    forecast = F.greatest(F.exp(log_daily) * _days_in_month() * share, F.lit(0.0))
+    forecast = F.greatest(F.exp(log_daily) * _days_in_month() * F.col("share"), F.lit(0.0))
+    wanted = channels.select(
+        "channel_id", F.explode(horizon.months()).alias("month_start"), F.lit(True).alias("wanted")
+    )
     return (
-        channels.select("channel_id", F.explode(horizon.months()).alias("month_start"))
-        .join(shares, "channel_id", "left")
-        .join(monthly, ["channel_id", "month_start"], "left")
-        .withColumn("trend", trend)
+        drill_across([wanted, monthly], ["channel_id", "month_start"])
+        .withColumns({"trend": trend, "share": share})
+        .where("wanted")
         .select(
             "channel_id",
             "month_start",

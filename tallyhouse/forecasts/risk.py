@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import cached
+from tallyhouse.session import checkpointed
 
 # Before any evidence, an attribute value is expected to move the log odds by about this much.
 # That keeps rare values near the average, and matters less the more examples there are.
@@ -34,16 +34,17 @@ def score_risk(
         numFeatures=_FEATURE_SLOTS,
     )
     label = F.col(outcome).cast("double").alias("label")
-    with cached(examples.groupBy(*features, label).count()) as cells:
-        (example_count,) = cells.agg(F.sum("count")).first()
-        if not example_count:
-            return subjects.withColumn("risk", F.lit(0.5))
-        model = LogisticRegression(
-            family="binomial",
-            weightCol="count",
-            regParam=1 / (PRIOR_SPREAD**2 * example_count),
-            standardization=False,
-        ).fit(hasher.transform(cells))
+    cells = checkpointed(examples.groupBy(*features, label).count())
+    (example_count,) = cells.agg(F.sum("count")).first()
+    if not example_count:
+        return subjects.withColumn("risk", F.lit(0.5))
+    model = LogisticRegression(
+        family="binomial",
+        weightCol="count",
+        regParam=1 / (PRIOR_SPREAD**2 * example_count),
+        standardization=False,
+        tol=1e-5,
+    ).fit(hasher.transform(cells))
     # Rounding hides the last digits, which depend on the order of floating-point sums.
     risk = F.round(F.get(vector_to_array("probability"), 1), _RISK_DECIMALS)
     return model.transform(hasher.transform(subjects)).select(*subjects.columns, risk.alias("risk"))

@@ -23,6 +23,7 @@ from tallyhouse.operators.periods import (
     opening_balance,
     running_balance,
 )
+from tallyhouse.session import checkpointed
 
 REVENUE_MART = "mart_revenue_summary"
 SUBSCRIPTION_MART = "mart_subscription_metrics"
@@ -132,20 +133,29 @@ def warranty_mart(sales: DataFrame, claim_fact: DataFrame) -> DataFrame:
 
 
 class Marts:
-    """The marts straight from staging. They need no customer keys, so that join is spared."""
+    """The marts straight from staging. They need no customer keys, so that join is spared.
 
-    def __init__(self, staging: Staging, calendar: Calendar) -> None:
+    Everything is lazy, unless ``read_orders_once`` is set. Then the orders are summed per day at
+    first use, and all marts and controls start from those sums.
+    """
+
+    def __init__(self, staging: Staging, calendar: Calendar, read_orders_once: bool = False) -> None:
         self._staging = staging
         self._calendar = calendar
+        self._read_orders_once = read_orders_once
 
     @cached_property
-    def order_lines(self) -> DataFrame:
-        """The order fact without its customer key."""
-        return with_amounts(with_date_id(self._staging.orders(), "order_date", self._calendar))
+    def order_fact(self) -> DataFrame:
+        """The order fact's date key and measures, lines outside the calendar included."""
+        lines = with_amounts(with_date_id(self._staging.orders(), "order_date", self._calendar))
+        if not self._read_orders_once:
+            return lines
+        daily = lines.groupBy("date_id").agg(*sales_sums())
+        return checkpointed(daily.withColumnRenamed("units_sold", "quantity"))
 
     @cached_property
     def sales(self) -> DataFrame:
-        return monthly_sales(self.order_lines)
+        return monthly_sales(self.order_fact)
 
     def revenue(self) -> DataFrame:
         return revenue_mart(self.sales)

@@ -1,4 +1,4 @@
-"""Stacking DataFrames, and aligning aggregates without a join."""
+"""Reshaping DataFrames: stacking, spreading, and aligning aggregates without a join."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -27,6 +27,12 @@ def drill_across(frames: Sequence[DataFrame], grain: Sequence[str] = ()) -> Data
     return stacked.groupBy(*grain).agg(*(F.max(name).alias(name) for name in measures))
 
 
+def spread_rows(rows: DataFrame, cells: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
+    """Turn each row into several, in one pass. ``cells`` has each new row's SQL expressions."""
+    expressions = ", ".join(cell for new_row in cells for cell in new_row)
+    return rows.selectExpr(f"stack({len(cells)}, {expressions}) AS ({', '.join(names)})")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a job's outcome. Arrow spares it a Python worker."""
     struct = StructType.fromDDL(schema)

@@ -4,9 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField
 
-from tallyhouse.functions.columns import total
-from tallyhouse.operators.frames import small_table, stack
+from tallyhouse.operators.frames import small_table, spread_rows, stack
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -15,33 +15,45 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``text_chars`` adds up code points, and is null for columns that aren't text. All tables are
     read once and share one shuffle, in which repeated values travel as a count.
     """
-    spark = next(iter(tables.values())).sparkSession
-    column_key = ["table_name", "column_name"]
-    cells = stack(
-        table.selectExpr(*(f"CAST({column} AS string) AS {column}" for column in table.columns))
-        .unpivot([], table.columns, "column_name", "value")
-        .withColumn("table_name", F.lit(name))
-        for name, table in tables.items()
-    )
-    # These rows keep the columns of an empty table in the report.
-    declared = small_table(
-        spark,
-        [
-            (name, column, kind == "string")
-            for name, table in tables.items()
-            for column, kind in table.dtypes
-        ],
-        "table_name string, column_name string, is_text boolean",
-    )
-    frequencies = cells.groupBy(*column_key, "value").agg(F.count("*").alias("cells"))
-    text_chars = F.when(F.bool_or("is_text"), total(F.length("value") * F.col("cells")))
-    return (
-        stack([frequencies, declared])
-        .groupBy(*column_key)
+    columns, cells = [], []
+    for name, table in tables.items():
+        numbered = list(enumerate(table.schema, len(columns)))
+        columns += [(n, name, field.name, field.dataType == StringType()) for n, field in numbered]
+        values = [[str(n), *_number_and_text(field)] for n, field in numbered]
+        cells.append(spread_rows(table, values, ["column_no", "number", "text"]))
+
+    is_null = "number IS NULL AND text IS NULL"
+    counts = (
+        stack(cells)
+        .groupBy("column_no", "number", "text")
+        .count()
+        .groupBy("column_no")
         .agg(
-            total("cells").alias("row_count"),
-            total(F.when(F.isnull("value"), F.col("cells"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            text_chars.alias("text_chars"),
+            F.expr("sum(count) AS row_count"),
+            F.expr(f"sum(count) FILTER (WHERE {is_null}) AS null_count"),
+            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+            F.expr("sum(count * length(text)) AS text_chars"),
         )
     )
+    schema = "column_no int, table_name string, column_name string, is_text boolean"
+    return (
+        small_table(counts.sparkSession, columns, schema)
+        .join(counts, "column_no", "left")
+        .fillna(0)
+        .withColumn("text_chars", F.expr("if(is_text, text_chars, NULL)"))
+        .drop("column_no", "is_text")
+    )
+
+
+def _number_and_text(field: StructField) -> tuple[str, str]:
+    """SQL for a value as a whole number if that loses nothing, which is cheaper, or else as text."""
+    kind = field.dataType
+    if isinstance(kind, IntegralType):
+        number = field.name
+    elif isinstance(kind, DateType):
+        number = f"unix_date({field.name})"
+    elif isinstance(kind, DecimalType) and kind.precision <= 18:
+        number = f"{field.name} * {10**kind.scale}"
+    else:
+        return "bigint(NULL)", f"string({field.name})"
+    return f"bigint({number})", "string(NULL)"

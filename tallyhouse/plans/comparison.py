@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Calendar, month_start
 from tallyhouse.functions.money import money
 from tallyhouse.models.facts import with_amounts
-from tallyhouse.models.marts import REVENUE_MART, SUBSCRIPTION_MART, WARRANTY_MART, Marts
+from tallyhouse.models.marts import REVENUE_MART, SUBSCRIPTION_MART, WARRANTY_MART
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.changes import apply_changes
 from tallyhouse.operators.frames import stack
@@ -74,7 +74,7 @@ def migration_reconcile(
     a, b = TableStore(spark, target_a), TableStore(spark, target_b)
 
     def publish(store: TableStore) -> None:
-        publish_marts(store, Marts(Staging(spark, data_dir, with_deliveries=store is b), calendar))
+        publish_marts(store, Staging(spark, data_dir, with_deliveries=store is b), calendar)
 
     side_by_side(spark, publish, [a, b])
     return TableStore(spark, target).replace("mart_reconciliation", reconcile_marts(a, b))

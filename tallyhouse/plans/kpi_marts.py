@@ -1,32 +1,20 @@
 """Jobs that publish the governed marts straight from the raw tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.controls.catalog import controls_of
 from tallyhouse.controls.evaluation import run_controls, verdict
 from tallyhouse.functions.dates import Calendar
-from tallyhouse.models.marts import (
-    MARTS,
-    REVENUE_MART,
-    SUBSCRIPTION_MART,
-    WARRANTY_MART,
-    Marts,
-    monthly_totals,
-    revenue_mart,
-    sales_sums,
-)
+from tallyhouse.models.marts import REVENUE_MART, SUBSCRIPTION_MART, WARRANTY_MART, Marts
 from tallyhouse.models.staging import Staging
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.session import cached
 from tallyhouse.sources.store import Replace, TableStore
 
 
-def publish_marts(store: TableStore, marts: Marts, names: Sequence[str] = MARTS) -> None:
-    """Replace the named marts together. Those that measure orders share one pass over them."""
-    with cached(marts.sales):
-        store.commit(*(Replace(name, rows) for name, rows in marts.by_name(names).items()))
+def publish_marts(store: TableStore, staging: Staging, calendar: Calendar) -> None:
+    """Replace all three marts in ``store`` together, with no control in the way."""
+    marts = Marts(staging, calendar, read_orders_once=True).by_name()
+    store.commit(*(Replace(name, rows) for name, rows in marts.items()))
 
 
 def serve(store: TableStore, mart: str) -> DataFrame:
@@ -42,12 +30,9 @@ def mart_revenue_summary(
 ) -> DataFrame:
     """Store monthly revenue, cost, margin and growth, and report whether it ties to the orders."""
     store = TableStore(spark, target)
-    lines = Marts(Staging(spark, data_dir), calendar).order_lines
-    # Lines outside the calendar total under the null key, so this is all of the fact's revenue.
-    with cached(lines.groupBy("date_id").agg(*sales_sums())) as daily:
-        mart = revenue_mart(monthly_totals(daily, *sales_sums(units="units_sold")))
-        store.commit(Replace(REVENUE_MART, mart))
-        _report_controls(store, REVENUE_MART, fct_orders=daily)
+    marts = Marts(Staging(spark, data_dir), calendar, read_orders_once=True)
+    store.commit(Replace(REVENUE_MART, marts.revenue()))
+    _report_controls(store, REVENUE_MART, fct_orders=marts.order_fact)
     return serve(store, REVENUE_MART)
 
 

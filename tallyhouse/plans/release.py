@@ -15,7 +15,7 @@ from tallyhouse.models.staging import Staging, drop_replays
 from tallyhouse.operators.changes import unseen_rows
 from tallyhouse.operators.frames import drill_across, stack
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.session import cached
+from tallyhouse.session import checkpointed
 from tallyhouse.sources.store import Replace, TableStore
 
 VERDICTS = "release_verdicts"
@@ -50,11 +50,11 @@ def candidate_totals(
     measured once and only its monthly totals are copied to the candidates, so judging many
     deliveries costs about as much as judging one.
     """
-    additions = unseen_rows(delivered, base)
+    lines = stack([base, unseen_rows(delivered, base)])
     known_products = products.selectExpr("product_id", "true AS product_known")
     month = F.when(calendar.covers("order_date"), month_start("order_date"))
     totals = (
-        with_amounts(stack([base, additions]))
+        with_amounts(lines)
         .join(known_products, "product_id", "left")
         .groupBy("delivered_at", month.alias("month_start"))
         .agg(
@@ -67,7 +67,7 @@ def candidate_totals(
         F.array(F.array_position(times, F.col("delivered_at")).cast("int"))
     )
     return (
-        stack([totals, _parts_with_repeated_ids(base, additions)])
+        stack([totals, _parts_with_repeated_ids(lines)])
         .withColumn("candidate", F.explode(candidates))
         .groupBy("candidate", "month_start")
         .agg(
@@ -129,13 +129,14 @@ def gross_margin_gate(
     staging, store = Staging(spark, data_dir), TableStore(spark, target)
     delivered = drop_replays(staging.as_received("order_deliveries"))
     times = sorted(time for (time,) in delivered.select("delivered_at").distinct().collect())
-    totals = candidate_totals(staging.orders(), delivered, staging.products(), times, calendar)
-    with cached(totals):
-        verdicts = store.replace(VERDICTS, judge_candidates(totals, len(times) + 1))
-        marts = candidate_marts(totals)
-        for (candidate,) in sorted(verdicts.where("published").select("candidate").collect()):
-            mart = marts.where(F.col("candidate") == candidate).drop("candidate")
-            store.commit(Replace(REVENUE_MART, mart), state={"served_candidate": candidate})
+    totals = checkpointed(
+        candidate_totals(staging.orders(), delivered, staging.products(), times, calendar)
+    )
+    verdicts = store.replace(VERDICTS, judge_candidates(totals, len(times) + 1))
+    marts = candidate_marts(totals)
+    for (candidate,) in sorted(verdicts.where("published").select("candidate").collect()):
+        mart = marts.where(F.col("candidate") == candidate).drop("candidate")
+        store.commit(Replace(REVENUE_MART, mart), state={"served_candidate": candidate})
     return verdicts.selectExpr(
         "candidate",
         "mart_revenue",
@@ -145,13 +146,13 @@ def gross_margin_gate(
     )
 
 
-def _parts_with_repeated_ids(base: DataFrame, additions: DataFrame) -> DataFrame:
+def _parts_with_repeated_ids(lines: DataFrame) -> DataFrame:
     """The deliveries that put an order id on several lines; a null time stands for the base."""
-    in_base = base.groupBy("order_id").agg(F.count("*").alias("base_lines"))
-    added = additions.groupBy("order_id", "delivered_at").agg(F.count("*").alias("added_lines"))
+    in_base = "sum(if(delivered_at IS NULL, n, 0)) OVER (PARTITION BY order_id)"
     return (
-        stack([in_base, added.join(in_base, "order_id", "left")])
-        .where("order_id IS NOT NULL AND coalesce(base_lines, 0) + coalesce(added_lines, 0) > 1")
+        lines.groupBy("order_id", "delivered_at")
+        .agg(F.count("order_id").alias("n"))
+        .selectExpr("delivered_at", f"n + if(delivered_at IS NULL, 0, {in_base}) > 1 AS repeated")
         .groupBy("delivered_at")
-        .agg(F.lit(True).alias("repeated_order_id"))
+        .agg(F.bool_or("repeated").alias("repeated_order_id"))
     )

@@ -14,7 +14,7 @@ from tallyhouse.operators.changes import unseen_rows
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.ledger import Ledger
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.session import cached
+from tallyhouse.session import checkpointed
 from tallyhouse.sources.store import Append, Replace, TableStore
 
 RESTATEMENT_LOG = "revenue_restatements"
@@ -59,17 +59,17 @@ def apply_late_orders(store: TableStore, staging: Staging, calendar: Calendar) -
     """Restate the stored mart for each delivery that it lacks, oldest first; return their times."""
     deliveries = staging.as_received("order_deliveries", calendar)
     ledger = Ledger(store, REVENUE_MART, "delivered_at")
-    with cached(ledger.pending_rows(late_sales(staging.orders(calendar), deliveries))) as late:
-        if not store.has(RESTATEMENT_LOG):
-            mart = Marts(staging, calendar).revenue()
-            _, empty_log = restate(mart.limit(0), late.limit(0))
-            store.commit(Replace(REVENUE_MART, mart), Replace(RESTATEMENT_LOG, empty_log))
-        pending = ledger.pending_times(late)
-        for time in pending:
-            mart, log = restate(store.read(REVENUE_MART), ledger.rows_of(late, time))
-            store.commit(
-                Replace(REVENUE_MART, mart), Append(RESTATEMENT_LOG, log), state=ledger.after(time)
-            )
+    late = checkpointed(ledger.pending_rows(late_sales(staging.orders(calendar), deliveries)))
+    if not store.has(RESTATEMENT_LOG):
+        mart = Marts(staging, calendar).revenue()
+        _, empty_log = restate(mart.limit(0), late.limit(0))
+        store.commit(Replace(REVENUE_MART, mart), Replace(RESTATEMENT_LOG, empty_log))
+    pending = ledger.pending_times(late)
+    for time in pending:
+        mart, log = restate(store.read(REVENUE_MART), ledger.rows_of(late, time))
+        store.commit(
+            Replace(REVENUE_MART, mart), Append(RESTATEMENT_LOG, log), state=ledger.after(time)
+        )
     return pending
 
 

@@ -66,12 +66,18 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     """
     tracked = math.ceil(20 / share)
     most_reported = math.ceil(2 / share)
-    return (
+    sketches = (
         rows.dropna(subset=key)
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGE_GROUPS)).alias("merge_group"))
-        .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) AS sketch"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS total_rows")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
+        .withColumn("merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate({key}, {tracked}) sketch"), F.count("*").alias("n"))
+    )
+    # Grouping by a constant yields no row for an empty table, where combining would fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) sketch"), F.sum("n").alias("total_rows")
+    )
+    return (
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "total_rows")
         .where(F.col("count") >= F.col("total_rows") * (0.75 * share))
         .selectExpr(f"item AS {key}", "count AS key_rows", "total_rows")
     )

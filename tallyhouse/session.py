@@ -8,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folders import scratch_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -46,6 +48,14 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a small aggregate now and keep it in the shared checkpoint folder, to reuse it."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(scratch_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import Calendar, month_start
 from tallyhouse.functions.metrics import gross_margin_pct, sales_totals
 from tallyhouse.models.facts import with_amounts
 from tallyhouse.models.staging import drop_replays, type_date
-from tallyhouse.operators.skew import flag_known
+from tallyhouse.operators.skew import flag_known, hot_keys
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Append, Replace, TableStore, Write
@@ -24,11 +24,15 @@ def ingest_orders(
     """Append each new line of the stream ``orders`` to the store, flagging unknown customers."""
 
     def append(new_lines: DataFrame) -> list[Write]:
-        flagged = flag_known(with_amounts(new_lines), customers, "customer_id", "customer_known")
+        # A plan that uses a batch twice bypasses its cache, so the short hot list is fetched first.
+        hot = hot_keys(new_lines, ["customer_id"])
+        hot = store.spark.createDataFrame(hot.toArrow(), hot.schema)
+        lines = with_amounts(new_lines)
+        flagged = flag_known(lines, customers, "customer_id", "customer_known", hot)
         return [Append(INGESTED_ORDERS, flagged)]
 
-    lines = drop_replays(type_date(orders))
-    return stream_into(store, INGESTED_ORDERS, lines, append, every=every, cache_batches=True)
+    staged = drop_replays(type_date(orders))
+    return stream_into(store, INGESTED_ORDERS, staged, append, every=every, cache_batches=True)
 
 
 def track_channel_revenue(
