@@ -1,11 +1,12 @@
 """Audits: checks of business sense that block nothing but give finance something to follow up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Calendar, month_start
 from tallyhouse.functions.metrics import is_return, is_warranty, line_revenue
 from tallyhouse.functions.money import exceeds_tolerance, money, money_product, money_total
+from tallyhouse.models.dimensions import CUSTOMER_HISTORY
 from tallyhouse.models.memberships import membership_events, with_state_change
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.sampling import sample_per_group
@@ -77,6 +78,25 @@ def events_out_of_sequence(events: DataFrame) -> DataFrame:
     )
 
 
+def load_effects(records: DataFrame) -> DataFrame:
+    """Per load of distinct customer records, how many were new, changed or left all as it was."""
+    in_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    before = F.lag(F.struct(*CUSTOMER_HISTORY.tracked)).over(in_time)
+    same_geo = "geo_id <=> before.geo_id"
+    same_channel = "acquisition_channel_id <=> before.acquisition_channel_id"
+    return (
+        records.withColumn("before", before)
+        .groupBy(F.col("valid_from").alias("loaded_at"))
+        .agg(
+            F.count("*").alias("records"),
+            F.expr("count_if(before IS NULL) AS new_customers"),
+            F.expr(f"count(before) FILTER (WHERE NOT {same_geo}) AS geo_changes"),
+            F.expr(f"count(before) FILTER (WHERE NOT {same_channel}) AS channel_changes"),
+            F.expr(f"count(before) FILTER (WHERE {same_geo} AND {same_channel}) AS unchanged"),
+        )
+    )
+
+
 def sample_lines_by_month(lines: DataFrame, size: int, seed: int) -> DataFrame:
     """``size`` random lines of each month, with ``month_lines`` to project findings from."""
     dated = lines.withColumn("month_start", month_start("order_date"))
@@ -104,6 +124,11 @@ def subscription_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame
     return events_out_of_sequence(Staging(spark, data_dir).events())
 
 
+def customer_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer load does to the history, so that a faulty mass update stands out."""
+    return load_effects(Staging(spark, data_dir).customer_records())
+
+
 def audit_sample(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,17 @@ Spark's casts and its CSV reader are forgiving: they trim, accept "2024-3" as a
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    IntegralType,
+    StringType,
+    TimestampNTZType,
+)
+
+_DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -23,7 +33,9 @@ def _syntax(data_type: DataType) -> str:
         fraction = rf"(?:\.[0-9]{{1,{data_type.scale}}})?" if data_type.scale else ""
         return rf"\A-?[0-9]++{fraction}\z"
     if isinstance(data_type, DateType):
-        return r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+        return rf"\A{_DAY}\z"
+    if isinstance(data_type, TimestampNTZType):
+        return rf"\A{_DAY}[T ]{_TIME_OF_DAY}\z"
     raise TypeError(f"no text syntax is defined for {data_type.simpleString()}")
 
 

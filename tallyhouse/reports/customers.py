@@ -81,6 +81,24 @@ def model_moves(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchases(lines: DataFrame) -> DataFrame:
+    """Per month, the order lines that name a customer, and how many of them weren't their first."""
+    first_month = F.min("month_start").over(Window.partitionBy("customer_id"))
+    return (
+        lines.dropna(subset="customer_id")
+        .groupBy("customer_id", month_start("order_date").alias("month_start"))
+        .count()
+        .withColumn("is_new", F.col("month_start") == first_month)
+        .groupBy("month_start")
+        .agg(
+            F.sum("count").alias("order_lines"),
+            F.count_if("is_new").alias("new_buyers"),
+            F.expr("count_if(NOT is_new) AS returning_buyers"),
+        )
+        .withColumn("repeat_rate_pct", safe_pct(F.expr("order_lines - new_buyers"), "order_lines"))
+    )
+
+
 def customer_contribution(
     customers: DataFrame, lines: DataFrame, events: DataFrame, claims: DataFrame, calendar: Calendar
 ) -> DataFrame:
@@ -166,6 +184,14 @@ def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_moves(staging.as_received("raw_orders"), staging.products())
 
 
+def repeat_purchase_rate(
+    spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
+) -> DataFrame:
+    """The monthly share of orders from customers who had bought before, on any earlier date."""
+    months = repeat_purchases(Staging(spark, data_dir).orders())
+    return months.where(F.array_contains(calendar.months(), F.col("month_start")))
+
+
 def customer_value_to_date(
     spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:

@@ -15,7 +15,12 @@ from tallyhouse.models.memberships import (
     membership_spans,
 )
 from tallyhouse.models.staging import Staging, drop_replays
-from tallyhouse.operators.periods import fill_periods, in_time_order, running_balance
+from tallyhouse.operators.periods import (
+    fill_periods,
+    in_time_order,
+    opening_balance,
+    running_balance,
+)
 from tallyhouse.policy import REPORTING_CALENDAR, TENURE_STEP_DAYS
 
 
@@ -106,6 +111,29 @@ def retention_by_cohort(events: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def roll_forward(events: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per month, in customers: opening members + first-time + returning - lost = closing members."""
+    is_first = "month_start = cohort_month"
+    movements = (
+        month_end_states(events)
+        .groupBy("month_start")
+        .agg(
+            F.expr(f"count_if({is_first}) AS first_time"),
+            F.expr(f"count_if(is_active AND NOT was_active AND NOT {is_first}) AS returned"),
+            F.expr(f"count_if(NOT is_active AND (was_active OR {is_first})) AS lost"),
+        )
+    )
+    net_change = F.expr("first_time + returned - lost")
+    return fill_periods(movements, calendar.months()).select(
+        "month_start",
+        opening_balance(net_change, in_time_order()).alias("opening_members"),
+        "first_time",
+        "returned",
+        "lost",
+        running_balance(net_change, in_time_order()).alias("closing_members"),
+    )
+
+
 def read_membership_events(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
     """The calendar's membership events. Replays are left in: firsts and lasts don't mind them."""
     events = Staging(spark, data_dir).as_received("raw_subscription_events", calendar)
@@ -133,3 +161,10 @@ def cohort_retention(
 ) -> DataFrame:
     """The share of each monthly signup cohort that is still, or again, a member month by month."""
     return retention_by_cohort(read_membership_events(spark, data_dir, calendar), calendar)
+
+
+def member_roll_forward(
+    spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
+) -> DataFrame:
+    """Members month by month counted as customers, which stray or doubled events can't distort."""
+    return roll_forward(read_membership_events(spark, data_dir, calendar), calendar)

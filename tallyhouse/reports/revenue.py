@@ -1,14 +1,14 @@
-"""Other readings of hardware revenue: by segment, net of refunds, and as recognized on shipment."""
+"""Other readings of hardware revenue: by segment, by cause, net of refunds, and on shipment."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import total
 from tallyhouse.functions.dates import Calendar, month_start
-from tallyhouse.functions.metrics import is_return, line_revenue
+from tallyhouse.functions.metrics import is_return, line_revenue, sales_totals
 from tallyhouse.functions.money import money, money_total, safe_pct
 from tallyhouse.models.staging import Staging
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import spread_rows, stack
 from tallyhouse.operators.periods import fill_periods, growth_pct, in_time_order, running_balance
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.reports.warranty import claims_by_cohort
@@ -31,6 +31,45 @@ def calendar_growth(lines: DataFrame, segment: list[str], calendar: Calendar) ->
     )
 
 
+def growth_causes(lines: DataFrame) -> DataFrame:
+    """Split each month's change in revenue on a year before into volume, price and mix.
+
+    Volume is the change in units at last year's average price. Price is what the products sold in
+    both months made beyond last year's own average price. Mix is the rest: buyers moving between
+    products, new and retired ones included. Months without units in both years have no row.
+    """
+    sales = lines.groupBy(month_start("order_date").alias("sold_in"), "product_id").agg(
+        *sales_totals()
+    )
+    as_this_year = ["sold_in", "product_id", "units_sold", "revenue", "NULL", "NULL"]
+    as_last_year = ["add_months(sold_in, 12)", "product_id", "NULL", "NULL", "units_sold", "revenue"]
+    measures = ["units", "revenue", "prior_units", "prior_revenue"]
+    sums = [
+        total("units").alias("units"),
+        money_total("revenue").alias("revenue"),
+        total("prior_units").alias("prior_units"),
+        money_total("prior_revenue").alias("prior_revenue"),
+    ]
+    at_prior_price = money(F.expr("units * try_divide(prior_revenue, prior_units)"))
+    price_effect = F.when(F.col("units") != 0, F.col("revenue") - at_prior_price)
+    return (
+        spread_rows(sales, [as_this_year, as_last_year], ["month_start", "product_id", *measures])
+        .groupBy("month_start", "product_id")
+        .agg(*sums)
+        .groupBy("month_start")
+        .agg(*sums, money_total(price_effect).alias("price_effect"))
+        .where("units != 0 AND prior_units != 0")
+        .select(
+            "month_start",
+            "prior_revenue",
+            money(at_prior_price - F.col("prior_revenue")).alias("volume_effect"),
+            "price_effect",
+            money(F.col("revenue") - at_prior_price - F.col("price_effect")).alias("mix_effect"),
+            "revenue",
+        )
+    )
+
+
 def net_of_refunds(lines: DataFrame, claims: DataFrame) -> DataFrame:
     """Monthly revenue less the refunds on that month's sales, whenever they were paid."""
     sales = lines.groupBy(month_start("order_date").alias("cohort_month")).agg(
@@ -91,6 +130,13 @@ def segment_revenue_growth(
     return calendar_growth(lines, ["product_id", "geo_id"], calendar)
 
 
+def price_volume_mix(
+    spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
+) -> DataFrame:
+    """Why revenue grew year on year: more units, higher prices or a dearer mix of products."""
+    return growth_causes(Staging(spark, data_dir).orders(calendar))
+
+
 def net_revenue_after_refunds(
     spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:

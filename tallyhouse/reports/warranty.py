@@ -127,6 +127,39 @@ def product_claim_rates(lines: DataFrame, claims: DataFrame, all_orders: DataFra
     )
 
 
+def claim_lags(claims: DataFrame, orders: DataFrame, window_days: int) -> DataFrame:
+    """Per claim type and ``timing`` after the order: the claims, their cost and their share."""
+    order_dates = orders.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    filed = (
+        claims.where(is_warranty() | is_return())
+        .groupBy("order_id", "claim_date", "claim_type")
+        .agg(F.count("*").alias("claims"), F.sum("cost_to_company").alias("claim_cost"))
+    )
+    lag = F.datediff("claim_date", "order_date")
+    timing = (
+        F.when(lag.isNull(), "unknown_order")
+        .when(lag < 0, "before_order")
+        .when(lag <= window_days, "within_window")
+        .when(lag <= 2 * window_days, "late")
+        .otherwise("very_late")
+    )
+    of_type = F.sum("claims").over(Window.partitionBy("claim_type"))
+    return (
+        filed.join(order_dates, "order_id", "left")
+        .groupBy("claim_type", timing.alias("timing"))
+        .agg(F.sum("claims").alias("claims"), money_total("claim_cost").alias("claim_cost"))
+        .withColumn("share_pct", safe_pct("claims", of_type))
+    )
+
+
+def claim_lag_profile(
+    spark: SparkSession, data_dir: str, window_days: int = CLAIM_WINDOW_DAYS
+) -> DataFrame:
+    """How many claims really come within the window that the maturity flag assumes."""
+    staging = Staging(spark, data_dir)
+    return claim_lags(staging.claims(), staging.as_received("raw_orders"), window_days)
+
+
 def warranty_maturity(
     spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:

@@ -43,6 +43,7 @@ def stream_into(
     settings = {
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism),
     }
     with default_settings(store.spark, settings):

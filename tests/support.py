@@ -1,13 +1,19 @@
-"""Helpers to compare a job's result with plain SQL over the same tables."""
+"""Helpers to compare results with plain SQL, to read plans, and to stop a job halfway."""
 
+import io
+import json
 import math
 from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sql_text import expand
 
 
@@ -52,6 +58,37 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert same and close, f"got {got}, expected {wanted}"
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def as_text(df: DataFrame) -> list[str]:
+    """The rows in their order, each as its values with a space between."""
+    return [" ".join(map(str, row)) for row in df.collect()]
+
+
+@contextmanager
+def crashing(when: Callable[[dict], object], after_commit: bool = False) -> Iterator[None]:
+    """Expect the block to die at the first commit whose recorded state meets ``when``.
+
+    The commit's files are written by then. With ``after_commit``, it has taken effect too.
+    """
+    create_text = Folder.create_text
+
+    def create_or_crash(folder: Folder, name: str, text: str) -> None:
+        doomed = when(json.loads(text)["state"])
+        if after_commit or not doomed:
+            create_text(folder, name, text)
+        if doomed:
+            raise RuntimeError("simulated crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(Folder, "create_text", create_or_crash)
+        yield
+
+
 def _close(a: float | None, b: float | None) -> bool:
     if a is None or b is None:
         return a is b
