@@ -1,7 +1,7 @@
 """The kinds of control.
 
 Each can list its ``violations`` for someone to repair. For counting, it instead describes the
-values it needs to see (its ``probes``), so that any number of controls share one pass over the data.
+values it needs to see (its ``probes``), so that many controls share one pass over the data.
 """
 
 from abc import ABC, abstractmethod

@@ -6,7 +6,8 @@ counted (defect, affected, population) AS (
         count(customer_id) FILTER (customer_id NOT IN (SELECT customer_id FROM raw_customers)),
         count(*)
     FROM o
-    UNION ALL SELECT 'orders_bad_value', count(*) FILTER (least(quantity, unit_price) <= 0), count(*)
+    UNION ALL SELECT 'orders_bad_value',
+        count(*) FILTER (least(quantity, unit_price) <= 0), count(*)
     FROM o
     UNION ALL SELECT 'orders_duplicated', count(*) - count(DISTINCT r), count(DISTINCT r)
     FROM raw_orders r

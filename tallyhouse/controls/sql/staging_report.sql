@@ -26,7 +26,8 @@ counted AS (
     FROM e WHERE event_type NOT IN ('signup', 'cancel')
     UNION ALL SELECT 'stg_customers', 'not_null', 'acquisition_channel_id', 'warn', count(*)
     FROM raw_customers WHERE acquisition_channel_id IS NULL
-    UNION ALL SELECT 'stg_orders', 'not_null', 'geo_id', 'warn', count(*) FROM o WHERE geo_id IS NULL
+    UNION ALL SELECT 'stg_orders', 'not_null', 'geo_id', 'warn', count(*)
+    FROM o WHERE geo_id IS NULL
     UNION ALL SELECT 'stg_orders', 'positive_values', '*', 'warn', count(*)
     FROM o WHERE least(quantity, unit_price) <= 0
 )

@@ -44,11 +44,14 @@ def broken_references(controls: Sequence[Relationship], relations: Relations) ->
 
     def references(name: str) -> DataFrame:
         row_id = relations[name].columns[0]
-        cells = [[str(n), c.column, row_id] for n, c in numbered if c.relation == name]
-        return spread_rows(relations[name], cells, [*key, "row_id"])
+        # The hash lets the join scatter rows that share both a hot reference and an id.
+        cells = [[str(n), c.column, row_id, "hash(*)"] for n, c in numbered if c.relation == name]
+        return spread_rows(relations[name], cells, [*key, "row_id", "row_hash"])
 
     children = stack(map(references, dict.fromkeys(c.relation for c in controls)))
-    parents = stack(relations[c.parent].selectExpr(str(n), c.column).toDF(*key) for n, c in numbered)
+    parents = stack(
+        relations[c.parent].selectExpr(str(n), c.column).toDF(*key) for n, c in numbered
+    )
     labels = {
         "relation": [c.relation for c in controls],
         "column_name": [c.column for c in controls],
@@ -111,7 +114,7 @@ def check_positive(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_totals_reconcile(
     spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:
-    """Total revenue of the mart and of the order fact if they are over a cent apart, else no row."""
+    """Total revenue of the mart and the order fact if they are over a cent apart, else no row."""
     marts = Marts(_received(spark, data_dir), calendar)
     relations = {REVENUE_MART: marts.revenue(), "fct_orders": marts.order_fact}
     return catalog.REVENUE_RECONCILES.violations(relations)

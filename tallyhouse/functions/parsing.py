@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegralType,
     StringType,
     TimestampNTZType,
@@ -32,6 +33,8 @@ def _syntax(data_type: DataType) -> str:
     if isinstance(data_type, DecimalType):
         fraction = rf"(?:\.[0-9]{{1,{data_type.scale}}})?" if data_type.scale else ""
         return rf"\A-?[0-9]++{fraction}\z"
+    if isinstance(data_type, DoubleType):
+        return r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?\z"
     if isinstance(data_type, DateType):
         return rf"\A{_DAY}\z"
     if isinstance(data_type, TimestampNTZType):

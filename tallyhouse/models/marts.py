@@ -139,7 +139,9 @@ class Marts:
     first use, and all marts and controls start from those sums.
     """
 
-    def __init__(self, staging: Staging, calendar: Calendar, read_orders_once: bool = False) -> None:
+    def __init__(
+        self, staging: Staging, calendar: Calendar, read_orders_once: bool = False
+    ) -> None:
         self._staging = staging
         self._calendar = calendar
         self._read_orders_once = read_orders_once

@@ -6,7 +6,6 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -36,5 +35,5 @@ def spread_rows(rows: DataFrame, cells: Sequence[Sequence[str]], names: Sequence
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as a job's outcome. Arrow spares it a Python worker."""
     struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    columns = list(zip(*rows, strict=True)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(list(map(list, columns)), names=struct.names), struct)

@@ -46,7 +46,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _number_and_text(field: StructField) -> tuple[str, str]:
-    """SQL for a value as a whole number if that loses nothing, which is cheaper, or else as text."""
+    """SQL for a value as a whole number (cheaper to group) if that loses nothing, else as text."""
     kind = field.dataType
     if isinstance(kind, IntegralType):
         number = field.name

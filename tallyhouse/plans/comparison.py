@@ -48,7 +48,7 @@ def reconcile_marts(a: TableStore, b: TableStore) -> DataFrame:
 
 
 def reconcile_order_lines(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The order ids and months for which two sets of order lines differ in units, revenue or cogs."""
+    """The order ids and months for which two sets of lines differ in units, revenue or cogs."""
 
     def figures(lines: DataFrame) -> DataFrame:
         return with_amounts(lines).withColumns(
@@ -70,7 +70,7 @@ def migration_reconcile(
     target_b: str | None = None,
     calendar: Calendar = REPORTING_CALENDAR,
 ) -> DataFrame:
-    """Publish the marts to two targets, the second with the deliveries, and store the comparison."""
+    """Publish the marts to two targets, the second with the deliveries; store the comparison."""
     a, b = TableStore(spark, target_a), TableStore(spark, target_b)
 
     def publish(store: TableStore) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_total
 from tallyhouse.models.marts import REVENUE_MART, SUBSCRIPTION_MART, WARRANTY_MART
 from tallyhouse.models.staging import Staging
-from tallyhouse.operators.frames import drill_across, stack
+from tallyhouse.operators.frames import drill_across, small_table, stack
 from tallyhouse.plans.build import BUILD_OUTCOME, SKIPPED, WarehouseBuild
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ CONTROL_TOTALS = {
 def warehouse_rebuild_blocked(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Build, rebuild with all deliveries appended, and show what was blocked and what readers get."""
+    """Build, rebuild with all deliveries appended, and show what is blocked and what is served."""
     warehouse = Warehouse(spark, target)
     store = warehouse.store
     WarehouseBuild(Staging(spark, data_dir), warehouse).run()
@@ -62,7 +62,7 @@ def warehouse_build_resume(
 
     store = restarted.store
     runs = store.read(BUILD_OUTCOME).select("relation", "written_in_run")
-    no_totals = spark.createDataFrame([], "relation string, row_count bigint, total decimal(18,2)")
+    no_totals = small_table(spark, [], "relation string, row_count bigint, total decimal(18,2)")
     totals = [
         store.read(name).agg(
             F.lit(name).alias("relation"),

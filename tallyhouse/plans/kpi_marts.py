@@ -1,5 +1,7 @@
 """Jobs that publish the governed marts straight from the raw tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.controls.catalog import controls_of
@@ -10,6 +12,8 @@ from tallyhouse.models.staging import Staging
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sources.store import Replace, TableStore
 
+log = logging.getLogger(__name__)
+
 
 def publish_marts(store: TableStore, staging: Staging, calendar: Calendar) -> None:
     """Replace all three marts in ``store`` together, with no control in the way."""
@@ -66,4 +70,5 @@ def _report_controls(store: TableStore, mart: str, **related: DataFrame) -> None
     """Run a stored mart's controls. Log them and record them under ``controls/<mart>``."""
     results = run_controls(controls_of([mart]), {mart: store.read(mart), **related}).collect()
     report = {"verdict": verdict(results), "results": [result.asDict() for result in results]}
+    log.info("controls of %s: %s", mart, report["verdict"])
     store.commit(state={f"controls/{mart}": report})

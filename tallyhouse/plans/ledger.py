@@ -28,10 +28,10 @@ class Ledger:
 
     def pending_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the loads that aren't merged yet."""
-        merged = self.merged()
+        merged = ", ".join(f"TIMESTAMP_NTZ '{time}'" for time in self.merged())
         if not merged:
             return rows
-        return rows.where(~F.col(self.time_column).isin([wall_clock(time) for time in merged]))
+        return rows.where(f"{self.time_column} IS NULL OR {self.time_column} NOT IN ({merged})")
 
     def pending_times(self, rows: DataFrame) -> list[datetime]:
         """The times of the loads in ``rows`` that aren't merged yet, oldest first."""

@@ -1,5 +1,6 @@
 WITH spend AS (
-    SELECT customer_id, count(*) AS order_lines, coalesce(sum(revenue), 0)::DECIMAL(18, 2) AS revenue
+    SELECT customer_id, count(*) AS order_lines,
+           coalesce(sum(revenue), 0)::DECIMAL(18, 2) AS revenue
     FROM {priced_orders}
     GROUP BY ALL
 )

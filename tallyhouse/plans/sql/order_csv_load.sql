@@ -14,7 +14,8 @@ judged AS (
                          AND try_cast(f[4] AS DATE) >= DATE '0001-01-01', false)
                     THEN 'bad_date'
                 WHEN len([x FOR x IN [f[1], f[2], f[3], f[5], f[6], f[7]] IF x IS NOT NULL AND (
-                          NOT regexp_full_match(x, '-?[0-9]+') OR try_cast(x AS BIGINT) IS NULL)]) > 0
+                          NOT regexp_full_match(x, '-?[0-9]+')
+                          OR try_cast(x AS BIGINT) IS NULL)]) > 0
                   OR len([x FOR x IN f[8:10] IF x IS NOT NULL AND (
                           NOT regexp_full_match(x, '-?[0-9]+(\.[0-9]{1,2})?')
                           OR try_cast(x AS DECIMAL(18, 2)) IS NULL)]) > 0

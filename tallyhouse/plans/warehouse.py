@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.controls.rules import Relations
 from tallyhouse.models.staging import Staging
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.store import TableStore
 
 _STAGING_SOURCE = "staging_source"
@@ -18,7 +19,7 @@ def expose_as_views(relations: Relations) -> None:
 
 
 class Warehouse:
-    """The namespace at ``target``: stored tables, and staging views over the inputs of its build."""
+    """The namespace at ``target``: stored tables, and staging views over its latest inputs."""
 
     def __init__(self, spark: SparkSession, target: str | None = None) -> None:
         self.spark = spark
@@ -26,7 +27,8 @@ class Warehouse:
 
     def point_staging_at(self, staging: Staging) -> None:
         """Record which inputs the staging views show, so that any session can make them again."""
-        source = {"path": staging.inputs.path, "with_deliveries": staging.inputs.with_deliveries}
+        path = Folder(self.spark, staging.inputs.path).uri()
+        source = {"path": path, "with_deliveries": staging.inputs.with_deliveries}
         self.store.commit(state={_STAGING_SOURCE: source})
 
     def relations(self) -> dict[str, DataFrame]:

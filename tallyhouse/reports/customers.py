@@ -1,10 +1,10 @@
 """Analyses of who buys: their first order, their history, their next ring and their worth."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import total
-from tallyhouse.functions.dates import Calendar, months_apart
+from tallyhouse.functions.dates import Calendar, month_start, months_apart
 from tallyhouse.functions.metrics import is_signup, line_revenue
 from tallyhouse.functions.money import money, money_product, money_total, safe_pct, safe_ratio
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY
@@ -38,7 +38,7 @@ def first_orders(orders: DataFrame) -> DataFrame:
 
 
 def home_area_attribution(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """Yearly revenue per home area under the customer's earliest, then-valid and current version."""
+    """Yearly revenue per home area under the earliest, the then-valid and the current version."""
     # One row per customer and day leaves no large customer in the joins.
     daily = lines.groupBy("customer_id", "order_date").agg(F.sum(line_revenue()).alias("revenue"))
     versions = history.selectExpr("customer_id", "geo_id AS as_of", "valid_from", "valid_to")
@@ -165,8 +165,10 @@ def orders_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = Staging(spark, data_dir)
     history = CUSTOMER_HISTORY.versions(staging.customer_records())
     versions = history.withColumnRenamed("geo_id", "customer_geo_id")
-    lines = with_amounts(staging.orders()).select("order_id", "customer_id", "order_date", "revenue")
-    return attach_version_as_of(lines, versions, "customer_id", "order_date")
+    lines = with_amounts(staging.orders())
+    return attach_version_as_of(lines, versions, "customer_id", "order_date").select(
+        "order_id", "customer_id", "order_date", "revenue", *versions.drop("customer_id").columns
+    )
 
 
 def revenue_by_customer_geo(

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, for questions whose exact answer needs a far larger shuffle."""
+"""Estimates from mergeable sketches, where the exact answer needs a far larger shuffle."""
 
 import math
 from collections.abc import Sequence
@@ -59,7 +59,7 @@ def spend_quantiles(
 
 
 def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
-    """The non-null keys with at least ``share`` of the rows: ``key_rows`` estimated, the total exact.
+    """The non-null keys with at least ``share`` of the rows, with estimated ``key_rows``.
 
     Estimates are off by under a fifth of that share of the rows. Reporting from three quarters of
     it up therefore misses no such key, and lists none with less than half of it.

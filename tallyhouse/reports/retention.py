@@ -45,8 +45,8 @@ def tenure_table(events: DataFrame, observed_to: date) -> DataFrame:
 def hazard_curve(tenures: DataFrame) -> DataFrame:
     """The life table of a ``tenure_table``: hazard and survival per step.
 
-    A subscriber counts only in observed steps. Counting a cancel in a step that hasn't fully passed,
-    without those who will get through it, would overstate the hazard.
+    A subscriber counts only in observed steps. Counting a cancel in a step that hasn't fully
+    passed, without those who will get through it, would overstate the hazard.
     """
     last_step = "least(observed_steps, cancel_step)"
     so_far = in_time_order("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -66,10 +66,11 @@ def hazard_curve(tenures: DataFrame) -> DataFrame:
 def month_end_states(events: DataFrame) -> DataFrame:
     """Per customer and month with events: ``is_active`` at its end and ``was_active`` at its start.
 
-    ``cohort_month`` is the month of the customer's first signup. Events are reduced to months before
-    the window, so the calendar bounds even the busiest account's partition.
+    ``cohort_month`` is the month of the customer's first signup. Events are reduced to months
+    before the window, so the calendar bounds even the busiest account's partition.
     """
     of_customer = Window.partitionBy("customer_id")
+    month_by_month = of_customer.orderBy("month_start")
     return (
         events.groupBy("customer_id", month_start("event_date").alias("month_start"))
         .agg(
@@ -80,7 +81,7 @@ def month_end_states(events: DataFrame) -> DataFrame:
             "customer_id",
             "month_start",
             month_start(F.min("signup_date").over(of_customer)).alias("cohort_month"),
-            F.lag("is_active", 1, False).over(of_customer.orderBy("month_start")).alias("was_active"),
+            F.lag("is_active", default=False).over(month_by_month).alias("was_active"),
             "is_active",
         )
     )
@@ -112,7 +113,7 @@ def retention_by_cohort(events: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def roll_forward(events: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per month, in customers: opening members + first-time + returning - lost = closing members."""
+    """Per month, in customers: opening members + first-time + returned - lost = closing."""
     is_first = "month_start = cohort_month"
     movements = (
         month_end_states(events)

@@ -41,8 +41,8 @@ def growth_causes(lines: DataFrame) -> DataFrame:
     sales = lines.groupBy(month_start("order_date").alias("sold_in"), "product_id").agg(
         *sales_totals()
     )
-    as_this_year = ["sold_in", "product_id", "units_sold", "revenue", "NULL", "NULL"]
-    as_last_year = ["add_months(sold_in, 12)", "product_id", "NULL", "NULL", "units_sold", "revenue"]
+    this_year = ["sold_in", "product_id", "units_sold", "revenue", "NULL", "NULL"]
+    last_year = ["add_months(sold_in, 12)", "product_id", "NULL", "NULL", "units_sold", "revenue"]
     measures = ["units", "revenue", "prior_units", "prior_revenue"]
     sums = [
         total("units").alias("units"),
@@ -53,7 +53,7 @@ def growth_causes(lines: DataFrame) -> DataFrame:
     at_prior_price = money(F.expr("units * try_divide(prior_revenue, prior_units)"))
     price_effect = F.when(F.col("units") != 0, F.col("revenue") - at_prior_price)
     return (
-        spread_rows(sales, [as_this_year, as_last_year], ["month_start", "product_id", *measures])
+        spread_rows(sales, [this_year, last_year], ["month_start", "product_id", *measures])
         .groupBy("month_start", "product_id")
         .agg(*sums)
         .groupBy("month_start")

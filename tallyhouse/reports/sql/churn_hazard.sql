@@ -6,5 +6,6 @@ WITH steps AS (
       AND (step = 1 OR tenure IS NULL OR tenure > 30 * (step - 1))
     GROUP BY step
 )
-SELECT *, cancels / at_risk AS hazard, product(1 - cancels / at_risk) OVER (ORDER BY step) AS survival
+SELECT *, cancels / at_risk AS hazard,
+       product(1 - cancels / at_risk) OVER (ORDER BY step) AS survival
 FROM steps

@@ -1,6 +1,7 @@
 WITH lags AS (
-    SELECT *, claim_date - (SELECT min(order_date::DATE) FROM raw_orders WHERE order_id = c.order_id)
-        AS days
+    SELECT *,
+           claim_date - (SELECT min(order_date::DATE) FROM raw_orders WHERE order_id = c.order_id)
+               AS days
     FROM {staged_claims} c
     WHERE claim_type IN ('warranty', 'return')
 )

@@ -8,7 +8,8 @@ filled AS (
            coalesce(sum(amount) FILTER (sold_in <= month_start
                                         AND year(sold_in) = year(month_start)), 0)::DECIMAL(18, 2)
                AS revenue_ytd,
-           nullif(sum(amount) FILTER (date_diff('month', sold_in, month_start) = 1), 0) AS month_ago,
+           nullif(sum(amount) FILTER (date_diff('month', sold_in, month_start) = 1), 0)
+               AS month_ago,
            nullif(sum(amount) FILTER (date_diff('month', sold_in, month_start) = 12), 0) AS year_ago
     FROM (SELECT *, unnest((SELECT list(month_start) FROM {calendar_months})) AS month_start
           FROM sold)

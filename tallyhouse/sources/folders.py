@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The full address, which means the same from any working directory."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self / name))
 

@@ -104,7 +104,8 @@ def messy_business(seed: int = 1) -> dict[str, list[tuple]]:
         datetime(2025, 3, 9, 2, 30),
         datetime(2026, 1, 1, 2, 30),
     ]
-    texts = ["", " ", "NA", "null", 'say "hi", ok', "back\\slash\\", " two\nlines\r\n", "größe 交換 😀"]
+    texts = ["", " ", "NA", "null", 'say "hi", ok', "back\\slash\\"]
+    texts += [" two\nlines\r\n", "größe 交換 😀"]
 
     def maybe(value, chance=0.06):
         return None if rng.random() < chance else value

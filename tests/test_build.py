@@ -40,8 +40,8 @@ def small_business_with(folder: Path, **more_rows) -> str:
 def test_known_gaps_only_warn(built):
     results = built.store.read(CONTROL_RESULTS)
     assert results.count() == 64
-    warned = results.where("status != 'pass'").select("relation", "column_name", "status", "failures")
-    assert sorted(as_text(warned)) == [
+    warned = results.where("status != 'pass'")
+    assert sorted(as_text(warned.select("relation", "column_name", "status", "failures"))) == [
         "fct_orders customer_sk warn 1",
         "fct_returns_warranty order_id warn 1",
         "stg_customers acquisition_channel_id warn 1",
@@ -52,7 +52,7 @@ def test_known_gaps_only_warn(built):
     ]
 
 
-def test_csv_inputs_and_a_second_run_give_the_same_warehouse(spark, small_dir, built, tmp_path, store):
+def test_csv_inputs_and_a_second_run_give_the_same_tables(spark, small_dir, built, tmp_path, store):
     seeds = str(tmp_path / "seeds")
     write_seeds(Inputs(spark, small_dir), seeds)
     extracts = Inputs(spark, small_dir).read("customer_extracts")

@@ -107,7 +107,8 @@ def test_an_unused_id_is_found(spark, taken):
 def test_the_audit_sample_draws_real_lines_evenly_from_every_month(spark, medium_dir, store):
     audit_sample(spark, medium_dir, store.root)
     sample = store.read("audit_sample")
-    sizes = dict(sql_rows(medium_dir, "SELECT month_start, count(*) FROM {calendar_orders} GROUP BY 1"))
+    month_sizes = "SELECT month_start, count(*) FROM {calendar_orders} GROUP BY 1"
+    sizes = dict(sql_rows(medium_dir, month_sizes))
     assert bag(sample.select("month_start", "draw_no", "month_lines")) == Counter(
         (month, draw, size) for month, size in sizes.items() for draw in range(1, 61)
     )

@@ -43,8 +43,8 @@ def area_under_roc(score: pd.Series, outcome: pd.Series) -> float:
 
 
 def test_the_trend_recovers_planted_growth_and_uplift(spark):
-    months = spark.range(24).selectExpr("add_months(DATE '2024-01-01', int(id)) AS month_start", "id")
-    planted = "10 * pow(1.05, id) * if(month(month_start) > 10, 1.5, 1) * day(last_day(month_start))"
+    months = spark.range(24).withColumn("month_start", F.expr("add_months('2024-01-01', int(id))"))
+    planted = "10 * pow(1.05, id) * if(id % 12 >= 10, 1.5, 1) * day(last_day(month_start))"
     fit = demand.fit_trend(months.withColumn("n", F.expr(planted)), "n", date(2024, 1, 1))
     factors = fit.selectExpr("months_fitted", "exp(intercept)", "exp(slope)", "exp(log_uplift)")
     assert tuple(factors.first()) == pytest.approx((20, 10, 1.05, 1.5))
@@ -54,7 +54,7 @@ def test_the_trend_recovers_planted_growth_and_uplift(spark):
 def test_the_revenue_forecast_keeps_up_with_scaling_last_year(spark, sample_root, scale):
     data_dir = str(sample_root / scale)
     monthly = "SELECT channel_id, month_start, sum(revenue) FROM {calendar_orders} GROUP BY ALL"
-    revenue = {(channel, month): total or 0 for channel, month, total in sql_rows(data_dir, monthly)}
+    revenue = {tuple(key): total or 0 for *key, total in sql_rows(data_dir, monthly)}
 
     def scaled_last_year(channel, month):
         before, now = (

@@ -94,10 +94,11 @@ def test_draws_are_even_and_independent_between_seeds(spark):
 @pytest.mark.parametrize(
     ("data_type", "valid", "invalid"),
     [
-        (LongType(), ["-0", "007", "9223372036854775807"], ["+1", " 1", "1\n", "1.0", "٣", "9" * 19]),
+        (LongType(), ["-0", "007", str(2**63 - 1)], ["+1", " 1", "1\n", "1.0", "٣", "9" * 19]),
         (IntegerType(), ["-2147483648"], ["2147483648", "1e3", "-"]),
         (DecimalType(18, 2), ["1", "-1.5", "9" * 16], ["1.", ".5", "1.005", "1,5", "9" * 17]),
-        (DateType(), ["2024-02-29"], ["2025-02-29", "2024-2-9", "2024", "0000-01-01", "2024-01-01T"]),
+        (DateType(), ["2024-02-29"], ["2025-02-29", "0000-01-01"]),
+        (DateType(), ["2024-02-09"], ["2024-2-9", "2024", "2024-02-09T"]),
     ],
 )
 def test_only_exact_spellings_parse(spark, data_type, valid, invalid):

@@ -47,7 +47,8 @@ def test_loads_that_share_a_commit_give_the_same_history(spark, messy_dir, store
     records = Staging(spark, messy_dir).customer_records()
     assert len(merge_customer_loads(store, records, max_commits)) == 7
     assert merge_customer_loads(store, records, max_commits) == []
-    assert_matches_sql(store.read("customer_snapshot"), messy_dir, reference_sql("customer_history"))
+    history = store.read("customer_snapshot")
+    assert_matches_sql(history, messy_dir, reference_sql("customer_history"))
 
 
 @pytest.mark.parametrize(
@@ -108,7 +109,7 @@ def test_rekeying_gives_the_keys_of_a_full_build_and_can_be_repeated(spark, mess
     assert_matches_sql(repaired, messy_dir, rebuilt)
 
 
-def test_the_gate_serves_the_last_passing_candidate_and_says_why_others_failed(spark, tmp_path, store):
+def test_the_gate_serves_the_last_passing_candidate_and_explains_the_rest(spark, tmp_path, store):
     deliveries = [
         (*order(7, 1, "2024-01-20", product=9), WEEK_1),
         (*order(8, 1, "2024-03-05"), WEEK_2),

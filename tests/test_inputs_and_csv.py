@@ -87,8 +87,9 @@ def test_another_tool_reads_the_export_without_loss(spark, messy_dir, target):
 def test_only_a_complete_export_replaces_the_last(spark, target):
     csv_exchange.export_table(spark.range(1), target)
     second = csv_exchange.export_table(spark.range(2), target)
+    failing = spark.range(1).selectExpr("int(raise_error('unwritable'))")
     with pytest.raises(Exception, match="unwritable"):
-        csv_exchange.export_table(spark.range(1).selectExpr("int(raise_error('unwritable'))"), target)
+        csv_exchange.export_table(failing, target)
     assert csv_exchange.current_export(spark, target) == second
 
 

@@ -73,9 +73,8 @@ def test_timeline_equals_a_plain_window_without_holding_the_hot_key_whole(skewed
     assert largest_group(cut, "key", cut.columns[-1]) < 2 * skew.DEFAULT_ROWS_PER_SLICE
 
     plain = Window.partitionBy("key").orderBy("day", "id")
-    expected = rows.withColumns(
-        {"previous": F.lag(F.struct("day", "id")).over(plain), "position": F.row_number().over(plain)}
-    )
+    previous, position = F.lag(F.struct("day", "id")).over(plain), F.row_number().over(plain)
+    expected = rows.withColumns({"previous": previous, "position": position})
     assert same_rows(expected, timeline.with_position(timeline.with_previous(cut)))
 
 
@@ -136,11 +135,13 @@ def test_unseen_rows_treat_nulls_as_equal(spark):
 def test_drill_across_matches_null_grains(spark):
     left = small_table(spark, [(None, 1), (1, 2)], "k int, a int")
     right = small_table(spark, [(None, 3), (2, 4)], "k int, b int")
-    assert set(bag(drill_across([left, right], ["k"]))) == {(None, 1, 3), (1, 2, None), (2, None, 4)}
+    aligned = drill_across([left, right], ["k"])
+    assert set(bag(aligned)) == {(None, 1, 3), (1, 2, None), (2, None, 4)}
 
 
 def test_fill_periods_adds_zeros_and_drops_other_periods(spark):
-    totals = small_table(spark, [(None, 2, 5), (None, 9, 1), (None, None, 1)], "g int, p int, n int")
+    rows = [(None, 2, 5), (None, 9, 1), (None, None, 1)]
+    totals = small_table(spark, rows, "g int, p int, n int")
     periods = F.lit([1, 2])
     assert set(bag(fill_periods(totals, periods, "p", ["g"]))) == {(None, 1, 0), (None, 2, 5)}
     assert set(bag(fill_periods(totals.drop("g").limit(0), periods, "p"))) == {(1, 0), (2, 0)}

@@ -13,7 +13,8 @@ from tests.support import crashing
 @pytest.fixture
 def rows(spark):
     """Builds rows from words such as "1a": the key 1 with the value a."""
-    return lambda text: small_table(spark, [(int(k), v) for k, v in text.split()], "k int, v string")
+    schema = "k int, v string"
+    return lambda text: small_table(spark, [(int(k), v) for k, v in text.split()], schema)
 
 
 def content(df) -> str:

@@ -57,7 +57,7 @@ def test_a_folder_is_streamed_in_place_and_later_files_follow(spark, tmp_path, t
 
 def test_a_running_stream_updates_the_table_after_each_batch(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, "raw_orders")
-    query = orders.track_channel_revenue(inbox.stream, REPORTING_CALENDAR, store, "100 milliseconds")
+    query = orders.track_channel_revenue(inbox.stream, REPORTING_CALENDAR, store, "0 seconds")
     try:
         for order_id, expected in [(1, 100), (2, 200), (1, 200)]:
             inbox.drop(order(order_id, 1, "2024-01-01"))
