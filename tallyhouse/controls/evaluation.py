@@ -1,16 +1,14 @@
 """Counting the failures of many controls in one pass over the data."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tallyhouse.controls.catalog import LAYER_OF_RELATION
-from tallyhouse.controls.rules import ERROR, PASS, WARN, Control, Failures, Probe, Relations
-from tallyhouse.functions.columns import text_literal
+from tallyhouse.controls.rules import ERROR, PASS, WARN, Control, Probe, Relations
+from tallyhouse.functions.columns import number_or_text, text_literal
 from tallyhouse.operators.frames import spread_rows, stack
 
 log = logging.getLogger(__name__)
@@ -29,37 +27,26 @@ class ControlFailure(RuntimeError):
 def run_controls(controls: Sequence[Control], relations: Relations) -> DataFrame:
     """The report of ``controls`` over ``relations``, one row each, with ``REPORT_SCHEMA``.
 
-    Each relation is read once, however many controls look at it. Its rows become narrow (check,
-    value) pairs, and one aggregation counts those of all relations. Parents and children meet in
-    that aggregation instead of a join, so a hot value shrinks to a count before the shuffle.
+    Each relation is read once, however many controls look at it, and one aggregation counts how
+    often each value of a key column occurs in each relation. That answers uniqueness and
+    relationships together and without a join, so a hot value shrinks to a count before the shuffle.
     """
-    # Checks are numbered: first the controls, then a row count for each checked relation.
-    checked = dict.fromkeys(control.relation for control in controls)
-    row_count_no = {name: check_no for check_no, name in enumerate(checked, len(controls))}
-
-    probes: dict[str, list[tuple[int, Probe]]] = defaultdict(list)
-    observations = []
-    for name, check_no in row_count_no.items():
-        probes[name].append((check_no, Probe(name)))
-    for check_no, control in enumerate(controls):
-        for probe in control.probes():
-            probes[probe.relation].append((check_no, probe))
-        if not control.probes():
-            every_row = [(check_no, Probe(control.relation))]
-            observations.append(_observe(control.violations(relations), every_row))
-    observations += [_observe(relations[name], wanted) for name, wanted in probes.items()]
-
-    def report_row(check_no: int, control: Control) -> list[str]:
+    relations = dict(relations)
+    shared_pass = _SharedPass()
+    report_rows = []
+    for control in controls:
+        probes = control.probes()
+        if not probes:
+            relations[repr(control)] = control.violations(relations)
+            probes = [Probe(repr(control))]
         layer = LAYER_OF_RELATION.get(control.relation, "other")
         identity = (layer, control.relation, control.name, control.column, control.severity)
-        rows_checked = _tallied(row_count_no[control.relation], Failures.ROWS)
-        return [*map(text_literal, identity), rows_checked, _tallied(check_no, control.counts)]
-
-    report = spread_rows(
-        _tally(stack(observations)),
-        [report_row(check_no, control) for check_no, control in enumerate(controls)],
-        [*_IDENTITY, "rows_checked", "failures"],
-    )
+        rows_checked = shared_pass.request(Control.tally, [Probe(control.relation)])
+        failures = shared_pass.request(control.tally, probes)
+        report_rows.append([*map(text_literal, identity), rows_checked, failures])
+
+    tallies = shared_pass.run(relations)
+    report = spread_rows(tallies, report_rows, [*_IDENTITY, "rows_checked", "failures"])
     return report.selectExpr("*", f"if(failures = 0, '{PASS}', severity) AS status")
 
 
@@ -79,36 +66,49 @@ def control_label(result: Row) -> str:
     return f"{result.control}({result.relation}.{result.column_name})"
 
 
-def _observe(rows: DataFrame, probes: Sequence[tuple[int, Probe]]) -> DataFrame:
-    """One row per row and probe that selects it. Ids stay numbers; other values become text."""
-
-    def observation(check_no: int, probe: Probe) -> list[str]:
-        number = text = "NULL"
-        if probe.column and isinstance(rows.schema[probe.column].dataType, IntegralType):
-            number = probe.column
-        elif probe.column:
-            text = probe.column
-        selected = f"if({probe.condition}, {check_no}, NULL)"
-        return [selected, f"bigint({number})", f"string({text})", str(probe.is_parent)]
-
-    cells = [observation(check_no, probe) for check_no, probe in probes]
-    observed = spread_rows(rows, cells, ["check_no", "number", "text", "is_parent"])
-    return observed.where("check_no IS NOT NULL")
-
-
-def _tally(observations: DataFrame) -> DataFrame:
-    """One row, with the map ``tallies`` from each check to its counts of every kind."""
-    per_value = observations.groupBy("check_no", "number", "text").agg(
-        F.expr("count_if(NOT is_parent) AS n"), F.expr("bool_or(is_parent) AS has_parent")
-    )
-    per_check = per_value.groupBy("check_no").agg(
-        F.expr(f"sum(if(has_parent, 0, n)) AS {Failures.ROWS}"),
-        F.expr(f"count_if(n > 0) AS {Failures.VALUES}"),
-        F.expr(f"count_if(n > 1) AS {Failures.REPEATED_VALUES}"),
-    )
-    entry = f"struct(check_no, struct({', '.join(Failures)}))"
-    return per_check.selectExpr(f"map_from_entries(collect_list({entry})) AS tallies")
+class _SharedPass:
+    """Gathers what controls want counted, and counts it all in one aggregation.
 
+    Probes of the same column name form a group and are counted side by side, each in a slot of its
+    own. A probe without a column is a group by itself.
+    """
 
-def _tallied(check_no: int, kind: Failures) -> str:
-    return f"coalesce(try_element_at(tallies, {check_no}).{kind}, 0)"
+    def __init__(self) -> None:
+        self._groups: dict[str | Probe, int] = {}
+        self._places: dict[Probe, tuple[int, int]] = {}
+        self._aggregates: dict[str, int] = {}
+
+    def request(self, tally: str, probes: Sequence[Probe]) -> str:
+        """Ask for a tally; returns the SQL expression that reads it from the result of ``run``."""
+        groups, slots = zip(*map(self._place, probes))
+        aggregate = tally.format(*(f"n{slot}" for slot in slots))
+        position = self._aggregates.setdefault(aggregate, len(self._aggregates))
+        return f"coalesce(try_element_at(tallies, {groups[0]})[{position}], 0)"
+
+    def run(self, relations: Relations) -> DataFrame:
+        """One row, with the map ``tallies`` from each group to the array of its aggregates."""
+        probed = dict.fromkeys(probe.relation for probe in self._places)
+        slots = sorted({slot for _, slot in self._places.values()})
+        return (
+            stack(self._observe(name, relations[name]) for name in probed)
+            .groupBy("group_no", "number", "text")
+            .agg(*(F.expr(f"count_if(slot = {slot}) AS n{slot}") for slot in slots))
+            .groupBy("group_no")
+            .agg(F.expr(f"array({', '.join(self._aggregates)}) AS counts"))
+            .selectExpr("map_from_entries(collect_list(struct(group_no, counts))) AS tallies")
+        )
+
+    def _place(self, probe: Probe) -> tuple[int, int]:
+        group = self._groups.setdefault(probe.column or probe, len(self._groups))
+        next_slot = sum(taken == group for taken, _ in self._places.values())
+        return self._places.setdefault(probe, (group, next_slot))
+
+    def _observe(self, relation: str, rows: DataFrame) -> DataFrame:
+        """One row per row and probe that selects it."""
+        cells = []
+        for probe, (group, slot) in self._places.items():
+            if probe.relation == relation:
+                value = number_or_text(rows.schema[probe.column] if probe.column else None)
+                cells.append([f"if({probe.condition}, {group}, NULL)", str(slot), *value])
+        observed = spread_rows(rows, cells, ["group_no", "slot", "number", "text"])
+        return observed.where("group_no IS NOT NULL")

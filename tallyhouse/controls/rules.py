@@ -8,8 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import KW_ONLY, dataclass
 from decimal import Decimal
-from enum import StrEnum
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,25 +30,17 @@ WHOLE_ROW = "*"
 Relations = Mapping[str, DataFrame]
 
 
-class Failures(StrEnum):
-    """What a control counts among the rows that its probes select."""
-
-    ROWS = "unmatched_rows"
-    VALUES = "distinct_values"
-    REPEATED_VALUES = "repeated_values"
-
-
 @dataclass(frozen=True)
 class Probe:
-    """The rows of ``relation`` that meet the SQL ``condition``, grouped by ``column`` if given.
-
-    Rows of a parent probe aren't counted. They excuse the other rows that have their value.
-    """
+    """Counts the rows of ``relation`` that meet the SQL ``condition``, per value of ``column``."""
 
     relation: str
     condition: str = "true"
     column: str | None = None
-    is_parent: bool = False
+
+    @classmethod
+    def of_values(cls, relation: str, column: str) -> Self:
+        return cls(relation, f"{column} IS NOT NULL", column)
 
 
 @dataclass(frozen=True)
@@ -60,7 +51,8 @@ class Control(ABC):
     severity: str = ERROR
 
     name: ClassVar[str]
-    counts: ClassVar[Failures] = Failures.ROWS
+    # The failures as a SQL aggregate over values, where {n} is the nth probe's count for a value.
+    tally: ClassVar[str] = "sum({0})"
 
     @abstractmethod
     def violations(self, relations: Relations) -> DataFrame:
@@ -131,14 +123,14 @@ class Unique(Control):
     """No value of the column is in several rows. Nulls pass."""
 
     name = "unique"
-    counts = Failures.REPEATED_VALUES
+    tally = "count_if({0} > 1)"
 
     def violations(self, relations: Relations) -> DataFrame:
         known = relations[self.relation].dropna(subset=self.column)
         return known.groupBy(self.column).count().where("count > 1")
 
     def probes(self) -> list[Probe]:
-        return [Probe(self.relation, f"{self.column} IS NOT NULL", self.column)]
+        return [Probe.of_values(self.relation, self.column)]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -148,7 +140,7 @@ class AcceptedValues(Control):
     values: tuple[str, ...]
 
     name = "accepted_values"
-    counts = Failures.VALUES
+    tally = "count_if({0} > 0)"
 
     def violations(self, relations: Relations) -> DataFrame:
         return relations[self.relation].where(self._unlisted).groupBy(self.column).count()
@@ -168,6 +160,7 @@ class Relationship(Control):
     parent: str
 
     name = "relationships"
+    tally = "sum(if({1} = 0, {0}, 0))"
 
     def violations(self, relations: Relations) -> DataFrame:
         children = relations[self.relation].dropna(subset=self.column)
@@ -175,11 +168,7 @@ class Relationship(Control):
         return lookup_join(children, parents, self.column, "left_anti")
 
     def probes(self) -> list[Probe]:
-        has_value = f"{self.column} IS NOT NULL"
-        return [
-            Probe(self.relation, has_value, self.column),
-            Probe(self.parent, has_value, self.column, is_parent=True),
-        ]
+        return [Probe.of_values(name, self.column) for name in (self.relation, self.parent)]
 
 
 @dataclass(frozen=True, kw_only=True)

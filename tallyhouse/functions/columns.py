@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StructField
 
 ColumnOrName = Column | str
 
@@ -20,6 +21,26 @@ def text_literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def number_or_text(field: StructField | None) -> tuple[str, str]:
+    """SQL for a column as a (bigint, string) pair, so that unlike columns can be grouped together.
+
+    Equal values give equal pairs. The number, which is cheaper, is used wherever it loses nothing.
+    """
+    number = text = "NULL"
+    match field and field.dataType:
+        case None:
+            pass
+        case IntegralType():
+            number = field.name
+        case DateType():
+            number = f"unix_date({field.name})"
+        case DecimalType(precision=digits, scale=scale) if digits <= 18:
+            number = f"{field.name} * {10**scale}"
+        case _:
+            text = field.name
+    return f"bigint({number})", f"string({text})"
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 

@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField
+from pyspark.sql.types import StringType
 
+from tallyhouse.functions.columns import number_or_text
 from tallyhouse.operators.frames import small_table, spread_rows, stack
 
 
@@ -19,7 +20,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, table in tables.items():
         numbered = list(enumerate(table.schema, len(columns)))
         columns += [(n, name, field.name, field.dataType == StringType()) for n, field in numbered]
-        values = [[str(n), *_number_and_text(field)] for n, field in numbered]
+        values = [[str(n), *number_or_text(field)] for n, field in numbered]
         cells.append(spread_rows(table, values, ["column_no", "number", "text"]))
 
     is_null = "number IS NULL AND text IS NULL"
@@ -43,17 +44,3 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("text_chars", F.expr("if(is_text, text_chars, NULL)"))
         .drop("column_no", "is_text")
     )
-
-
-def _number_and_text(field: StructField) -> tuple[str, str]:
-    """SQL for a value as a whole number (cheaper to group) if that loses nothing, else as text."""
-    kind = field.dataType
-    if isinstance(kind, IntegralType):
-        number = field.name
-    elif isinstance(kind, DateType):
-        number = f"unix_date({field.name})"
-    elif isinstance(kind, DecimalType) and kind.precision <= 18:
-        number = f"{field.name} * {10**kind.scale}"
-    else:
-        return "bigint(NULL)", f"string({field.name})"
-    return f"bigint({number})", "string(NULL)"

@@ -43,6 +43,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str], *statistics: Column) -> DataFr
         .where(f"{SLICES} > 1")
         .orderBy(F.desc(SLICES), *key)
         .limit(MAX_HOT_KEYS)
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in key))
     )
 
 

@@ -15,15 +15,23 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+SESSION_SETTINGS = {
+    # Overflowing arithmetic must fail instead of yielding null.
+    "spark.sql.ansi.enabled": "true",
+    # A build repeats the same stages in many queries. These let it reuse their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session in which overflowing arithmetic fails instead of yielding null."""
-    builder = SparkSession.builder.appName("tallyhouse").config("spark.sql.ansi.enabled", "true")
+    """Return a session with ``SESSION_SETTINGS``. The jobs also run in any session of your own."""
+    builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
@@ -42,8 +50,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` within the block. Lineage is kept, so lost partitions are recomputed."""
+    # Otherwise a cached result keeps every shuffle partition, and each becomes a small file.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with default_settings(df.sparkSession, adaptive):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()
 
