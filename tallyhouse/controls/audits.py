@@ -7,10 +7,11 @@ from tallyhouse.functions.dates import Calendar, month_start
 from tallyhouse.functions.metrics import is_return, is_warranty, line_revenue
 from tallyhouse.functions.money import exceeds_tolerance, money, money_product, money_total
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY
+from tallyhouse.models.facts import claimed_orders
 from tallyhouse.models.memberships import membership_events, with_state_change
 from tallyhouse.models.staging import Staging
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sampling import sample_per_group
-from tallyhouse.operators.skew import lookup_join
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sources.store import TableStore
 
@@ -34,7 +35,7 @@ def price_and_cost_gaps(lines: DataFrame, products: DataFrame) -> DataFrame:
         for name, (actual, standard) in comparisons.items()
     ]
     return (
-        lines.join(standards, "product_id")
+        lookup_join(lines, standards, "product_id", "inner")
         .groupBy(month_start("order_date").alias("month_start"), "product_id")
         .agg(F.count("*").alias("order_lines"), *mismatches, *variances)
     )
@@ -45,7 +46,7 @@ def price_claims(claims: DataFrame, orders: DataFrame) -> DataFrame:
 
     Where rows share an order id, the greatest value counts, so no claim is multiplied.
     """
-    unit_values = orders.groupBy("order_id").agg(
+    unit_values = claimed_orders(orders, claims).agg(
         F.max("unit_cost").alias("unit_cost"),
         F.max("unit_price").alias("unit_price"),
         F.lit(True).alias("order_known"),

@@ -11,7 +11,7 @@ from tallyhouse.functions.metrics import BAD_VALUE, is_signup, line_revenue
 from tallyhouse.functions.money import money, money_total, safe_pct
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import flag_known
+from tallyhouse.operators.joins import flag_known
 from tallyhouse.sources.store import TableStore
 
 # Conditions on the rows of ``inspect_orders``.

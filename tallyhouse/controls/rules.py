@@ -17,7 +17,7 @@ from tallyhouse.functions.columns import text_literal
 from tallyhouse.functions.metrics import BAD_VALUE
 from tallyhouse.functions.money import CENT, exceeds_tolerance, money, money_product, money_sum
 from tallyhouse.operators.frames import drill_across
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.joins import orphans
 from tallyhouse.policy import PLAN_PRICE
 
 # A failing error control blocks everything downstream; a failing warn control is only reported.
@@ -163,9 +163,7 @@ class Relationship(Control):
     tally = "sum(if({1} = 0, {0}, 0))"
 
     def violations(self, relations: Relations) -> DataFrame:
-        children = relations[self.relation].dropna(subset=self.column)
-        parents = relations[self.parent].select(self.column).distinct()
-        return lookup_join(children, parents, self.column, "left_anti")
+        return orphans(relations[self.relation], relations[self.parent], self.column)
 
     def probes(self) -> list[Probe]:
         return [Probe.of_values(name, self.column) for name in (self.relation, self.parent)]

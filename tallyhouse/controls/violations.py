@@ -1,7 +1,5 @@
 """Work lists: the rows behind failing controls, over everything received so far."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +8,9 @@ from tallyhouse.controls.rules import WARN, Control, NotNull, Relations, Relatio
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.models.marts import REVENUE_MART, SUBSCRIPTION_MART, Marts
 from tallyhouse.models.staging import Staging
-from tallyhouse.operators.frames import spread_rows, stack
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.frames import stack
 from tallyhouse.policy import REPORTING_CALENDAR
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.schemas import date_column
 
 # The required values that source systems are known to leave out.
@@ -37,47 +35,13 @@ def repeated_ids(received: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def broken_references(controls: Sequence[Relationship], relations: Relations) -> DataFrame:
-    """The violations of several relationship controls on ids, from one pass and one join."""
-    numbered = list(enumerate(controls))
-    key = ["control_no", "missing_value"]
-
-    def references(name: str) -> DataFrame:
-        row_id = relations[name].columns[0]
-        # The hash lets the join scatter rows that share both a hot reference and an id.
-        cells = [[str(n), c.column, row_id, "hash(*)"] for n, c in numbered if c.relation == name]
-        return spread_rows(relations[name], cells, [*key, "row_id", "row_hash"])
-
-    children = stack(map(references, dict.fromkeys(c.relation for c in controls)))
-    parents = stack(
-        relations[c.parent].selectExpr(str(n), c.column).toDF(*key) for n, c in numbered
-    )
-    labels = {
-        "relation": [c.relation for c in controls],
-        "column_name": [c.column for c in controls],
-        "severity": [c.severity for c in controls],
-    }
-    return lookup_join(children.dropna(subset=key), parents.distinct(), key, "left_anti").select(
-        *(F.get(F.lit(texts), "control_no").alias(name) for name, texts in labels.items()),
-        "row_id",
-        "missing_value",
-    )
-
-
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged row and required value that it lacks."""
     views = _received(spark, data_dir).views()
 
     def listing(control: Control) -> DataFrame:
-        rows = control.violations(views)
-        return rows.selectExpr(
-            f"'{control.relation}' AS relation",
-            f"'{control.column}' AS column_name",
-            f"'{control.severity}' AS severity",
-            f"{rows.columns[0]} AS row_id",
-            "customer_id",
-            f"{date_column(rows.schema)} AS row_date",
-        )
+        day = date_column(views[control.relation].schema)
+        return _work_list(control, views, "customer_id", f"{day} AS row_date")
 
     return stack(map(listing, REQUIRED_VALUES))
 
@@ -95,8 +59,13 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged row and customer, product, geo or order that it names in vain."""
+    views = _received(spark, data_dir).views()
     references = [c for c in catalog.STAGING_CONTROLS if isinstance(c, Relationship)]
-    return broken_references(references, _received(spark, data_dir).views())
+
+    def listing(control: Control) -> DataFrame:
+        return _work_list(control, views, f"{control.column} AS missing_value")
+
+    return stack(side_by_side(spark, listing, references))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,5 +97,17 @@ def check_mrr_ties(
     return catalog.MRR_TIES.violations({SUBSCRIPTION_MART: marts.subscriptions()})
 
 
+def _work_list(control: Control, relations: Relations, *details: str) -> DataFrame:
+    """The violating rows, each named by its first column and labelled with the control."""
+    rows = control.violations(relations)
+    return rows.selectExpr(
+        f"'{control.relation}' AS relation",
+        f"'{control.column}' AS column_name",
+        f"'{control.severity}' AS severity",
+        f"{rows.columns[0]} AS row_id",
+        *details,
+    )
+
+
 def _received(spark: SparkSession, data_dir: str) -> Staging:
     return Staging(spark, data_dir, with_deliveries=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.forecasts.risk import score_risk
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.models.staging import Staging
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.policy import CLAIM_WINDOW_DAYS, REPORTING_CALENDAR
 from tallyhouse.sources.store import TableStore
 
@@ -20,13 +21,13 @@ def order_outcomes(orders: DataFrame, claims: DataFrame, products: DataFrame) ->
     # Only distinct days are gathered, which bounds the set of even the most claimed order.
     claim_days = claims.groupBy("order_id").agg(F.collect_set("claim_date").alias("claim_days"))
     in_window = f"day -> datediff(day, order_date) BETWEEN 0 AND {CLAIM_WINDOW_DAYS}"
-    return (
+    outcomes = (
         orders.groupBy("order_id")
         .agg(*(F.min(name).alias(name) for name in ("order_date", "product_id", "channel_id")))
         .join(claim_days, "order_id", "left")
-        .join(products, "product_id", "left")
         .withColumn("claimed", F.expr(f"coalesce(exists(claim_days, {in_window}), false)"))
     )
+    return lookup_join(outcomes.drop("claim_days"), products, "product_id")
 
 
 def score_orders(outcomes: DataFrame, training: Calendar, scoring: Calendar) -> DataFrame:

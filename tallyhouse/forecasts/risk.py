@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 # Before any evidence, an attribute value is expected to move the log odds by about this much.
 # That keeps rare values near the average, and matters less the more examples there are.
@@ -34,7 +34,7 @@ def score_risk(
         numFeatures=_FEATURE_SLOTS,
     )
     label = F.col(outcome).cast("double").alias("label")
-    cells = checkpointed(examples.groupBy(*features, label).count())
+    cells = materialized(examples.groupBy(*features, label).count())
     (example_count,) = cells.agg(F.sum("count")).first()
     if not example_count:
         return subjects.withColumn("risk", F.lit(0.5))

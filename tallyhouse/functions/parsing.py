@@ -51,12 +51,18 @@ def try_parse(text: Column, data_type: DataType) -> Column:
 
 def parse_or_fail(name: str, data_type: DataType) -> Column:
     """The text column ``name`` as ``data_type``. Null stays null; anything unfit fails the job."""
-    text = F.col(name)
     if isinstance(data_type, StringType):
-        return text
-    complaint = F.concat(F.lit(f"{name} is no valid {data_type.simpleString()}: "), text)
-    refusal = F.when(text.isNotNull(), F.raise_error(complaint))
-    return F.coalesce(try_parse(text, data_type), refusal).alias(name)
+        return F.col(name)
+    return _or_fail(try_parse(F.col(name), data_type), name, data_type)
+
+
+def date_or_fail(name: str) -> Column:
+    """The text column ``name`` as a date; text that is no whole date fails the job.
+
+    Nearly every job does this for every row, so a check of the length stands in for the pattern.
+    """
+    day = F.expr(f"if(octet_length({name}) = {len('YYYY-MM-DD')}, try_cast({name} AS date), NULL)")
+    return _or_fail(day, name, DateType())
 
 
 def csv_fields(line: Column) -> Column:
@@ -68,3 +74,9 @@ def csv_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_WELL_FORMED_LINE), unwrapped
     )
+
+
+def _or_fail(value: Column, name: str, data_type: DataType) -> Column:
+    complaint = f"concat('{name} is no valid {data_type.simpleString()}: ', {name})"
+    refusal = F.expr(f"if({name} IS NULL, NULL, raise_error({complaint}))")
+    return F.coalesce(value, refusal).alias(name)

@@ -1,11 +1,11 @@
 """The three facts. They keep every staged row: a key that doesn't resolve is null."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.functions.metrics import line_cogs, line_revenue
 from tallyhouse.models.dimensions import customer_key, earliest_versions
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.joins import lookup_join, narrowed_to
 
 _CUSTOMER_COLUMNS = ("customer_sk", "customer_id", "customer_valid_from")
 
@@ -66,3 +66,12 @@ def claim_fact(claims: DataFrame, calendar: Calendar) -> DataFrame:
     return with_date_id(claims, "claim_date", calendar).select(
         "claim_id", "order_id", "date_id", "claim_type", "resolution", "cost_to_company"
     )
+
+
+def claimed_orders(orders: DataFrame, claims: DataFrame) -> GroupedData:
+    """``orders`` grouped by id, to reduce to the one row that an order's claims are joined to.
+
+    Rows can share an order id, and would otherwise multiply its claims. Orders without a claim may
+    be left out.
+    """
+    return narrowed_to(orders, claims, "order_id").groupBy("order_id")

@@ -23,7 +23,7 @@ from tallyhouse.operators.periods import (
     opening_balance,
     running_balance,
 )
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 
 REVENUE_MART = "mart_revenue_summary"
 SUBSCRIPTION_MART = "mart_subscription_metrics"
@@ -153,7 +153,7 @@ class Marts:
         if not self._read_orders_once:
             return lines
         daily = lines.groupBy("date_id").agg(*sales_sums())
-        return checkpointed(daily.withColumnRenamed("units_sold", "quantity"))
+        return materialized(daily.withColumnRenamed("units_sold", "quantity"))
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -3,11 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType
 
 from tallyhouse.functions.columns import blank_to_null
 from tallyhouse.functions.dates import Calendar, wall_clock
-from tallyhouse.functions.parsing import parse_or_fail
+from tallyhouse.functions.parsing import date_or_fail
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY
 from tallyhouse.policy import FIRST_LOAD_AT
 from tallyhouse.sources.inputs import Inputs
@@ -23,7 +22,7 @@ def type_date(raw: DataFrame, within: Calendar | None = None) -> DataFrame:
     name = date_column(raw.schema)
     if within:
         raw = raw.where(f"{name} BETWEEN '{within.first_day}' AND '{within.last_day}'")
-    return raw.withColumn(name, parse_or_fail(name, DateType()))
+    return raw.withColumn(name, date_or_fail(name))
 
 
 def drop_replays(rows: DataFrame) -> DataFrame:

@@ -1 +1 @@
-"""General DataFrame operators. They know nothing about the business and trigger no action."""
+"""General DataFrame operators. They know nothing about the business."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.joins import lookup_join
 
 
 def apply_changes(

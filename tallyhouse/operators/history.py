@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import wall_clock
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.skew import SALT, salt_pair
 
@@ -46,6 +48,15 @@ class HistorySpec:
             touched.select(*self.record_columns).union(records.select(*self.record_columns))
         )
 
+    def written_between(self, versions: DataFrame, first: datetime, last: datetime) -> DataFrame:
+        """The ``versions`` that loads from ``first`` to ``last`` open or close, as they left them."""
+        opened, closed = (
+            F.col(name).between(wall_clock(first), wall_clock(last))
+            for name in ("valid_from", "valid_to")
+        )
+        valid_to = F.when(closed, F.col("valid_to"))
+        return versions.where(opened | closed).withColumn("valid_to", valid_to)
+
     def loads(self, records: DataFrame) -> DataFrame:
         """Per load time, the number of ``faulty_keys``: null, or with contradicting records."""
         contradictions = (

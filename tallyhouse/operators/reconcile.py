@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_of
-from tallyhouse.functions.money import CENT, exceeds_tolerance
+from tallyhouse.functions.money import CENT, MONEY, exceeds_tolerance, money_sum
 
 
 def reconcile_tables(
@@ -27,11 +27,11 @@ def reconcile_tables(
     def side(table: DataFrame, label: str) -> DataFrame:
         return table.select(*keys, *measures, F.lit(label == "a").alias("_in_a"))
 
-    sums = [
-        F.expr(f"sum({name}) FILTER (WHERE {condition}) AS {name}_{label}")
-        for name in measures
-        for label, condition in (("a", "_in_a"), ("b", "NOT _in_a"))
-    ]
+    def side_sum(name: str, label: str) -> Column:
+        add_up = money_sum if a.schema[name].dataType.simpleString() == MONEY else F.sum
+        return add_up(F.when(F.col("_in_a") == (label == "a"), F.col(name)))
+
+    sums = {f"{name}_{label}": side_sum(name, label) for name in measures for label in "ab"}
     differs = any_of(
         exceeds_tolerance(f"{name}_a", f"{name}_b", tolerance)
         | (F.isnull(f"{name}_a") != F.isnull(f"{name}_b"))
@@ -47,7 +47,10 @@ def reconcile_tables(
         side(a, "a")
         .union(side(b, "b"))
         .groupBy(*keys)
-        .agg(F.bool_and("_in_a").alias("_all_a"), F.bool_or("_in_a").alias("_any_a"), *sums)
+        .agg(
+            F.bool_and("_in_a").alias("_all_a"),
+            F.bool_or("_in_a").alias("_any_a"),
+            *(value.alias(name) for name, value in sums.items()),
+        )
     )
-    sum_names = [f"{name}_{label}" for name in measures for label in "ab"]
-    return paired.select(*keys, status.alias("status"), *sum_names)
+    return paired.select(*keys, status.alias("status"), *sums)

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a marketplace account, holds much of a table.
+"""Salting, for when one key, such as a marketplace account, holds much of a table.
 
 Adaptive execution can't split a skewed partition when the other side of the join comes straight
 out of an aggregation, as lookups usually do. So hot keys are found from a sample and salted here.
@@ -48,16 +48,16 @@ def hot_keys(rows: DataFrame, key: Sequence[str], *statistics: Column) -> DataFr
 
 
 def salt_pair(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], hot: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column to both frames, so that key and salt together have no large group.
 
     Rows of a hot key are scattered over its slices by their values, so replays should be dropped
     first. That key's lookup rows are copied to each slice. Rows with a null key match nothing and
-    are always scattered. ``hot`` is the result of ``hot_keys``, if that is known already.
+    are always scattered.
     """
     key = list(key)
-    hot = hot_keys(rows, key) if hot is None else hot
+    hot = hot_keys(rows, key)
     no_key = any_of(F.isnull(name) for name in key)
     slices = F.coalesce(SLICES, F.when(no_key, MAX_SLICES), F.lit(1))
     salted_rows = rows.join(hot, key, "left").select(
@@ -66,32 +66,3 @@ def salt_pair(
     every_salt = F.expr(f"explode(sequence(0, coalesce({SLICES}, 1) - 1)) AS {SALT}")
     keyed_lookup = lookup.dropna(subset=key)
     return salted_rows, keyed_lookup.join(hot, key, "left").select(*lookup.columns, every_salt)
-
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str | Sequence[str],
-    how: str = "left",
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``lookup``, which has few rows per key.
-
-    ``how`` is left, inner, left_semi or left_anti. Nothing is hinted about ``lookup``: Spark
-    broadcasts it if it measures small, and shuffles it otherwise.
-    """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the lookup rows of hot keys")
-    key = [key] if isinstance(key, str) else list(key)
-    salted_rows, salted_lookup = salt_pair(rows, lookup, key, hot)
-    joined = salted_rows.join(salted_lookup, [*key, SALT], how)
-    added = [name for name in joined.columns if name not in salted_rows.columns]
-    return joined.select(*rows.columns, *added)
-
-
-def flag_known(
-    rows: DataFrame, parents: DataFrame, key: str, flag: str, hot: DataFrame | None = None
-) -> DataFrame:
-    """Add the boolean column ``flag``: whether the row's key is in ``parents``."""
-    known = parents.select(key).distinct().withColumn(flag, F.lit(True))
-    return lookup_join(rows, known, key, hot=hot).withColumn(flag, F.isnotnull(flag))

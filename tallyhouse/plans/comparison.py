@@ -39,11 +39,7 @@ def reconcile_marts(a: TableStore, b: TableStore) -> DataFrame:
 
     keys = ["mart", "month_start", "measure"]
     return reconcile_tables(figures(a), figures(b), keys, ["value"]).select(
-        *keys,
-        money("value_a").alias("value_a"),
-        money("value_b").alias("value_b"),
-        money(F.expr("value_b - value_a")).alias("diff"),
-        "status",
+        *keys, "value_a", "value_b", money(F.expr("value_b - value_a")).alias("diff"), "status"
     )
 
 
@@ -58,8 +54,7 @@ def reconcile_order_lines(a: DataFrame, b: DataFrame) -> DataFrame:
     compared = reconcile_tables(
         figures(a), figures(b), ["order_id", "month_start"], ["units", "revenue", "cogs"]
     )
-    amounts = ("revenue_a", "revenue_b", "cogs_a", "cogs_b")
-    return compared.where("status != 'match'").withColumns({name: money(name) for name in amounts})
+    return compared.where("status != 'match'")
 
 
 def migration_reconcile(

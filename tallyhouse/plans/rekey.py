@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.models.dimensions import customer_key, earliest_versions
 from tallyhouse.models.facts import with_amounts, with_customer_key
 from tallyhouse.models.staging import Staging, extract_records
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import cached
 from tallyhouse.sources.store import Replace, TableStore, Upsert
 

@@ -14,15 +14,16 @@ from tallyhouse.models.marts import REVENUE_MART, revenue_mart, sales_sums
 from tallyhouse.models.staging import Staging, drop_replays
 from tallyhouse.operators.changes import unseen_rows
 from tallyhouse.operators.frames import drill_across, stack
+from tallyhouse.operators.joins import flag_known
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 from tallyhouse.sources.store import Replace, TableStore
 
 VERDICTS = "release_verdicts"
 
 _SERVED_COLUMNS = ("month_start", "revenue", "gross_margin_pct", "units_sold")
 _LINE_FAULTS = {
-    "unknown_product": "product_id IS NOT NULL AND product_known IS NULL",
+    "unknown_product": "product_id IS NOT NULL AND NOT product_known",
     "bad_value": BAD_VALUE,
     "null_geo": "geo_id IS NULL",
 }
@@ -50,12 +51,10 @@ def candidate_totals(
     measured once and only its monthly totals are copied to the candidates, so judging many
     deliveries costs about as much as judging one.
     """
-    lines = stack([base, unseen_rows(delivered, base)])
-    known_products = products.selectExpr("product_id", "true AS product_known")
+    added = materialized(unseen_rows(delivered, base))
     month = F.when(calendar.covers("order_date"), month_start("order_date"))
     totals = (
-        with_amounts(lines)
-        .join(known_products, "product_id", "left")
+        flag_known(with_amounts(stack([base, added])), products, "product_id", "product_known")
         .groupBy("delivered_at", month.alias("month_start"))
         .agg(
             *sales_sums(),
@@ -67,7 +66,7 @@ def candidate_totals(
         F.array(F.array_position(times, F.col("delivered_at")).cast("int"))
     )
     return (
-        stack([totals, _parts_with_repeated_ids(lines)])
+        stack([totals, _parts_with_repeated_ids(base, added)])
         .withColumn("candidate", F.explode(candidates))
         .groupBy("candidate", "month_start")
         .agg(
@@ -129,7 +128,7 @@ def gross_margin_gate(
     staging, store = Staging(spark, data_dir), TableStore(spark, target)
     delivered = drop_replays(staging.as_received("order_deliveries"))
     times = sorted(time for (time,) in delivered.select("delivered_at").distinct().collect())
-    totals = checkpointed(
+    totals = materialized(
         candidate_totals(staging.orders(), delivered, staging.products(), times, calendar)
     )
     verdicts = store.replace(VERDICTS, judge_candidates(totals, len(times) + 1))
@@ -146,13 +145,14 @@ def gross_margin_gate(
     )
 
 
-def _parts_with_repeated_ids(lines: DataFrame) -> DataFrame:
+def _parts_with_repeated_ids(base: DataFrame, added: DataFrame) -> DataFrame:
     """The deliveries that put an order id on several lines; a null time stands for the base."""
-    in_base = "sum(if(delivered_at IS NULL, n, 0)) OVER (PARTITION BY order_id)"
+    in_base = base.groupBy("order_id").agg(F.count("order_id").alias("in_base"))
+    in_delivery = added.groupBy("order_id", "delivered_at").agg(F.count("order_id").alias("added"))
     return (
-        lines.groupBy("order_id", "delivered_at")
-        .agg(F.count("order_id").alias("n"))
-        .selectExpr("delivered_at", f"n + if(delivered_at IS NULL, 0, {in_base}) > 1 AS repeated")
-        .groupBy("delivered_at")
-        .agg(F.bool_or("repeated").alias("repeated_order_id"))
+        in_base.join(in_delivery, "order_id", "full")
+        .where("coalesce(in_base, 0) + coalesce(added, 0) > 1")
+        .selectExpr("if(in_base > 1, NULL, delivered_at) AS delivered_at")
+        .distinct()
+        .withColumn("repeated_order_id", F.lit(True))
     )

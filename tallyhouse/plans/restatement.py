@@ -14,7 +14,7 @@ from tallyhouse.operators.changes import unseen_rows
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.ledger import Ledger
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.session import checkpointed
+from tallyhouse.session import materialized
 from tallyhouse.sources.store import Append, Replace, TableStore
 
 RESTATEMENT_LOG = "revenue_restatements"
@@ -38,7 +38,8 @@ def restate(mart: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
     Monthly sums are additive and everything else follows from them, so the result equals a full
     rebuild, growth columns included.
     """
-    by_month = stack([mart, late]).groupBy("month_start")
+    # Each side has one row per month, too few to be worth a shuffle.
+    by_month = stack([mart, late]).coalesce(1).groupBy("month_start")
     before_and_after = [
         F.expr(f"CAST(coalesce(sum({name}) {scope}, 0) AS {MONEY}) AS {name}_{moment}")
         for name in ("revenue", "cogs")
@@ -59,7 +60,7 @@ def apply_late_orders(store: TableStore, staging: Staging, calendar: Calendar) -
     """Restate the stored mart for each delivery that it lacks, oldest first; return their times."""
     deliveries = staging.as_received("order_deliveries", calendar)
     ledger = Ledger(store, REVENUE_MART, "delivered_at")
-    late = checkpointed(ledger.pending_rows(late_sales(staging.orders(calendar), deliveries)))
+    late = materialized(ledger.pending_rows(late_sales(staging.orders(calendar), deliveries)))
     if not store.has(RESTATEMENT_LOG):
         mart = Marts(staging, calendar).revenue()
         _, empty_log = restate(mart.limit(0), late.limit(0))

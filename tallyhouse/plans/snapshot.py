@@ -1,8 +1,9 @@
 """Keeping the stored customer history up to date with the loads of the customer file."""
 
 import math
+from collections.abc import Sequence
 from datetime import datetime
-from itertools import takewhile
+from itertools import batched, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from tallyhouse.models.dimensions import CUSTOMER_HISTORY
 from tallyhouse.models.lineage import CUSTOMER_SNAPSHOT
 from tallyhouse.models.staging import Staging
 from tallyhouse.plans.ledger import Ledger, LoadRefused
+from tallyhouse.session import materialized
 from tallyhouse.sources.store import Replace, TableStore, Upsert
 
 
@@ -28,15 +30,13 @@ def merge_customer_loads(
     sound = list(takewhile(lambda time: not faulty_keys[time], pending))
 
     per_commit = max(math.ceil(len(sound) / max_commits), 1)
-    for start in range(0, len(sound), per_commit):
-        times = sound[start : start + per_commit]
-        load = ledger.rows_of(records, times[0], times[-1])
-        if store.has(CUSTOMER_SNAPSHOT):
-            versions = CUSTOMER_HISTORY.affected_versions(store.read(CUSTOMER_SNAPSHOT), load)
-            write = Upsert(CUSTOMER_SNAPSHOT, versions, key=["customer_id", "valid_from"])
-        else:
-            write = Replace(CUSTOMER_SNAPSHOT, CUSTOMER_HISTORY.versions(load))
-        store.commit(write, state=ledger.after(*times))
+    commits = list(batched(sound, per_commit))
+    if commits and not store.has(CUSTOMER_SNAPSHOT):
+        times = commits.pop(0)
+        versions = CUSTOMER_HISTORY.versions(ledger.rows_of(records, times[0], times[-1]))
+        store.commit(Replace(CUSTOMER_SNAPSHOT, versions), state=ledger.after(*times))
+    if commits:
+        _merge_later_loads(ledger, records, commits)
 
     if len(sound) < len(pending):
         refused = pending[len(sound)]
@@ -55,3 +55,19 @@ def customer_snapshot_merge(
     store = TableStore(spark, target)
     merge_customer_loads(store, Staging(spark, data_dir).customer_records())
     return store.read(CUSTOMER_SNAPSHOT)
+
+
+def _merge_later_loads(
+    ledger: Ledger, records: DataFrame, commits: Sequence[Sequence[datetime]]
+) -> None:
+    """Commit each group of load times in turn. The history is read once for all of them."""
+    store = ledger.store
+    loads = ledger.rows_of(records, commits[0][0], commits[-1][-1])
+    history = store.read(CUSTOMER_SNAPSHOT)
+    affected = materialized(CUSTOMER_HISTORY.affected_versions(history, loads))
+    for times in commits:
+        versions = CUSTOMER_HISTORY.written_between(affected, times[0], times[-1])
+        store.commit(
+            Upsert(CUSTOMER_SNAPSHOT, versions, key=["customer_id", "valid_from"]),
+            state=ledger.after(*times),
+        )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.models.facts import with_amounts
 from tallyhouse.models.staging import Staging, drop_replays
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.plans.ledger import Ledger
 from tallyhouse.session import cached
 from tallyhouse.sources.store import Append, Replace, TableStore, Upsert

@@ -8,10 +8,11 @@ from tallyhouse.functions.dates import Calendar, month_start, months_apart
 from tallyhouse.functions.metrics import is_signup, line_revenue
 from tallyhouse.functions.money import money, money_product, money_total, safe_pct, safe_ratio
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY
-from tallyhouse.models.facts import with_amounts
+from tallyhouse.models.facts import claimed_orders, with_amounts
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import drill_across, stack
 from tallyhouse.operators.history import attach_version_as_of
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.policy import REPORTING_CALENDAR
 
@@ -37,38 +38,43 @@ def first_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def home_area_attribution(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """Yearly revenue per home area under the earliest, the then-valid and the current version."""
-    # One row per customer and day leaves no large customer in the joins.
-    daily = lines.groupBy("customer_id", "order_date").agg(F.sum(line_revenue()).alias("revenue"))
-    versions = history.selectExpr("customer_id", "geo_id AS as_of", "valid_from", "valid_to")
-    ends = history.groupBy("customer_id").agg(
-        F.min_by("geo_id", "valid_from").alias("earliest"),
-        F.max_by("geo_id", "valid_from").alias("current"),
+def home_area_attribution(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Yearly revenue per home area under the earliest, the then-valid and the current version.
+
+    Each customer's sales and history ``records`` are put on one timeline, which takes no join.
+    Sales are summed per day first, so the calendar bounds even the largest account's timeline.
+    """
+    midnight = F.col("order_date").cast("timestamp_ntz").alias("moment")
+    sales = lines.groupBy("customer_id", midnight).agg(money_total(line_revenue()).alias("revenue"))
+    homes = records.selectExpr(
+        "customer_id", "valid_from AS moment", "struct(valid_from, geo_id) AS home"
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("moment")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    areas = {
+        "earliest": F.min("home").over(ever)["geo_id"],
+        "as_of": F.max("home").over(so_far)["geo_id"],
+        "current": F.max("home").over(ever)["geo_id"],
+    }
+    revenues = (
+        money_total(F.expr(f"if(basis = '{basis}', revenue, 0)")).alias(f"revenue_{basis}")
+        for basis in areas
     )
-    bases = ["earliest", "as_of", "current"]
     return (
-        attach_version_as_of(daily, versions, "customer_id", "order_date")
-        .join(ends, "customer_id", "left")
-        .unpivot(["order_date", "revenue"], bases, "basis", "geo_id")
-        .groupBy(F.year("order_date").alias("year"), "geo_id")
-        .agg(
-            *(
-                money_total(F.expr(f"if(basis = '{basis}', revenue, 0)")).alias(f"revenue_{basis}")
-                for basis in bases
-            )
-        )
+        stack([sales, homes])
+        .withColumns(areas)
+        .where("home IS NULL")
+        .unpivot(["moment", "revenue"], list(areas), "basis", "geo_id")
+        .groupBy(F.year("moment").alias("year"), "geo_id")
+        .agg(*revenues)
     )
 
 
 def model_moves(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per pair of models, how many consecutive purchases went from one to the other."""
-    purchases = (
-        orders.dropna(subset="customer_id")
-        .join(products.select("product_id", "ring_model"), "product_id")
-        .select("customer_id", "order_date", "order_id", "product_id", "ring_model")
-        .distinct()
-    )
+    bought = orders.select("customer_id", "order_date", "order_id", "product_id").distinct()
+    models = products.select("product_id", "ring_model")
+    purchases = lookup_join(bought.dropna(subset="customer_id"), models, "product_id", "inner")
     return (
         PURCHASE_TIMELINE.with_previous(PURCHASE_TIMELINE.cut(purchases), carry=["ring_model"])
         .where("previous IS NOT NULL")
@@ -113,7 +119,7 @@ def customer_contribution(
     memberships = events.select(
         "customer_id", money_product(month_ends, "mrr_delta").alias("subscription_revenue")
     )
-    buyers = lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
+    buyers = claimed_orders(lines, claims).agg(F.min("customer_id").alias("customer_id"))
     claim_costs = (
         claims.groupBy("order_id")
         .agg(money_total("cost_to_company").alias("claim_cost"))
@@ -176,8 +182,7 @@ def revenue_by_customer_geo(
 ) -> DataFrame:
     """How revenue by home area shifts with the customer version that it is attributed to."""
     staging = Staging(spark, data_dir)
-    history = CUSTOMER_HISTORY.versions(staging.customer_records())
-    return home_area_attribution(staging.orders(calendar), history)
+    return home_area_attribution(staging.orders(calendar), staging.customer_records())
 
 
 def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from tallyhouse.functions.money import money, money_total, safe_pct, safe_ratio
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY, earliest_versions
 from tallyhouse.models.marts import subscription_mart, subscription_movements
 from tallyhouse.models.staging import Staging
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.periods import fill_periods, in_time_order, running_balance
-from tallyhouse.operators.skew import lookup_join
 from tallyhouse.policy import ATTACH_WINDOW_DAYS, REPORTING_CALENDAR
 
 

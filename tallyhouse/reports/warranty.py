@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import total
 from tallyhouse.functions.dates import Calendar, month_start, months_apart
 from tallyhouse.functions.metrics import is_return, is_warranty, warranty_rate_pct
 from tallyhouse.functions.money import money, money_total, safe_pct
+from tallyhouse.models.facts import claimed_orders
 from tallyhouse.models.marts import Marts, claim_counts
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import stack
@@ -37,9 +38,10 @@ def claims_by_cohort(lines: DataFrame, claims: DataFrame) -> DataFrame:
     A claim belongs to the earliest line with its order id; claims without a line are left out.
     Both sides are reduced per order first, so neither multiplies the other or skews the join.
     """
-    cohorts = lines.groupBy("order_id").agg(month_start(F.min("order_date")).alias("cohort_month"))
+    cohort_month = month_start(F.min("order_date")).alias("cohort_month")
+    cohorts = claimed_orders(lines, claims).agg(cohort_month)
     filed = claims.groupBy("order_id", month_start("claim_date").alias("claim_month")).agg(
-        F.count("*").alias("claims"), F.sum("cost_to_company").alias("claim_cost")
+        F.count("*").alias("claims"), money_total("cost_to_company").alias("claim_cost")
     )
     return (
         filed.join(cohorts, "order_id")
@@ -106,11 +108,11 @@ def chain_ladder(triangle: DataFrame, last_month: date) -> DataFrame:
 
 def product_claim_rates(lines: DataFrame, claims: DataFrame, all_orders: DataFrame) -> DataFrame:
     """The period warranty rate per month and product. ``all_orders`` names each claim's product."""
-    products = all_orders.groupBy("order_id").agg(F.min("product_id").alias("product_id"))
+    products = claimed_orders(all_orders, claims).agg(F.min("product_id").alias("product_id"))
     filed = (
         claims.where(is_warranty() | is_return())
         .groupBy("order_id", month_start("claim_date").alias("month_start"))
-        .agg(*claim_counts(), F.sum("cost_to_company").alias("claim_cost"))
+        .agg(*claim_counts(), money_total("cost_to_company").alias("claim_cost"))
         .join(products, "order_id", "left")
     )
     sold = lines.select(month_start("order_date").alias("month_start"), "product_id", "quantity")
@@ -129,11 +131,11 @@ def product_claim_rates(lines: DataFrame, claims: DataFrame, all_orders: DataFra
 
 def claim_lags(claims: DataFrame, orders: DataFrame, window_days: int) -> DataFrame:
     """Per claim type and ``timing`` after the order: the claims, their cost and their share."""
-    order_dates = orders.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    order_dates = claimed_orders(orders, claims).agg(F.min("order_date").alias("order_date"))
     filed = (
         claims.where(is_warranty() | is_return())
         .groupBy("order_id", "claim_date", "claim_type")
-        .agg(F.count("*").alias("claims"), F.sum("cost_to_company").alias("claim_cost"))
+        .agg(F.count("*").alias("claims"), money_total("cost_to_company").alias("claim_cost"))
     )
     lag = F.datediff("claim_date", "order_date")
     timing = (

@@ -1,4 +1,4 @@
-"""Helpers around the Spark session: starting one, scoped settings and side-by-side actions."""
+"""Helpers around the Spark session: settings, reusing results, and side-by-side actions."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.folders import scratch_folder
+from tallyhouse.sources.folders import scratch_folder, short_lived_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -60,12 +60,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute a small aggregate now and keep it in the shared checkpoint folder, to reuse it."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(df.sparkSession))
-    return df.checkpoint()
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now into the shared scratch folder, and return it as read from there.
+
+    It is then computed once however often it is used, outlives lost executors, and has a known
+    size, by which a join can decide to broadcast it.
+    """
+    return _written_to(scratch_folder(df.sparkSession), df)
+
+
+@contextmanager
+def spooled(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialized``, but the files go when the block ends, as an endless stream needs."""
+    with short_lived_folder(df.sparkSession) as folder:
+        yield _written_to(folder, df)
 
 
 def side_by_side(
@@ -78,3 +86,8 @@ def side_by_side(
     with ThreadPoolExecutor(min(len(items), MAX_CONCURRENT_ACTIONS)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _written_to(folder: str, df: DataFrame) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

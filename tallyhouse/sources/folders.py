@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,21 +60,41 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
-    def create_temporary_child(self) -> str:
-        """Make a new, uniquely named folder inside, which goes when the application ends."""
-        path = self / f"tallyhouse-{uuid.uuid4().hex}"
-        child = self._hadoop_path(path)
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return path
+
+class _ScratchFolder(Folder):
+    """A new, uniquely named folder under the shared one. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, f"{_shared_folder(spark)}/tallyhouse-{uuid.uuid4().hex}")
+        self._own_path = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._own_path)
+        self._fs.deleteOnExit(self._own_path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._own_path, True)
+        self._fs.cancelDeleteOnExit(self._own_path)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach, for output that has no permanent target."""
+    return _ScratchFolder(spark).path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that goes as soon as the block ends."""
+    folder = _ScratchFolder(spark)
+    try:
+        yield folder.path
+    finally:
+        folder.discard()
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"pass a target, or set {CHECKPOINT_DIR_SETTING} to a shared folder")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).create_temporary_child()
+    if shared:
+        return shared.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.models.facts import claimed_orders
 from tallyhouse.models.staging import type_date
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.skew import lookup_join
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Append, TableStore, Upsert, Write
 from tallyhouse.streaming.feeds import BACKFILL_BATCHES, backfill_stream
@@ -29,12 +30,13 @@ def match_claims(
 
     def match(batch: DataFrame) -> list[Write]:
         new_claims = batch.where("claim_date IS NOT NULL").select(*_CLAIM_COLUMNS)
-        new_orders = _first_dates(batch.where("order_date IS NOT NULL"))
-        all_orders, corrected = new_orders, []
+        new_orders = batch.where("order_date IS NOT NULL").select("order_id", "order_date")
         if store.has(CLAIM_MATCHES):
-            all_orders = _first_dates(store.read(ORDER_DATES).union(new_orders))
-            corrected = [_corrected_matches(store.read(CLAIM_MATCHES), new_orders)]
-        matches = stack([lookup_join(new_claims, all_orders, "order_id"), *corrected]).selectExpr(
+            matches = _with_order_date(new_claims, store.read(ORDER_DATES).union(new_orders))
+            matches = stack([matches, _corrected_matches(store.read(CLAIM_MATCHES), new_orders)])
+        else:
+            matches = _with_order_date(new_claims, new_orders)
+        matches = matches.selectExpr(
             *_CLAIM_COLUMNS,
             "order_date IS NOT NULL AS matched",
             "order_date",
@@ -64,13 +66,14 @@ def stream_claim_matching(
     return store.read(CLAIM_MATCHES)
 
 
-def _first_dates(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+def _with_order_date(claims: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
+    first_dates = claimed_orders(orders, claims).agg(F.min("order_date").alias("order_date"))
+    return lookup_join(claims, first_dates, "order_id", how)
 
 
 def _corrected_matches(stored: DataFrame, new_orders: DataFrame) -> DataFrame:
     """The stored claims for which ``new_orders`` bring the first or an earlier order date."""
     claims = stored.select(*_CLAIM_COLUMNS, F.col("order_date").alias("matched_date"))
-    return lookup_join(claims, new_orders, "order_id", "inner").where(
+    return _with_order_date(claims, new_orders, "inner").where(
         "matched_date IS NULL OR order_date < matched_date"
     )

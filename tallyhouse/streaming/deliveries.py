@@ -8,6 +8,7 @@ from tallyhouse.controls.rules import ERROR, PASS, WARN
 from tallyhouse.functions.dates import Calendar, wall_clock
 from tallyhouse.functions.metrics import BAD_VALUE
 from tallyhouse.models.staging import type_date
+from tallyhouse.operators.joins import flag_known
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Append, TableStore, Upsert, Write
@@ -22,15 +23,13 @@ def judge_deliveries(rows: DataFrame, products: DataFrame, calendar: Calendar) -
     """One verdict per delivery, from its own rows alone, with the counts behind it."""
     line_faults = {
         "null_ids": F.isnull("order_id"),
-        "unknown_products": F.expr("product_id IS NOT NULL AND product_known IS NULL"),
+        "unknown_products": F.expr("product_id IS NOT NULL AND NOT product_known"),
         "outside_calendar": ~calendar.covers("order_date"),
         "null_geos": F.isnull("geo_id"),
         "bad_values": F.expr(BAD_VALUE),
     }
     per_id = (
-        rows.groupBy(*rows.columns)
-        .count()
-        .join(products.selectExpr("product_id", "true AS product_known"), "product_id", "left")
+        flag_known(rows.groupBy(*rows.columns).count(), products, "product_id", "product_known")
         .groupBy("delivered_at", "order_id")
         .agg(
             F.sum("count").alias("raw_rows"),

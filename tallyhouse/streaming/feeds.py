@@ -10,6 +10,8 @@ from tallyhouse.sources.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.store import TableStore
 
 BACKFILL_BATCHES = 3
+# A huge table is worked off in more batches than that, of at most this many files.
+MAX_FILES_PER_BATCH = 10_000
 
 
 def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
@@ -35,6 +37,7 @@ def backfill_stream(
             folder = f"{store.root}/feeds/{table}-{uuid.uuid4().hex}"
             files = batches * spark.sparkContext.defaultParallelism
             rows.repartition(files).write.parquet(folder)
-        feed = {"folder": folder, "files_per_batch": math.ceil(files / batches)}
+        files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
+        feed = {"folder": folder, "files_per_batch": files_per_batch}
         store.commit(state={remembered: feed})
     return file_stream(spark, table, **feed)

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import Calendar, month_start
 from tallyhouse.functions.metrics import gross_margin_pct, sales_totals
 from tallyhouse.models.facts import with_amounts
-from tallyhouse.models.staging import drop_replays, type_date
-from tallyhouse.operators.skew import flag_known, hot_keys
+from tallyhouse.models.staging import type_date
+from tallyhouse.operators.joins import fits_broadcast, flag_known
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Append, Replace, TableStore, Write
 from tallyhouse.streaming.feeds import BACKFILL_BATCHES, backfill_stream
+from tallyhouse.streaming.replays import first_arrivals
 from tallyhouse.streaming.sink import stream_into
 
 INGESTED_ORDERS = "ingested_orders"
@@ -24,15 +25,13 @@ def ingest_orders(
     """Append each new line of the stream ``orders`` to the store, flagging unknown customers."""
 
     def append(new_lines: DataFrame) -> list[Write]:
-        # A plan that uses a batch twice bypasses its cache, so the short hot list is fetched first.
-        hot = hot_keys(new_lines, ["customer_id"])
-        hot = store.spark.createDataFrame(hot.toArrow(), hot.schema)
-        lines = with_amounts(new_lines)
-        flagged = flag_known(lines, customers, "customer_id", "customer_known", hot)
+        flagged = flag_known(with_amounts(new_lines), customers, "customer_id", "customer_known")
         return [Append(INGESTED_ORDERS, flagged)]
 
-    staged = drop_replays(type_date(orders))
-    return stream_into(store, INGESTED_ORDERS, staged, append, every=every, cache_batches=True)
+    # Unless the customers are few, the join is salted, which reads a batch more than once.
+    spool = not fits_broadcast(customers)
+    staged = first_arrivals(type_date(orders))
+    return stream_into(store, INGESTED_ORDERS, staged, append, every=every, spool_batches=spool)
 
 
 def track_channel_revenue(
@@ -40,7 +39,7 @@ def track_channel_revenue(
 ) -> StreamingQuery:
     """Keep sales and margin per month and channel current. A late line updates its own month."""
     figures = (
-        drop_replays(type_date(orders, calendar))
+        first_arrivals(type_date(orders, calendar))
         .groupBy(month_start("order_date").alias("month_start"), "channel_id")
         .agg(*sales_totals())
         .withColumn("gross_margin_pct", gross_margin_pct())

@@ -6,7 +6,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import cached, default_settings
+from tallyhouse.session import default_settings, spooled
 from tallyhouse.sources.store import TableStore, Write
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -20,13 +20,13 @@ def stream_into(
     writes_for: Callable[[DataFrame], Sequence[Write]],
     output_mode: str = "append",
     every: str | None = None,
-    cache_batches: bool = False,
+    spool_batches: bool = False,
 ) -> StreamingQuery:
     """Start the query ``name``, which commits ``writes_for(batch)`` for each batch of ``rows``.
 
     It works off what has arrived and ends, or keeps running if ``every`` is an interval such as
     "1 minute". Spark repeats the last batch after a crash. The batch's number is committed with
-    its writes, so a repeat is recognized and changes nothing. Set ``cache_batches`` if ``rows``
+    its writes, so a repeat is recognized and changes nothing. Set ``spool_batches`` if ``rows``
     is stateful and the writes read a batch more than once.
     """
     last_batch = f"stream/{name}/last_batch"
@@ -36,8 +36,8 @@ def stream_into(
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch) if cache_batches else nullcontext():
-            store.commit(*writes_for(batch), state={last_batch: batch_id})
+        with spooled(batch) if spool_batches else nullcontext(batch) as arrived:
+            store.commit(*writes_for(arrived), state={last_batch: batch_id})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     settings = {

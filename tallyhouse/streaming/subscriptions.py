@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import Calendar, month_start
 from tallyhouse.models.marts import SUBSCRIPTION_MART, subscription_mart, subscription_movements
 from tallyhouse.models.memberships import first_signup_date, latest_event, membership_events
-from tallyhouse.models.staging import drop_replays, type_date
+from tallyhouse.models.staging import type_date
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Replace, TableStore, Upsert, Write
 from tallyhouse.streaming.feeds import BACKFILL_BATCHES, backfill_stream
+from tallyhouse.streaming.replays import first_arrivals
 from tallyhouse.streaming.sink import stream_into
 
 SUBSCRIBER_STATUS = "subscriber_status"
@@ -21,7 +22,7 @@ def track_subscription_mart(
 ) -> StreamingQuery:
     """Keep the subscription mart current. A late event restates its month and all later ones."""
     movements = (
-        drop_replays(type_date(events, calendar))
+        first_arrivals(type_date(events, calendar))
         .groupBy(month_start("event_date").alias("month_start"))
         .agg(*subscription_movements())
     )

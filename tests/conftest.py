@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators.joins import MAX_BROADCAST_SETTING
 from tallyhouse.operators.skew import ROWS_PER_SLICE_SETTING
 from tallyhouse.session import default_settings, start_session
 from tallyhouse.sources.store import TableStore
@@ -16,6 +17,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The queries are too short to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -69,7 +72,15 @@ def store(spark: SparkSession, target: str) -> TableStore:
 
 
 @pytest.fixture
-def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Makes ten rows a hot key, so that small tables take the code paths of huge ones."""
+def no_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Makes every lookup too large to broadcast."""
+    limits = {MAX_BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_settings(spark, limits):
+        yield
+
+
+@pytest.fixture
+def tiny_slices(spark: SparkSession, no_broadcasts: None) -> Iterator[None]:
+    """Also makes ten rows a hot key, so that small tables take the code paths of huge ones."""
     with default_settings(spark, {ROWS_PER_SLICE_SETTING: "5"}):
         yield

@@ -46,6 +46,12 @@ def test_only_totals_turn_unknown_into_zero(value):
     assert value(money.money_total(amount(None))) == 0
 
 
+def test_sums_are_exact_up_to_the_largest_amount(spark):
+    parts = [(Decimal(text),) for text in ("9999999999999999.99", "-0.03", "0.01", "0.02")]
+    amounts = small_table(spark, parts, "amount decimal(18,2)")
+    assert amounts.agg(money.money_sum("amount")).first() == parts[0]
+
+
 def test_the_week_is_iso_but_the_year_is_not(value):
     day = F.lit(date(2024, 12, 30))
     assert tuple(value(F.struct(*dates.calendar_parts(day)))) == (2024, 4, 12, 1)

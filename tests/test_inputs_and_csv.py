@@ -30,8 +30,9 @@ def test_staging_refuses_missing_and_mistyped_columns(spark, tmp_path):
         staging_views(spark, data_dir)
 
 
-def test_staging_refuses_text_that_is_no_date(spark, tmp_path):
-    data_dir = write_tables(tmp_path, raw_orders=[order(1, 1, "2024-02-30")])
+@pytest.mark.parametrize("text", ["2024-02-30", "2024-02", "2024-2-9", "02/09/2024", ""])
+def test_staging_refuses_text_that_is_no_date(spark, tmp_path, text):
+    data_dir = write_tables(tmp_path, raw_orders=[order(1, 1, text)])
     with pytest.raises(Exception, match="order_date is no valid date"):
         staging_views(spark, data_dir).collect()
 

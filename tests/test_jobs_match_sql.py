@@ -20,10 +20,14 @@ INEXACT_JOBS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("inputs", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.mark.parametrize(
+    ("inputs", "as_if_huge"),
+    [("sample_dir", True), ("messy_dir", True), ("empty_dir", True), ("messy_dir", False)],
+)
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - INEXACT_JOBS))
-def test_job_matches_its_sql(spark, request, name, inputs):
+def test_job_matches_its_sql(spark, request, name, inputs, as_if_huge):
+    if as_if_huge:
+        request.getfixturevalue("tiny_slices")
     data_dir = request.getfixturevalue(inputs)
     result = JOBS[name](spark, data_dir)
     plan = plan_of(result)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import skew
+from tallyhouse.operators import joins, skew
 from tallyhouse.operators.changes import apply_changes, unseen_rows
 from tallyhouse.operators.frames import drill_across, small_table
 from tallyhouse.operators.history import HistorySpec, attach_version_as_of
@@ -15,6 +15,7 @@ from tallyhouse.operators.periods import fill_periods
 from tallyhouse.operators.reconcile import reconcile_tables
 from tallyhouse.operators.sampling import sample_per_group
 from tallyhouse.operators.timeline import Timeline
+from tallyhouse.session import materialized
 from tests.support import bag, plan_of
 
 ROWS = 300_000
@@ -43,14 +44,46 @@ def largest_group(df, *columns) -> int:
     return df.groupBy(*columns).count().agg(F.max("count")).first()[0]
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request):
+    if request.param == "salted":
+        request.getfixturevalue("no_broadcasts")
+    return request.param
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_lookup_join_equals_a_plain_join(skewed, lookup, how):
-    assert same_rows(skew.lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
+def test_lookup_join_equals_a_plain_join(skewed, lookup, either_join, how):
+    joined = joins.lookup_join(skewed, lookup, "key", how)
+    assert (skew.SALT in plan_of(joined)) == (either_join == "salted")
+    assert same_rows(joined, skewed.join(lookup, "key", how))
 
 
 def test_lookup_join_refuses_joins_that_keep_unmatched_lookup_rows(skewed, lookup):
     with pytest.raises(ValueError):
-        skew.lookup_join(skewed, lookup, "key", "full")
+        joins.lookup_join(skewed, lookup, "key", "full")
+
+
+def test_the_size_check_trusts_no_filter_until_its_result_is_stored(spark):
+    few = spark.range(5_000_000).where("id % 1000000 = 0").distinct()
+    assert not joins.fits_broadcast(few)
+    assert joins.fits_broadcast(materialized(few))
+
+
+@pytest.mark.usefixtures("either_join")
+def test_orphans_and_flags_ignore_null_and_repeated_parents(skewed):
+    parents = skewed.where("id < 1000")
+    unmatched = skewed.join(parents.select("key").distinct(), "key", "left_anti")
+    assert same_rows(joins.orphans(skewed, parents, "key"), unmatched.dropna())
+
+    flagged = joins.flag_known(skewed, parents, "key", "known")
+    assert flagged.count() == ROWS
+    assert same_rows(unmatched, flagged.where("NOT known"))
+
+
+def test_narrowing_keeps_each_wanted_row_once(skewed, lookup, either_join):
+    narrowed = joins.narrowed_to(skewed, lookup.union(lookup), "key")
+    wanted = skewed.join(lookup, "key", "left_semi")
+    assert same_rows(narrowed, wanted if either_join == "broadcast" else skewed)
 
 
 def test_salting_splits_hot_and_null_keys_and_copies_little(skewed, lookup):
@@ -64,7 +97,7 @@ def test_hot_keys_beyond_the_broadcast_bound_still_join(spark, lookup, monkeypat
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     rows = spark.range(2000).selectExpr("id", "id % 20 AS key")
     assert skew.hot_keys(rows, ["key"]).count() == 3
-    assert same_rows(skew.lookup_join(rows, lookup, "key"), rows.join(lookup, "key", "left"))
+    assert same_rows(joins.lookup_join(rows, lookup, "key"), rows.join(lookup, "key", "left"))
 
 
 def test_timeline_equals_a_plain_window_without_holding_the_hot_key_whole(skewed):

@@ -1,9 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyhouse.operators.frames import small_table
+from tallyhouse.session import spooled
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.folders import Folder, scratch_folder
 from tallyhouse.sources.store import Append, Replace, TableStore, Upsert
@@ -92,6 +94,14 @@ def test_scratch_folders_are_new_each_time(spark):
     assert scratch_folder(spark) != scratch_folder(spark)
 
 
+def test_spooled_rows_are_gone_after_the_block_and_nothing_else_is(spark, rows):
+    neighbour = Path(scratch_folder(spark))
+    with spooled(rows("1a 2b")) as stored:
+        files = [Path(urlparse(uri).path) for uri in stored.inputFiles()]
+        assert content(stored) == "1a 2b" and all(map(Path.exists, files))
+    assert neighbour.is_dir() and not any(map(Path.exists, files))
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_scratch():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,6 +11,7 @@ from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sql_text import reference_sql
 from tallyhouse.streaming import claims, customers, orders
 from tallyhouse.streaming.feeds import file_stream
+from tallyhouse.streaming.replays import thin_out_copies
 from tests.datasets import order, write_table
 from tests.support import as_text, assert_matches_sql, crashing
 
@@ -43,6 +44,15 @@ def test_crashes_on_either_side_of_a_commit_lose_and_double_nothing(spark, messy
     assert_matches_sql(result, messy_dir, reference_sql(job.__name__))
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(90_000, numPartitions=3).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS order_id", "CAST(9.5 AS decimal(18, 2)) AS price", "'' AS note"
+    )
+    thinned = bag(thin_out_copies(rows))
+    assert thinned.keys() == bag(rows).keys()
+    assert max(thinned.values()) < 20
+
+
 def test_a_folder_is_streamed_in_place_and_later_files_follow(spark, tmp_path, target):
     folder = tmp_path / "raw_orders.parquet"
     for n in range(3):
