@@ -1,4 +1,4 @@
-"""Command line: build, test, query and export a warehouse, or run a single job."""
+"""Command line: build, test, reconcile and query a warehouse, or run a single job."""
 
 import argparse
 import inspect
@@ -6,13 +6,14 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.jobs import JOBS, JOBS_BY_TOPIC
 from tallyhouse.plans.adhoc import run_query
 from tallyhouse.plans.assurance import CONTROL_REPORT, audit_warehouse
 from tallyhouse.plans.build import FAILED, warehouse_build
+from tallyhouse.plans.comparison import reconcile_marts
 from tallyhouse.plans.csv_exchange import export_table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.policy import FIRST_LOAD_AT, REPORTING_CALENDAR
@@ -34,13 +35,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build(args: argparse.Namespace) -> int:
     """Build the warehouse, or finish a build that was stopped."""
     outcome = warehouse_build(
-        start_session(args.master),
+        _session(args),
         args.input,
         args.target,
         database=args.database,
         with_deliveries=args.with_deliveries,
         calendar=args.calendar or REPORTING_CALENDAR,
         customers_as_of=args.customers_as_of,
+        partition_facts=args.partition_facts,
     )
     _show(outcome, args)
     return CONTROL_FAILED if any(row.status == FAILED for row in outcome.collect()) else SUCCESS
@@ -48,16 +50,25 @@ def build(args: argparse.Namespace) -> int:
 
 def audit(args: argparse.Namespace) -> int:
     """Run all controls on a stored warehouse without changing it."""
-    spark = start_session(args.master)
+    spark = _session(args)
     reports = TableStore(spark, args.report)
     passed = audit_warehouse(Warehouse(spark, args.target), reports)
     _show(reports.read(CONTROL_REPORT), args)
     return SUCCESS if passed else CONTROL_FAILED
 
 
+def reconcile(args: argparse.Namespace) -> int:
+    """Compare the marts of two warehouses to the cent, and show the figures that don't match."""
+    spark = _session(args)
+    compared = reconcile_marts(TableStore(spark, args.target), TableStore(spark, args.against))
+    mismatches = compared.where("status != 'match'").orderBy("mart", "month_start", "measure")
+    _deliver(mismatches, args)
+    return SUCCESS if mismatches.isEmpty() else CONTROL_FAILED
+
+
 def query(args: argparse.Namespace) -> int:
     """Answer a read-only SQL query over a stored warehouse."""
-    spark = start_session(args.master)
+    spark = _session(args)
     answer = run_query(spark, Warehouse(spark, args.target).relations(), args.sql)
     _deliver(answer, args)
     return SUCCESS
@@ -70,7 +81,7 @@ def run(args: argparse.Namespace) -> int:
     options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{args.job} takes no --{', --'.join(sorted(unknown))}")
-    _deliver(job(start_session(args.master), args.input, **options), args)
+    _deliver(job(_session(args), args.input, **options), args)
     return SUCCESS
 
 
@@ -83,13 +94,23 @@ def jobs(args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def compact(args: argparse.Namespace) -> int:
+    """Rewrite a table that appends or upserts have spread over many folders."""
+    TableStore(_session(args), args.target).compact(args.table)
+    return SUCCESS
+
+
 def unused(args: argparse.Namespace) -> int:
     """List the data folders of a target that no current table needs."""
-    for folder in TableStore(start_session(args.master), args.target).unused_folders():
+    for folder in TableStore(_session(args), args.target).unused_folders():
         print(folder)
     return SUCCESS
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return start_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+
+
 def _show(result: DataFrame, args: argparse.Namespace) -> None:
     result.show(args.show, truncate=False)
 
@@ -109,6 +130,7 @@ def _calendar(text: str) -> Calendar:
 _OPTIONS = {
     "job": {"choices": JOBS, "metavar": "JOB", "help": "a name from the jobs command"},
     "sql": {"help": "the query, over staging views, dimensions, facts and marts"},
+    "table": {"help": "name of the stored table"},
     "--input": {"required": True, "help": "folder of <table>.parquet or <table>.csv inputs"},
     "--calendar": {"type": _calendar, "metavar": "FIRST..LAST", "help": "days to report on"},
     "--database": {"help": "catalog database in which to register the tables"},
@@ -118,24 +140,39 @@ _OPTIONS = {
         "default": FIRST_LOAD_AT,
         "help": "when the customer file was taken",
     },
+    "--partition-facts": {"action": "store_true", "help": "store facts in one folder per day"},
+    "--against": {"required": True, "help": "folder of the warehouse to compare with"},
     "--report": {"required": True, "help": "folder in which to store the report"},
     "--export": {"help": "folder to which to export the whole result as CSV, instead of showing"},
 }
+_OPTIONS_OF_COMMAND = {
+    build: (
+        "--input",
+        "--calendar",
+        "--database",
+        "--with-deliveries",
+        "--customers-as-of",
+        "--partition-facts",
+    ),
+    audit: ("--report",),
+    reconcile: ("--against", "--export"),
+    query: ("sql", "--export"),
+    run: ("job", "--input", "--calendar", "--export"),
+    compact: ("table",),
+    unused: (),
+    jobs: (),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, if not set by spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
     commands = parser.add_subparsers(required=True)
-    for command, options in {
-        build: ("--input", "--calendar", "--database", "--with-deliveries", "--customers-as-of"),
-        audit: ("--report",),
-        query: ("sql", "--export"),
-        run: ("job", "--input", "--calendar", "--export"),
-        unused: (),
-        jobs: (),
-    }.items():
+    for command, options in _OPTIONS_OF_COMMAND.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:

@@ -1,6 +1,6 @@
 """Every job by name. A job takes a session and the input folder, and returns a DataFrame."""
 
-from tallyhouse.controls import audits, defects, layer_reports, violations
+from tallyhouse.controls import audits, defects, layer_reports, tie_outs, violations, volumes
 from tallyhouse.forecasts import churn_risk, claim_risk, demand, runoff
 from tallyhouse.plans import (
     adhoc,
@@ -27,6 +27,7 @@ from tallyhouse.reports import (
     membership,
     retention,
     revenue,
+    value,
     warranty,
 )
 from tallyhouse.streaming import claims as claim_streams
@@ -85,6 +86,9 @@ JOBS_BY_TOPIC = {
         violations.check_positive,
         violations.check_totals_reconcile,
         violations.check_mrr_ties,
+        tie_outs.revenue_tie_out,
+        tie_outs.mrr_tie_out,
+        volumes.order_volume_monitor,
     ),
     "Reports": (
         customers.customers_from_orders,
@@ -93,7 +97,9 @@ JOBS_BY_TOPIC = {
         customers.revenue_by_customer_geo,
         customers.upgrade_paths,
         customers.repeat_purchase_rate,
-        customers.customer_value_to_date,
+        value.customer_value_to_date,
+        value.cohort_lifetime_value,
+        value.revenue_concentration,
         dashboard.headline_counters,
         dashboard.kpi_trends,
         dashboard.annual_revenue_mix,

@@ -49,7 +49,7 @@ class HistorySpec:
         )
 
     def written_between(self, versions: DataFrame, first: datetime, last: datetime) -> DataFrame:
-        """The ``versions`` that loads from ``first`` to ``last`` open or close, as they left them."""
+        """The versions that loads ``first`` to ``last`` open or close, as they leave them."""
         opened, closed = (
             F.col(name).between(wall_clock(first), wall_clock(last))
             for name in ("valid_from", "valid_to")

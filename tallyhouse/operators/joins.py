@@ -55,9 +55,8 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def flag_known(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key is in ``parents``."""
-    if not fits_broadcast(parents):
-        parents = narrowed_to(parents, rows, key)
-    known = parents.select(key).distinct().withColumn(flag, F.lit(True))
+    keys = parents.select(key, F.lit(True).alias(flag))
+    known = (keys if fits_broadcast(keys) else narrowed_to(keys, rows, key)).distinct()
     return lookup_join(rows, known, key).withColumn(flag, F.isnotnull(flag))
 
 

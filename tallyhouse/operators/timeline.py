@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import zero_if_null
 from tallyhouse.operators.skew import SLICES, hot_keys
 
-# A busy day of a hot key is cut into at most this many ranges of serial numbers.
-MAX_RANGES_PER_DAY = 1024
+# A busy day's serial numbers are cut at this many sampled marks, so that gaps and outliers among
+# them do little harm, and from one mark to the next into up to this many equal ranges.
+SERIAL_MARKS = 16
+MAX_RANGES_PER_MARK = 128
 
 _STRETCH = "_stretch"
 
@@ -20,8 +22,8 @@ class Timeline:
     """Each key's rows in the order of ``day``, then ``serial`` (a numeric id), then ``ties``.
 
     A plain window would sort all rows of a key in one task. ``cut`` instead divides hot keys into
-    consecutive stretches. Windows run within a stretch, and one summary row per stretch carries
-    over what the next needs. Other keys stay whole and need no summary.
+    consecutive stretches: one per day, or several on a busy day. Windows run within a stretch, and
+    one summary row per stretch carries over what the next needs. Other keys stay whole.
     """
 
     key: str
@@ -31,20 +33,26 @@ class Timeline:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Prepare ``rows`` for the other methods. They may be filtered afterwards."""
-        hot = hot_keys(
-            rows, [self.key], F.min(self.serial).alias("_low"), F.max(self.serial).alias("_high")
+        hot = hot_keys(rows, [self.key]).select(self.key, F.lit(True).alias("_is_hot"))
+        busy_days = hot_keys(rows, [self.key, self.day], self._marks.alias("_marks"))
+        passed = " + ".join(f"int({self.serial} >= _marks[{n}])" for n in range(SERIAL_MARKS))
+        serial_range = F.expr(
+            f"width_bucket({self.serial}, get(_marks, _passed - 1), get(_marks, _passed), "
+            f"least({SLICES}, {MAX_RANGES_PER_MARK}))"
         )
-        ranges = F.least(SLICES, F.lit(MAX_RANGES_PER_DAY))
-        serial_range = zero_if_null(F.width_bucket(self.serial, "_low", "_high", ranges))
-        # width_bucket adds a range below and a range above the sampled serial numbers.
-        stretch = F.unix_date(self.day).cast("long") * (MAX_RANGES_PER_DAY + 2) + serial_range
-        return rows.join(hot, self.key, "left").select(
-            *rows.columns, F.when(F.isnotnull(SLICES), stretch).alias(_STRETCH)
+        # One number that sorts by day, then by marks passed, then by range.
+        stretch = F.unix_date(self.day).cast("long") * (SERIAL_MARKS + 1) + zero_if_null("_passed")
+        stretch = stretch * (MAX_RANGES_PER_MARK + 2) + zero_if_null(serial_range)
+        return (
+            rows.join(hot, self.key, "left")
+            .join(busy_days, [self.key, self.day], "left")
+            .withColumn("_passed", F.expr(passed))
+            .select(*rows.columns, F.when(F.col("_is_hot"), stretch).alias(_STRETCH))
         )
 
-    def with_previous(self, cut_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Add ``previous``: a struct of the ordering and ``carry`` columns of the row before."""
-        row = F.struct(*self._order, *carry)
+    def with_previous(self, cut_rows: DataFrame) -> DataFrame:
+        """Add ``previous``: a struct of the ordering columns of the row before."""
+        row = F.struct(*self._order)
         handovers = self._stretches(cut_rows).agg(
             F.lag(F.max(row)).over(self._across_stretches).alias("_handover")
         )
@@ -60,6 +68,13 @@ class Timeline:
         joined = cut_rows.join(offsets, [self.key, _STRETCH], "left")
         return joined.select(*cut_rows.columns, position.alias("position"))
 
+    @property
+    def _marks(self) -> Column:
+        """Aggregates the lowest, highest and some random serial numbers, alike in every run."""
+        serial = self.serial
+        drawn = (f"min_by({serial}, xxhash64({n}, {serial}))" for n in range(SERIAL_MARKS - 2))
+        return F.expr(f"sort_array(array(min({serial}), max({serial}), {', '.join(drawn)}))")
+
     @property
     def _order(self) -> list[str]:
         return [self.day, self.serial, *self.ties]

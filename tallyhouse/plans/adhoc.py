@@ -41,7 +41,8 @@ def run_query(spark: SparkSession, relations: Relations, sql: str) -> DataFrame:
     """Answer the query ``sql`` over ``relations``, addressed by name.
 
     Spark's grammar allows only a query inside parentheses, so wrapping the text in a pair refuses
-    every statement that would change data before any of it runs.
+    every statement that would change data before any of it runs. That prevents accidents; only
+    storage permissions can hold back a hostile user.
     """
     expose_as_views(relations)
     try:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -38,6 +39,7 @@ _OUTCOME_SCHEMA = (
 )
 
 
+@dataclass
 class WarehouseBuild:
     """Builds a warehouse layer by layer, and runs each layer's controls before the next.
 
@@ -46,30 +48,24 @@ class WarehouseBuild:
     build that was stopped goes on where it was, provided that its inputs haven't changed.
     """
 
-    def __init__(
-        self,
-        staging: Staging,
-        warehouse: Warehouse,
-        calendar: Calendar = REPORTING_CALENDAR,
-        customers_as_of: datetime = FIRST_LOAD_AT,
-        database: str | None = None,
-        with_controls: bool = True,
-    ) -> None:
-        self._staging = staging
-        self._warehouse = warehouse
-        self._store = warehouse.store
-        self._calendar = calendar
-        self._customers_as_of = customers_as_of
-        self._database = database
-        self._with_controls = with_controls
+    staging: Staging
+    warehouse: Warehouse
+    calendar: Calendar = REPORTING_CALENDAR
+    customers_as_of: datetime = FIRST_LOAD_AT
+    database: str | None = None
+    partition_facts: bool = False
+    with_controls: bool = True
+
+    def __post_init__(self) -> None:
+        self._store = self.warehouse.store
         self._relations: dict[str, DataFrame] = {}
 
     def run(self, stop_after: str | None = None) -> None:
         """Build everything, or stop unfinished after the dimension, fact or mart layer."""
-        layers = model_layers(self._warehouse.spark, self._calendar)
+        layers = model_layers(self.warehouse.spark, self.calendar)
         if stop_after not in (None, *layers):
             raise ValueError(f"stop_after must be one of {list(layers)}, got {stop_after!r}")
-        self._staging.inputs.verify(RAW_SCHEMAS)
+        self.staging.inputs.verify(RAW_SCHEMAS)
         self._start_or_resume()
         self._expose_staging()
         self._merge_history()
@@ -80,10 +76,10 @@ class WarehouseBuild:
         self._finish()
 
     def _start_or_resume(self) -> None:
-        inputs = self._staging.inputs
+        inputs = self.staging.inputs
         request = {
             "inputs": [inputs.path, inputs.with_deliveries, inputs.signature()],
-            "options": [str(self._calendar), str(self._customers_as_of), self._with_controls],
+            "options": [str(self.calendar), str(self.customers_as_of), self.with_controls],
         }
         if self._store.state("build/unfinished") == request:
             log.info("resuming the unfinished build in %s", self._store.root)
@@ -93,8 +89,8 @@ class WarehouseBuild:
             self._store.commit(state={"build/unfinished": request, "build/run": 1, **cleared})
 
     def _expose_staging(self) -> None:
-        self._warehouse.point_staging_at(self._staging)
-        self._relations = self._staging.views()
+        self.warehouse.point_staging_at(self.staging)
+        self._relations = self.staging.views()
         expose_as_views(self._relations)
         self._judge(list(self._relations))
 
@@ -102,7 +98,7 @@ class WarehouseBuild:
         if self._skip_if_blocked(CUSTOMER_SNAPSHOT, ["stg_customers"]):
             return
         if not self._status(CUSTOMER_SNAPSHOT):
-            records = self._staging.customer_records(self._customers_as_of)
+            records = self.staging.customer_records(self.customers_as_of)
             merge_customer_loads(self._store, records, max_commits=1)
             row_count = self._store.read(CUSTOMER_SNAPSHOT).count()
             progress = {"status": BUILT, "row_count": row_count, "written_in_run": self._run_no}
@@ -112,15 +108,16 @@ class WarehouseBuild:
     def _build_layer(self, models: Sequence[Model]) -> None:
         models = [model for model in models if not self._skip_if_blocked(model.name, model.inputs)]
         names = [model.name for model in models]
-        self._relations.update(zip(names, side_by_side(self._warehouse.spark, self._make, models)))
-        if self._database:
-            self._warehouse.register(self._database, names)
+        self._relations.update(zip(names, side_by_side(self.warehouse.spark, self._make, models)))
+        if self.database:
+            self.warehouse.register(self.database, names)
         self._judge(names)
 
     def _make(self, model: Model) -> DataFrame:
         if "written_in_run" not in self._progress(model.name):
+            rows = model.rows(self._relations)
             self._store.commit(
-                Replace(model.name, model.rows(self._relations), model.cluster_by),
+                Replace(model.name, rows, model.cluster_by, self.partition_facts),
                 state=_progress_state({model.name: {"written_in_run": self._run_no}}),
             )
         return self._store.read(model.name)
@@ -129,7 +126,7 @@ class WarehouseBuild:
         """Run the controls of those relations that have no status yet, and record their status."""
         names = [name for name in names if not self._status(name)]
         results = []
-        if names and self._with_controls:
+        if names and self.with_controls:
             # Claims are built even if the order fact is skipped. Staging has the same order ids.
             relations = {"fct_orders": self._relations["stg_orders"], **self._relations}
             results = run_controls(controls_of(names), relations).collect()
@@ -167,7 +164,7 @@ class WarehouseBuild:
                     None if progress["status"] == SKIPPED else failed,
                 )
             )
-        spark = self._warehouse.spark
+        spark = self.warehouse.spark
         self._store.commit(
             Replace(CONTROL_RESULTS, small_table(spark, results, REPORT_SCHEMA)),
             Replace(BUILD_OUTCOME, small_table(spark, outcome, _OUTCOME_SCHEMA)),
@@ -193,14 +190,16 @@ def warehouse_build(
     with_deliveries: bool = False,
     calendar: Calendar = REPORTING_CALENDAR,
     customers_as_of: datetime = FIRST_LOAD_AT,
+    partition_facts: bool = False,
 ) -> DataFrame:
     """Build the warehouse at ``target`` from CSV or Parquet inputs; return each relation's status.
 
     With ``database``, its dimensions, facts and marts also appear in that catalog namespace. If
     the customer file has been replaced by a newer one, pass its time as ``customers_as_of``.
+    ``partition_facts`` stores the facts in one folder per day, which pays off for large ones.
     """
     staging, warehouse = Staging(spark, data_dir, with_deliveries), Warehouse(spark, target)
-    WarehouseBuild(staging, warehouse, calendar, customers_as_of, database).run()
+    WarehouseBuild(staging, warehouse, calendar, customers_as_of, database, partition_facts).run()
     return warehouse.store.read(BUILD_OUTCOME).select("relation", "status", "row_count")
 
 

@@ -1,14 +1,13 @@
-"""Analyses of who buys: their first order, their history, their next ring and their worth."""
+"""Analyses of who buys: their first order, their history and their next ring."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import total
-from tallyhouse.functions.dates import Calendar, month_start, months_apart
+from tallyhouse.functions.dates import Calendar, month_start
 from tallyhouse.functions.metrics import is_signup, line_revenue
-from tallyhouse.functions.money import money, money_product, money_total, safe_pct, safe_ratio
+from tallyhouse.functions.money import money_total, safe_pct, safe_ratio
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY
-from tallyhouse.models.facts import claimed_orders, with_amounts
+from tallyhouse.models.facts import with_amounts
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import drill_across, stack
 from tallyhouse.operators.history import attach_version_as_of
@@ -74,11 +73,12 @@ def model_moves(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per pair of models, how many consecutive purchases went from one to the other."""
     bought = orders.select("customer_id", "order_date", "order_id", "product_id").distinct()
     models = products.select("product_id", "ring_model")
-    purchases = lookup_join(bought.dropna(subset="customer_id"), models, "product_id", "inner")
+    purchases = lookup_join(bought.dropna(subset="customer_id"), models, "product_id", "left_semi")
     return (
-        PURCHASE_TIMELINE.with_previous(PURCHASE_TIMELINE.cut(purchases), carry=["ring_model"])
-        .where("previous IS NOT NULL")
-        .groupBy(F.expr("previous.ring_model AS from_model"), F.expr("ring_model AS to_model"))
+        PURCHASE_TIMELINE.with_previous(PURCHASE_TIMELINE.cut(purchases))
+        .join(models.toDF("from_id", "from_model"), F.expr("from_id = previous.product_id"))
+        .join(models.toDF("to_id", "to_model"), F.expr("to_id = product_id"))
+        .groupBy("from_model", "to_model")
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("customer_id").alias("customers"),
@@ -105,42 +105,6 @@ def repeat_purchases(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_contribution(
-    customers: DataFrame, lines: DataFrame, events: DataFrame, claims: DataFrame, calendar: Calendar
-) -> DataFrame:
-    """Per customer: hardware profit plus membership revenue, less the cost of claims.
-
-    The three facts are stacked as entries of one ledger and summed once, so none multiplies another
-    and the largest account is summed before the shuffle.
-    """
-    sales = with_amounts(lines).selectExpr("customer_id", "1 AS order_lines", "revenue", "cogs")
-    # A change of recurring revenue is in every month-end balance from its own month on.
-    month_ends = months_apart("event_date", F.lit(calendar.last_month)) + 1
-    memberships = events.select(
-        "customer_id", money_product(month_ends, "mrr_delta").alias("subscription_revenue")
-    )
-    buyers = claimed_orders(lines, claims).agg(F.min("customer_id").alias("customer_id"))
-    claim_costs = (
-        claims.groupBy("order_id")
-        .agg(money_total("cost_to_company").alias("claim_cost"))
-        .join(buyers, "order_id")
-    )
-    known = customers.selectExpr("customer_id", "true AS is_known")
-    amounts = ("revenue", "cogs", "subscription_revenue", "claim_cost")
-    contribution = money(F.expr("revenue - cogs + subscription_revenue - claim_cost"))
-    return (
-        stack([known, sales, memberships, claim_costs])
-        .groupBy("customer_id")
-        .agg(
-            F.bool_or("is_known").alias("is_known"),
-            total("order_lines").alias("order_lines"),
-            *(money_total(name).alias(name) for name in amounts),
-        )
-        .where("is_known")
-        .select("customer_id", "order_lines", *amounts, contribution.alias("contribution"))
-    )
-
-
 def customers_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer file as the orders imply it: signup, area and channel of each first order."""
     return first_orders(Staging(spark, data_dir).as_received("raw_orders"))
@@ -197,17 +161,3 @@ def repeat_purchase_rate(
     """The monthly share of orders from customers who had bought before, on any earlier date."""
     months = repeat_purchases(Staging(spark, data_dir).orders())
     return months.where(F.array_contains(calendar.months(), F.col("month_start")))
-
-
-def customer_value_to_date(
-    spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
-) -> DataFrame:
-    """What each customer in the customer file has contributed so far, across all three facts."""
-    staging = Staging(spark, data_dir)
-    return customer_contribution(
-        staging.customers(),
-        staging.orders(calendar),
-        staging.events(calendar),
-        staging.claims(calendar),
-        calendar,
-    )

@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     # A build repeats the same stages in many queries. These let it reuse their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Scheduled runs serve no web page.
+    "spark.ui.enabled": "false",
 }
 
 

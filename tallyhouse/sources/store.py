@@ -34,12 +34,14 @@ class Replace:
     """Make ``rows`` the whole content of ``table``.
 
     ``cluster_by`` sorts within each file, so that Parquet statistics let filters on these columns
-    skip data. Unlike folder partitions, that needs no shuffle and makes no small files.
+    skip data. It needs no shuffle. ``partitioned`` instead gives each value a folder of its own:
+    that costs a shuffle, and spares a filtering reader from opening the other files at all.
     """
 
     table: str
     rows: DataFrame
     cluster_by: Sequence[str] = ()
+    partitioned: bool = False
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,11 @@ class TableStore:
             }
             self._commits.create_text(_commit_file(self._commit_no + 1), json.dumps(manifest))
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table into one folder. Its rows and the recorded progress stay as they are."""
+        partition_by = self._entry(table)["partition_by"]
+        self.commit(Replace(table, self.read(table), partition_by, partitioned=True))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of writes that never committed, for housekeeping."""
         entries = self._latest()["tables"].values()
@@ -143,6 +150,8 @@ class TableStore:
     def _read(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         rows = self._scan(entry["folders"], schema)
+        if entry["partition_by"]:
+            rows = rows.select(*schema.names)
         if not entry["upserts"]:
             return rows
         changes = self._scan(entry["upserts"], StructType([*schema]).add(_CHANGE_NO, "integer"))
@@ -153,6 +162,10 @@ class TableStore:
         """Write the files that ``write`` needs, and return the table's next manifest entry."""
         table, rows = write.table, write.rows
         entry = self._latest()["tables"].get(table)
+        if isinstance(write, Replace) and write.cluster_by and write.partitioned:
+            # Rebalancing splits a hot value over tasks, where repartitioning would not.
+            balanced = rows.hint("rebalance", *map(F.col, write.cluster_by))
+            return self._write_whole(table, balanced, write.cluster_by)
         if isinstance(write, Replace) and write.cluster_by:
             return self._write_whole(table, rows.sortWithinPartitions(*write.cluster_by))
         if isinstance(write, Replace) or entry is None:
@@ -163,6 +176,8 @@ class TableStore:
             raise ValueError(f"rows for {table} don't have its columns: {rows.dtypes}")
         if entry["upserts"] and (isinstance(write, Append) or entry["key"] != list(write.key)):
             raise ValueError(f"{table} is maintained by upserts on {entry['key']}")
+        if isinstance(write, Append) and entry["partition_by"]:
+            raise ValueError(f"{table} is partitioned, so it can only be replaced or upserted")
         if isinstance(write, Append):
             return {**entry, "folders": [*entry["folders"], self._write_folder(table, rows)]}
 
@@ -170,16 +185,20 @@ class TableStore:
         upserts = [*entry["upserts"], self._write_folder(table, numbered)]
         entry = {**entry, "upserts": upserts, "key": list(write.key), "hot_keys": write.hot_keys}
         if len(upserts) > MAX_PENDING_UPSERTS:
-            return self._write_whole(table, self._read(entry))
+            return self._write(Replace(table, self._read(entry), entry["partition_by"], True))
         return entry
 
-    def _write_whole(self, table: str, rows: DataFrame) -> dict:
-        folder = self._write_folder(table, rows)
-        return {"schema": rows.schema.jsonValue(), "folders": [folder], "upserts": []}
+    def _write_whole(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
+        return {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": list(partition_by),
+            "folders": [self._write_folder(table, rows, partition_by)],
+            "upserts": [],
+        }
 
-    def _write_folder(self, table: str, rows: DataFrame) -> str:
+    def _write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{table}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/data/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/data/{folder}")
         return folder
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:

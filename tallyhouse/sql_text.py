@@ -11,7 +11,7 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The statement in ``<name>.sql``, with each ``{other}`` replaced by that statement."""
     matches = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
     if len(matches) != 1:
@@ -20,5 +20,5 @@ def reference_sql(name: str) -> str:
 
 
 def expand(statement: str) -> str:
-    """``statement`` with each ``{name}`` replaced by that reference statement as a subquery."""
-    return re.sub(r"\{([a-z_]+)\}", lambda match: f"(\n{reference_sql(match[1])})", statement)
+    """``statement`` with each ``{name}`` replaced by the statement of that name as a subquery."""
+    return re.sub(r"\{([a-z_]+)\}", lambda match: f"(\n{plain_sql(match[1])})", statement)

@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.joins import MAX_BROADCAST_SETTING
-from tallyhouse.operators.skew import ROWS_PER_SLICE_SETTING
 from tallyhouse.session import default_settings, start_session
 from tallyhouse.sources.store import TableStore
 from tests.datasets import messy_business, small_business, write_tables
+from tests.support import AS_IF_HUGE, NO_BROADCASTS
 
 
 @pytest.fixture(scope="session")
@@ -73,14 +72,11 @@ def store(spark: SparkSession, target: str) -> TableStore:
 
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
-    """Makes every lookup too large to broadcast."""
-    limits = {MAX_BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with default_settings(spark, limits):
+    with default_settings(spark, NO_BROADCASTS):
         yield
 
 
 @pytest.fixture
-def tiny_slices(spark: SparkSession, no_broadcasts: None) -> Iterator[None]:
-    """Also makes ten rows a hot key, so that small tables take the code paths of huge ones."""
-    with default_settings(spark, {ROWS_PER_SLICE_SETTING: "5"}):
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with default_settings(spark, AS_IF_HUGE):
         yield

@@ -1,11 +1,10 @@
 """Helpers to compare results with plain SQL, to read plans, and to stop a job halfway."""
 
-import io
 import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,9 +12,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import MAX_BROADCAST_SETTING
+from tallyhouse.operators.skew import ROWS_PER_SLICE_SETTING
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sql_text import expand
 
+NO_BROADCASTS = {MAX_BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# With ten rows making a hot key as well, small tables take the code paths of huge ones.
+AS_IF_HUGE = {**NO_BROADCASTS, ROWS_PER_SLICE_SETTING: "5"}
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB in which each Parquet table of ``data_dir`` is a view."""
@@ -27,7 +32,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    """The rows of ``sql``, in which ``{name}`` stands for that reference statement."""
+    """The rows of ``sql``, in which ``{name}`` stands for the statement of that name."""
     with connect(data_dir) as connection:
         return connection.sql(expand(sql)).fetchall()
 
@@ -59,9 +64,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """What ``df.explain("formatted")`` prints. Capturing that output isn't safe among threads."""
+    explain = df.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(df._jdf.queryExecution(), "formatted")
 
 
 def as_text(df: DataFrame) -> list[str]:

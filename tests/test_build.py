@@ -181,6 +181,18 @@ def test_the_command_line_builds_registers_and_signals_failed_controls(spark, tm
     assert cli.main(audit) == cli.CONTROL_FAILED
 
 
+def test_a_build_with_partitioned_facts_reconciles_to_a_plain_one(small_dir, built, store):
+    cli.main(["build", "--input", small_dir, "--target", store.root, "--partition-facts"])
+    cli.main(["compact", "fct_orders", "--target", store.root])
+    assert (Path(store.location("fct_orders")) / "date_id=20240229").is_dir()
+    assert contents(store) == contents(built.store)
+    reconcile = ["reconcile", "--target", store.root, "--against", built.store.root]
+    assert cli.main(reconcile) == cli.SUCCESS
+
+    store.replace(MARTS[0], store.read(MARTS[0]).where("month_start < '2024-04-01'"))
+    assert cli.main(reconcile) == cli.CONTROL_FAILED
+
+
 def test_the_command_line_queries_runs_and_lists(built, small_dir, tmp_path, capsys):
     sql = "SELECT sum(revenue) FROM mart_revenue_summary"
     assert cli.main(["query", "--target", built.store.root, sql]) == cli.SUCCESS

@@ -14,7 +14,7 @@ from tallyhouse.models.lineage import unstored_relations
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import small_table
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.sql_text import reference_sql
+from tallyhouse.sql_text import plain_sql
 from tests.datasets import order, write_tables
 from tests.support import assert_matches_sql, bag, plan_of, sql_rows
 
@@ -57,7 +57,7 @@ def test_all_staging_controls_together_scan_each_table_once(messy_relations):
 
 def test_the_dimension_report_matches_its_sql(messy_relations, messy_dir):
     report = dimension_report(messy_relations)
-    assert_matches_sql(report, messy_dir, reference_sql("dimension_report"))
+    assert_matches_sql(report, messy_dir, plain_sql("dimension_report"))
 
 
 def test_planted_defects_hit_their_rates_and_make_the_controls_fire(spark, tmp_path, store):

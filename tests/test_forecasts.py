@@ -11,29 +11,12 @@ from tallyhouse.functions.dates import Calendar
 from tallyhouse.models.staging import Staging
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.reports.retention import read_membership_events
-from tallyhouse.sql_text import expand
+from tallyhouse.sql_text import plain_sql
 from tests.support import assert_matches_sql, bag, sql_rows
 
 CUT_OFF = date(2025, 9, 30)
 
-MEMBERS = """
-    WITH events AS {membership_events},
-    latest AS (
-        SELECT DISTINCT ON (customer_id) * FROM events WHERE event_date <= '2025-09-30'
-        ORDER BY customer_id, event_date DESC, event_id DESC, event_type
-    )
-    SELECT customer_id, DATE '2025-09-30' - event_date AS tenure_days,
-           customer_id IN (SELECT customer_id FROM events WHERE event_type = 'cancel'
-                           AND event_date BETWEEN '2025-10-01' AND '2025-12-29') AS churned
-    FROM latest WHERE event_type = 'signup'"""
-
-ORDER_OUTCOMES = """
-    SELECT order_id, order_date, ring_model,
-           EXISTS (FROM {staged_claims} c WHERE c.order_id = o.order_id
-                   AND claim_date BETWEEN order_date AND order_date + 45) AS claimed
-    FROM (SELECT order_id, min(order_date) AS order_date, min(product_id) AS product_id
-          FROM {staged_orders} GROUP BY ALL) o
-    LEFT JOIN raw_products USING (product_id)"""
+ORDER_OUTCOMES = plain_sql("order_outcomes")
 SCORED_DAYS = "order_date BETWEEN '2025-07-01' AND '2025-11-16'"
 
 
@@ -91,7 +74,7 @@ def test_the_revenue_forecast_ignores_later_lines(spark, messy_dir):
 def test_churn_scores_cover_exactly_the_active_members(spark, request, inputs):
     data_dir = request.getfixturevalue(inputs)
     scores = churn_risk.churn_risk_model(spark, data_dir)
-    assert_matches_sql(scores.drop("risk"), data_dir, expand(MEMBERS))
+    assert_matches_sql(scores.drop("risk"), data_dir, plain_sql("members_at_cut_off"))
     members = scores.toPandas()
     assert members.risk.between(0, 1).all()
     if inputs == "medium_dir":
@@ -114,7 +97,7 @@ def test_claim_scores_cover_exactly_the_scored_orders(spark, request, inputs):
     data_dir = request.getfixturevalue(inputs)
     scores = claim_risk.claim_risk_model(spark, data_dir)
     scored = f"SELECT order_id, order_date, claimed FROM ({ORDER_OUTCOMES}) WHERE {SCORED_DAYS}"
-    assert_matches_sql(scores.drop("risk"), data_dir, expand(scored))
+    assert_matches_sql(scores.drop("risk"), data_dir, scored)
     assert scores.toPandas().risk.between(0, 1).all()
 
 

@@ -11,7 +11,7 @@ from tallyhouse.plans.ledger import LoadRefused
 from tallyhouse.plans.restatement import revenue_mart_restatement
 from tallyhouse.plans.snapshot import customer_snapshot_merge, merge_customer_loads
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.sql_text import reference_sql
+from tallyhouse.sql_text import plain_sql
 from tests.datasets import WEEK_1, WEEK_2, WEEK_3, order, small_business, write_tables
 from tests.support import as_text, assert_matches_sql, bag, crashing
 
@@ -39,7 +39,7 @@ def test_a_restart_applies_only_what_is_missing(spark, messy_dir, store, job, ta
 
     for _ in range(2):
         result = job(spark, messy_dir, store.root)
-        assert_matches_sql(result, messy_dir, reference_sql(job.__name__))
+        assert_matches_sql(result, messy_dir, plain_sql(job.__name__))
 
 
 @pytest.mark.parametrize("max_commits", [1, 3])
@@ -48,7 +48,7 @@ def test_loads_that_share_a_commit_give_the_same_history(spark, messy_dir, store
     assert len(merge_customer_loads(store, records, max_commits)) == 7
     assert merge_customer_loads(store, records, max_commits) == []
     history = store.read("customer_snapshot")
-    assert_matches_sql(history, messy_dir, reference_sql("customer_history"))
+    assert_matches_sql(history, messy_dir, plain_sql("customer_history"))
 
 
 @pytest.mark.parametrize(
@@ -99,13 +99,13 @@ def test_the_restated_mart_equals_a_full_rebuild(spark, messy_dir, store):
     assert bag(store.read(REVENUE_MART)) == bag(rebuilt)
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.usefixtures("as_if_huge")
 def test_rekeying_gives_the_keys_of_a_full_build_and_can_be_repeated(spark, messy_dir, store):
     for _ in range(2):
         report = rekey.late_customer_rekey(spark, messy_dir, store.root)
-        assert_matches_sql(report, messy_dir, reference_sql("late_customer_rekey"))
+        assert_matches_sql(report, messy_dir, plain_sql("late_customer_rekey"))
     repaired = store.read(rekey.KEYED_ORDERS).select("order_id", "customer_sk", "revenue")
-    rebuilt = f"SELECT order_id, customer_sk, revenue FROM ({reference_sql('fct_orders')})"
+    rebuilt = f"SELECT order_id, customer_sk, revenue FROM ({plain_sql('fct_orders')})"
     assert_matches_sql(repaired, messy_dir, rebuilt)
 
 

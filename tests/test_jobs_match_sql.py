@@ -1,10 +1,13 @@
 """Every job with an exact result agrees with its plain-SQL statement, on tidy and on odd inputs."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.jobs import JOBS
-from tallyhouse.sql_text import reference_sql
-from tests.support import assert_matches_sql, plan_of
+from tallyhouse.session import default_settings
+from tallyhouse.sql_text import plain_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, plan_of
 
 # These are checked against their error bounds or held-out outcomes in their own test modules.
 INEXACT_JOBS = {
@@ -19,20 +22,42 @@ INEXACT_JOBS = {
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
+# The fixture that gives the inputs, and the session's settings.
+SCENARIOS = {
+    "sample as if huge": ("sample_dir", AS_IF_HUGE),
+    "messy as if huge": ("messy_dir", AS_IF_HUGE),
+    "empty as if huge": ("empty_dir", AS_IF_HUGE),
+    "messy": ("messy_dir", {}),
+}
+
+
+def compare_with_sql(spark, name, data_dir, settings):
+    session = spark.newSession()
+    with default_settings(session, settings):
+        result = JOBS[name](session, data_dir)
+        plan = plan_of(result)
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_matches_sql(result, data_dir, plain_sql(name))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts the selected comparisons several at a time, as one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, futures = ThreadPoolExecutor(6), {}
+    for item in selected:
+        name, scenario = item.callspec.params["name"], item.callspec.params["scenario"]
+        inputs, settings = SCENARIOS[scenario]
+        data_dir = request.getfixturevalue(inputs)
+        futures[name, scenario] = pool.submit(compare_with_sql, spark, name, data_dir, settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize(
-    ("inputs", "as_if_huge"),
-    [("sample_dir", True), ("messy_dir", True), ("empty_dir", True), ("messy_dir", False)],
-)
+@pytest.mark.parametrize("scenario", SCENARIOS)
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - INEXACT_JOBS))
-def test_job_matches_its_sql(spark, request, name, inputs, as_if_huge):
-    if as_if_huge:
-        request.getfixturevalue("tiny_slices")
-    data_dir = request.getfixturevalue(inputs)
-    result = JOBS[name](spark, data_dir)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_matches_sql(result, data_dir, reference_sql(name))
+def test_job_matches_its_sql(comparisons, name, scenario):
+    comparisons[name, scenario].result()
 
 
 @pytest.mark.parametrize("name", sorted(INEXACT_JOBS))

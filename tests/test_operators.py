@@ -92,7 +92,7 @@ def test_salting_splits_hot_and_null_keys_and_copies_little(skewed, lookup):
     assert copies.count() - lookup.count() < 20
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.usefixtures("as_if_huge")
 def test_hot_keys_beyond_the_broadcast_bound_still_join(spark, lookup, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     rows = spark.range(2000).selectExpr("id", "id % 20 AS key")
@@ -100,8 +100,13 @@ def test_hot_keys_beyond_the_broadcast_bound_still_join(spark, lookup, monkeypat
     assert same_rows(joins.lookup_join(rows, lookup, "key"), rows.join(lookup, "key", "left"))
 
 
-def test_timeline_equals_a_plain_window_without_holding_the_hot_key_whole(skewed):
-    rows, timeline = skewed.dropna(), Timeline("key", "day", "id")
+@pytest.mark.parametrize(
+    "serial",
+    ["id", "if(id % 5 = 0, id + 9000000000000, id)", "xxhash64(id)"],
+    ids=["consecutive ids", "two far-apart series", "random ids"],
+)
+def test_timeline_equals_a_plain_window_without_holding_the_hot_key_whole(skewed, serial):
+    rows, timeline = skewed.dropna().withColumn("id", F.expr(serial)), Timeline("key", "day", "id")
     cut = timeline.cut(rows)
     assert largest_group(cut, "key", cut.columns[-1]) < 2 * skew.DEFAULT_ROWS_PER_SLICE
 
@@ -111,7 +116,7 @@ def test_timeline_equals_a_plain_window_without_holding_the_hot_key_whole(skewed
     assert same_rows(expected, timeline.with_position(timeline.with_previous(cut)))
 
 
-@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.usefixtures("as_if_huge")
 def test_timeline_keeps_the_order_of_extreme_serials_and_early_days(spark):
     serials = [-(2**63), -1, 0, *range(2**63 - 30, 2**63)]
     days = [date(1969, 12, 30), date(1969, 12, 31), date(1970, 1, 1)]

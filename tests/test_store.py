@@ -3,13 +3,14 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_table
 from tallyhouse.session import spooled
 from tallyhouse.sources import store as store_module
 from tallyhouse.sources.folders import Folder, scratch_folder
 from tallyhouse.sources.store import Append, Replace, TableStore, Upsert
-from tests.support import crashing
+from tests.support import crashing, plan_of
 
 
 @pytest.fixture
@@ -68,6 +69,28 @@ def test_upserts_replace_by_key_before_and_after_a_rewrite(store, rows, monkeypa
     assert content(store.spark.read.parquet(store.location("t"))) == "1d 2h 3f 3g"
 
 
+def test_compacting_keeps_rows_and_progress(store, rows):
+    for step, text in enumerate(["1a", "1a 2b"]):
+        store.commit(Append("t", rows(text)), state={"step": step})
+    store.compact("t")
+    assert content(store.spark.read.parquet(store.location("t"))) == "1a 1a 2b"
+    assert store.state("step") == 1
+
+
+def test_a_partitioned_table_reads_like_any_other_and_stays_partitioned(store, rows):
+    some = rows("1a 2b 3c").withColumn("k", F.nullif("k", F.lit(3)))
+    store.commit(Replace("t", some, ["k"], partitioned=True))
+    assert store.read("t").dtypes == some.dtypes
+    assert "PartitionFilters: [isnotnull(k" in plan_of(store.read("t").where("k = 1"))
+    with pytest.raises(ValueError, match="partitioned"):
+        store.commit(Append("t", some))
+
+    store.commit(Upsert("t", rows("2d"), ["k"]))
+    store.compact("t")
+    assert content(store.read("t")) == "1a 2d Nonec"
+    assert (Path(store.location("t")) / "k=2").is_dir()
+
+
 def test_writes_that_would_corrupt_a_table_are_refused(store, rows):
     store.replace("t", rows("1a"))
     store.commit(Upsert("t", rows("1b"), ["k"]))

@@ -8,12 +8,12 @@ import pytest
 from tallyhouse.jobs import JOBS_BY_TOPIC
 from tallyhouse.models.staging import Staging
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.sql_text import reference_sql
+from tallyhouse.sql_text import plain_sql
 from tallyhouse.streaming import claims, customers, orders
 from tallyhouse.streaming.feeds import file_stream
 from tallyhouse.streaming.replays import thin_out_copies
 from tests.datasets import order, write_table
-from tests.support import as_text, assert_matches_sql, crashing
+from tests.support import as_text, assert_matches_sql, bag, crashing
 
 
 def last_batch(state: dict) -> int | None:
@@ -41,7 +41,7 @@ def test_crashes_on_either_side_of_a_commit_lose_and_double_nothing(spark, messy
     with crashing(lambda state: last_batch(state) == 2, after_commit=True):
         job(spark, messy_dir, target, batches=4)
     result = job(spark, messy_dir, target, batches=4)
-    assert_matches_sql(result, messy_dir, reference_sql(job.__name__))
+    assert_matches_sql(result, messy_dir, plain_sql(job.__name__))
 
 
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
