@@ -77,10 +77,16 @@ def query(args: argparse.Namespace) -> int:
 def run(args: argparse.Namespace) -> int:
     """Run one job on a folder of inputs."""
     job = JOBS[args.job]
+    parameters = inspect.signature(job).parameters
     given = {"target": args.target, "calendar": args.calendar}
     options = {name: value for name, value in given.items() if value}
-    if unknown := options.keys() - inspect.signature(job).parameters.keys():
+    if unknown := options.keys() - parameters.keys():
         raise SystemExit(f"{args.job} takes no --{', --'.join(sorted(unknown))}")
+    for name, text in args.param:
+        parse = name in parameters and _PARSER_OF_TYPE.get(parameters[name].annotation)
+        if not parse:
+            raise SystemExit(f"{args.job} takes no --param {name}")
+        options[name] = parse(text)
     _deliver(job(_session(args), args.input, **options), args)
     return SUCCESS
 
@@ -108,7 +114,7 @@ def unused(args: argparse.Namespace) -> int:
 
 
 def _session(args: argparse.Namespace) -> SparkSession:
-    return start_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
+    return start_session(args.master, dict(args.conf))
 
 
 def _show(result: DataFrame, args: argparse.Namespace) -> None:
@@ -127,12 +133,20 @@ def _calendar(text: str) -> Calendar:
     return Calendar(first_day, last_day)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_PARSER_OF_TYPE = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+_ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _OPTIONS = {
     "job": {"choices": JOBS, "metavar": "JOB", "help": "a name from the jobs command"},
     "sql": {"help": "the query, over staging views, dimensions, facts and marts"},
     "table": {"help": "name of the stored table"},
     "--input": {"required": True, "help": "folder of <table>.parquet or <table>.csv inputs"},
     "--calendar": {"type": _calendar, "metavar": "FIRST..LAST", "help": "days to report on"},
+    "--param": {**_ASSIGNMENTS, "help": "a further parameter of the job, such as seed=7"},
     "--database": {"help": "catalog database in which to register the tables"},
     "--with-deliveries": {"action": "store_true", "help": "append the later deliveries"},
     "--customers-as-of": {
@@ -157,7 +171,7 @@ _OPTIONS_OF_COMMAND = {
     audit: ("--report",),
     reconcile: ("--against", "--export"),
     query: ("sql", "--export"),
-    run: ("job", "--input", "--calendar", "--export"),
+    run: ("job", "--input", "--calendar", "--param", "--export"),
     compact: ("table",),
     unused: (),
     jobs: (),
@@ -167,9 +181,7 @@ _OPTIONS_OF_COMMAND = {
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, if not set by spark-submit")
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
+    parser.add_argument("--conf", **_ASSIGNMENTS, help="a Spark setting")
     parser.add_argument("--show", type=int, default=100, metavar="ROWS", help="rows to print")
     commands = parser.add_subparsers(required=True)
     for command, options in _OPTIONS_OF_COMMAND.items():

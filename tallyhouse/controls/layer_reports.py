@@ -50,7 +50,7 @@ def mart_controls(
 ) -> DataFrame:
     """Failures and status of the 16 mart controls, both reconciliations included."""
     marts = Marts(Staging(spark, data_dir, with_deliveries=True), calendar, read_orders_once=True)
-    return _report(MART_CONTROLS, {"fct_orders": marts.order_fact, **marts.by_name()})
+    return _report(MART_CONTROLS, {"fct_orders": marts.daily_orders, **marts.by_name()})
 
 
 def _report(controls: Sequence[Control], relations: Relations) -> DataFrame:

@@ -84,8 +84,8 @@ def check_totals_reconcile(
     spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:
     """Total revenue of the mart and the order fact if they are over a cent apart, else no row."""
-    marts = Marts(_received(spark, data_dir), calendar)
-    relations = {REVENUE_MART: marts.revenue(), "fct_orders": marts.order_fact}
+    marts = Marts(_received(spark, data_dir), calendar, read_orders_once=True)
+    relations = {REVENUE_MART: marts.revenue(), "fct_orders": marts.daily_orders}
     return catalog.REVENUE_RECONCILES.violations(relations)
 
 

@@ -135,8 +135,8 @@ def warranty_mart(sales: DataFrame, claim_fact: DataFrame) -> DataFrame:
 class Marts:
     """The marts straight from staging. They need no customer keys, so that join is spared.
 
-    Everything is lazy, unless ``read_orders_once`` is set. Then the orders are summed per day at
-    first use, and all marts and controls start from those sums.
+    They are lazy, and read only the rows of the calendar. With ``read_orders_once``, they instead
+    start from ``daily_orders``, which controls that compare a mart with the orders need anyway.
     """
 
     def __init__(
@@ -147,28 +147,31 @@ class Marts:
         self._read_orders_once = read_orders_once
 
     @cached_property
-    def order_fact(self) -> DataFrame:
-        """The order fact's date key and measures, lines outside the calendar included."""
-        lines = with_amounts(with_date_id(self._staging.orders(), "order_date", self._calendar))
-        if not self._read_orders_once:
-            return lines
-        daily = lines.groupBy("date_id").agg(*sales_sums())
+    def daily_orders(self) -> DataFrame:
+        """The order fact summed per date key, lines outside the calendar included. It is stored."""
+        daily = self._order_lines().groupBy("date_id").agg(*sales_sums())
         return materialized(daily.withColumnRenamed("units_sold", "quantity"))
 
     @cached_property
     def sales(self) -> DataFrame:
-        return monthly_sales(self.order_fact)
+        lines = self.daily_orders if self._read_orders_once else self._order_lines(self._calendar)
+        return monthly_sales(lines)
 
     def revenue(self) -> DataFrame:
         return revenue_mart(self.sales)
 
     def subscriptions(self) -> DataFrame:
-        events = with_date_id(self._staging.events(), "event_date", self._calendar)
+        events = with_date_id(self._staging.events(self._calendar), "event_date", self._calendar)
         return subscription_mart(monthly_movements(events), self._calendar)
 
     def warranty(self) -> DataFrame:
-        return warranty_mart(self.sales, claim_fact(self._staging.claims(), self._calendar))
+        claims = claim_fact(self._staging.claims(self._calendar), self._calendar)
+        return warranty_mart(self.sales, claims)
 
     def by_name(self, names: Sequence[str] = MARTS) -> dict[str, DataFrame]:
         builders = dict(zip(MARTS, (self.revenue, self.subscriptions, self.warranty)))
         return {name: builders[name]() for name in names}
+
+    def _order_lines(self, within: Calendar | None = None) -> DataFrame:
+        lines = self._staging.orders(within)
+        return with_amounts(with_date_id(lines, "order_date", self._calendar))

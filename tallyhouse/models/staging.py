@@ -17,7 +17,7 @@ def type_date(raw: DataFrame, within: Calendar | None = None) -> DataFrame:
     """Turn the table's date text into a date; text that is no date fails the job.
 
     ``within`` keeps only the rows of a calendar. ISO dates sort as text, so that filter is put on
-    the raw column, where it reaches the Parquet scan.
+    the raw column, where it reaches the Parquet scan. Text that sorts outside is not looked at.
     """
     name = date_column(raw.schema)
     if within:

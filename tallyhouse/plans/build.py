@@ -98,13 +98,27 @@ class WarehouseBuild:
         if self._skip_if_blocked(CUSTOMER_SNAPSHOT, ["stg_customers"]):
             return
         if not self._status(CUSTOMER_SNAPSHOT):
+            customer_file = self._customer_file_state()
             records = self.staging.customer_records(self.customers_as_of)
             merge_customer_loads(self._store, records, max_commits=1)
             row_count = self._store.read(CUSTOMER_SNAPSHOT).count()
             progress = {"status": BUILT, "row_count": row_count, "written_in_run": self._run_no}
-            self._store.commit(state=_progress_state({CUSTOMER_SNAPSHOT: progress}))
+            self._store.commit(state=_progress_state({CUSTOMER_SNAPSHOT: progress}) | customer_file)
         self._relations[CUSTOMER_SNAPSHOT] = self._store.read(CUSTOMER_SNAPSHOT)
 
+    def _customer_file_state(self) -> dict[str, dict]:
+        """Which customer file stands for its time. A second one for that time won't be merged."""
+        key = f"build/customer_file/{self.customers_as_of.isoformat()}"
+        given = self.staging.inputs.signature(["raw_customers"])
+        merged = self._store.state(key, given)
+        if merged != given:
+            log.warning(
+                "raw_customers has been rewritten since it was merged as of %s; "
+                "give it a later customers_as_of to take its changes into the history",
+                self.customers_as_of,
+            )
+        return {key: merged}
+
     def _build_layer(self, models: Sequence[Model]) -> None:
         models = [model for model in models if not self._skip_if_blocked(model.name, model.inputs)]
         names = [model.name for model in models]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_total
 from tallyhouse.models.marts import REVENUE_MART, SUBSCRIPTION_MART, WARRANTY_MART
 from tallyhouse.models.staging import Staging
-from tallyhouse.operators.frames import drill_across, small_table, stack
+from tallyhouse.operators.frames import drill_across, small_table
 from tallyhouse.plans.build import BUILD_OUTCOME, SKIPPED, WarehouseBuild
 from tallyhouse.plans.warehouse import Warehouse
 
@@ -72,4 +72,4 @@ def warehouse_build_resume(
         for name, measure in CONTROL_TOTALS.items()
         if store.has(name)
     ]
-    return stack(totals or [no_totals]).join(runs, "relation")
+    return drill_across([no_totals, *totals, runs], ["relation"]).where("row_count IS NOT NULL")

@@ -12,6 +12,7 @@ from tallyhouse.models.marts import (
     MARTS,
     REVENUE_MART,
     SUBSCRIPTION_MART,
+    WARRANTY_MART,
     Marts,
     claim_counts,
     subscription_movements,
@@ -164,4 +165,6 @@ def _governed_marts(
     """The marts as published in ``warehouse``, or else as the inputs give them now."""
     if warehouse:
         return list(map(TableStore(spark, warehouse).read, names))
-    return list(Marts(Staging(spark, data_dir), calendar).by_name(names).values())
+    share_orders = {REVENUE_MART, WARRANTY_MART} <= set(names)
+    marts = Marts(Staging(spark, data_dir), calendar, read_orders_once=share_orders)
+    return list(marts.by_name(names).values())

@@ -28,6 +28,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def has_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._hadoop_path(self / name))
+
     def names(self) -> list[str]:
         """Names of the files and folders directly inside."""
         if not self.has("."):

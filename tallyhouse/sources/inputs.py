@@ -39,6 +39,9 @@ class Inputs:
             raise FileNotFoundError(f"{self.path} holds neither {table}.parquet nor {table}.csv")
         return self._folder / entry
 
+    def is_parquet_folder(self, table: str) -> bool:
+        return self._folder.has_folder(f"{table}.parquet")
+
     def read(self, table: str) -> DataFrame:
         """The table's rows, with its declared schema."""
         location, schema = self.location(table), INPUT_SCHEMAS[table]
@@ -58,9 +61,9 @@ class Inputs:
         """
         side_by_side(self.spark, self._verify_table, tables)
 
-    def signature(self) -> dict[str, list[int]]:
-        """A value that changes when files of any table are added, replaced or removed."""
-        entries = filter(None, map(self._entry, INPUT_SCHEMAS))
+    def signature(self, tables: Iterable[str] = INPUT_SCHEMAS) -> dict[str, list[int]]:
+        """A value that changes when files of ``tables`` are added, replaced or removed."""
+        entries = filter(None, map(self._entry, tables))
         return {entry: self._folder.signature(entry) for entry in entries}
 
     @cached_property

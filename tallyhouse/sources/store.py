@@ -118,7 +118,9 @@ class TableStore:
                 "tables": {**latest["tables"], **dict(zip(names, entries))},
                 "state": {**latest["state"], **(state or {})},
             }
-            self._commits.create_text(_commit_file(self._commit_no + 1), json.dumps(manifest))
+            text = json.dumps(manifest)
+            self._commits.create_text(_commit_file(self._commit_no + 1), text)
+            self._commit_no, self._manifest = self._commit_no + 1, json.loads(text)
 
     def compact(self, table: str) -> None:
         """Rewrite a table into one folder. Its rows and the recorded progress stay as they are."""

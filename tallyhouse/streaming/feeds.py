@@ -14,6 +14,10 @@ BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
+class InputChanged(RuntimeError):
+    """A stream would miss rows, because the table that it reads a copy of has changed."""
+
+
 def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in ``folder``, with the declared schema of ``table``."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
@@ -28,16 +32,25 @@ def backfill_stream(
     A folder of enough Parquet files is read in place, and files that land in it later follow. Any
     other table is first cut into such files under the store, once, so that a restart finds them.
     """
-    spark, remembered = inputs.spark, f"feed/{table}"
+    remembered = f"feed/{table}"
     feed = store.state(remembered)
     if feed is None:
-        folder, rows = inputs.location(table), inputs.read(table)
-        files = len(rows.inputFiles())
-        if files < batches or not folder.endswith(".parquet"):
-            folder = f"{store.root}/feeds/{table}-{uuid.uuid4().hex}"
-            files = batches * spark.sparkContext.defaultParallelism
-            rows.repartition(files).write.parquet(folder)
-        files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
-        feed = {"folder": folder, "files_per_batch": files_per_batch}
+        feed = _prepare_feed(inputs, table, f"{store.root}/feeds", batches)
         store.commit(state={remembered: feed})
-    return file_stream(spark, table, **feed)
+    elif feed["copy_of"] and feed["copy_of"] != inputs.signature([table]):
+        raise InputChanged(
+            f"{table} has changed since this stream copied it. Use a new target; to follow a "
+            "growing folder that starts with few files, ask for a single batch."
+        )
+    return file_stream(inputs.spark, table, feed["folder"], feed["files_per_batch"])
+
+
+def _prepare_feed(inputs: Inputs, table: str, copies: str, batches: int) -> dict:
+    folder, rows, copy_of = inputs.location(table), inputs.read(table), None
+    files = len(rows.inputFiles())
+    if files < batches or not inputs.is_parquet_folder(table):
+        folder, copy_of = f"{copies}/{table}-{uuid.uuid4().hex}", inputs.signature([table])
+        files = batches * inputs.spark.sparkContext.defaultParallelism
+        rows.repartition(files).write.parquet(folder)
+    files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
+    return {"folder": folder, "files_per_batch": files_per_batch, "copy_of": copy_of}

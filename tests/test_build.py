@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -5,9 +6,10 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.models.marts import MARTS
+from tallyhouse.models.staging import Staging
 from tallyhouse.plans.adhoc import NotAQuery, run_query
 from tallyhouse.plans.assurance import audit_warehouse
-from tallyhouse.plans.build import BUILD_OUTCOME, CONTROL_RESULTS, warehouse_build
+from tallyhouse.plans.build import BUILD_OUTCOME, CONTROL_RESULTS, WarehouseBuild, warehouse_build
 from tallyhouse.plans.csv_exchange import write_seeds
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.inputs import Inputs
@@ -90,9 +92,9 @@ def test_csv_inputs_and_a_second_run_give_the_same_tables(spark, small_dir, buil
     ids=["conflicting order", "late order and odd price", "unknown area"],
 )
 def test_errors_block_dependents_which_keep_their_rows(
-    spark, small_dir, tmp_path, store, more_rows, failed, skipped
+    spark, built, tmp_path, store, more_rows, failed, skipped
 ):
-    warehouse_build(spark, small_dir, store.root)
+    shutil.copytree(built.store.root, store.root)
     before = {name: store.location(name) for name in skipped}
     warehouse_build(spark, small_business_with(tmp_path / "in", **more_rows), store.root)
     assert {name: why for name, why in outcome(store, "failed_controls").items() if why} == failed
@@ -137,6 +139,13 @@ def test_a_newer_customer_file_adds_versions_but_keeps_fact_keys(spark, tmp_path
     assert bag(store.read("fct_orders")) == fact
 
 
+def test_a_changed_customer_file_without_a_new_time_is_reported(spark, built, tmp_path, caplog):
+    warehouse = Warehouse(spark, shutil.copytree(built.store.root, tmp_path / "copy"))
+    changed = small_business_with(tmp_path / "in", raw_customers=[(5, "2024-01-01", 1, 1)])
+    WarehouseBuild(Staging(spark, changed), warehouse).run(stop_after="dimension")
+    assert "give it a later customers_as_of" in caplog.text
+
+
 def test_the_audit_passes_on_warnings_and_writes_nothing_to_the_warehouse(built, store):
     files = sorted(Path(built.store.root).rglob("*"))
     assert audit_warehouse(built, store)
@@ -206,3 +215,11 @@ def test_the_command_line_queries_runs_and_lists(built, small_dir, tmp_path, cap
     assert "churn_hazard: The risk of cancelling" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="takes no --target"):
         cli.main(["run", "check_positive", "--input", small_dir, "--target", str(tmp_path)])
+
+
+def test_the_command_line_passes_typed_parameters(small_dir, store):
+    run = ["run", "right_censor", "--input", small_dir, "--target", store.root, "--param"]
+    cli.main([*run, "observed_to=2024-01-31"])
+    assert store.read("raw_orders").count() == 3
+    with pytest.raises(SystemExit, match="takes no --param seed"):
+        cli.main([*run, "seed=1"])

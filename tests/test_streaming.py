@@ -8,9 +8,10 @@ import pytest
 from tallyhouse.jobs import JOBS_BY_TOPIC
 from tallyhouse.models.staging import Staging
 from tallyhouse.policy import REPORTING_CALENDAR
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sql_text import plain_sql
 from tallyhouse.streaming import claims, customers, orders
-from tallyhouse.streaming.feeds import file_stream
+from tallyhouse.streaming.feeds import InputChanged, backfill_stream, file_stream
 from tallyhouse.streaming.replays import thin_out_copies
 from tests.datasets import order, write_table
 from tests.support import as_text, assert_matches_sql, bag, crashing
@@ -65,6 +66,15 @@ def test_a_folder_is_streamed_in_place_and_later_files_follow(spark, tmp_path, t
     assert as_text(figures.select("revenue")) == ["100.00", "300.00"]
 
 
+def test_a_stream_refuses_to_go_on_from_an_outdated_copy(spark, tmp_path, store):
+    inputs, file = Inputs(spark, str(tmp_path)), tmp_path / "raw_orders.parquet"
+    write_table(file, "raw_orders", [order(1, 1, "2024-01-01")])
+    assert backfill_stream(inputs, "raw_orders", store, batches=1).isStreaming
+    write_table(file, "raw_orders", [order(n, 1, "2024-01-01") for n in range(50)])
+    with pytest.raises(InputChanged):
+        backfill_stream(inputs, "raw_orders", store, batches=1)
+
+
 def test_a_running_stream_updates_the_table_after_each_batch(spark, tmp_path, store):
     inbox = Inbox(spark, tmp_path, "raw_orders")
     query = orders.track_channel_revenue(inbox.stream, REPORTING_CALENDAR, store, "0 seconds")
