@@ -14,6 +14,7 @@ from tallyhouse.operators.skew import SLICES, hot_keys
 SERIAL_MARKS = 16
 MAX_RANGES_PER_MARK = 128
 
+_IS_HOT = "_is_hot"
 _STRETCH = "_stretch"
 
 
@@ -33,9 +34,9 @@ class Timeline:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Prepare ``rows`` for the other methods. They may be filtered afterwards."""
-        hot = hot_keys(rows, [self.key]).select(self.key, F.lit(True).alias("_is_hot"))
+        hot = hot_keys(rows, [self.key]).select(self.key, F.lit(True).alias(_IS_HOT))
         busy_days = hot_keys(rows, [self.key, self.day], self._marks.alias("_marks"))
-        passed = " + ".join(f"int({self.serial} >= _marks[{n}])" for n in range(SERIAL_MARKS))
+        passed = " + ".join(f"int({self.serial} >= get(_marks, {n}))" for n in range(SERIAL_MARKS))
         serial_range = F.expr(
             f"width_bucket({self.serial}, get(_marks, _passed - 1), get(_marks, _passed), "
             f"least({SLICES}, {MAX_RANGES_PER_MARK}))"
@@ -43,11 +44,12 @@ class Timeline:
         # One number that sorts by day, then by marks passed, then by range.
         stretch = F.unix_date(self.day).cast("long") * (SERIAL_MARKS + 1) + zero_if_null("_passed")
         stretch = stretch * (MAX_RANGES_PER_MARK + 2) + zero_if_null(serial_range)
+        stretch = zero_if_null(F.when(F.col(_IS_HOT), stretch))
         return (
             rows.join(hot, self.key, "left")
             .join(busy_days, [self.key, self.day], "left")
             .withColumn("_passed", F.expr(passed))
-            .select(*rows.columns, F.when(F.col("_is_hot"), stretch).alias(_STRETCH))
+            .select(*rows.columns, _IS_HOT, stretch.alias(_STRETCH))
         )
 
     def with_previous(self, cut_rows: DataFrame) -> DataFrame:
@@ -88,4 +90,5 @@ class Timeline:
         return Window.partitionBy(self.key).orderBy(_STRETCH)
 
     def _stretches(self, cut_rows: DataFrame) -> GroupedData:
-        return cut_rows.where(F.isnotnull(_STRETCH)).groupBy(self.key, _STRETCH)
+        # A filter on the stretch would repeat its formula, in code too long for the JIT compiler.
+        return cut_rows.where(_IS_HOT).groupBy(self.key, _STRETCH)

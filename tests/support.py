@@ -63,10 +63,10 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
         assert same and close, f"got {got}, expected {wanted}"
 
 
-def plan_of(df: DataFrame) -> str:
-    """What ``df.explain("formatted")`` prints. Capturing that output isn't safe among threads."""
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    """What ``df.explain(mode)`` prints. Capturing that output isn't safe among threads."""
     explain = df.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(df._jdf.queryExecution(), "formatted")
+    return explain(df._jdf.queryExecution(), mode)
 
 
 def as_text(df: DataFrame) -> list[str]:

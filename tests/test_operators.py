@@ -1,5 +1,6 @@
 """The operators give what their naive versions give, while keeping hot keys spread out."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -15,7 +16,7 @@ from tallyhouse.operators.periods import fill_periods
 from tallyhouse.operators.reconcile import reconcile_tables
 from tallyhouse.operators.sampling import sample_per_group
 from tallyhouse.operators.timeline import Timeline
-from tallyhouse.session import materialized
+from tallyhouse.session import default_settings, materialized
 from tests.support import bag, plan_of
 
 ROWS = 300_000
@@ -116,6 +117,14 @@ def test_timeline_equals_a_plain_window_without_holding_the_hot_key_whole(skewed
     assert same_rows(expected, timeline.with_position(timeline.with_previous(cut)))
 
 
+def test_the_jvm_can_compile_the_code_generated_for_a_timeline(spark, skewed):
+    timeline, longest_compiled_method = Timeline("key", "day", "id"), 8000
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cut = timeline.cut(materialized(skewed).distinct())
+        code = plan_of(timeline.with_position(timeline.with_previous(cut)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < longest_compiled_method
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_timeline_keeps_the_order_of_extreme_serials_and_early_days(spark):
     serials = [-(2**63), -1, 0, *range(2**63 - 30, 2**63)]
