@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -10,26 +11,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.jobs import JOBS, JOBS_BY_TOPIC
-from tallyhouse.plans.adhoc import run_query
+from tallyhouse.plans.adhoc import NotAQuery, run_query
 from tallyhouse.plans.assurance import CONTROL_REPORT, audit_warehouse
 from tallyhouse.plans.build import FAILED, warehouse_build
 from tallyhouse.plans.comparison import reconcile_marts
 from tallyhouse.plans.csv_exchange import export_table
+from tallyhouse.plans.ledger import LoadRefused
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.policy import FIRST_LOAD_AT, REPORTING_CALENDAR
 from tallyhouse.session import start_session
+from tallyhouse.sources.inputs import SchemaMismatch
 from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming.feeds import InputChanged
 
 SUCCESS = 0
 CONTROL_FAILED = 1
+REFUSED = 2
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an error control failed, to stop a scheduler."""
+    """Run one command. The exit status is 1 for a failed control and 2 for a refused input."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    return args.command(args)
+    try:
+        return args.command(args)
+    except (FileNotFoundError, InputChanged, LoadRefused, NotAQuery, SchemaMismatch) as refusal:
+        print(f"tallyhouse: {refusal}", file=sys.stderr)
+        return REFUSED
 
 
 def build(args: argparse.Namespace) -> int:

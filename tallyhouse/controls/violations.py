@@ -60,12 +60,12 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged row and customer, product, geo or order that it names in vain."""
     views = _received(spark, data_dir).views()
-    references = [c for c in catalog.STAGING_CONTROLS if isinstance(c, Relationship)]
+    controls = [c for c in catalog.STAGING_CONTROLS if isinstance(c, Relationship)]
 
     def listing(control: Control) -> DataFrame:
         return _work_list(control, views, f"{control.column} AS missing_value")
 
-    return stack(side_by_side(spark, listing, references))
+    return stack(side_by_side(spark, listing, controls))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def spread_rows(rows: DataFrame, cells: Sequence[Sequence[str]], names: Sequence
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few rows, such as a job's outcome. Arrow spares it a Python worker."""
+    """A few rows, such as a job's outcome, in one partition so that they are stored in order."""
     struct = StructType.fromDDL(schema)
     columns = list(zip(*rows, strict=True)) or [()] * len(struct)
-    return spark.createDataFrame(pa.table(list(map(list, columns)), names=struct.names), struct)
+    # Going through Arrow spares a Python worker.
+    table = pa.table(list(map(list, columns)), names=struct.names)
+    return spark.createDataFrame(table, struct).coalesce(1)

@@ -45,7 +45,7 @@ def home_area_attribution(lines: DataFrame, records: DataFrame) -> DataFrame:
     """
     midnight = F.col("order_date").cast("timestamp_ntz").alias("moment")
     sales = lines.groupBy("customer_id", midnight).agg(money_total(line_revenue()).alias("revenue"))
-    homes = records.selectExpr(
+    homes = records.dropna(subset="customer_id").selectExpr(
         "customer_id", "valid_from AS moment", "struct(valid_from, geo_id) AS home"
     )
     so_far = Window.partitionBy("customer_id").orderBy("moment")

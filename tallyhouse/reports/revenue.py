@@ -9,6 +9,7 @@ from tallyhouse.functions.metrics import is_return, line_revenue, sales_totals
 from tallyhouse.functions.money import money, money_total, safe_pct
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import spread_rows, stack
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.operators.periods import fill_periods, growth_pct, in_time_order, running_balance
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.reports.warranty import claims_by_cohort
@@ -94,22 +95,22 @@ def net_of_refunds(lines: DataFrame, claims: DataFrame) -> DataFrame:
 
 def revenue_by_recognition_date(line_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per month: revenue ordered, revenue shipped, and revenue ordered but shipped later."""
-    # An order has few ship months, so summing first leaves no large key in the join.
     shipments = (
         line_items.withColumn("amount", F.expr("l_extendedprice * (1 - l_discount)"))
         .where("l_shipdate IS NOT NULL AND abs(amount) < double('infinity')")
-        .groupBy("l_orderkey", month_start(F.to_date("l_shipdate")).alias("ship_month"))
-        .agg(F.sum("amount").alias("amount"))
+        .select("l_orderkey", month_start(F.to_date("l_shipdate")).alias("ship_month"), "amount")
     )
     ordered = orders.dropna().select(
         F.col("o_orderkey").alias("l_orderkey"),
         month_start(F.to_date("o_orderdate")).alias("order_month"),
     )
-    flows = (
-        shipments.join(ordered, "l_orderkey")
-        .groupBy("order_month", "ship_month")
-        .agg(F.sum("amount").alias("amount"))
-    )
+    amount = F.sum("amount").alias("amount")
+    if fits_broadcast(ordered):
+        ordered = F.broadcast(ordered)
+    else:
+        # An order has few ship months, so summing first leaves no large key in the join.
+        shipments = shipments.groupBy("l_orderkey", "ship_month").agg(amount)
+    flows = shipments.join(ordered, "l_orderkey").groupBy("order_month", "ship_month").agg(amount)
     shares = {
         "order_date_revenue": "month_start = order_month",
         "ship_date_revenue": "month_start = ship_month",

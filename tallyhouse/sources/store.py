@@ -124,8 +124,7 @@ class TableStore:
 
     def compact(self, table: str) -> None:
         """Rewrite a table into one folder. Its rows and the recorded progress stay as they are."""
-        partition_by = self._entry(table)["partition_by"]
-        self.commit(Replace(table, self.read(table), partition_by, partitioned=True))
+        self.commit(self._rewrite(table, self._entry(table)))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and of writes that never committed, for housekeeping."""
@@ -152,7 +151,7 @@ class TableStore:
     def _read(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"])
         rows = self._scan(entry["folders"], schema)
-        if entry["partition_by"]:
+        if entry["partitioned"]:
             rows = rows.select(*schema.names)
         if not entry["upserts"]:
             return rows
@@ -162,42 +161,44 @@ class TableStore:
 
     def _write(self, write: Write) -> dict:
         """Write the files that ``write`` needs, and return the table's next manifest entry."""
-        table, rows = write.table, write.rows
-        entry = self._latest()["tables"].get(table)
-        if isinstance(write, Replace) and write.cluster_by and write.partitioned:
+        entry = self._latest()["tables"].get(write.table)
+        if isinstance(write, Replace):
+            return self._write_whole(write)
+        if entry is None:
+            return self._write_whole(Replace(write.table, write.rows))
+        _check_fit(write, entry)
+        if isinstance(write, Upsert):
+            return self._write_upsert(write, entry)
+        folder = self._write_folder(write.table, write.rows)
+        return {**entry, "folders": [*entry["folders"], folder]}
+
+    def _write_whole(self, write: Replace) -> dict:
+        rows, columns = write.rows, list(write.cluster_by)
+        partition_by = columns if write.partitioned else []
+        if partition_by:
             # Rebalancing splits a hot value over tasks, where repartitioning would not.
-            balanced = rows.hint("rebalance", *map(F.col, write.cluster_by))
-            return self._write_whole(table, balanced, write.cluster_by)
-        if isinstance(write, Replace) and write.cluster_by:
-            return self._write_whole(table, rows.sortWithinPartitions(*write.cluster_by))
-        if isinstance(write, Replace) or entry is None:
-            return self._write_whole(table, rows)
-
-        stored_types = {f.name: f.dataType for f in StructType.fromJson(entry["schema"])}
-        if stored_types != {f.name: f.dataType for f in rows.schema}:
-            raise ValueError(f"rows for {table} don't have its columns: {rows.dtypes}")
-        if entry["upserts"] and (isinstance(write, Append) or entry["key"] != list(write.key)):
-            raise ValueError(f"{table} is maintained by upserts on {entry['key']}")
-        if isinstance(write, Append) and entry["partition_by"]:
-            raise ValueError(f"{table} is partitioned, so it can only be replaced or upserted")
-        if isinstance(write, Append):
-            return {**entry, "folders": [*entry["folders"], self._write_folder(table, rows)]}
-
-        numbered = rows.withColumn(_CHANGE_NO, F.lit(len(entry["upserts"]) + 1))
-        upserts = [*entry["upserts"], self._write_folder(table, numbered)]
-        entry = {**entry, "upserts": upserts, "key": list(write.key), "hot_keys": write.hot_keys}
-        if len(upserts) > MAX_PENDING_UPSERTS:
-            return self._write(Replace(table, self._read(entry), entry["partition_by"], True))
-        return entry
-
-    def _write_whole(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> dict:
+            rows = rows.hint("rebalance", *map(F.col, columns))
+        elif columns:
+            rows = rows.sortWithinPartitions(*columns)
         return {
             "schema": rows.schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "folders": [self._write_folder(table, rows, partition_by)],
+            "cluster_by": columns,
+            "partitioned": bool(partition_by),
+            "folders": [self._write_folder(write.table, rows, partition_by)],
             "upserts": [],
         }
 
+    def _write_upsert(self, write: Upsert, entry: dict) -> dict:
+        numbered = write.rows.withColumn(_CHANGE_NO, F.lit(len(entry["upserts"]) + 1))
+        upserts = [*entry["upserts"], self._write_folder(write.table, numbered)]
+        entry = {**entry, "upserts": upserts, "key": list(write.key), "hot_keys": write.hot_keys}
+        if len(upserts) > MAX_PENDING_UPSERTS:
+            return self._write_whole(self._rewrite(write.table, entry))
+        return entry
+
+    def _rewrite(self, table: str, entry: dict) -> Replace:
+        return Replace(table, self._read(entry), entry["cluster_by"], entry["partitioned"])
+
     def _write_folder(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{table}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/data/{folder}")
@@ -208,5 +209,16 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+def _check_fit(write: Append | Upsert, entry: dict) -> None:
+    """Refuse a write that the stored table couldn't be read with."""
+    stored_types = {field.name: field.dataType for field in StructType.fromJson(entry["schema"])}
+    if stored_types != {field.name: field.dataType for field in write.rows.schema}:
+        raise ValueError(f"rows for {write.table} don't have its columns: {write.rows.dtypes}")
+    if entry["upserts"] and (isinstance(write, Append) or entry["key"] != list(write.key)):
+        raise ValueError(f"{write.table} is maintained by upserts on {entry['key']}")
+    if entry["partitioned"] and isinstance(write, Append):
+        raise ValueError(f"{write.table} is partitioned, so it can only be replaced or upserted")
+
+
 def _commit_file(number: int) -> str:
     return f"{number:010d}.json"

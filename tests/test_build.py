@@ -206,6 +206,7 @@ def test_the_command_line_queries_runs_and_lists(built, small_dir, tmp_path, cap
     sql = "SELECT sum(revenue) FROM mart_revenue_summary"
     assert cli.main(["query", "--target", built.store.root, sql]) == cli.SUCCESS
     assert "645.00" in capsys.readouterr().out
+    assert cli.main(["query", "--target", built.store.root, "DROP VIEW dim_geo"]) == cli.REFUSED
 
     cli.main(["run", "check_positive", "--input", small_dir, "--export", str(tmp_path)])
     exported = Path(capsys.readouterr().out.strip())
