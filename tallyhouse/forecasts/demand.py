@@ -15,27 +15,37 @@ from tallyhouse.policy import PEAK_MONTHS, REPORTING_CALENDAR
 
 # A channel's share of revenue is taken over this many months before the forecast starts.
 SHARE_MONTHS = 12
+# The forecast sets out from the level of this many latest months.
+LEVEL_MONTHS = 3
 
 
 def fit_trend(monthly: DataFrame, measure: str, origin: date) -> DataFrame:
     """One row that fits ln(``measure`` per day) = intercept + slope * months since ``origin``.
 
-    The line is fitted to the off-peak months, and ``log_uplift`` is how far the peak months lie
-    above it on average. Months without a positive measure have no logarithm and are left out.
+    The line is fitted to the off-peak months. ``log_uplift`` is how far the peak months lie above
+    it on average, and ``log_lead`` the median of that for the off-peak months just before
+    ``origin``. Months without a positive measure have no logarithm and are left out.
     """
     points = monthly.where(f"{measure} > 0").select(
         months_apart(F.lit(origin), "month_start").alias("t"),
         F.log(F.col(measure).cast("double") / _days_in_month()).alias("y"),
         _is_peak().alias("is_peak"),
     )
+    is_latest = f"NOT is_peak AND t BETWEEN -{LEVEL_MONTHS} AND -1"
+    leads = "array_sort(transform(latest, point -> point.y - intercept - slope * point.t))"
     return points.selectExpr(
         "int(count_if(NOT is_peak)) AS months_fitted",
         "regr_intercept(y, t) FILTER (WHERE NOT is_peak) AS intercept",
         "regr_slope(y, t) FILTER (WHERE NOT is_peak) AS slope",
         "avg(y) FILTER (WHERE is_peak) AS peak_y",
         "avg(t) FILTER (WHERE is_peak) AS peak_t",
+        f"collect_list(struct(t, y)) FILTER (WHERE {is_latest}) AS latest",
     ).selectExpr(
-        "months_fitted", "intercept", "slope", "peak_y - intercept - slope * peak_t AS log_uplift"
+        "months_fitted",
+        "intercept",
+        "slope",
+        "peak_y - intercept - slope * peak_t AS log_uplift",
+        f"get({leads}, int(size(latest) / 2)) AS log_lead",
     )
 
 
@@ -43,7 +53,8 @@ def forecast_channel_revenue(lines: DataFrame, channels: DataFrame, horizon: Cal
     """Forecast each channel's revenue for the months of ``horizon`` from the lines before it.
 
     The trend is fitted to total revenue and shared out by the channels' recent shares, because a
-    small channel's own months are too noisy to fit. Later lines only supply ``actual_revenue``.
+    small channel's own months are too noisy to fit. It is shifted to the latest level, since
+    changes in prices and product mix last. Later lines only supply ``actual_revenue``.
     """
     start = F.lit(horizon.first_month)
     monthly = lines.groupBy("channel_id", month_start("order_date").alias("month_start")).agg(
@@ -61,6 +72,7 @@ def forecast_channel_revenue(lines: DataFrame, channels: DataFrame, horizon: Cal
     log_daily = (
         F.col("trend.intercept")
         + F.col("trend.slope") * months_apart(start, "month_start")
+        + zero_if_null("trend.log_lead")
         + zero_if_null(F.when(_is_peak(), F.col("trend.log_uplift")))
     )
     forecast = F.greatest(F.exp(log_daily) * _days_in_month() * F.col("share"), F.lit(0.0))

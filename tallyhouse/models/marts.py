@@ -122,9 +122,14 @@ def claim_counts() -> list[Column]:
 
 def warranty_mart(sales: DataFrame, claim_fact: DataFrame) -> DataFrame:
     """Claims filed against units sold, per month of ``sales``."""
-    units = sales.selectExpr("month_start", "units_sold", "true AS has_sales")
+    return with_claims(sales.select("month_start", "units_sold"), claim_fact)
+
+
+def with_claims(sales: DataFrame, claim_fact: DataFrame) -> DataFrame:
+    """Add to each month of ``sales`` the claims filed in it and the warranty rate."""
+    sold = sales.withColumn("has_sales", F.lit(True))
     return (
-        drill_across([units, monthly_totals(claim_fact, *claim_counts())], ["month_start"])
+        drill_across([sold, monthly_totals(claim_fact, *claim_counts())], ["month_start"])
         .where("has_sales")
         .drop("has_sales")
         .fillna(0, ["warranty_claims", "return_claims"])
@@ -165,13 +170,19 @@ class Marts:
         return subscription_mart(monthly_movements(events), self._calendar)
 
     def warranty(self) -> DataFrame:
-        claims = claim_fact(self._staging.claims(self._calendar), self._calendar)
-        return warranty_mart(self.sales, claims)
+        return warranty_mart(self.sales, self._claims())
+
+    def revenue_and_warranty(self) -> DataFrame:
+        """Both marts side by side, in a plan that sums the orders only once."""
+        return with_claims(self.revenue(), self._claims())
 
     def by_name(self, names: Sequence[str] = MARTS) -> dict[str, DataFrame]:
         builders = dict(zip(MARTS, (self.revenue, self.subscriptions, self.warranty)))
         return {name: builders[name]() for name in names}
 
+    def _claims(self) -> DataFrame:
+        return claim_fact(self._staging.claims(self._calendar), self._calendar)
+
     def _order_lines(self, within: Calendar | None = None) -> DataFrame:
         lines = self._staging.orders(within)
         return with_amounts(with_date_id(lines, "order_date", self._calendar))

@@ -12,7 +12,6 @@ from tallyhouse.models.marts import (
     MARTS,
     REVENUE_MART,
     SUBSCRIPTION_MART,
-    WARRANTY_MART,
     Marts,
     claim_counts,
     subscription_movements,
@@ -44,10 +43,9 @@ def headline(revenue: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def trends(revenue: DataFrame, subscriptions: DataFrame, warranty: DataFrame) -> DataFrame:
+def trends(marts: Sequence[DataFrame]) -> DataFrame:
     """The marts side by side. A month that a mart lacks has nulls there, not zeros."""
-    warranty_rates = warranty.select("month_start", "warranty_rate_pct")
-    return drill_across([revenue, subscriptions, warranty_rates], ["month_start"]).selectExpr(
+    return drill_across(marts, ["month_start"]).selectExpr(
         "month_start",
         "revenue",
         "gross_margin_pct",
@@ -131,7 +129,10 @@ def kpi_trends(
     calendar: Calendar = REPORTING_CALENDAR,
 ) -> DataFrame:
     """One row per month for the revenue, membership, churn and warranty charts."""
-    return trends(*_governed_marts(spark, data_dir, warehouse, calendar, MARTS))
+    if warehouse:
+        return trends(_governed_marts(spark, data_dir, warehouse, calendar, MARTS))
+    marts = Marts(Staging(spark, data_dir), calendar)
+    return trends([marts.revenue_and_warranty(), marts.subscriptions()])
 
 
 def annual_revenue_mix(
@@ -165,6 +166,4 @@ def _governed_marts(
     """The marts as published in ``warehouse``, or else as the inputs give them now."""
     if warehouse:
         return list(map(TableStore(spark, warehouse).read, names))
-    share_orders = {REVENUE_MART, WARRANTY_MART} <= set(names)
-    marts = Marts(Staging(spark, data_dir), calendar, read_orders_once=share_orders)
-    return list(marts.by_name(names).values())
+    return list(Marts(Staging(spark, data_dir), calendar).by_name(names).values())

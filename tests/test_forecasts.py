@@ -33,6 +33,14 @@ def test_the_trend_recovers_planted_growth_and_uplift(spark):
     assert tuple(factors.first()) == pytest.approx((20, 10, 1.05, 1.5))
 
 
+def test_the_trend_notices_a_recent_rise_in_level(spark):
+    months = spark.range(9).withColumn("month_start", F.expr("add_months('2024-01-01', int(id))"))
+    stepped = months.withColumn("n", F.expr("if(id < 6, 10, 12) * day(last_day(month_start))"))
+    fit = demand.fit_trend(stepped, "n", date(2024, 10, 1))
+    (in_august,) = fit.selectExpr("exp(intercept - 2 * slope + log_lead)").first()
+    assert in_august == pytest.approx(12)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_revenue_forecast_keeps_up_with_scaling_last_year(spark, sample_root, scale):
     data_dir = str(sample_root / scale)

@@ -5,9 +5,9 @@ from datetime import date
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.models.staging import Staging
 from tallyhouse.plans import kpi_marts
-from tallyhouse.reports.dashboard import headline_counters
+from tallyhouse.reports.dashboard import headline_counters, kpi_trends
 from tests.datasets import event, order, write_tables
-from tests.support import as_text
+from tests.support import as_text, bag
 
 SPRING = Calendar(date(2024, 1, 1), date(2024, 4, 30))
 
@@ -62,3 +62,5 @@ def test_the_dashboard_serves_published_marts_not_the_inputs(spark, small_dir, e
     assert as_text(headline_counters(spark, empty_dir, warehouse=store.root)) == [
         "2024-04-01 645.00 320.00 50.39 143.76 2 0.00"
     ]
+    published = kpi_trends(spark, empty_dir, warehouse=store.root)
+    assert bag(published) == bag(kpi_trends(spark, small_dir, calendar=SPRING))
