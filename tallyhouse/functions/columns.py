@@ -21,6 +21,11 @@ def text_literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def quoted_name(name: str) -> str:
+    """``name``, such as a path, as one identifier of a SQL statement."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def number_or_text(field: StructField | None) -> tuple[str, str]:
     """SQL for a column as a (bigint, string) pair, so that unlike columns can be grouped together.
 

@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tallyhouse.functions.columns import text_literal
+
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 
@@ -51,18 +53,22 @@ def try_parse(text: Column, data_type: DataType) -> Column:
 
 def parse_or_fail(name: str, data_type: DataType) -> Column:
     """The text column ``name`` as ``data_type``. Null stays null; anything unfit fails the job."""
+    return F.expr(parse_or_fail_sql(name, data_type)).alias(name)
+
+
+def parse_or_fail_sql(name: str, data_type: DataType) -> str:
+    """``parse_or_fail`` as SQL, which a catalog view can hold."""
     if isinstance(data_type, StringType):
-        return F.col(name)
-    return _or_fail(try_parse(F.col(name), data_type), name, data_type)
+        return name
+    kind, syntax = data_type.simpleString(), text_literal(_syntax(data_type))
+    value = f"if({name} RLIKE {syntax}, try_cast({name} AS {kind}), NULL)"
+    refusal = f"raise_error(concat('{name} is no valid {kind}: ', {name}))"
+    return f"coalesce({value}, if({name} IS NULL, NULL, {refusal}))"
 
 
 def date_or_fail(name: str) -> Column:
-    """The text column ``name`` as a date; text that is no whole date fails the job.
-
-    Nearly every job does this for every row, so a check of the length stands in for the pattern.
-    """
-    day = F.expr(f"if(octet_length({name}) = {len('YYYY-MM-DD')}, try_cast({name} AS date), NULL)")
-    return _or_fail(day, name, DateType())
+    """The text column ``name`` as a date; text that is no real YYYY-MM-DD fails the job."""
+    return parse_or_fail(name, DateType())
 
 
 def csv_fields(line: Column) -> Column:
@@ -74,9 +80,3 @@ def csv_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_WELL_FORMED_LINE), unwrapped
     )
-
-
-def _or_fail(value: Column, name: str, data_type: DataType) -> Column:
-    complaint = f"concat('{name} is no valid {data_type.simpleString()}: ', {name})"
-    refusal = F.expr(f"if({name} IS NULL, NULL, raise_error({complaint}))")
-    return F.coalesce(value, refusal).alias(name)

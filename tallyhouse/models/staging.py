@@ -3,26 +3,29 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType
 
 from tallyhouse.functions.columns import blank_to_null
 from tallyhouse.functions.dates import Calendar, wall_clock
-from tallyhouse.functions.parsing import date_or_fail
+from tallyhouse.functions.parsing import date_or_fail, parse_or_fail_sql
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY
 from tallyhouse.policy import FIRST_LOAD_AT
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.schemas import date_column
+from tallyhouse.sources.schemas import DELIVERIES, RAW_SCHEMAS, date_column
 
 
 def type_date(raw: DataFrame, within: Calendar | None = None) -> DataFrame:
     """Turn the table's date text into a date; text that is no date fails the job.
 
-    ``within`` keeps only the rows of a calendar. ISO dates sort as text, so that filter is put on
-    the raw column, where it reaches the Parquet scan. Text that sorts outside is not looked at.
+    ``within`` keeps only the rows of a calendar. ISO dates sort as text, which settles most rows
+    cheaply. The others are parsed before they are dropped, so that a bad date never just vanishes.
     """
     name = date_column(raw.schema)
+    day = date_or_fail(name)
     if within:
-        raw = raw.where(f"{name} BETWEEN '{within.first_day}' AND '{within.last_day}'")
-    return raw.withColumn(name, date_or_fail(name))
+        sorts_inside = raw[name].between(str(within.first_day), str(within.last_day))
+        raw = raw.where(sorts_inside | within.covers(day))
+    return raw.withColumn(name, day)
 
 
 def drop_replays(rows: DataFrame) -> DataFrame:
@@ -77,6 +80,19 @@ class Staging:
             "stg_returns_warranty": self.claims(),
         }
 
+    def view_definitions(self) -> dict[str, str]:
+        """The same seven views as SQL over the input files, for a catalog to keep."""
+        definitions = {}
+        for table, schema in RAW_SCHEMAS.items():
+            cleaned = {"state": "nullif(state, '')"}
+            if dated := date_column(schema):
+                cleaned[dated] = parse_or_fail_sql(dated, DateType())
+            columns = ", ".join(f"{cleaned.get(name, name)} AS {name}" for name in schema.names)
+            select = "SELECT DISTINCT" if table in DELIVERIES else "SELECT"
+            source = self.inputs.read_sql(table)
+            definitions[table.replace("raw_", "stg_")] = f"{select} {columns} FROM ({source})"
+        return definitions
+
     def customer_file_records(self, as_of: datetime = FIRST_LOAD_AT) -> DataFrame:
         """The customer file as one load of history records."""
         loaded = self.inputs.read("raw_customers").withColumn("valid_from", wall_clock(as_of))

@@ -1,10 +1,11 @@
 """A stored warehouse as its readers see it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.controls.rules import Relations
+from tallyhouse.functions.columns import quoted_name
 from tallyhouse.models.staging import Staging
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.store import TableStore
@@ -41,9 +42,13 @@ class Warehouse:
 
     def register(self, database: str, tables: Iterable[str]) -> None:
         """Point views in a catalog database at the current ``tables``, for BI tools to query."""
+        folders = {table: quoted_name(self.store.location(table)) for table in tables}
+        self.define_views(
+            database, {table: f"SELECT * FROM parquet.{at}" for table, at in folders.items()}
+        )
+
+    def define_views(self, database: str, queries: Mapping[str, str]) -> None:
+        """Create or replace views in a catalog database, where other sessions find them."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-        for table in tables:
-            files = self.store.location(table).replace("`", "``")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT * FROM parquet.`{files}`"
-            )
+        for name, query in queries.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")

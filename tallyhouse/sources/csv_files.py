@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-from tallyhouse.functions.parsing import parse_or_fail
-from tallyhouse.sources.schemas import as_text, with_typed_date
+from tallyhouse.functions.columns import quoted_name, text_literal
+from tallyhouse.functions.parsing import parse_or_fail, parse_or_fail_sql
+from tallyhouse.sources.schemas import FREE_TEXT_COLUMNS, as_text, with_typed_date
 
 # Quotes are escaped by doubling them, so a backslash is an ordinary character.
 _DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
@@ -22,20 +23,30 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def load_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, schema: StructType, any_line_breaks: bool = False
+) -> DataFrame:
     """Read a CSV file or folder as ``schema``. An empty field is null.
 
     The action that consumes the rows fails on a header other than the schema's column names, on a
     line with too few or too many fields, and on a value that doesn't fit its type exactly.
+
+    A file whose values may hold line breaks is read by one task. That is assumed of free text, and
+    with ``any_line_breaks`` of all text. Other files are split, and fail on such a value.
     """
-    # Only free text can hold line breaks. Without any, Spark may split a large file over tasks.
-    has_free_text = any(field.dataType == StringType() for field in with_typed_date(schema))
-    text = spark.read.csv(
-        path,
-        schema=as_text(schema),
-        **_DIALECT,
-        multiLine=has_free_text,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    options = {**_read_options(schema, any_line_breaks), "enforceSchema": False}
+    text = spark.read.csv(path, schema=as_text(schema), **options)
     return text.select(*(parse_or_fail(field.name, field.dataType) for field in schema))
+
+
+def load_csv_sql(path: str, schema: StructType) -> str:
+    """``load_csv`` as a SQL query."""
+    columns = [f"{parse_or_fail_sql(one.name, one.dataType)} AS {one.name}" for one in schema]
+    options = [f"{key} = {text_literal(str(to))}" for key, to in _read_options(schema).items()]
+    return f"SELECT {', '.join(columns)} FROM csv.{quoted_name(path)} WITH ({', '.join(options)})"
+
+
+def _read_options(schema: StructType, any_line_breaks: bool = False) -> dict:
+    texts = {field.name for field in with_typed_date(schema) if field.dataType == StringType()}
+    multi_line = bool(texts if any_line_breaks else texts & FREE_TEXT_COLUMNS)
+    return {**_DIALECT, "multiLine": multi_line, "mode": "FAILFAST"}

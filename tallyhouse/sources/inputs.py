@@ -6,8 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.columns import quoted_name
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.csv_files import load_csv
+from tallyhouse.sources.csv_files import load_csv, load_csv_sql
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.schemas import DELIVERIES, INPUT_SCHEMAS
 
@@ -53,6 +54,18 @@ class Inputs:
             rows = rows.unionByName(self.read(DELIVERIES[table]).drop("delivered_at"))
         return rows
 
+    def read_sql(self, table: str) -> str:
+        """``read`` as a SQL query that means the same in any session."""
+        location, schema = Folder(self.spark, self.location(table)).uri(), INPUT_SCHEMAS[table]
+        select = f"SELECT {', '.join(schema.names)} FROM"
+        if location.endswith(".csv"):
+            query = load_csv_sql(location, schema)
+        else:
+            query = f"{select} parquet.{quoted_name(location)}"
+        if self.with_deliveries and table in DELIVERIES:
+            query += f" UNION ALL {select} ({self.read_sql(DELIVERIES[table])})"
+        return query
+
     def verify(self, tables: Iterable[str]) -> None:
         """Check the tables' files against their declared schemas before any work starts.
 

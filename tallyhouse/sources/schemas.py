@@ -85,6 +85,11 @@ INPUT_SCHEMAS = {
     ),
 }
 
+# Names and notes that people type, which may hold line breaks. Dates and event types hold none.
+FREE_TEXT_COLUMNS = frozenset(
+    {"country", "region", "state", "channel_name", "ring_model", "color", "resolution"}
+)
+
 # The table that holds later deliveries for a raw table.
 DELIVERIES = {"raw_orders": "order_deliveries", "raw_subscription_events": "event_deliveries"}
 
