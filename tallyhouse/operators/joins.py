@@ -1,26 +1,37 @@
 """Joins of a large table to a lookup of any size: broadcast if it is small, salted if it isn't."""
 
+import re
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import SALT, salt_pair
 from tallyhouse.session import materialized
+from tallyhouse.sources.folders import parquet_row_counts
 
 # Session setting: the size, in bytes as stored, up to which a lookup is broadcast.
 MAX_BROADCAST_SETTING = "spark.tallyhouse.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 10 * 2**20
+# Parquet can hold hundreds of keys per byte, so the bytes alone bound nothing.
+MAX_BROADCAST_ROWS = 2_000_000
+
+_CSV_FILE = re.compile(r"\.csv(/[^/]*)?$")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is small enough to send to every executor. It runs no job.
 
-    Spark derives the size from that of the files read, without counting on a filter or a grouping
-    to remove any row.
+    Both its bytes and its rows are taken from the files read, without counting on a filter or a
+    grouping to remove any row.
     """
     limit = df.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
+    if int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) > int(limit):
+        return False
+    files = [uri for uri in df.inputFiles() if not _CSV_FILE.search(uri)]
+    rows_so_far = accumulate(parquet_row_counts(df.sparkSession, files))
+    return all(rows <= MAX_BROADCAST_ROWS for rows in rows_so_far)
 
 
 def lookup_join(
@@ -42,6 +53,15 @@ def lookup_join(
     return joined.select(*rows.columns, *added)
 
 
+def optional_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join to a ``lookup`` grouped by ``key``, for views whose readers may not need it.
+
+    Catalyst drops it if no lookup column is used, which it can't do with a salted join. If it
+    stays, the rebalance parts it from the grouping, so that adaptive execution splits hot keys.
+    """
+    return rows.join(lookup.hint("rebalance"), key, "left")
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least those ``rows`` whose key is in ``wanted``, to lighten a shuffle ahead of a join.
 

@@ -1,5 +1,7 @@
 """Handing tables to other tools as CSV, and loading the raw tables from it."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.staging import Staging
@@ -11,29 +13,29 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import CLAIMS, RAW_SCHEMAS, with_typed_date
 from tallyhouse.sources.store import Replace, TableStore
 
-_EDITION_PREFIX = "edition-"
+CURRENT_EXPORT = "current"
+
+# Marks a folder as an export, so that no folder of someone else's is ever taken for one.
+_EXPORT_MARK = "_EXPORT"
 
 
 def export_table(rows: DataFrame, folder: str) -> str:
-    """Export ``rows`` as the next edition in ``folder``, replacing the last; return its path.
+    """Export ``rows`` to ``<folder>/current``, replacing an earlier export; return that path.
 
-    The current export is the highest-numbered edition that has its _SUCCESS file, so the earlier
-    one stays in force until the new one is complete.
+    The files are written to a hidden draft, which takes the name only when it is complete. The
+    earlier export is kept under a hidden name, which readers of the folder skip.
     """
-    exports = Folder(rows.sparkSession, folder)
-    numbers = [int(name.removeprefix(_EDITION_PREFIX)) for name in _editions(exports)]
-    path = exports / f"{_EDITION_PREFIX}{max(numbers, default=0) + 1:06d}"
-    write_csv(rows, path)
-    return path
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """Path of the latest complete export in ``folder``."""
-    exports = Folder(spark, folder)
-    for name in reversed(_editions(exports)):
-        if exports.has(f"{name}/_SUCCESS"):
-            return exports / name
-    raise FileNotFoundError(f"{folder} holds no complete export")
+    exports, edition = Folder(rows.sparkSession, folder), uuid.uuid4().hex
+    has_earlier = exports.has(CURRENT_EXPORT)
+    if has_earlier and not exports.has(f"{CURRENT_EXPORT}/{_EXPORT_MARK}"):
+        raise FileExistsError(f"{exports / CURRENT_EXPORT} exists and is no export")
+    draft = f".draft-{edition}"
+    write_csv(rows, exports / draft)
+    exports.create_text(f"{draft}/{_EXPORT_MARK}", "")
+    if has_earlier:
+        exports.rename(CURRENT_EXPORT, f".superseded-{edition}")
+    exports.rename(draft, CURRENT_EXPORT)
+    return exports / CURRENT_EXPORT
 
 
 def write_seeds(inputs: Inputs, seed_dir: str) -> None:
@@ -50,16 +52,16 @@ def load_seeds(seed_dir: str, store: TableStore) -> None:
 
     def load(table: str) -> Replace:
         schema = with_typed_date(RAW_SCHEMAS[table])
-        return Replace(table, load_csv(store.spark, f"{seed_dir}/{table}.csv", schema))
+        rows = load_csv(store.spark, f"{seed_dir}/{table}.csv", schema, any_line_breaks=True)
+        return Replace(table, rows)
 
     store.commit(*map(load, RAW_SCHEMAS))
 
 
 def export_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the claims, free text and all, and return them as read back from the files."""
-    folder = target or scratch_folder(spark)
-    export_table(Staging(spark, data_dir).claims(), folder)
-    return load_csv(spark, current_export(spark, folder), with_typed_date(CLAIMS))
+    exported = export_table(Staging(spark, data_dir).claims(), target or scratch_folder(spark))
+    return load_csv(spark, exported, with_typed_date(CLAIMS))
 
 
 def seed_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -68,7 +70,3 @@ def seed_load(spark: SparkSession, data_dir: str, target: str | None = None) ->
     write_seeds(Inputs(spark, data_dir), seed_dir)
     load_seeds(seed_dir, store)
     return profile_columns({table: store.read(table) for table in RAW_SCHEMAS})
-
-
-def _editions(exports: Folder) -> list[str]:
-    return [name for name in exports.names() if name.startswith(_EDITION_PREFIX)]

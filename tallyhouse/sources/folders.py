@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,14 +54,39 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Refuses to replace one."""
-        draft = self._hadoop_path(self / f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._hadoop_path(self / draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
-            raise FileExistsError(self / name)
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name. Refuses to replace one."""
+        source, target = (self._hadoop_path(self / one) for one in (name, new_name))
+        if self.has(new_name) or not self._fs.rename(source, target):
+            raise FileExistsError(self / new_name)
+
+
+def parquet_row_counts(spark: SparkSession, uris: Iterable[str]) -> Iterator[int]:
+    """The number of rows in each Parquet file, from its footer alone."""
+    uri_of, path_of, input_file, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    settings = spark._jsc.hadoopConfiguration()
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
+    for uri in uris:
+        file = input_file.fromPath(path_of(uri_of(uri)), settings)
+        with closing(reader.open(file, options)) as opened:
+            count = opened.getRecordCount()
+        yield count
 
 
 class _ScratchFolder(Folder):

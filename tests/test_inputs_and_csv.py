@@ -1,17 +1,22 @@
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.models.staging import Staging
 from tallyhouse.plans import csv_exchange, order_files
+from tallyhouse.plans.kpi_marts import mart_revenue_summary, mart_warranty_rate
 from tallyhouse.plans.staged import right_censor, staging_views
 from tallyhouse.policy import REPORTING_CALENDAR
+from tallyhouse.reports.dashboard import headline_counters
+from tallyhouse.session import default_settings
 from tallyhouse.sources.csv_files import load_csv
 from tallyhouse.sources.inputs import Inputs, SchemaMismatch
-from tallyhouse.sources.schemas import CLAIMS, PRODUCTS
+from tallyhouse.sources.schemas import CLAIMS, PRODUCTS, SUBSCRIPTION_EVENTS
 from tests.datasets import order, write_tables
 from tests.support import as_text, bag, plan_of, sql_rows
 
@@ -30,16 +35,35 @@ def test_staging_refuses_missing_and_mistyped_columns(spark, tmp_path):
         staging_views(spark, data_dir)
 
 
-@pytest.mark.parametrize("text", ["2024-02-30", "2024-02", "2024-2-9", "02/09/2024", ""])
+@pytest.mark.parametrize(
+    "text", ["2024-02-30", "2024-02", "2024-2-9", "02/09/2024", "", "2024-1-5 x", "2024-3-7T?"]
+)
 def test_staging_refuses_text_that_is_no_date(spark, tmp_path, text):
     data_dir = write_tables(tmp_path, raw_orders=[order(1, 1, text)])
     with pytest.raises(Exception, match="order_date is no valid date"):
         staging_views(spark, data_dir).collect()
 
 
-def test_the_calendar_filter_reaches_the_parquet_scan(spark, sample_dir):
-    plan = plan_of(Staging(spark, sample_dir).orders(REPORTING_CALENDAR))
-    assert "GreaterThanOrEqual(order_date,2024-01-01)" in plan
+@pytest.mark.parametrize("job", [headline_counters, mart_warranty_rate, mart_revenue_summary])
+def test_a_bad_date_outside_the_calendar_fails_instead_of_vanishing(spark, tmp_path, job):
+    lines = [order(1, 1, "2024-01-01"), order(2, 1, "02/09/2024")]
+    with pytest.raises(Exception, match="order_date is no valid date: 02/09/2024"):
+        job(spark, write_tables(tmp_path, raw_orders=lines)).collect()
+
+
+def test_the_calendar_filter_comes_before_the_shuffle(spark, sample_dir):
+    plan = plan_of(Staging(spark, sample_dir).orders(REPORTING_CALENDAR), "simple")
+    assert plan.index("Exchange") < plan.index("Filter") < plan.index("FileScan")
+
+
+def test_one_events_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f"{n},1,2024-01-01,signup,5.99,5.99" for n in range(2000)]
+    header = ",".join(SUBSCRIPTION_EVENTS.names)
+    (tmp_path / "raw_subscription_events.csv").write_text("\n".join([header, *lines]))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        events = Inputs(spark, str(tmp_path)).read("raw_subscription_events")
+        per_task = Counter(row[0] for row in events.select(F.spark_partition_id(), "*").collect())
+    assert len(per_task) > 3 and per_task.total() == 2000
 
 
 def test_censored_tables_are_stored_with_the_rows_reported_as_kept(spark, messy_dir, store):
@@ -76,7 +100,7 @@ def test_unfit_csv_fails_the_load(spark, tmp_path, text):
 def test_another_tool_reads_the_export_without_loss(spark, messy_dir, target):
     csv_exchange.export_csv(spark, messy_dir, target)
     notes = {}
-    for part in Path(csv_exchange.current_export(spark, target)).glob("*.csv"):
+    for part in Path(target, csv_exchange.CURRENT_EXPORT).glob("*.csv"):
         with part.open(newline="", encoding="utf-8") as lines:
             reader = csv.DictReader(lines)
             assert reader.fieldnames == CLAIMS.names
@@ -86,12 +110,20 @@ def test_another_tool_reads_the_export_without_loss(spark, messy_dir, target):
 
 
 def test_only_a_complete_export_replaces_the_last(spark, target):
-    csv_exchange.export_table(spark.range(1), target)
-    second = csv_exchange.export_table(spark.range(2), target)
+    path = csv_exchange.export_table(spark.range(1), target)
+    assert csv_exchange.export_table(spark.range(5, 7), target) == path
     failing = spark.range(1).selectExpr("int(raise_error('unwritable'))")
     with pytest.raises(Exception, match="unwritable"):
         csv_exchange.export_table(failing, target)
-    assert csv_exchange.current_export(spark, target) == second
+    for folder in (path, target):
+        found = spark.read.csv(folder, header=True, recursiveFileLookup=folder == target)
+        assert sorted(as_text(found)) == ["5", "6"]
+
+
+def test_an_export_leaves_a_folder_of_someone_else_alone(spark, tmp_path):
+    (tmp_path / csv_exchange.CURRENT_EXPORT).mkdir()
+    with pytest.raises(FileExistsError, match="is no export"):
+        csv_exchange.export_table(spark.range(1), str(tmp_path))
 
 
 def test_loading_seeds_again_replaces_the_tables(spark, small_dir, target):
