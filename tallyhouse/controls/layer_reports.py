@@ -15,6 +15,7 @@ from tallyhouse.controls.rules import Control, Relations
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY, customer_dimension
 from tallyhouse.models.facts import claim_fact, order_fact, subscription_fact
+from tallyhouse.models.lineage import unstored_relations
 from tallyhouse.models.marts import Marts
 from tallyhouse.models.staging import Staging
 from tallyhouse.policy import REPORTING_CALENDAR
@@ -30,6 +31,13 @@ def dimension_report(dimensions: Relations) -> DataFrame:
     return run_controls(DIMENSION_CONTROLS, dimensions).drop("layer")
 
 
+def dimension_key_controls(
+    spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
+) -> DataFrame:
+    """Rows checked, failures and status of the 11 dimension controls."""
+    return dimension_report(unstored_relations(Staging(spark, data_dir), calendar, "dimension"))
+
+
 def fact_controls(
     spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:
@@ -50,7 +58,7 @@ def mart_controls(
 ) -> DataFrame:
     """Failures and status of the 16 mart controls, both reconciliations included."""
     marts = Marts(Staging(spark, data_dir, with_deliveries=True), calendar, read_orders_once=True)
-    return _report(MART_CONTROLS, {"fct_orders": marts.daily_orders, **marts.by_name()})
+    return _report(MART_CONTROLS, {"fct_orders": marts.order_total, **marts.by_name()})
 
 
 def _report(controls: Sequence[Control], relations: Relations) -> DataFrame:

@@ -85,7 +85,7 @@ def check_totals_reconcile(
 ) -> DataFrame:
     """Total revenue of the mart and the order fact if they are over a cent apart, else no row."""
     marts = Marts(_received(spark, data_dir), calendar, read_orders_once=True)
-    relations = {REVENUE_MART: marts.revenue(), "fct_orders": marts.daily_orders}
+    relations = {REVENUE_MART: marts.revenue(), "fct_orders": marts.order_total}
     return catalog.REVENUE_RECONCILES.violations(relations)
 
 

@@ -1,5 +1,7 @@
 """The three facts. They keep every staged row: a key that doesn't resolve is null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, GroupedData
 
 from tallyhouse.functions.dates import Calendar
@@ -7,6 +9,8 @@ from tallyhouse.functions.metrics import line_cogs, line_revenue
 from tallyhouse.models.dimensions import customer_key, earliest_versions
 from tallyhouse.operators.joins import lookup_join, narrowed_to
 
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 _CUSTOMER_COLUMNS = ("customer_sk", "customer_id", "customer_valid_from")
 
 
@@ -20,7 +24,7 @@ def with_date_id(rows: DataFrame, day: str, calendar: Calendar) -> DataFrame:
     return rows.withColumn("date_id", calendar.date_id(day))
 
 
-def with_customer_key(rows: DataFrame, versions: DataFrame) -> DataFrame:
+def with_customer_key(rows: DataFrame, versions: DataFrame, join: Join = lookup_join) -> DataFrame:
     """Add the key and the start of the customer's earliest version, whatever the row's date.
 
     History starts when tracking did, which can be after a sale, so the earliest version is the only
@@ -30,13 +34,15 @@ def with_customer_key(rows: DataFrame, versions: DataFrame) -> DataFrame:
     earliest = earliest_versions(versions).selectExpr(
         "customer_id", "valid_from AS customer_valid_from"
     )
-    keyed = lookup_join(rows, earliest, "customer_id")
+    keyed = join(rows, earliest, "customer_id")
     return keyed.select("*", customer_key("customer_valid_from"))
 
 
-def order_fact(orders: DataFrame, customers: DataFrame, calendar: Calendar) -> DataFrame:
+def order_fact(
+    orders: DataFrame, customers: DataFrame, calendar: Calendar, join: Join = lookup_join
+) -> DataFrame:
     """One row per staged order line. ``customers`` holds customer versions or records."""
-    keyed = with_date_id(with_customer_key(orders, customers), "order_date", calendar)
+    keyed = with_date_id(with_customer_key(orders, customers, join), "order_date", calendar)
     return with_amounts(keyed).select(
         "order_id",
         "date_id",
@@ -53,9 +59,11 @@ def order_fact(orders: DataFrame, customers: DataFrame, calendar: Calendar) -> D
     )
 
 
-def subscription_fact(events: DataFrame, customers: DataFrame, calendar: Calendar) -> DataFrame:
+def subscription_fact(
+    events: DataFrame, customers: DataFrame, calendar: Calendar, join: Join = lookup_join
+) -> DataFrame:
     """One row per staged subscription event."""
-    keyed = with_date_id(with_customer_key(events, customers), "event_date", calendar)
+    keyed = with_date_id(with_customer_key(events, customers, join), "event_date", calendar)
     return keyed.select(
         "event_id", "date_id", *_CUSTOMER_COLUMNS, "event_type", "plan_price", "mrr_delta"
     )

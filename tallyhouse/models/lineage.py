@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from tallyhouse.functions.dates import Calendar
 from tallyhouse.models import facts, marts
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY, customer_dimension, date_dimension
 from tallyhouse.models.staging import Staging
+from tallyhouse.operators.joins import lookup_join, optional_join
+from tallyhouse.session import materialized
 
 CUSTOMER_SNAPSHOT = "customer_snapshot"
 
@@ -27,8 +30,22 @@ class Model:
         return self.transform(*(relations[name] for name in self.inputs))
 
 
-def model_layers(spark: SparkSession, calendar: Calendar) -> dict[str, list[Model]]:
-    """The models by layer. A layer reads only staging, the snapshot and earlier layers."""
+def model_layers(
+    spark: SparkSession, calendar: Calendar, as_views: bool = False
+) -> dict[str, list[Model]]:
+    """The models by layer. A layer reads only staging, the snapshot and earlier layers.
+
+    With ``as_views`` they compute nothing ahead, and a reader pays only for the joins that it uses.
+    """
+    join = optional_join if as_views else lookup_join
+    order_fact = partial(facts.order_fact, join=join)
+    stored_sales, summing = cache(lambda orders: materialized(marts.monthly_sales(orders))), Lock()
+
+    def sales(orders: DataFrame) -> DataFrame:
+        """Summed once for the two marts that are built from it side by side."""
+        with summing:
+            return marts.monthly_sales(orders) if as_views else stored_sales(orders)
+
     return {
         "dimension": [
             Model("dim_geo", ("stg_geo",)),
@@ -40,11 +57,11 @@ def model_layers(spark: SparkSession, calendar: Calendar) -> dict[str, list[Mode
         "fact": [
             Model(name, inputs, partial(transform, calendar=calendar), cluster_by=("date_id",))
             for name, inputs, transform in (
-                ("fct_orders", ("stg_orders", "dim_customer"), facts.order_fact),
+                ("fct_orders", ("stg_orders", "dim_customer"), order_fact),
                 (
                     "fct_subscription_events",
                     ("stg_subscription_events", "dim_customer"),
-                    facts.subscription_fact,
+                    partial(facts.subscription_fact, join=join),
                 ),
                 ("fct_returns_warranty", ("stg_returns_warranty",), facts.claim_fact),
             )
@@ -53,7 +70,7 @@ def model_layers(spark: SparkSession, calendar: Calendar) -> dict[str, list[Mode
             Model(
                 marts.REVENUE_MART,
                 ("fct_orders",),
-                lambda orders: marts.revenue_mart(marts.monthly_sales(orders)),
+                lambda orders: marts.revenue_mart(sales(orders)),
             ),
             Model(
                 marts.SUBSCRIPTION_MART,
@@ -63,7 +80,7 @@ def model_layers(spark: SparkSession, calendar: Calendar) -> dict[str, list[Mode
             Model(
                 marts.WARRANTY_MART,
                 ("fct_orders", "fct_returns_warranty"),
-                lambda orders, claims: marts.warranty_mart(marts.monthly_sales(orders), claims),
+                lambda orders, claims: marts.warranty_mart(sales(orders), claims),
             ),
         ],
     }
@@ -75,7 +92,7 @@ def unstored_relations(
     """The relations up to a layer as lazy plans over the inputs, with no control in the way."""
     relations = staging.views()
     relations[CUSTOMER_SNAPSHOT] = CUSTOMER_HISTORY.versions(staging.customer_records())
-    for layer, models in model_layers(staging.inputs.spark, calendar).items():
+    for layer, models in model_layers(staging.inputs.spark, calendar, as_views=True).items():
         relations.update({model.name: model.rows(relations) for model in models})
         if layer == up_to:
             break

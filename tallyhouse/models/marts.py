@@ -15,7 +15,7 @@ from tallyhouse.functions.dates import Calendar, fiscal_label, month_of_key
 from tallyhouse.functions.money import money, money_sum, money_total
 from tallyhouse.models.facts import claim_fact, with_amounts, with_date_id
 from tallyhouse.models.staging import Staging
-from tallyhouse.operators.frames import drill_across
+from tallyhouse.operators.frames import drill_across, stack
 from tallyhouse.operators.periods import (
     fill_periods,
     growth_pct,
@@ -140,8 +140,8 @@ def with_claims(sales: DataFrame, claim_fact: DataFrame) -> DataFrame:
 class Marts:
     """The marts straight from staging. They need no customer keys, so that join is spared.
 
-    They are lazy, and read only the rows of the calendar. With ``read_orders_once``, they instead
-    start from ``daily_orders``, which controls that compare a mart with the orders need anyway.
+    They are lazy, and read only the rows of the calendar. With ``read_orders_once``, one pass over
+    all orders instead stores the monthly sales, and with them the ``order_total`` for controls.
     """
 
     def __init__(
@@ -152,15 +152,15 @@ class Marts:
         self._read_orders_once = read_orders_once
 
     @cached_property
-    def daily_orders(self) -> DataFrame:
-        """The order fact summed per date key, lines outside the calendar included. It is stored."""
-        daily = self._order_lines().groupBy("date_id").agg(*sales_sums())
-        return materialized(daily.withColumnRenamed("units_sold", "quantity"))
+    def order_total(self) -> DataFrame:
+        """The ``revenue`` of all order lines, those outside the calendar included, as one row."""
+        return self._order_sums.where("is_total").select("revenue")
 
     @cached_property
     def sales(self) -> DataFrame:
-        lines = self.daily_orders if self._read_orders_once else self._order_lines(self._calendar)
-        return monthly_sales(lines)
+        if self._read_orders_once:
+            return self._order_sums.where("is_total IS NULL").drop("is_total")
+        return monthly_sales(self._order_lines(self._calendar))
 
     def revenue(self) -> DataFrame:
         return revenue_mart(self.sales)
@@ -180,6 +180,16 @@ class Marts:
         builders = dict(zip(MARTS, (self.revenue, self.subscriptions, self.warranty)))
         return {name: builders[name]() for name in names}
 
+    @cached_property
+    def _order_sums(self) -> DataFrame:
+        """Months and total are each summed from the lines, so a fault in one can't cancel out.
+
+        They share only the shuffle that drops the replays.
+        """
+        lines = self._order_lines()
+        total = lines.agg(money_sum("revenue").alias("revenue"), F.lit(True).alias("is_total"))
+        return materialized(stack([monthly_sales(lines), total]))
+
     def _claims(self) -> DataFrame:
         return claim_fact(self._staging.claims(self._calendar), self._calendar)
 

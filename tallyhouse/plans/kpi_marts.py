@@ -36,7 +36,7 @@ def mart_revenue_summary(
     store = TableStore(spark, target)
     marts = Marts(Staging(spark, data_dir), calendar, read_orders_once=True)
     store.commit(Replace(REVENUE_MART, marts.revenue()))
-    _report_controls(store, REVENUE_MART, fct_orders=marts.daily_orders)
+    _report_controls(store, REVENUE_MART, fct_orders=marts.order_total)
     return serve(store, REVENUE_MART)
 
 
