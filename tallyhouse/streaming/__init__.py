@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Rows here arrive months late and replays later still, and finance can drop neither. So no job sets a
-watermark. What must be remembered lives on disk: in RocksDB state, or in the stored tables.
+watermark. What must be remembered lives in RocksDB state, where a batch touches only its own keys.
 """

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.models.facts import claimed_orders
 from tallyhouse.models.staging import type_date
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import optional_join
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.store import Append, TableStore, Upsert, Write
+from tallyhouse.sources.store import TableStore, Upsert, Write
 from tallyhouse.streaming.feeds import BACKFILL_BATCHES, backfill_stream
 from tallyhouse.streaming.sink import stream_into
 
-CLAIM_MATCHES = "claim_matches"
-ORDER_DATES = "order_dates"
+CLAIMS = "streamed_claims"
+MATCHES = "claimed_order_matches"
 
 _CLAIM_COLUMNS = ("claim_id", "order_id", "claim_date")
 
@@ -22,35 +21,42 @@ _CLAIM_COLUMNS = ("claim_id", "order_id", "claim_date")
 def match_claims(
     claims: DataFrame, orders: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Store each claim at once, and update it when its order, or an earlier row of it, arrives.
+    """Store each claim at once, and update its match when its order, or an earlier row, arrives.
 
     Spark's stream-stream outer join needs a watermark, shows unmatched claims only after it, and
-    pairs a claim with every row of its order. So the streams meet in stored tables instead.
+    pairs a claim with every row of its order. So the streams meet in an aggregation instead, whose
+    state per order is its earliest date and whether it is claimed. The claims on an order share
+    one stored match, so a late order rewrites one row however many claims wait for it.
     """
+    claims = type_date(claims.select(*_CLAIM_COLUMNS))
+    notices = claims.select("order_id", F.lit(True).alias("is_claimed"))
+    orders = type_date(orders.select("order_id", "order_date").dropna())
+    # A claim is a group by itself. The rows without a claim's columns make up their order's group.
+    changes = (
+        stack([claims, notices, orders])
+        .groupBy(*_CLAIM_COLUMNS)
+        .agg(F.min("order_date").alias("order_date"), F.bool_or("is_claimed").alias("is_claimed"))
+    )
 
-    def match(batch: DataFrame) -> list[Write]:
-        new_claims = batch.where("claim_date IS NOT NULL").select(*_CLAIM_COLUMNS)
-        new_orders = batch.where("order_date IS NOT NULL").select("order_id", "order_date")
-        if store.has(CLAIM_MATCHES):
-            matches = _with_order_date(new_claims, store.read(ORDER_DATES).union(new_orders))
-            matches = stack([matches, _corrected_matches(store.read(CLAIM_MATCHES), new_orders)])
-        else:
-            matches = _with_order_date(new_claims, new_orders)
-        matches = matches.selectExpr(
-            *_CLAIM_COLUMNS,
-            "order_date IS NOT NULL AS matched",
-            "order_date",
-            "datediff(claim_date, order_date) AS lag_days",
-        )
-        return [Append(ORDER_DATES, new_orders), Upsert(CLAIM_MATCHES, matches, ["claim_id"])]
-
-    arrivals = stack(
-        [
-            type_date(claims.select(*_CLAIM_COLUMNS)),
-            type_date(orders.select("order_id", "order_date").dropna()),
+    def upsert(changed: DataFrame) -> list[Write]:
+        new_claims = changed.where("claim_date IS NOT NULL").select(*_CLAIM_COLUMNS)
+        matches = changed.where("is_claimed AND order_id IS NOT NULL")
+        return [
+            Upsert(CLAIMS, new_claims, ["claim_id"]),
+            Upsert(MATCHES, matches.select("order_id", "order_date"), ["order_id"]),
         ]
+
+    return stream_into(store, MATCHES, changes, upsert, "update", every, spool_batches=True)
+
+
+def matched_claims(store: TableStore) -> DataFrame:
+    """Every stored claim with the match that it has so far."""
+    return optional_join(store.read(CLAIMS), store.read(MATCHES), "order_id").selectExpr(
+        *_CLAIM_COLUMNS,
+        "order_date IS NOT NULL AS matched",
+        "order_date",
+        "datediff(claim_date, order_date) AS lag_days",
     )
-    return stream_into(store, CLAIM_MATCHES, arrivals, match, every=every)
 
 
 def stream_claim_matching(
@@ -63,17 +69,4 @@ def stream_claim_matching(
         for table in ("raw_returns_warranty", "raw_orders", "order_deliveries")
     )
     match_claims(claims, stack(orders), store).awaitTermination()
-    return store.read(CLAIM_MATCHES)
-
-
-def _with_order_date(claims: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
-    first_dates = claimed_orders(orders, claims).agg(F.min("order_date").alias("order_date"))
-    return lookup_join(claims, first_dates, "order_id", how)
-
-
-def _corrected_matches(stored: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """The stored claims for which ``new_orders`` bring the first or an earlier order date."""
-    claims = stored.select(*_CLAIM_COLUMNS, F.col("order_date").alias("matched_date"))
-    return _with_order_date(claims, new_orders, "inner").where(
-        "matched_date IS NULL OR order_date < matched_date"
-    )
+    return matched_claims(store)

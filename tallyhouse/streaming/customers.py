@@ -1,23 +1,25 @@
 """Type 2 customer history from a stream of customer records that may arrive out of order."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY
-from tallyhouse.models.staging import Staging, drop_replays, extract_records
-from tallyhouse.sources.store import Append, Replace, TableStore, Upsert, Write
+from tallyhouse.models.staging import Staging, extract_records
+from tallyhouse.operators.frames import stack
+from tallyhouse.sources.store import Replace, TableStore, Upsert, Write
 from tallyhouse.streaming.feeds import BACKFILL_BATCHES, backfill_stream
 from tallyhouse.streaming.sink import stream_into
 
 HISTORY = "customer_history"
-RECORDS = "customer_records"
+FIRST_LOAD = "first_customer_load"
 
 
 def open_history(first_load: DataFrame, store: TableStore) -> None:
     """Store the first snapshot, unless the store has a history already."""
     if not store.has(HISTORY):
         versions = CUSTOMER_HISTORY.versions(first_load)
-        store.commit(Replace(HISTORY, versions), Replace(RECORDS, first_load))
+        store.commit(Replace(HISTORY, versions), Replace(FIRST_LOAD, first_load))
 
 
 def track_history(
@@ -25,17 +27,24 @@ def track_history(
 ) -> StreamingQuery:
     """Merge the stream ``extracts`` into the stored history.
 
-    All records are kept, because a late one can turn a record that changed nothing into a change.
-    Each batch retells the history of its own customers and leaves the others alone.
+    The state holds a customer's records, at most one per load, because a late one can turn a record
+    that changed nothing into a change. The first batch takes the first load into that state. Each
+    batch retells the history of its own customers, and reads nothing of the others.
     """
-
-    def merge(batch: DataFrame) -> list[Write]:
-        arrived = drop_replays(batch)
-        earlier = store.read(RECORDS).join(arrived, "customer_id", "left_semi")
-        versions = CUSTOMER_HISTORY.versions(earlier.unionByName(arrived))
-        return [Append(RECORDS, arrived), Upsert(HISTORY, versions, ["customer_id"])]
-
-    return stream_into(store, HISTORY, extract_records(extracts), merge, every=every)
+    schema, folder = store.read(FIRST_LOAD).schema, store.location(FIRST_LOAD)
+    first_load = store.spark.readStream.schema(schema).parquet(folder)
+    record = F.struct(*CUSTOMER_HISTORY.tracked, "valid_from")
+    customers = (
+        stack([first_load, extract_records(extracts).withColumn("is_later", F.lit(True))])
+        .groupBy("customer_id")
+        .agg(F.collect_set(record).alias("records"), F.bool_or("is_later").alias("has_later"))
+    )
+
+    def merge(changed: DataFrame) -> list[Write]:
+        records = changed.where("has_later").select("customer_id", F.inline("records"))
+        return [Upsert(HISTORY, CUSTOMER_HISTORY.versions(records), ["customer_id"])]
+
+    return stream_into(store, HISTORY, customers, merge, "update", every)
 
 
 def stream_customer_history(

@@ -8,47 +8,61 @@ from tallyhouse.controls.rules import ERROR, PASS, WARN
 from tallyhouse.functions.dates import Calendar, wall_clock
 from tallyhouse.functions.metrics import BAD_VALUE
 from tallyhouse.models.staging import type_date
-from tallyhouse.operators.joins import flag_known
+from tallyhouse.operators.frames import drill_across, stack
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Append, TableStore, Upsert, Write
 from tallyhouse.streaming.feeds import BACKFILL_BATCHES, backfill_stream
+from tallyhouse.streaming.replays import first_arrivals
 from tallyhouse.streaming.sink import stream_into
 
 VERDICTS = "delivery_verdicts"
-RECEIVED_ROWS = "delivered_order_rows"
+CONFLICTS = "conflicting_order_ids"
 
+_BLOCKING = ("null_ids", "conflicting_ids", "unknown_products", "outside_calendar")
+_TOLERATED = ("null_geos", "bad_values")
 
-def judge_deliveries(rows: DataFrame, products: DataFrame, calendar: Calendar) -> DataFrame:
-    """One verdict per delivery, from its own rows alone, with the counts behind it."""
-    line_faults = {
+
+def delivery_counts(rows: DataFrame, products: DataFrame, calendar: Calendar) -> DataFrame:
+    """Rows, distinct lines and faults per delivery, and lines per ``counted_id`` within it.
+
+    A stream allows one aggregation, so each line counts twice in it: under its order id, and under
+    a null id for the delivery as a whole.
+    """
+    faults = {
         "null_ids": F.isnull("order_id"),
-        "unknown_products": F.expr("product_id IS NOT NULL AND NOT product_known"),
+        "unknown_products": F.expr("product_id IS NOT NULL AND product_known IS NULL"),
         "outside_calendar": ~calendar.covers("order_date"),
         "null_geos": F.isnull("geo_id"),
         "bad_values": F.expr(BAD_VALUE),
     }
-    per_id = (
-        flag_known(rows.groupBy(*rows.columns).count(), products, "product_id", "product_known")
-        .groupBy("delivered_at", "order_id")
-        .agg(
-            F.sum("count").alias("raw_rows"),
-            F.count("*").alias("order_lines"),
-            F.expr("int(order_id IS NOT NULL AND count(*) > 1) AS conflicting_ids"),
-            *(F.count_if(fault).alias(name) for name, fault in line_faults.items()),
-        )
+    known = products.select("product_id", F.lit(True).alias("product_known")).distinct()
+    lines = (
+        first_arrivals(rows)
+        .join(known, "product_id", "left")
+        .withColumns({"order_lines": F.lit(True), **faults})
+        .withColumn("counted_id", F.explode(F.expr("array_distinct(array(NULL, order_id))")))
+    )
+    return (
+        stack([lines, rows.select("delivered_at", F.lit(True).alias("raw_rows"))])
+        .groupBy("delivered_at", "counted_id")
+        .agg(*(F.count_if(name).alias(name) for name in ("raw_rows", "order_lines", *faults)))
+    )
+
+
+def judge_deliveries(totals: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """One verdict per delivery, from its ``totals`` and the order ids that ``conflicts`` lists."""
+    conflicting = conflicts.groupBy("delivered_at").agg(
+        F.count_distinct("order_id").alias("conflicting_ids")
     )
-    blocking = ("null_ids", "conflicting_ids", "unknown_products", "outside_calendar")
-    tolerated = ("null_geos", "bad_values")
-    verdict = F.expr(
-        f"CASE WHEN {' + '.join(blocking)} > 0 THEN '{ERROR}' "
-        f"WHEN {' + '.join(tolerated)} > 0 THEN '{WARN}' ELSE '{PASS}' END"
+    verdict = (
+        f"CASE WHEN {' + '.join(_BLOCKING)} > 0 THEN '{ERROR}' "
+        f"WHEN {' + '.join(_TOLERATED)} > 0 THEN '{WARN}' ELSE '{PASS}' END AS verdict"
     )
-    counts = ("raw_rows", "order_lines", *blocking, *tolerated)
     return (
-        per_id.groupBy("delivered_at")
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .withColumn("verdict", verdict)
+        drill_across([totals, conflicting], ["delivered_at"])
+        .fillna({"conflicting_ids": 0})
+        .selectExpr("delivered_at", "raw_rows", "order_lines", *_BLOCKING, *_TOLERATED, verdict)
     )
 
 
@@ -61,20 +75,22 @@ def track_verdicts(
 ) -> StreamingQuery:
     """Keep a stored verdict per delivery of the stream ``deliveries``.
 
-    A delivery can span batches, so each batch is judged together with the stored rows from the
-    same stretch of delivery times. Parquet statistics skip the files of all other deliveries.
+    A delivery can span batches, so its counts run on in the stream's state. Of what is stored, a
+    batch reads only the conflicting order ids of its own deliveries.
     """
 
-    def judge(batch: DataFrame) -> list[Write]:
-        rows = batch
-        if store.has(RECEIVED_ROWS):
-            first, last = batch.agg(F.min("delivered_at"), F.max("delivered_at")).first()
-            same_times = F.col("delivered_at").between(wall_clock(first), wall_clock(last))
-            rows = store.read(RECEIVED_ROWS).where(same_times).unionByName(batch)
-        verdicts = judge_deliveries(rows, products, calendar)
-        return [Append(RECEIVED_ROWS, batch), Upsert(VERDICTS, verdicts, ["delivered_at"])]
+    def judge(changed: DataFrame) -> list[Write]:
+        totals = changed.where("counted_id IS NULL")
+        found = changed.where("counted_id IS NOT NULL AND order_lines > 1")
+        conflicts = found = found.selectExpr("delivered_at", "counted_id AS order_id")
+        if store.has(CONFLICTS):
+            times = [wall_clock(time) for (time,) in totals.select("delivered_at").collect()]
+            conflicts = found.union(store.read(CONFLICTS).where(F.col("delivered_at").isin(times)))
+        verdicts = judge_deliveries(totals, conflicts)
+        return [Append(CONFLICTS, found), Upsert(VERDICTS, verdicts, ["delivered_at"])]
 
-    return stream_into(store, VERDICTS, type_date(deliveries), judge, every=every)
+    counts = delivery_counts(type_date(deliveries), products, calendar)
+    return stream_into(store, VERDICTS, counts, judge, "update", every, spool_batches=True)
 
 
 def stream_delivery_controls(

@@ -27,30 +27,32 @@ def file_stream(spark: SparkSession, table: str, folder: str, files_per_batch: i
 def backfill_stream(
     inputs: Inputs, table: str, store: TableStore, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """A whole input table as a stream of about ``batches`` batches, so a stop costs only one.
+    """A whole input table as a stream of up to ``batches`` batches, so a stop costs only one.
 
-    A folder of enough Parquet files is read in place, and files that land in it later follow. Any
-    other table is first cut into such files under the store, once, so that a restart finds them.
+    A folder of Parquet files is read in place, and files that land in it later follow. A single
+    file or CSV can't be streamed, so it is first cut into such files under the store.
     """
-    remembered = f"feed/{table}"
-    feed = store.state(remembered)
-    if feed is None:
-        feed = _prepare_feed(inputs, table, f"{store.root}/feeds", batches)
-        store.commit(state={remembered: feed})
-    elif feed["copy_of"] and feed["copy_of"] != inputs.signature([table]):
+    if inputs.is_parquet_folder(table):
+        folder = inputs.location(table)
+    else:
+        folder = _streamable_copy(inputs, table, store, batches)
+    files = len(inputs.spark.read.schema(INPUT_SCHEMAS[table]).parquet(folder).inputFiles())
+    files_per_batch = min(max(math.ceil(files / batches), 1), MAX_FILES_PER_BATCH)
+    return file_stream(inputs.spark, table, folder, files_per_batch)
+
+
+def _streamable_copy(inputs: Inputs, table: str, store: TableStore, batches: int) -> str:
+    """The folder of the table's copy. It is made once, so that a restart finds the same files."""
+    remembered, signature = f"feed/{table}", inputs.signature([table])
+    if store.state(remembered) is None:
+        folder = f"{store.root}/feeds/{table}-{uuid.uuid4().hex}"
+        files = batches * inputs.spark.sparkContext.defaultParallelism
+        inputs.read(table).repartition(files).write.parquet(folder)
+        store.commit(state={remembered: {"folder": folder, "copy_of": signature}})
+    copy = store.state(remembered)
+    if copy["copy_of"] != signature:
         raise InputChanged(
-            f"{table} has changed since this stream copied it. Use a new target; to follow a "
-            "growing folder that starts with few files, ask for a single batch."
+            f"{table} has changed since this stream copied it. Use a new target, and give a "
+            "growing table as a folder of Parquet files."
         )
-    return file_stream(inputs.spark, table, feed["folder"], feed["files_per_batch"])
-
-
-def _prepare_feed(inputs: Inputs, table: str, copies: str, batches: int) -> dict:
-    folder, rows, copy_of = inputs.location(table), inputs.read(table), None
-    files = len(rows.inputFiles())
-    if files < batches or not inputs.is_parquet_folder(table):
-        folder, copy_of = f"{copies}/{table}-{uuid.uuid4().hex}", inputs.signature([table])
-        files = batches * inputs.spark.sparkContext.defaultParallelism
-        rows.repartition(files).write.parquet(folder)
-    files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH)
-    return {"folder": folder, "files_per_batch": files_per_batch, "copy_of": copy_of}
+    return copy["folder"]

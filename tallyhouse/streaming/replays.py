@@ -5,10 +5,15 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Session setting: "true" for a source that may flood a stream with copies of one row.
+THIN_COPIES_SETTING = "spark.tallyhouse.streaming.thinCopies"
+
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it."""
-    return thin_out_copies(rows).distinct()
+    if rows.sparkSession.conf.get(THIN_COPIES_SETTING, "false") == "true":
+        rows = thin_out_copies(rows)
+    return rows.distinct()
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import MAX_BROADCAST_SETTING
 from tallyhouse.operators.skew import ROWS_PER_SLICE_SETTING
@@ -74,6 +75,23 @@ def as_text(df: DataFrame) -> list[str]:
     return [" ".join(map(str, row)) for row in df.collect()]
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows Spark's tasks read from files while ``work`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return spark.sparkContext.parallelize([0], 1).map(stage_of_task).first()
+
+    def stage_of_task(_: int) -> int:
+        return TaskContext.get().stageId()
+
+    first = next_stage()
+    work()
+    stages = range(first + 1, next_stage())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def crashing(when: Callable[[dict], object], after_commit: bool = False) -> Iterator[None]:
     """Expect the block to die at the first commit whose recorded state meets ``when``.

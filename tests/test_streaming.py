@@ -1,6 +1,6 @@
 """Streams end at the same result whatever the batches, the order of arrival and the restarts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 
 import pytest
@@ -8,13 +8,14 @@ import pytest
 from tallyhouse.jobs import JOBS_BY_TOPIC
 from tallyhouse.models.staging import Staging
 from tallyhouse.policy import REPORTING_CALENDAR
+from tallyhouse.session import default_settings
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sql_text import plain_sql
-from tallyhouse.streaming import claims, customers, orders
+from tallyhouse.streaming import claims, customers, deliveries, orders
 from tallyhouse.streaming.feeds import InputChanged, backfill_stream, file_stream
-from tallyhouse.streaming.replays import thin_out_copies
-from tests.datasets import order, write_table
-from tests.support import as_text, assert_matches_sql, bag, crashing
+from tallyhouse.streaming.replays import THIN_COPIES_SETTING, first_arrivals, thin_out_copies
+from tests.datasets import WEEK_1, order, write_table
+from tests.support import as_text, assert_matches_sql, bag, crashing, plan_of, rows_read
 
 
 def last_batch(state: dict) -> int | None:
@@ -52,12 +53,16 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
     thinned = bag(thin_out_copies(rows))
     assert thinned.keys() == bag(rows).keys()
     assert max(thinned.values()) < 20
+    assert "Arrow" not in plan_of(first_arrivals(rows))
+    with default_settings(spark, {THIN_COPIES_SETTING: "true"}):
+        assert "Arrow" in plan_of(first_arrivals(rows))
 
 
-def test_a_folder_is_streamed_in_place_and_later_files_follow(spark, tmp_path, target):
-    folder = tmp_path / "raw_orders.parquet"
-    for n in range(3):
-        write_table(folder / f"{n}.parquet", "raw_orders", [order(n, 1, "2025-12-01")])
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_folder_is_streamed_in_place_and_later_files_follow(spark, tmp_path, target, files):
+    folder, lines = tmp_path / "raw_orders.parquet", [order(n, 1, "2025-12-01") for n in range(3)]
+    for n in range(files):
+        write_table(folder / f"{n}.parquet", "raw_orders", lines[n::files])
     assert orders.stream_monthly_revenue(spark, str(tmp_path), target).first().revenue == 300
 
     late_and_replayed = [order(9, 1, "2024-01-01"), order(0, 1, "2025-12-01")]
@@ -109,10 +114,37 @@ def test_a_claim_waits_for_its_order_and_takes_the_earliest_row(spark, tmp_path,
 
     def matches():
         claims.match_claims(claim_box.stream, order_box.stream, store).awaitTermination()
-        return as_text(store.read(claims.CLAIM_MATCHES).select("matched", "lag_days"))
+        return as_text(claims.matched_claims(store).select("matched", "lag_days"))
 
     claim_box.drop((1, 5, "2024-01-20", "warranty", None, None))
     assert matches() == ["False None"]
     for day, expected in [("2024-01-10", 10), ("2024-01-15", 10), ("2024-01-01", 19)]:
         order_box.drop(order(5, 1, day))
         assert matches() == [f"True {expected}"]
+
+
+def delivered(n):
+    """The first two deliveries lie far apart, and all others between them."""
+    return (*order(n, 1, "2024-01-01"), WEEK_1 + timedelta(days={0: 0, 1: 99}.get(n, 1 + n % 50)))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (claims.stream_claim_matching, "order_deliveries", delivered),
+        (deliveries.stream_delivery_controls, "order_deliveries", delivered),
+        (
+            customers.stream_customer_history,
+            "customer_extracts",
+            lambda n: (n, "2024-01-01", 1, 1, WEEK_1),
+        ),
+    ],
+)
+def test_a_small_batch_reads_nothing_of_a_long_history(spark, tmp_path, target, job, table, row):
+    for name in ("raw_orders", "raw_returns_warranty", "raw_customers", "raw_products"):
+        write_table(tmp_path / f"{name}.parquet" / "empty.parquet", name, [])
+    folder = tmp_path / f"{table}.parquet"
+    write_table(folder / "history.parquet", table, map(row, range(5000)))
+    assert rows_read(spark, lambda: job(spark, str(tmp_path), target)) >= 5000
+    write_table(folder / "small.parquet", table, map(row, range(2)))
+    assert 2 <= rows_read(spark, lambda: job(spark, str(tmp_path), target)) < 50
