@@ -28,6 +28,15 @@ SUCCESS = 0
 CONTROL_FAILED = 1
 REFUSED = 2
 
+_REFUSALS = (
+    FileExistsError,
+    FileNotFoundError,
+    InputChanged,
+    LoadRefused,
+    NotAQuery,
+    SchemaMismatch,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 for a failed control and 2 for a refused input."""
@@ -36,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         return args.command(args)
-    except (FileNotFoundError, InputChanged, LoadRefused, NotAQuery, SchemaMismatch) as refusal:
+    except _REFUSALS as refusal:
         print(f"tallyhouse: {refusal}", file=sys.stderr)
         return REFUSED
 
@@ -147,7 +156,20 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-_PARSER_OF_TYPE = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+def _flag(text: str) -> bool:
+    if text not in ("true", "false"):
+        raise SystemExit(f"expected true or false, got {text}")
+    return text == "true"
+
+
+_PARSER_OF_TYPE = {
+    bool: _flag,
+    int: int,
+    float: float,
+    str: str,
+    str | None: str,
+    date: date.fromisoformat,
+}
 _ASSIGNMENTS = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 _OPTIONS = {
     "job": {"choices": JOBS, "metavar": "JOB", "help": "a name from the jobs command"},

@@ -2,22 +2,23 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyhouse.controls.catalog import LAYER_OF_RELATION, controls_of
 from tallyhouse.controls.evaluation import REPORT_SCHEMA, control_label, run_controls, verdict
 from tallyhouse.controls.rules import ERROR, PASS, WARN
-from tallyhouse.functions.dates import Calendar
+from tallyhouse.functions.dates import Calendar, wall_clock
 from tallyhouse.models.lineage import CUSTOMER_SNAPSHOT, Model, model_layers
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import small_table
 from tallyhouse.plans.snapshot import merge_customer_loads
 from tallyhouse.plans.warehouse import Warehouse, expose_as_views
 from tallyhouse.policy import FIRST_LOAD_AT, REPORTING_CALENDAR
-from tallyhouse.session import side_by_side
+from tallyhouse.session import side_by_side, spooled
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.sources.store import Replace
 
@@ -30,7 +31,11 @@ SKIPPED = "skipped"
 _STATUS_OF_VERDICT = {PASS: BUILT, WARN: WARNED, ERROR: FAILED}
 
 RELATIONS = (*LAYER_OF_RELATION, CUSTOMER_SNAPSHOT)
+# The staging views that cost a shuffle, each with the last relation that reads it.
+_COSTLY_VIEWS = {"stg_orders": "fct_orders", "stg_subscription_events": "fct_subscription_events"}
 
+# The customer file as it was last merged, to tell what the next one changes.
+CUSTOMER_FILE = "merged_customer_file"
 CONTROL_RESULTS = "control_results"
 BUILD_OUTCOME = "build_outcome"
 _OUTCOME_SCHEMA = (
@@ -67,12 +72,13 @@ class WarehouseBuild:
             raise ValueError(f"stop_after must be one of {list(layers)}, got {stop_after!r}")
         self.staging.inputs.verify(RAW_SCHEMAS)
         self._start_or_resume()
-        self._expose_staging()
-        self._merge_history()
-        for layer, models in layers.items():
-            self._build_layer(models)
-            if layer == stop_after:
-                return
+        with ExitStack() as spools:
+            self._expose_staging(spools)
+            self._merge_history()
+            for layer, models in layers.items():
+                self._build_layer(models)
+                if layer == stop_after:
+                    return
         self._finish()
 
     def _start_or_resume(self) -> None:
@@ -88,36 +94,47 @@ class WarehouseBuild:
             cleared = _progress_state(dict.fromkeys(RELATIONS, {}))
             self._store.commit(state={"build/unfinished": request, "build/run": 1, **cleared})
 
-    def _expose_staging(self) -> None:
+    def _expose_staging(self, spools: ExitStack) -> None:
+        """Readers get lazy views. The build's controls and facts share one spooled copy."""
         self.warehouse.point_staging_at(self.staging)
-        self._relations = self.staging.views()
-        expose_as_views(self._relations)
-        self._judge(list(self._relations))
+        views = self.staging.views()
+        expose_as_views(views)
+        if self.database:
+            self.warehouse.define_views(self.database, self.staging.view_definitions())
+        costly = [view for view, fact in _COSTLY_VIEWS.items() if not self._progress(fact)]
+        copies = side_by_side(
+            self.warehouse.spark, lambda view: spools.enter_context(spooled(views[view])), costly
+        )
+        self._relations = views | dict(zip(costly, copies))
+        self._judge(list(views))
 
     def _merge_history(self) -> None:
         if self._skip_if_blocked(CUSTOMER_SNAPSHOT, ["stg_customers"]):
             return
         if not self._status(CUSTOMER_SNAPSHOT):
-            customer_file = self._customer_file_state()
-            records = self.staging.customer_records(self.customers_as_of)
-            merge_customer_loads(self._store, records, max_commits=1)
+            self._merge_customer_inputs()
             row_count = self._store.read(CUSTOMER_SNAPSHOT).count()
             progress = {"status": BUILT, "row_count": row_count, "written_in_run": self._run_no}
-            self._store.commit(state=_progress_state({CUSTOMER_SNAPSHOT: progress}) | customer_file)
+            self._store.commit(state=_progress_state({CUSTOMER_SNAPSHOT: progress}))
         self._relations[CUSTOMER_SNAPSHOT] = self._store.read(CUSTOMER_SNAPSHOT)
 
-    def _customer_file_state(self) -> dict[str, dict]:
-        """Which customer file stands for its time. A second one for that time won't be merged."""
-        key = f"build/customer_file/{self.customers_as_of.isoformat()}"
-        given = self.staging.inputs.signature(["raw_customers"])
-        merged = self._store.state(key, given)
+    def _merge_customer_inputs(self) -> None:
+        """Merge the loads that the history lacks, and what has changed in a file it already has.
+
+        Only the changed records make that new load, so the rest can't undo a later extract.
+        """
+        store, key = self._store, f"build/customer_file/{self.customers_as_of.isoformat()}"
+        merged, given = store.state(key), self.staging.inputs.signature(["raw_customers"])
+        records = self.staging.customer_records(self.customers_as_of)
+        file = self.staging.customer_file_records().drop("valid_from")
+        if merged not in (None, given):
+            known = store.read(CUSTOMER_FILE if store.has(CUSTOMER_FILE) else CUSTOMER_SNAPSHOT)
+            changed = file.subtract(known.select(*file.columns))
+            now = wall_clock(datetime.now(UTC).replace(tzinfo=None))
+            records = records.unionByName(changed.withColumn("valid_from", now))
+        merge_customer_loads(store, records, commit_together=True)
         if merged != given:
-            log.warning(
-                "raw_customers has been rewritten since it was merged as of %s; "
-                "give it a later customers_as_of to take its changes into the history",
-                self.customers_as_of,
-            )
-        return {key: merged}
+            store.commit(Replace(CUSTOMER_FILE, file), state={key: given})
 
     def _build_layer(self, models: Sequence[Model]) -> None:
         models = [model for model in models if not self._skip_if_blocked(model.name, model.inputs)]
@@ -208,8 +225,8 @@ def warehouse_build(
 ) -> DataFrame:
     """Build the warehouse at ``target`` from CSV or Parquet inputs; return each relation's status.
 
-    With ``database``, its dimensions, facts and marts also appear in that catalog namespace. If
-    the customer file has been replaced by a newer one, pass its time as ``customers_as_of``.
+    With ``database``, its views and tables also appear in that catalog namespace. Changes to the
+    customer file enter the history as of this run, or as of a new ``customers_as_of``.
     ``partition_facts`` stores the facts in one folder per day, which pays off for large ones.
     """
     staging, warehouse = Staging(spark, data_dir, with_deliveries), Warehouse(spark, target)

@@ -1,9 +1,8 @@
 """Keeping the stored customer history up to date with the loads of the customer file."""
 
-import math
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import batched, takewhile
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,21 +15,19 @@ from tallyhouse.sources.store import Replace, TableStore, Upsert
 
 
 def merge_customer_loads(
-    store: TableStore, records: DataFrame, max_commits: int = 16
+    store: TableStore, records: DataFrame, commit_together: bool = False
 ) -> list[datetime]:
     """Merge the loads in ``records`` that the history lacks, oldest first; return their times.
 
-    Each load is a commit of its own, unless more than ``max_commits`` are waiting: then neighbours
-    share one, with the same result. A load with null or contradicting customer ids raises
-    ``LoadRefused`` once the loads before it are in.
+    Each load is a commit of its own, or with ``commit_together`` all share one. A load with null or
+    contradicting customer ids raises ``LoadRefused`` once the loads before it are in.
     """
     ledger = Ledger(store, CUSTOMER_SNAPSHOT, "valid_from")
     faulty_keys = dict(CUSTOMER_HISTORY.loads(ledger.pending_rows(records)).collect())
     pending = ledger.in_order(faulty_keys)
     sound = list(takewhile(lambda time: not faulty_keys[time], pending))
 
-    per_commit = max(math.ceil(len(sound) / max_commits), 1)
-    commits = list(batched(sound, per_commit))
+    commits = [sound] if commit_together and sound else [[time] for time in sound]
     if commits and not store.has(CUSTOMER_SNAPSHOT):
         times = commits.pop(0)
         versions = CUSTOMER_HISTORY.versions(ledger.rows_of(records, times[0], times[-1]))

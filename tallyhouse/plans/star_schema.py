@@ -12,6 +12,7 @@ from tallyhouse.models.facts import claim_fact, order_fact, subscription_fact
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import stack
 from tallyhouse.policy import REPORTING_CALENDAR
+from tallyhouse.session import spooled
 from tallyhouse.sources.store import Replace, TableStore
 
 
@@ -55,13 +56,13 @@ def dim_date(
 
 
 def dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the versioned customer dimension, and fail if its key is not filled and unique."""
+    """Store the versioned customer dimension, unless its key fails to be filled and unique."""
     history = CUSTOMER_HISTORY.versions(Staging(spark, data_dir).customer_records())
-    stored = TableStore(spark, target).replace("dim_customer", customer_dimension(history))
-    relations = {"dim_customer": stored}
-    if verdict(run_controls(controls_of(relations), relations).collect()) == ERROR:
-        raise ControlFailure("dim_customer fails its key controls")
-    return stored
+    with spooled(history) as versions:
+        relations = {"dim_customer": customer_dimension(versions)}
+        if verdict(run_controls(controls_of(relations), relations).collect()) == ERROR:
+            raise ControlFailure("dim_customer fails its key controls")
+        return TableStore(spark, target).replace("dim_customer", relations["dim_customer"])
 
 
 def fct_orders(
@@ -69,11 +70,12 @@ def fct_orders(
     data_dir: str,
     target: str | None = None,
     calendar: Calendar = REPORTING_CALENDAR,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Store the order fact: every staged line, bad or orphaned too, with keys, revenue and cogs."""
     staging = Staging(spark, data_dir)
     fact = order_fact(staging.orders(), staging.customer_records(), calendar)
-    return TableStore(spark, target).replace("fct_orders", fact, cluster_by=["date_id"])
+    return _publish_fact(TableStore(spark, target), "fct_orders", fact, partitioned)
 
 
 def fct_subscription_events(
@@ -81,11 +83,12 @@ def fct_subscription_events(
     data_dir: str,
     target: str | None = None,
     calendar: Calendar = REPORTING_CALENDAR,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Store the subscription fact: every staged event with its date and customer keys."""
     staging, store = Staging(spark, data_dir), TableStore(spark, target)
     fact = subscription_fact(staging.events(), staging.customer_records(), calendar)
-    return store.replace("fct_subscription_events", fact, cluster_by=["date_id"])
+    return _publish_fact(store, "fct_subscription_events", fact, partitioned)
 
 
 def fct_returns_warranty(
@@ -93,7 +96,14 @@ def fct_returns_warranty(
     data_dir: str,
     target: str | None = None,
     calendar: Calendar = REPORTING_CALENDAR,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Store the claims fact: every return or warranty claim, keyed by the day it was filed."""
     fact = claim_fact(Staging(spark, data_dir).claims(), calendar)
-    return TableStore(spark, target).replace("fct_returns_warranty", fact, cluster_by=["date_id"])
+    return _publish_fact(TableStore(spark, target), "fct_returns_warranty", fact, partitioned)
+
+
+def _publish_fact(store: TableStore, name: str, fact: DataFrame, partitioned: bool) -> DataFrame:
+    """Store a fact sorted by day within its files, or ``partitioned`` into one folder per day."""
+    store.commit(Replace(name, fact, ["date_id"], partitioned))
+    return store.read(name)

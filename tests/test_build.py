@@ -5,17 +5,20 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.controls.evaluation import ControlFailure
 from tallyhouse.models.marts import MARTS
 from tallyhouse.models.staging import Staging
-from tallyhouse.plans.adhoc import NotAQuery, run_query
+from tallyhouse.operators.skew import SALT
+from tallyhouse.plans.adhoc import NotAQuery, adhoc_query, run_query
 from tallyhouse.plans.assurance import audit_warehouse
 from tallyhouse.plans.build import BUILD_OUTCOME, CONTROL_RESULTS, WarehouseBuild, warehouse_build
 from tallyhouse.plans.csv_exchange import write_seeds
+from tallyhouse.plans.star_schema import dim_customer
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import TableStore
 from tests.datasets import event, order, small_business, write_tables
-from tests.support import as_text, bag, crashing
+from tests.support import as_text, bag, crashing, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -139,11 +142,54 @@ def test_a_newer_customer_file_adds_versions_but_keeps_fact_keys(spark, tmp_path
     assert bag(store.read("fct_orders")) == fact
 
 
-def test_a_changed_customer_file_without_a_new_time_is_reported(spark, built, tmp_path, caplog):
-    warehouse = Warehouse(spark, shutil.copytree(built.store.root, tmp_path / "copy"))
-    changed = small_business_with(tmp_path / "in", raw_customers=[(5, "2024-01-01", 1, 1)])
-    WarehouseBuild(Staging(spark, changed), warehouse).run(stop_after="dimension")
-    assert "give it a later customers_as_of" in caplog.text
+def test_a_rebuild_takes_in_what_has_changed_in_the_customer_file(spark, built, tmp_path, store):
+    shutil.copytree(built.store.root, store.root)
+    tables = small_business()
+    tables["raw_customers"][2:] = [(3, "2024-01-31", 2, 2), (5, "2024-05-01", 1, 1)]
+    tables["raw_orders"].append(order(7, 5, "2024-05-01"))
+    tables["raw_subscription_events"].append(event(5, 5, "2024-05-02"))
+    warehouse_build(spark, write_tables(tmp_path / "in", **tables), store.root)
+
+    current = store.read("dim_customer").where("is_current").select("customer_id", "geo_id")
+    # Customer 1 stays where an extract moved them, although the file still has their first area.
+    assert dict(current.collect()) == {1: 2, 2: 2, 3: 2, 4: 1, 5: 1}
+    assert store.read("fct_orders").where("order_id = 7").first().customer_sk is not None
+    assert set(outcome(store, "status").values()) == {"built", "warned"}
+
+    dimension = bag(store.read("dim_customer"))
+    rewritten = Staging(spark, write_tables(tmp_path / "again", **tables))
+    WarehouseBuild(rewritten, Warehouse(spark, store.root)).run(stop_after="dimension")
+    assert bag(store.read("dim_customer")) == dimension
+
+
+@pytest.mark.parametrize("as_csv", [False, True])
+def test_catalog_views_equal_the_staging_views(spark, messy_dir, tmp_path, as_csv):
+    staging = Staging(spark, messy_dir, with_deliveries=True)
+    if as_csv:
+        write_seeds(staging.inputs, str(tmp_path / "seeds"))
+        staging = Staging(spark, tmp_path / "seeds")
+    database = f"staged_{as_csv}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / 'catalog'}'")
+    Warehouse(spark).define_views(database, staging.view_definitions())
+    reader = spark.newSession()
+    for name, view in staging.views().items():
+        assert bag(reader.table(f"{database}.{name}")) == bag(view)
+
+
+def test_a_query_pays_for_the_customer_join_only_if_it_uses_it(spark, small_dir, as_if_huge):
+    top_customers = plan_of(adhoc_query(spark, small_dir))
+    assert SALT not in top_customers and top_customers.count("raw_orders.parquet") == 1
+    assert "Join" not in plan_of(adhoc_query(spark, small_dir, "SELECT revenue FROM fct_orders"))
+    keyed = adhoc_query(spark, small_dir, "SELECT count(customer_sk) FROM fct_orders")
+    assert as_text(keyed) == ["5"]
+
+
+def test_a_customer_dimension_with_a_bad_key_is_not_published(spark, small_dir, tmp_path, store):
+    good = bag(dim_customer(spark, small_dir, store.root))
+    faulty = small_business_with(tmp_path / "in", raw_customers=[(None, "2024-01-01", 1, 1)])
+    with pytest.raises(ControlFailure):
+        dim_customer(spark, faulty, store.root)
+    assert bag(store.read("dim_customer")) == good
 
 
 def test_the_audit_passes_on_warnings_and_writes_nothing_to_the_warehouse(built, store):
@@ -186,6 +232,7 @@ def test_the_command_line_builds_registers_and_signals_failed_controls(spark, tm
     build = ["build", "--input", data_dir, "--target", target, "--database", "finance"]
     assert cli.main([*build, "--calendar", "2024-01-01..2024-06-30"]) == cli.CONTROL_FAILED
     assert spark.table("finance.mart_subscription_metrics").count() == 6
+    assert spark.newSession().table("finance.stg_orders").count() == 6
     audit = ["audit", "--target", target, "--report", str(tmp_path / "report")]
     assert cli.main(audit) == cli.CONTROL_FAILED
 
@@ -224,3 +271,5 @@ def test_the_command_line_passes_typed_parameters(small_dir, store):
     assert store.read("raw_orders").count() == 3
     with pytest.raises(SystemExit, match="takes no --param seed"):
         cli.main([*run, "seed=1"])
+    cli.main(["run", "fct_returns_warranty", *run[2:], "partitioned=true"])
+    assert Path(store.location("fct_returns_warranty"), "date_id=20240125").is_dir()
