@@ -9,7 +9,7 @@ from tallyhouse.functions.dates import Calendar, month_start
 from tallyhouse.functions.money import MONEY
 from tallyhouse.models.facts import with_amounts
 from tallyhouse.models.marts import REVENUE_MART, Marts, revenue_mart, sales_sums
-from tallyhouse.models.staging import Staging
+from tallyhouse.models.staging import Staging, type_date
 from tallyhouse.operators.changes import unseen_rows
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans.ledger import Ledger
@@ -58,14 +58,15 @@ def restate(mart: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def apply_late_orders(store: TableStore, staging: Staging, calendar: Calendar) -> list[datetime]:
     """Restate the stored mart for each delivery that it lacks, oldest first; return their times."""
-    deliveries = staging.as_received("order_deliveries", calendar)
     ledger = Ledger(store, REVENUE_MART, "delivered_at")
-    late = materialized(ledger.pending_rows(late_sales(staging.orders(calendar), deliveries)))
+    pending = ledger.pending_times(staging.inputs.read("order_deliveries"))
+    if not pending and store.has(RESTATEMENT_LOG):
+        return []
+    late = materialized(_pending_sales(ledger, staging, calendar))
     if not store.has(RESTATEMENT_LOG):
         mart = Marts(staging, calendar).revenue()
         _, empty_log = restate(mart.limit(0), late.limit(0))
         store.commit(Replace(REVENUE_MART, mart), Replace(RESTATEMENT_LOG, empty_log))
-    pending = ledger.pending_times(late)
     for time in pending:
         mart, log = restate(store.read(REVENUE_MART), ledger.rows_of(late, time))
         store.commit(
@@ -84,3 +85,18 @@ def revenue_mart_restatement(
     store = TableStore(spark, target)
     apply_late_orders(store, Staging(spark, data_dir), calendar)
     return store.read(RESTATEMENT_LOG)
+
+
+def _pending_sales(ledger: Ledger, staging: Staging, calendar: Calendar) -> DataFrame:
+    """``late_sales`` of the pending deliveries.
+
+    A line can only repeat one of the same day. So the deliveries' days, which the calendar bounds,
+    are pushed into the scans of what is known.
+    """
+    arrived = ledger.pending_rows(staging.as_received("order_deliveries", calendar))
+    days = [str(day) for (day,) in arrived.select("order_date").distinct().collect()]
+    orders, deliveries = (
+        type_date(staging.inputs.read(table).where(F.col("order_date").isin(days)))
+        for table in ("raw_orders", "order_deliveries")
+    )
+    return ledger.pending_rows(late_sales(orders, deliveries))

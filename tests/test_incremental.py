@@ -1,6 +1,7 @@
 """Jobs that merge into stored tables survive a crash at a commit, and never apply a load twice."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from tallyhouse.plans.snapshot import customer_snapshot_merge, merge_customer_lo
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sql_text import plain_sql
 from tests.datasets import WEEK_1, WEEK_2, WEEK_3, order, small_business, write_tables
-from tests.support import as_text, assert_matches_sql, bag, crashing
+from tests.support import as_text, assert_matches_sql, bag, crashing, rows_read
 
 APRIL, MAY, JUNE = (datetime(2024, month, 1) for month in (4, 5, 6))
 
@@ -42,11 +43,12 @@ def test_a_restart_applies_only_what_is_missing(spark, messy_dir, store, job, ta
         assert_matches_sql(result, messy_dir, plain_sql(job.__name__))
 
 
-@pytest.mark.parametrize("max_commits", [1, 3])
-def test_loads_that_share_a_commit_give_the_same_history(spark, messy_dir, store, max_commits):
+@pytest.mark.parametrize(("together", "commits"), [(True, 1), (False, 7)])
+def test_loads_commit_one_by_one_or_all_together(spark, messy_dir, store, together, commits):
     records = Staging(spark, messy_dir).customer_records()
-    assert len(merge_customer_loads(store, records, max_commits)) == 7
-    assert merge_customer_loads(store, records, max_commits) == []
+    assert len(merge_customer_loads(store, records, together)) == 7
+    assert merge_customer_loads(store, records, together) == []
+    assert len(list(Path(store.root, "commits").glob("*.json"))) == commits
     history = store.read("customer_snapshot")
     assert_matches_sql(history, messy_dir, plain_sql("customer_history"))
 
@@ -99,6 +101,21 @@ def test_the_restated_mart_equals_a_full_rebuild(spark, messy_dir, store):
     assert bag(store.read(REVENUE_MART)) == bag(rebuilt)
 
 
+def test_a_restatement_reads_orders_only_for_the_days_that_are_pending(spark, tmp_path, store):
+    lines = [order(n, 1, "2024-01-10") for n in range(2000)]
+    deliveries = [(*lines[0], WEEK_1), (*order(-1, 1, "2024-06-01"), WEEK_2)]
+
+    def rows_read_with(delivered):
+        data_dir = write_tables(tmp_path / "in", raw_orders=lines, order_deliveries=delivered)
+        return rows_read(spark, lambda: revenue_mart_restatement(spark, data_dir, store.root))
+
+    assert rows_read_with(deliveries[:1]) > 2000
+    assert store.state(f"merged/{REVENUE_MART}") == [WEEK_1.isoformat()]
+    assert rows_read_with(deliveries[:1]) <= 1
+    assert rows_read_with(deliveries) < 50
+    assert sorted(as_text(store.read(REVENUE_MART).select("revenue"))) == ["100.00", "200000.00"]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_rekeying_gives_the_keys_of_a_full_build_and_can_be_repeated(spark, messy_dir, store):
     for _ in range(2):
