@@ -18,5 +18,5 @@ compared AS (
 SELECT *,
        CASE WHEN (order_lines - usual_lines) ** 2 <= 16 * greatest(usual_lines, 1) THEN NULL
             WHEN 2 * order_lines < usual_lines THEN 'drop'
-            WHEN order_lines > 2 * usual_lines THEN 'spike' END AS alert
+            WHEN order_lines > 1.5 * usual_lines THEN 'spike' END AS alert
 FROM compared

@@ -10,9 +10,11 @@ from tallyhouse.policy import REPORTING_CALENDAR
 
 # A channel's usual volume is its median over this many days before.
 BASELINE_DAYS = 28
-# An alert needs a volume this many times above or below the usual one, and, to rule out chance, a
-# gap of this many standard deviations of a Poisson count. A big sales event raises one too.
-ALERT_FACTOR = 2
+# An alert needs a volume below or above these multiples of the usual one. The upper is well under
+# two, so that a slow day alerts as well when it is doubled. A big sales event raises one too.
+DROP_FACTOR = 0.5
+SPIKE_FACTOR = 1.5
+# To rule out chance, it also needs a gap of this many standard deviations of a Poisson count.
 ALERT_DEVIATIONS = 4
 
 
@@ -28,8 +30,8 @@ def daily_volumes(lines: DataFrame, calendar: Calendar) -> DataFrame:
     has_baseline = F.datediff("date_day", F.lit(calendar.first_day)) >= BASELINE_DAYS
     actual, usual = F.col("order_lines"), F.col("usual_lines")
     beyond_chance = F.abs(actual - usual) > ALERT_DEVIATIONS * F.sqrt(F.greatest(usual, F.lit(1)))
-    direction = F.when(actual * ALERT_FACTOR < usual, "drop").when(
-        actual > usual * ALERT_FACTOR, "spike"
+    direction = F.when(actual < usual * DROP_FACTOR, "drop").when(
+        actual > usual * SPIKE_FACTOR, "spike"
     )
     return (
         fill_periods(counts, calendar.days(), "date_day", by=["channel_id"])

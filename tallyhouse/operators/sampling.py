@@ -1,20 +1,39 @@
-"""Repeatable random samples."""
+"""The first rows of each group, and repeatable random samples."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import uniform_draw
+from tallyhouse.functions.columns import ColumnOrName, uniform_draw
+
+_HEATS = 1024
+
+
+def first_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], size: int, number: str
+) -> DataFrame:
+    """The first ``size`` of each group's distinct ``rows``, counted in the column ``number``.
+
+    No group is sorted in one task. For small sizes, Spark has each task keep only its own first
+    rows. For larger ones, the group is dealt into heats, whose first rows then meet.
+    """
+
+    def winners(entrants: DataFrame, *heat: ColumnOrName) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by, *heat).orderBy(*order))
+        return entrants.withColumn(number, place).where(F.col(number) <= size)
+
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = winners(rows, F.pmod(F.xxhash64(*rows.columns), _HEATS)).drop(number)
+    return winners(rows)
 
 
 def sample_per_group(rows: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` of each group's distinct ``rows`` with equal chance, numbered in ``draw_no``.
 
-    The seed alone fixes the draw. For sizes up to ``spark.sql.optimizer.windowGroupLimitThreshold``
-    (1000), each task keeps only its own best rows, so no group is shuffled whole.
+    The seed alone fixes the draw.
     """
     if size < 1:
         raise ValueError(f"the sample size must be positive, got {size}")
-    by_draw = Window.partitionBy(*by).orderBy(uniform_draw(rows.columns, seed), *rows.columns)
-    return rows.withColumn("draw_no", F.row_number().over(by_draw)).where(f"draw_no <= {size:d}")
+    by_draw = [uniform_draw(rows.columns, seed), *rows.columns]
+    return first_per_group(rows, by, by_draw, size, "draw_no")

@@ -1,6 +1,6 @@
 """What customers are worth: one by one, by cohort, and how much rests on the largest."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import total
@@ -11,6 +11,7 @@ from tallyhouse.models.facts import claimed_orders, with_amounts
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import drill_across, stack
 from tallyhouse.operators.periods import fill_periods, in_time_order, running_balance
+from tallyhouse.operators.sampling import first_per_group
 from tallyhouse.policy import REPORTING_CALENDAR
 
 _CONTRIBUTION = "revenue - cogs + subscription_revenue - claim_cost"
@@ -93,22 +94,21 @@ def contribution_by_age(customers: DataFrame, activity: DataFrame, calendar: Cal
 
 
 def concentration(lines: DataFrame, leaders: int) -> DataFrame:
-    """Per fiscal quarter, the share of known buyers' revenue from the largest and the ``leaders``.
+    """Per fiscal quarter, the share of all revenue from the largest buyer and the ``leaders``.
 
-    Each task passes on only its own largest buyers, so a quarter is never ranked in one task.
+    Lines without a customer count in the revenue, but are no buyer.
     """
-    spend = (
-        lines.dropna(subset="customer_id")
-        .groupBy(F.trunc("order_date", "quarter").alias("quarter"), "customer_id")
-        .agg(money_total(line_revenue()).alias("spend"))
+    spend = lines.groupBy(F.trunc("order_date", "quarter").alias("quarter"), "customer_id").agg(
+        money_total(line_revenue()).alias("spend")
     )
     totals = spend.groupBy("quarter").agg(
-        F.count("*").alias("buyers"), money_total("spend").alias("revenue")
+        F.count("customer_id").alias("buyers"), money_total("spend").alias("revenue")
     )
-    by_spend = Window.partitionBy("quarter").orderBy(F.desc("spend"), "customer_id")
+    # Ranking them last instead of filtering first lets both uses of the spend share its shuffles.
+    by_spend = [F.isnull("customer_id"), F.desc("spend"), "customer_id"]
     top = (
-        spend.withColumn("place", F.row_number().over(by_spend))
-        .where(f"place <= {leaders:d}")
+        first_per_group(spend, ["quarter"], by_spend, leaders, "place")
+        .where("customer_id IS NOT NULL")
         .groupBy("quarter")
         .agg(
             F.min_by("customer_id", "place").alias("largest_customer_id"),

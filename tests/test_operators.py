@@ -15,6 +15,7 @@ from tallyhouse.operators.history import HistorySpec, attach_version_as_of
 from tallyhouse.operators.periods import fill_periods
 from tallyhouse.operators.reconcile import reconcile_tables
 from tallyhouse.operators.sampling import sample_per_group
+from tallyhouse.operators.sampling import first_per_group
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.session import default_settings, materialized
 from tests.support import bag, plan_of
@@ -70,6 +71,21 @@ def test_the_size_check_trusts_no_filter_until_its_result_is_stored(spark):
     assert joins.fits_broadcast(materialized(few))
 
 
+def test_a_small_file_of_very_many_keys_is_not_broadcast(spark, tmp_path):
+    path = tmp_path / "many keys"
+    keys = spark.range(joins.MAX_BROADCAST_ROWS + 1, numPartitions=2)
+    keys.write.option("parquet.writer.version", "v2").parquet(str(path))
+    assert sum(file.stat().st_size for file in path.iterdir()) < 2**20
+    assert not joins.fits_broadcast(spark.read.parquet(str(path)))
+
+
+def test_a_long_ranking_is_run_in_heats_with_the_same_winners(spark):
+    rows = spark.range(6000).withColumn("group", F.col("id") % 2)
+    first = first_per_group(rows, ["group"], ["id"], 1500, "place")
+    assert plan_of(first, "simple").count("Exchange") == 2
+    assert sorted(map(tuple, first.collect())) == [(n, n % 2, n // 2 + 1) for n in range(3000)]
+
+
 @pytest.mark.usefixtures("either_join")
 def test_orphans_and_flags_ignore_null_and_repeated_parents(skewed):
     parents = skewed.where("id < 1000")

@@ -62,16 +62,30 @@ def test_the_mrr_tie_out_explains_the_whole_gap(spark, messy_dir, received):
 def test_a_lost_and_a_doubled_day_alert_but_a_small_channel_stays_quiet(spark, tmp_path):
     calendar = Calendar(date(2024, 1, 1), date(2024, 2, 9))
     days = [str(calendar.first_day + timedelta(n)) for n in range(40)]
-    volume = {**dict.fromkeys(days, 30), "2024-01-05": 0, "2024-02-02": 0, "2024-02-05": 61}
+    volume = {**dict.fromkeys(days, 30), "2024-01-05": 0, "2024-02-02": 0, "2024-02-05": 60}
     lines = [order(n, 1, day) for day in days for n in range(volume[day])]
     lines += [(n, 1, 1, "2024-02-07", 1, None, 1, 100, 40, 0) for n in range(3)]
     report = order_volume_monitor(spark, write_tables(tmp_path, raw_orders=lines), calendar)
     assert sorted(as_text(report.where("alert IS NOT NULL"))) == [
         "1 2024-02-02 0 30.0 drop",
-        "1 2024-02-05 61 30.0 spike",
+        "1 2024-02-05 60 30.0 spike",
     ]
 
 
+def test_untouched_orders_raise_few_alerts(spark, sample_root):
+    days = order_volume_monitor(spark, str(sample_root / "sf0.1")).where("usual_lines >= 20")
+    alerts = bag(days.select("alert"))
+    assert alerts[(None,)] > 0.97 * alerts.total()
+
+
+def test_concentration_is_a_share_of_the_governed_revenue(spark, messy_dir, governed, tmp_path):
+    quarters = value.revenue_concentration(spark, messy_dir).select("fiscal_period", "revenue")
+    assert bag(quarters) == bag(governed.revenue().groupBy("fiscal_period").sum("revenue"))
+    lines = [order(1, 7, "2024-01-01"), order(2, None, "2024-01-01", 3)]
+    report = value.revenue_concentration(spark, write_tables(tmp_path, raw_orders=lines))
+    assert as_text(report) == ["FY2024-Q1 1 400.00 7 25.00 25.00"]
+
+
 def test_lifetime_value_of_the_tiny_shop_by_hand(spark, small_dir):
     spring = Calendar(date(2024, 1, 1), date(2024, 4, 30))
     assert sorted(as_text(value.cohort_lifetime_value(spark, small_dir, spring))) == [
