@@ -16,8 +16,6 @@ from tallyhouse.sources.store import TableStore
 
 FEATURES = ("tenure_step", "geo_id", "acquisition_channel_id")
 
-# The model learns from this many back-to-back horizons that end at the cut-off.
-TRAINING_HORIZONS = 3
 # The hazard has levelled off by this step of tenure, so later steps share one coefficient.
 LAST_TENURE_STEP = 9
 
@@ -51,10 +49,18 @@ def members_as_of(
 
 
 def score_members(
-    events: DataFrame, customers: DataFrame, cut_off: date, horizon_days: int
+    events: DataFrame,
+    customers: DataFrame,
+    cut_off: date,
+    horizon_days: int,
+    calendar: Calendar = REPORTING_CALENDAR,
 ) -> DataFrame:
-    """Score the members at ``cut_off`` with a model of earlier members whose outcome is known."""
-    earlier = [cut_off - timedelta(horizon_days * n) for n in range(1, TRAINING_HORIZONS + 1)]
+    """Score the members at ``cut_off`` with a model of earlier members whose outcome is known.
+
+    It learns from all back-to-back horizons between the calendar's first day and the cut-off.
+    """
+    horizons = max((cut_off - calendar.first_day).days // horizon_days, 1)
+    earlier = [cut_off - timedelta(horizon_days * n) for n in range(1, horizons + 1)]
     examples = members_as_of(events, customers, earlier, horizon_days)
     members = members_as_of(events, customers, [cut_off], horizon_days)
     scored = score_risk(examples, members, FEATURES, "churned")
@@ -71,5 +77,6 @@ def churn_risk_model(
 ) -> DataFrame:
     """Store each member's risk of cancelling after the cut-off, beside what then happened."""
     events = read_membership_events(spark, data_dir, calendar)
-    scores = score_members(events, Staging(spark, data_dir).customers(), cut_off, horizon_days)
+    customers = Staging(spark, data_dir).customers()
+    scores = score_members(events, customers, cut_off, horizon_days, calendar)
     return TableStore(spark, target).replace("churn_risk", scores)

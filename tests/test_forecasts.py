@@ -90,6 +90,20 @@ def test_churn_scores_cover_exactly_the_active_members(spark, request, inputs):
         assert area_under_roc(members.risk, members.churned) > by_tenure
 
 
+def test_churn_scores_learn_from_the_oldest_outcomes_too(spark, sample_dir):
+    events = read_membership_events(spark, sample_dir, REPORTING_CALENDAR)
+    customers = Staging(spark, sample_dir).customers()
+    gone_early = events.groupBy("customer_id").agg(
+        F.expr("max(event_date) < '2024-12-01' AND bool_or(is_cancel) AS is_gone")
+    )
+    without_them = events.join(gone_early.where("NOT is_gone"), "customer_id", "left_semi")
+
+    def mean_risk(known):
+        return churn_risk.score_members(known, customers, CUT_OFF, 90).agg(F.avg("risk")).first()[0]
+
+    assert mean_risk(events) > 1.05 * mean_risk(without_them)
+
+
 def test_churn_scores_ignore_events_after_the_cut_off(spark, sample_dir):
     events = read_membership_events(spark, sample_dir, REPORTING_CALENDAR)
     customers = Staging(spark, sample_dir).customers()
