@@ -31,10 +31,15 @@ def inspect_orders(received: DataFrame, customers: DataFrame) -> DataFrame:
 
 def defect_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the seven known defect classes affects, and out of how many."""
-    inputs = Staging(spark, data_dir).inputs
-    orders, customers = inputs.read("raw_orders"), inputs.read("raw_customers")
-    signups = inputs.read("raw_subscription_events").where(is_signup())
-    claims = inputs.read("raw_returns_warranty").select("claim_id", "order_id")
+    tables = ("raw_orders", "raw_customers", "raw_subscription_events", "raw_returns_warranty")
+    return count_defects(*map(Staging(spark, data_dir).inputs.read, tables))
+
+
+def count_defects(
+    orders: DataFrame, customers: DataFrame, events: DataFrame, claims: DataFrame
+) -> DataFrame:
+    """The census of any four tables, such as damaged copies."""
+    signups, claims = events.where(is_signup()), claims.select("claim_id", "order_id")
     counts = stack(
         [
             _census(
@@ -112,6 +117,27 @@ def damage_orders(
     return drawn.withColumns(damage).drop("_zero_quantity")
 
 
+def damage_customers(customers: DataFrame, rate: float, seed: int) -> DataFrame:
+    """The customers, each losing their acquisition channel with the chance ``rate``."""
+    is_spared = uniform_draw(customers.columns, f"{seed}/null channel") >= rate
+    channel = "acquisition_channel_id"
+    return customers.withColumn(channel, F.when(is_spared, F.col(channel)))
+
+
+def damage_events(events: DataFrame, rate: float, seed: int) -> DataFrame:
+    """The events, each signup being fired a second time with the chance ``rate``."""
+    is_hit = is_signup() & (uniform_draw(events.columns, f"{seed}/double signup") < rate)
+    copies = F.explode(F.sequence(F.lit(1), F.when(is_hit, 2).otherwise(1)))
+    return events.withColumn("_copy", copies).drop("_copy")
+
+
+def damage_claims(claims: DataFrame, orders: DataFrame, rate: float, seed: int) -> DataFrame:
+    """The claims, each naming an order that doesn't exist with the chance ``rate``."""
+    is_hit = uniform_draw(claims.columns, f"{seed}/orphan claim") < rate
+    order_id = F.when(is_hit, unused_id(orders, "order_id")).otherwise(F.col("order_id"))
+    return claims.withColumn("order_id", order_id)
+
+
 def unused_id(table: DataFrame, id_column: str) -> Column:
     """An id that ``table`` doesn't hold: the next above all of its ids, or else the next below."""
     above, below = f"try_add(max({id_column}), 1)", f"try_subtract(min({id_column}), 1)"

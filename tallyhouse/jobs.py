@@ -77,6 +77,7 @@ JOBS_BY_TOPIC = {
         defects.defect_trend,
         defects.inject_defects,
         layer_reports.staging_controls,
+        layer_reports.dimension_key_controls,
         layer_reports.fact_controls,
         layer_reports.mart_controls,
         violations.check_not_null,

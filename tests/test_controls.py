@@ -4,19 +4,21 @@ from dataclasses import asdict
 
 import pytest
 
-from tallyhouse.controls import catalog
+from tallyhouse.controls import catalog, defects
 from tallyhouse.controls.audits import audit_sample, sample_lines_by_month
 from tallyhouse.controls.defects import DefectRates, damage_orders, inject_defects, unused_id
 from tallyhouse.controls.evaluation import control_label, run_controls
 from tallyhouse.controls.layer_reports import dimension_report
 from tallyhouse.controls.rules import WARN, NotNull, Relationship, Unique
+from tallyhouse.controls.violations import check_totals_reconcile
+from tallyhouse.models import marts
 from tallyhouse.models.lineage import unstored_relations
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import small_table
 from tallyhouse.policy import REPORTING_CALENDAR
 from tallyhouse.sql_text import plain_sql
-from tests.datasets import order, write_tables
-from tests.support import assert_matches_sql, bag, plan_of, sql_rows
+from tests.datasets import event, order, write_tables
+from tests.support import as_text, assert_matches_sql, bag, plan_of, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +89,38 @@ def test_planted_defects_hit_their_rates_and_make_the_controls_fire(spark, tmp_p
     }
 
 
+def test_defects_planted_in_customers_events_and_claims_show_in_the_census(spark, tmp_path):
+    ids, day = range(4000), "2024-05-01"
+    data_dir = write_tables(
+        tmp_path,
+        raw_orders=[order(n, n, day) for n in ids],
+        raw_customers=[(n, day, 1, 1) for n in ids],
+        raw_subscription_events=[event(n, n, day, ["signup", "cancel"][n % 2]) for n in ids],
+        raw_returns_warranty=[(n, n, day, "return", "refunded", 100) for n in ids],
+    )
+    staging = Staging(spark, data_dir)
+    events = defects.damage_events(staging.events(), 0.2, seed=1)
+    census = defects.count_defects(
+        staging.orders(),
+        defects.damage_customers(staging.customers(), 0.05, seed=1),
+        events,
+        defects.damage_claims(staging.claims(), staging.orders(), 0.3, seed=1),
+    )
+    found = dict(census.where("affected > 0").select("defect", "affected").collect())
+    assert events.count() == 4000 + found["subscriptions_duplicated_signup"]
+    assert is_plausible_count(found.pop("subscriptions_duplicated_signup"), 400)
+    assert is_plausible_count(found.pop("customers_null_channel"), 200)
+    assert is_plausible_count(found.pop("claims_orphan_order"), 1200)
+    assert not found
+
+
+def test_a_fault_in_the_monthly_sums_makes_the_revenue_control_fire(spark, small_dir, monkeypatch):
+    assert check_totals_reconcile(spark, small_dir).isEmpty()
+    sound = marts.monthly_sales
+    monkeypatch.setattr(marts, "monthly_sales", lambda lines: sound(lines.where("order_id != 3")))
+    assert as_text(check_totals_reconcile(spark, small_dir)) == ["545.00 645.00 -100.00"]
+
+
 def test_damage_depends_on_the_seed_and_not_on_the_layout(messy_relations):
     lines, customers = messy_relations["stg_orders"], messy_relations["stg_customers"]
     rates = DefectRates(0.2, 0.2, 0.2, 0.2)
