@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.session import default_settings
@@ -21,6 +22,7 @@ INEXACT_JOBS = {
     "revenue_forecast",
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+INPUT_SETTING = "spark.tallyhouse.tests.input"
 
 # The fixture that gives the inputs, and the session's settings.
 SCENARIOS = {
@@ -31,17 +33,36 @@ SCENARIOS = {
 }
 
 
+def assert_scalable(df):
+    plan = plan_of(df, "simple")
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 def compare_with_sql(spark, name, data_dir, settings):
     session = spark.newSession()
-    with default_settings(session, settings):
+    with default_settings(session, {**settings, INPUT_SETTING: data_dir}):
         result = JOBS[name](session, data_dir)
-        plan = plan_of(result)
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_scalable(result)
         assert_matches_sql(result, data_dir, plain_sql(name))
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, request):
+def guarded_writes(sample_dir):
+    """A job that stores its work returns a mere scan, so check the plans that it writes as well."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *args, **options):
+        if writer._spark.conf.get(INPUT_SETTING, None) == sample_dir:
+            assert_scalable(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, guarded_writes):
     """Starts the selected comparisons several at a time, as one alone leaves most cores idle."""
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool, futures = ThreadPoolExecutor(6), {}
