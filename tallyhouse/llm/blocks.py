@@ -61,7 +61,7 @@ class Blocks:
         return cls(*scatter(texts, ["text"], size, block_bytes))
 
     def count_keys(self, keys_of: Callable[[pa.BinaryArray], np.ndarray]) -> DataFrame:
-        """Count the 64-bit keys of each block's distinct texts. ``Frequencies`` reads the result."""
+        """Count the 64-bit keys of each block's distinct texts, for ``Frequencies`` to read."""
         n_cells = self.count
 
         def send(rows: pa.Table) -> pa.Table:
@@ -124,5 +124,6 @@ def _answer(packets: pa.Table) -> pa.Table:
     shared = totals > 1
     levels = np.ceil(np.log2(totals[shared])).astype(np.uint8)
     offsets = offsets_of(shared)[offsets]
-    columns = [packets["bucket"], packets["cell"], pack(keys[shared], offsets), pack(levels, offsets)]
-    return pa.table(columns, schema=_PACKET).filter(np.diff(offsets) > 0)
+    packed = pack(keys[shared], offsets), pack(levels, offsets)
+    answers = pa.table([packets["bucket"], packets["cell"], *packed], schema=_PACKET)
+    return answers.filter(np.diff(offsets) > 0)

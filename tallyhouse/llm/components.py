@@ -7,7 +7,7 @@ from tallyhouse.llm.corpus import Save
 
 
 def connected_components(links: DataFrame, save: Save) -> DataFrame:
-    """Each ``node`` of ``links`` (left, right) with its ``root``, the smallest node that it reaches.
+    """Each ``node`` of ``links`` (left, right) with its ``root``, the smallest node it reaches.
 
     Roots themselves have no row. In each step, a node keeps only the edge to its smallest
     neighbour, hands its other smaller neighbours over to that one, and skips ahead to that one's

@@ -70,9 +70,8 @@ class ChainCrf:
 
     def _potentials(self, sequences: Sequences) -> np.ndarray:
         features = sequences.features
-        scores = np.stack(
-            [np.bincount(features.items, row[features.ids], features.n_items) for row in self.weights]
-        )
+        weights = (of_label[features.ids] for of_label in self.weights)
+        scores = np.stack([np.bincount(features.items, own, features.n_items) for own in weights])
         evidence = np.maximum(scores - scores.max(axis=0), -_MAX_EVIDENCE)
         return np.exp(evidence.T, dtype=np.float32, order="C").take(sequences.items, axis=0)
 

@@ -44,7 +44,7 @@ class WindowedTexts:
         self._words = np.ndarray(len(self._data) - WORD_BYTES + 1, "<u8", self._data, strides=1)
 
     def fragments(self) -> Fragments:
-        """All windows, in runs that share a minimizer. A run in periodic text is cut into several."""
+        """All windows, in runs that share a minimizer. Long runs, as in periodic text, are cut."""
         size = self._offsets[-1]
         run_places, run_keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for start in range(0, size, _STRETCH):

@@ -152,7 +152,7 @@ class _Reader:
         parent = self._open[-1]
         if parent.is_furniture and tag != "main":
             return _Element(tag, is_furniture=True)
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {name.lower(): text.strip("\"'") for name, text in _ATTRIBUTE.findall(attributes)}
         is_main = tag == "main" or values.get("role") == "main"
         if not is_main and _is_furniture(tag, values, in_article=parent.article > 0):
             return _Element(tag, is_furniture=True)
@@ -189,7 +189,7 @@ class _Reader:
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each piece of markup as: the text before it, whether it is an end tag, its tag, attributes."""
+    """Per piece of markup: the text before it, whether it ends an element, tag and attributes."""
     place = 0
     while markup := _MARKUP.search(page, place):
         slash, tag, attributes = markup.groups("")

@@ -219,7 +219,7 @@ def _nodes(profiles: DataFrame) -> DataFrame:
 
 
 def _homes(nodes: DataFrame, save: Save) -> DataFrame:
-    """The nodes that have candidates: their ``home``, ``weight`` and the ``prefix`` that matters."""
+    """The nodes that have candidates, with ``home``, ``weight`` and their shared ``prefix``."""
     entries = nodes.select(
         "node",
         (F.size("shared") + _SET_OVERHEAD).alias("weight"),

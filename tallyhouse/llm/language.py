@@ -49,7 +49,7 @@ class LanguageModel:
     crf: ChainCrf
 
     def identify(self, text: ColumnOrName) -> Column:
-        """A struct of the text's main ``lang``, its ``score`` and the ``segments`` of each language.
+        """A struct of the text's main ``lang``, its ``score`` and its ``segments`` by language.
 
         The score is the expected share of the text's letters in that language. A segment has
         ``lang``, ``first_word`` and ``n_words``, counting the words that have a letter.
@@ -70,7 +70,7 @@ class LanguageModel:
         posteriors = self.crf.posteriors(sequences)
 
         owners, letters = owners_of(n_words), pc.utf8_length(words).to_numpy()[stream]
-        mass = np.stack([np.bincount(owners, share * letters, len(texts)) for share in posteriors.T])
+        mass = np.stack([np.bincount(owners, own * letters, len(texts)) for own in posteriors.T])
         scores = mass.max(axis=0) / np.where(n_words > 0, mass.sum(axis=0), 1)
         langs = pc.if_else(n_words > 0, self.languages.take(mass.argmax(axis=0)), UNDETERMINED)
         segments = self._segments(posteriors.argmax(axis=1), owners, offsets_of(n_words))
@@ -173,7 +173,7 @@ def _spliced(
     sizes: np.ndarray,
     random: np.random.Generator,
 ) -> tuple[Sequences, np.ndarray]:
-    """Labelled sequences of two runs each. ``stream`` has ``sizes`` words of each language in turn."""
+    """Labelled sequences of two runs. ``stream`` has ``sizes`` words of each language in turn."""
     run_labels = random.integers(len(sizes), size=_RUNS_PER_BATCH)
     run_words = random.integers(1, _MAX_RUN_WORDS + 1, size=_RUNS_PER_BATCH)
     labels = np.repeat(run_labels, run_words)

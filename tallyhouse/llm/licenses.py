@@ -86,9 +86,9 @@ def _votes(texts: DataFrame, catalog: DataFrame, gram_words: int) -> DataFrame:
     small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = texts.select("document", F.regexp_extract_all(small, F.lit(WORD), 0).alias("words"))
     context_at = F.greatest(F.col("at") - 2 * gram_words, F.lit(0))
-    context = F.array_join(F.slice("words", context_at + 1, 5 * gram_words), " ")
+    context = F.array_join(F.slice("words", context_at + 1, 5 * gram_words), " ").alias("context")
     diagonal = (F.col("at") - F.col("template_at")).alias("diagonal")
-    hit = F.struct("template_at", diagonal, context_at.alias("context_at"), context.alias("context"))
+    hit = F.struct("template_at", diagonal, context_at.alias("context_at"), context)
     return (
         _grams(words, "words", "at", gram_words)
         .join(F.broadcast(template_grams.select("gram", "template", "template_at")), "gram")

@@ -21,9 +21,8 @@ from tallyhouse.llm.deobfuscation import HINT_OF_DISGUISE, PlainText
 KINDS = ("email", "ip", "card", "phone")
 
 _BATCH_BYTES = 4 * 2**20
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+_SPANS = pa.list_(pa.struct(_SPAN))
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -82,8 +81,9 @@ def spans_in(text: str) -> list[Span]:
 
 
 def _spans_of_batch(texts: pa.StringArray) -> list[list[Span]]:
-    """Every identifier has a digit or an @, so one quick pass clears texts with no sign of either."""
-    suspects = pc.if_else(pc.match_substring_regex(texts, f"[0-9@]|{HINT_OF_DISGUISE}"), texts, None)
+    """Every identifier has a digit or an @, so a quick pass clears texts with no hint of one."""
+    is_suspect = pc.match_substring_regex(texts, f"[0-9@]|{HINT_OF_DISGUISE}")
+    suspects = pc.if_else(is_suspect, texts, None)
     return [spans_in(text) if text else [] for text in suspects.to_pylist()]
 
 

@@ -24,7 +24,7 @@ _ALIGNMENTS_PER_STEP = 2**13
 
 @dataclass(frozen=True)
 class MatchRule:
-    """An item matches where one of its windows occurs with at most ``error_rate`` edits a character.
+    """An item matches where a window of it occurs with at most ``error_rate`` edits a character.
 
     Windows start every ``stride`` characters, and the last one ends with the item. A shorter item
     is its own window, with no more edits than leave it one q-gram. Items under ``min_chars`` are
@@ -71,7 +71,8 @@ class QGramIndex:
         slot_bits = min(22, len(hashes).bit_length() + 3)
         self._shift = 32 - slot_bits
         slot_sizes = np.bincount(self._hashes >> self._shift, minlength=2**slot_bits)
-        self._slot_starts, self._slot_is_used = offsets_of(slot_sizes).astype(np.int32), slot_sizes > 0
+        self._slot_starts = offsets_of(slot_sizes).astype(np.int32)
+        self._slot_is_used = slot_sizes > 0
 
     def search(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The item, start, end and edits of matching windows. One may be given more than once.
@@ -83,12 +84,13 @@ class QGramIndex:
             hashes = _gram_hashes(text[start : start + _STRETCH_CHARS + reach], self.rule.q)
             for places, grams in self._hits(hashes, reach):
                 items, firsts, diagonals = self._promising_windows(places, grams)
+                diagonals += start
                 for first in range(0, len(items), _ALIGNMENTS_PER_STEP):
                     some = slice(first, first + _ALIGNMENTS_PER_STEP)
-                    yield from self._verified(text, items[some], firsts[some], diagonals[some] + start)
+                    yield from self._verified(text, items[some], firsts[some], diagonals[some])
 
     def _hits(self, hashes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places and the item q-grams that stand there, in bounded steps that overlap by ``reach``."""
+        """Places and the item q-grams there, in bounded steps that overlap by ``reach``."""
         slots = hashes >> self._shift
         places = np.flatnonzero(self._slot_is_used.take(slots))
         slots = slots[places]
@@ -133,7 +135,8 @@ class QGramIndex:
         corners = diagonals + firsts - self.max_edits
         rows = np.arange(self.rule.window + band - 1)[:, None]
         patterns = self._characters.take(self._starts[items] + firsts + rows, mode="clip")
-        edits, ends = banded_alignment(patterns, widths, text.take(corners + rows, mode="clip"), band)
+        regions = text.take(corners + rows, mode="clip")
+        edits, ends = banded_alignment(patterns, widths, regions, band)
         ends += corners
         found = np.stack([items, ends - widths, ends, edits], axis=1)
         return map(tuple, found[edits <= self._budgets[items]].tolist())

@@ -25,8 +25,8 @@ SYLLABLES = {
     "cc": "да не ро ли ст во жи ём щу бы".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = """bucket component_id content count document first found host kept key labels leaks
-    matches n_words node page rank record repeat row score size tokens turn word words""".split()
+CLASHING_NAMES = """bucket component_id content count document first found host kept key labels
+    leaks matches n_words node page rank record repeat row score size tokens turn words""".split()
 
 
 def prose(n_words: int, seed: int, lang: str = "aa") -> str:

@@ -19,8 +19,9 @@ from tests.llm.corpora import frame, odd_rows, read_rows, write_corpus
 from tests.support import bag, plan_of
 
 WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = [" ", "  ", "\n", "\xa0", "\x85", "'s", "'", "a", "aa", "Σ", "İ", "1", "!", "<|endoftext|>"]
-TRICKY += ["\N{COMBINING ACUTE ACCENT}", "\N{IDEOGRAPHIC SPACE}", "<|startoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [" ", "  ", "\n", "\xa0", "\x85", "'s", "'", "a", "aa", "Σ", "İ", "1", "!"]
+TRICKY += ["\N{COMBINING ACUTE ACCENT}", "\N{IDEOGRAPHIC SPACE}"]
+TRICKY += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"]
 
 
 @cache
@@ -64,7 +65,7 @@ def test_byte_level_ids_decode_to_the_exact_text(spark):
 def test_decoding_skips_null_and_unknown_ids(spark):
     ours, library = both(BYTES)
     ids = spark.createDataFrame([(None,), ([],), ([64, None, -1, 10**9, 65],)], "ids array<long>")
-    assert bag(ids.select(ours.decode("ids"))) == Counter({("",): 2, (library.decode([64, 65]),): 1})
+    assert bag(ids.select(ours.decode("ids"))) == {("",): 2, (library.decode([64, 65]),): 1}
 
 
 def test_overlapping_pairs_merge_from_the_left():

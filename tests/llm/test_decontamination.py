@@ -33,7 +33,8 @@ def fewest_edits(pattern, text):
     for row, wanted in enumerate(pattern, 1):
         above, costs = costs, [row]
         for column, found in enumerate(text):
-            costs.append(min(above[column] + (wanted != found), above[column + 1] + 1, costs[-1] + 1))
+            aligned = above[column] + (wanted != found)
+            costs.append(min(aligned, above[column + 1] + 1, costs[-1] + 1))
     return min(costs)
 
 
@@ -88,14 +89,16 @@ def test_sample_items_are_found_wherever_they_stand(spark, medium_dir):
     items = [text for _, text in read_rows(medium_dir, "benchmark", ("item_id", "text"))]
     docs = read_rows(medium_dir)
     verbatim = {doc_id for doc_id, text in docs if any(item in text for item in items)}
-    flagged = {row.doc_id for row in benchmark_leaks(spark, medium_dir).collect() if row.contaminated}
+    report = benchmark_leaks(spark, medium_dir).collect()
+    flagged = {row.doc_id for row in report if row.contaminated}
     assert verbatim and verbatim <= flagged and len(flagged) <= 1.2 * len(verbatim)
 
 
 @pytest.mark.parametrize("block_chars", [150, 10**6])
 def test_odd_rows_and_items_in_any_number_of_blocks(spark, block_chars):
     short = "What is the capital of Atlantis?"
-    items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, short), (3, None), (4, ""), (5, "ka")]
+    items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, short)]
+    items += [(3, None), (4, ""), (5, "ka")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     leaking = [(None, QUESTION), (9007, short), (9007, short), (1, prose(120_000, 1) + QUESTION)]
     docs = frame(spark, odd_rows() + leaking)

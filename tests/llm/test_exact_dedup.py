@@ -32,7 +32,8 @@ def test_colliding_keys_are_chained_and_told_apart(spark, tmp_path, target, no_b
 @pytest.fixture(scope="module")
 def index(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("index") / "copies")
-    find_copies(frame(spark, [(i, f"text {i % 500}") for i in range(600)]), path, bucket_capacity=32)
+    docs = frame(spark, [(i, f"text {i % 500}") for i in range(600)])
+    find_copies(docs, path, bucket_capacity=32)
     return HashIndex(spark, path)
 
 

@@ -64,8 +64,8 @@ def test_small_blocks_and_batches_change_nothing(spark, no_broadcasts):
 
 
 def test_pairs_lose_no_link(spark):
-    draw = random.Random(2)
-    rows = [(i, " ".join(draw.choices("abcdefghijklmnop", k=draw.randint(0, 9)))) for i in range(200)]
+    draw, words = random.Random(2), "abcdefghijklmnop"
+    rows = [(i, " ".join(draw.choices(words, k=draw.randint(0, 9)))) for i in range(200)]
     set_ids = {shingles(text, 1): doc_id for doc_id, text in reversed(rows) if text}
     expected = Counter(
         (*sorted([set_ids[a], set_ids[b]]), float(similarity(a, b)))
@@ -101,8 +101,9 @@ def test_one_whole_row_of_each_group_stays(spark):
 def test_components_of_a_long_path_and_a_star(spark):
     path = random.Random(1).sample(range(60), 60)
     links = [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 150)), (7, 7)]
+    graph = spark.createDataFrame(links, "left long, right long")
     with workspace(spark) as save:
-        found = bag(connected_components(spark.createDataFrame(links, "left long, right long"), save))
+        found = bag(connected_components(graph, save))
     star = [(node, 100) for node in [*range(101, 150), 200]]
     assert found == Counter([(node, 0) for node in range(1, 60)] + star)
 

@@ -104,7 +104,7 @@ def test_odd_rows(spark, model):
 
 def test_filter_rejects_letterless_mixed_and_unwanted_texts(spark, model):
     mixed = " ".join(prose(30, 5, lang) for lang in SYLLABLES)
-    docs = frame(spark, [(1, prose(9, 1)), (2, prose(9, 2, "bb")), (3, mixed), (4, "42"), (5, None)])
+    docs = frame(spark, list(enumerate([prose(9, 1), prose(9, 2, "bb"), mixed, "42", None], 1)))
     assert bag(keep_identified(docs, model)) == bag(docs.where("doc_id <= 2"))
     assert bag(keep_identified(docs, model, languages=["bb"])) == bag(docs.where("doc_id = 2"))
 

@@ -42,7 +42,8 @@ def matches(spark, *texts, **options):
 
 def test_base_phrases_match_brute_force(spark, tmp_path, sample_dir):
     draw = random.Random(1)
-    parts = ["under the", "MIT license", "cc", "BY-nc", "Apache License,", "version 2", "version 20"]
+    parts = ["under the", "MIT license", "cc", "BY-nc"]
+    parts += ["Apache License,", "version 2", "version 20"]
     rows = read_rows(sample_dir) + odd_rows()
     rows += [(1000 + i, " ".join(draw.choices(parts, k=40))) for i in range(30)]
     rows += [

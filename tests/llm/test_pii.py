@@ -60,7 +60,8 @@ def test_report_matches_the_plain_patterns(spark, tmp_path, medium_dir):
     assert bag(personal_data(spark, write_corpus(tmp_path, rows))) == expected
 
 
-PIECES = [*"@.+- (a01é", "x.y", "a@b.c", "256", "1.2.", "0000000", "4111 1111", " dot ", "[at]", "one"]
+PIECES = [*"@.+- (a01é", "x.y", "a@b.c", "256", "1.2.", "0000000", "4111 1111"]
+PIECES += [" dot ", "[at]", "one"]
 
 
 @settings(deadline=None, max_examples=1000, database=None)

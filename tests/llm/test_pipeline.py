@@ -47,7 +47,7 @@ def test_each_stage_takes_effect_and_leaves_no_files_behind(spark, tmp_path, mon
 )
 def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path, name, n_rows):
     stage, data_dir = dict(STAGES)[name], write_corpus(tmp_path, [], [ITEM, None])
-    docs = frame(spark, [(*row, "aa" if index % 2 else None) for index, row in enumerate(odd_rows())])
+    docs = frame(spark, [(*row, "aa" if n % 2 else None) for n, row in enumerate(odd_rows())])
     result = stage(spark, docs, data_dir)
     assert result.count() == n_rows
     if name != "tokenization":

@@ -37,14 +37,18 @@ def assert_matches_brute_force(spark, rows, size, block_bytes):
     assert found == Counter(cut_by_brute_force(rows, size))
 
 
+RANKED_BYTES = st.tuples(st.sampled_from([0, 1, 255]), st.integers(0, 5))
+
+
 @settings(deadline=None, max_examples=200, database=None)
-@given(st.lists(st.tuples(st.sampled_from([0, 1, 255]), st.integers(0, 5)), min_size=7, max_size=50))
+@given(st.lists(RANKED_BYTES, min_size=7, max_size=50))
 def test_longest_previous_factors_match_their_definition(entries):
     data, ranks = map(list, zip(*entries))
     heads = [data[start : start + 6] for start in range(len(data) - 5)]
+    ranked = list(zip(heads, ranks))
     expected = [
-        max((len(commonprefix([a, b])) for b, other in zip(heads, ranks) if other < rank), default=0)
-        for a, rank in zip(heads, ranks)
+        max((len(commonprefix([a, b])) for b, other in ranked if other < rank), default=0)
+        for a, rank in ranked
     ]
     starts = np.arange(len(heads))
     found = longest_previous_factors(np.array(data, np.uint8), starts, np.array(ranks)[starts], 6)
