@@ -8,7 +8,7 @@ All words are then merged together through one pair occurrence index. Nothing is
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +43,10 @@ _IDS_PER_OUTPUT = 500_000
 # A chunk starts at a space, unless the next byte may be, or may begin, more white space.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
+# Most chunks are one word in Latin-1 letters, perhaps with a full stop or a comma.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_CHUNK = re.compile(f" [{_PLAIN_LETTERS}]+[.,]?")
+
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
@@ -70,6 +74,7 @@ class BpeTokenizer:
         self._front_end = json.dumps(
             {**definition, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
         )
+        self._plain_spelling = _plain_spelling(self._word_splitter())
 
         specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
@@ -152,20 +157,33 @@ class BpeTokenizer:
 
     def _spelled(self, chunks: list[str]) -> list[str]:
         """Each chunk's words in byte-level symbols, with a space after every word."""
-        front_end = tokenizers.Tokenizer.from_str(self._front_end)
-        normalize = front_end.normalizer.normalize_str if front_end.normalizer else str
-        split, specials = front_end.pre_tokenizer.pre_tokenize_str, self._special_symbols
+        words_of, specials = self._word_splitter(), self._special_symbols
         spelled = []
         for chunk in chunks:
+            if self._plain_spelling and _PLAIN_CHUNK.fullmatch(chunk):
+                spelled.append(chunk.translate(self._plain_spelling) + " ")
+                continue
             words = []
             for part in self._special_pattern.split(chunk):
-                if part in specials:
-                    words.append(specials[part])
-                else:
-                    words += [word for word, _ in split(normalize(part))]
+                words += [specials[part]] if part in specials else words_of(part)
             spelled.append(" ".join(words) + " ")
         return spelled
 
+    def _word_splitter(self) -> Callable[[str], list[str]]:
+        front_end = tokenizers.Tokenizer.from_str(self._front_end)
+        normalize = front_end.normalizer.normalize_str if front_end.normalizer else str
+        split = front_end.pre_tokenizer.pre_tokenize_str
+        return lambda text: [word for word, _ in split(normalize(text))]
+
+
+def _plain_spelling(words_of: Callable[[str], list[str]]) -> dict[int, str] | None:
+    """A table that spells plain chunks character by character, if ``words_of`` works that way."""
+    table = {ord(one): "".join(words_of(one)) for one in f" {_PLAIN_LETTERS}"}
+    table |= {ord(mark): " " + "".join(words_of(mark)) for mark in ".,"}
+    probes = [f" {_PLAIN_LETTERS}{_PLAIN_LETTERS[::-1]}{end}" for end in ("", ".", ",")]
+    agrees = all(probe.translate(table) == " ".join(words_of(probe)) for probe in probes)
+    return table if agrees else None
+
 
 def _chunks(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     """The distinct chunks, the index among them of every chunk, and each text's first chunk."""

@@ -55,6 +55,15 @@ def test_any_unicode_matches_the_library(file_name, texts):
     assert ours.decode_batch(ids).to_pylist() == decoded
 
 
+@pytest.mark.parametrize("file_name", [WORD_ENDS, BYTES])
+def test_every_pair_of_latin_characters_matches_the_library(file_name):
+    ours, library = both(file_name)
+    latin = list(map(chr, range(0x21, 0x100)))
+    texts = ["".join(f" {a}{b} {b}{a}. {a}," for b in latin) for a in latin]
+    ids = pa.concat_arrays(list(ours.encode_batch(pa.array(texts))))
+    assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_byte_level_ids_decode_to_the_exact_text(spark):
     ours, _ = both(BYTES)
     encoded = frame(spark, odd_rows()).select("doc_id", ours.encode("text", 100).alias("ids"))
