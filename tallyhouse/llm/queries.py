@@ -110,7 +110,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the documents as 24 shuffled shards of equal row counts, and list what the files hold."""
+    """Write the documents as 24 shuffled shards of equal row counts, and list the files' rows."""
     docs = read_table(spark, data_dir, "documents")
     return write_shards(docs, target or f"{scratch_folder(spark)}/shards").select(
         "doc_id",
@@ -131,9 +131,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks"
-    )
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
