@@ -159,7 +159,7 @@ class JaccardJoin:
         tiles = save(meeting.union(loose))
 
         playing = tiles.select(F.explode(F.array("left_team", "right_team")).alias("team"))
-        batches = save(_batches(nodes, members, sizes.join(playing.distinct(), "team")))
+        batches = save(_batches(nodes, members, save(sizes.join(playing.distinct(), "team"))))
         for side in ("left", "right"):
             tiles = tiles.join(batches.toDF(f"{side}_team", f"{side}_batch", side), f"{side}_team")
         tiles = tiles.where("left_team != right_team OR left_batch <= right_batch")
