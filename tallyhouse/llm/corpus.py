@@ -44,9 +44,11 @@ def keep_once(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The rows are shuffled once. Spark thins out repeats ahead of that shuffle.
     """
+    # A stored key's fields are nullable. Left to the join, that cast would cost a second shuffle.
+    key = document_key().cast(wanted.schema["document"].dataType).alias("document")
     repeat = F.row_number().over(Window.partitionBy("document").orderBy("document"))
     return (
-        docs.select(document_key(), F.struct("*").alias("row"))
+        docs.select(key, F.struct("*").alias("row"))
         .withColumn("repeat", repeat)
         .where("repeat = 1")
         .join(wanted.select("document"), "document", "left_semi")

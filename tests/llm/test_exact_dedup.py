@@ -9,7 +9,7 @@ from tallyhouse.llm.hash_index import KEY_BITS, HashIndex
 from tallyhouse.llm.queries import exact_copies
 from tallyhouse.sql_text import plain_sql
 from tests.llm.corpora import frame, odd_rows, prose, read_rows, write_corpus
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, plan_of
 
 SPACED = [(501, "a b"), (502, "a \t b"), (503, " a\nb "), (504, "a\xa0b"), (505, "A b")]
 HOT_GROUP = [(2000 + i, "the same" + " " * (i % 3)) for i in range(400)]
@@ -70,5 +70,10 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(drop_copies(docs)) == bag(frame(spark, kept))
 
 
+def test_picking_the_kept_rows_shuffles_each_side_once(spark, sample_dir, no_broadcasts):
+    kept = drop_copies(read_table(spark, sample_dir, "documents"))
+    assert plan_of(kept, "simple").count("Exchange") == 2
+
+
 def test_empty_table(spark):
     assert drop_copies(frame(spark, [])).count() == 0
