@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -105,7 +108,18 @@ class _ScratchFolder(Folder):
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach, for output that has no permanent target."""
-    return _ScratchFolder(spark).path
+    folder = _ScratchFolder(spark)
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """The scratch folders that this thread makes within the block go when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @contextmanager
