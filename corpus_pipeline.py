@@ -21,6 +21,7 @@ from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.language import fit_language_model, keep_identified
 from tallyhouse.llm.queries import TOKENIZER_FILE
 from tallyhouse.session import materialized, spooled, start_session
+from tallyhouse.sources.folders import scratch_scope
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *filters, last_stage = (stage for _, stage in STAGES)
     with freeing_shuffles(spark), ExitStack() as last_written:
         for stage in filters:
-            with last_written.pop_all():
+            with last_written.pop_all(), scratch_scope():
                 docs = last_written.enter_context(spooled(stage(spark, docs, sf_dir)))
         return materialized(last_stage(spark, docs, sf_dir))
 
