@@ -4,12 +4,13 @@ import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,8 +89,12 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
 
     first = next_stage()
     work()
-    stages = range(first + 1, next_stage())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    rows = 0
+    for stage in range(first + 1, next_stage()):
+        # In a long session, Spark forgets the stages that it skipped. Those read nothing.
+        with suppress(Py4JJavaError):
+            rows += context.statusStore().lastStageAttempt(stage).inputRecords()
+    return rows
 
 
 @contextmanager

@@ -65,6 +65,26 @@ def test_the_revenue_forecast_keeps_up_with_scaling_last_year(spark, sample_root
     assert error <= naive_error + 0.02 * actual_total
 
 
+@pytest.mark.parametrize("first_month", [4, 7])
+def test_the_revenue_forecast_holds_up_from_earlier_cut_offs(spark, sample_root, first_month):
+    data_dir = str(sample_root / "sf0.1")
+    monthly = "SELECT channel_id, month_start, sum(revenue) FROM {calendar_orders} GROUP BY ALL"
+    revenue = {tuple(key): float(total or 0) for *key, total in sql_rows(data_dir, monthly)}
+    known = Calendar(REPORTING_CALENDAR.first_day, date(2025, first_month + 2, 30))
+    rows = demand.revenue_forecast(spark, data_dir, date(2025, first_month, 1), known).collect()
+    error = naive_error = actual_total = 0.0
+    for channel, month, actual, forecast in rows:
+        before, now = (
+            sum(revenue.get((channel, date(year, m, 1)), 0) for m in range(1, first_month))
+            for year in (2024, 2025)
+        )
+        naive = revenue.get((channel, month.replace(year=2024)), 0) * now / before if before else 0
+        error += abs(forecast - float(actual))
+        naive_error += abs(naive - float(actual))
+        actual_total += float(actual)
+    assert error <= naive_error + 0.02 * actual_total
+
+
 def test_the_revenue_forecast_ignores_later_lines(spark, messy_dir):
     staging, horizon = Staging(spark, messy_dir), Calendar(date(2025, 10, 1), date(2025, 12, 31))
 
