@@ -1,5 +1,6 @@
 """The known defects of the source systems: measuring them, and planting them for a fire drill."""
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,12 @@ from tallyhouse.functions.money import money, money_total, safe_pct
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import flag_known
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Replace, TableStore
 
+log = logging.getLogger(__name__)
+
+_CENSUS_TABLES = ("raw_orders", "raw_customers", "raw_subscription_events", "raw_returns_warranty")
+_CHANNEL = "acquisition_channel_id"
 # Conditions on the rows of ``inspect_orders``.
 _NULL_GEO = "geo_id IS NULL"
 _ORPHAN = "customer_id IS NOT NULL AND NOT customer_known"
@@ -31,8 +36,7 @@ def inspect_orders(received: DataFrame, customers: DataFrame) -> DataFrame:
 
 def defect_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each of the seven known defect classes affects, and out of how many."""
-    tables = ("raw_orders", "raw_customers", "raw_subscription_events", "raw_returns_warranty")
-    return count_defects(*map(Staging(spark, data_dir).inputs.read, tables))
+    return count_defects(*map(Staging(spark, data_dir).inputs.read, _CENSUS_TABLES))
 
 
 def count_defects(
@@ -119,21 +123,18 @@ def damage_orders(
 
 def damage_customers(customers: DataFrame, rate: float, seed: int) -> DataFrame:
     """The customers, each losing their acquisition channel with the chance ``rate``."""
-    is_spared = uniform_draw(customers.columns, f"{seed}/null channel") >= rate
-    channel = "acquisition_channel_id"
-    return customers.withColumn(channel, F.when(is_spared, F.col(channel)))
+    is_spared = ~_loses_channel(customers, rate, seed)
+    return customers.withColumn(_CHANNEL, F.when(is_spared, F.col(_CHANNEL)))
 
 
 def damage_events(events: DataFrame, rate: float, seed: int) -> DataFrame:
-    """The events, each signup being fired a second time with the chance ``rate``."""
-    is_hit = is_signup() & (uniform_draw(events.columns, f"{seed}/double signup") < rate)
-    copies = F.explode(F.sequence(F.lit(1), F.when(is_hit, 2).otherwise(1)))
-    return events.withColumn("_copy", copies).drop("_copy")
+    """The events, each distinct signup gaining exactly one copy with the chance ``rate``."""
+    return events.union(events.where(_fires_again(events, rate, seed)).distinct())
 
 
 def damage_claims(claims: DataFrame, orders: DataFrame, rate: float, seed: int) -> DataFrame:
     """The claims, each naming an order that doesn't exist with the chance ``rate``."""
-    is_hit = uniform_draw(claims.columns, f"{seed}/orphan claim") < rate
+    is_hit = _loses_order(claims, rate, seed)
     order_id = F.when(is_hit, unused_id(orders, "order_id")).otherwise(F.col("order_id"))
     return claims.withColumn("order_id", order_id)
 
@@ -165,6 +166,68 @@ def inject_defects(
     return planted
 
 
+def inject_source_defects(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    null_channel_rate: float = 0.005,
+    double_signup_rate: float = 0.01,
+    orphan_claim_rate: float = 0.01,
+    seed: int = 0,
+) -> DataFrame:
+    """Store damaged copies of the customers, events and claims, and the census that they give.
+
+    The tables are ``damaged_customers``, ``damaged_events``, ``damaged_claims`` and
+    ``damaged_census``. The result is the answer key: each row that could be hit, whether it was,
+    and how it stands in the stored copy.
+    """
+    rates = (null_channel_rate, double_signup_rate, orphan_claim_rate)
+    if not all(0 <= rate <= 1 for rate in rates):
+        raise ValueError(f"rates must lie between 0 and 1: {rates}")
+    read, store = Staging(spark, data_dir).inputs.read, TableStore(spark, target)
+    orders, customers, events, claims = map(read, _CENSUS_TABLES)
+    copies = [
+        Replace("damaged_customers", damage_customers(customers, null_channel_rate, seed)),
+        Replace("damaged_events", damage_events(events, double_signup_rate, seed)),
+        Replace("damaged_claims", damage_claims(claims, orders, orphan_claim_rate, seed)),
+    ]
+    store.commit(*copies)
+    customers, events, claims = (store.read(copy.table) for copy in copies)
+    census = store.replace("damaged_census", count_defects(orders, customers, events, claims))
+    for found in census.collect():
+        log.info("%s: %d of %d rows", found.defect, found.affected, found.population)
+
+    signups, is_doubled = events.where(is_signup()), _fires_again(events, double_signup_rate, seed)
+    hits = {
+        "customers_null_channel": (customers, _loses_channel(customers, null_channel_rate, seed)),
+        "subscriptions_duplicated_signup": (signups, is_doubled),
+        "claims_orphan_order": (claims, _loses_order(claims, orphan_claim_rate, seed)),
+    }
+    answers = stack(_answer_key(defect, *hit) for defect, hit in hits.items())
+    return answers.select("defect", "row_id", "hit", "copies", _CHANNEL, "order_id")
+
+
+def _answer_key(defect: str, damaged: DataFrame, is_hit: Column) -> DataFrame:
+    """No draw depends on the column that it damages, so the copy alone tells who was hit."""
+    return (
+        damaged.groupBy(*damaged.columns)
+        .agg(F.count("*").alias("copies"))
+        .withColumns({"defect": F.lit(defect), "row_id": F.col(damaged.columns[0]), "hit": is_hit})
+    )
+
+
+def _loses_channel(customers: DataFrame, rate: float, seed: int) -> Column:
+    return uniform_draw(customers.drop(_CHANNEL).columns, f"{seed}/null channel") < rate
+
+
+def _fires_again(events: DataFrame, rate: float, seed: int) -> Column:
+    return is_signup() & (uniform_draw(events.columns, f"{seed}/double signup") < rate)
+
+
+def _loses_order(claims: DataFrame, rate: float, seed: int) -> Column:
+    return uniform_draw(claims.drop("order_id").columns, f"{seed}/orphan claim") < rate
+
+
 def _census(population: DataFrame, **affected: str) -> DataFrame:
     """One row per keyword, whose value is the SQL aggregate that counts the affected rows."""
     counts = (f"coalesce({count}, 0) AS {defect}" for defect, count in affected.items())
