@@ -127,9 +127,18 @@ def warranty_mart(sales: DataFrame, claim_fact: DataFrame) -> DataFrame:
 
 def with_claims(sales: DataFrame, claim_fact: DataFrame) -> DataFrame:
     """Add to each month of ``sales`` the claims filed in it and the warranty rate."""
+    return with_monthly_claims(sales, monthly_claims(claim_fact))
+
+
+def monthly_claims(claim_fact: DataFrame) -> DataFrame:
+    return monthly_totals(claim_fact, *claim_counts())
+
+
+def with_monthly_claims(sales: DataFrame, claims: DataFrame) -> DataFrame:
+    """``with_claims`` for claims that are already counted by month."""
     sold = sales.withColumn("has_sales", F.lit(True))
     return (
-        drill_across([sold, monthly_totals(claim_fact, *claim_counts())], ["month_start"])
+        drill_across([sold, claims], ["month_start"])
         .where("has_sales")
         .drop("has_sales")
         .fillna(0, ["warranty_claims", "return_claims"])

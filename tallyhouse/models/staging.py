@@ -1,6 +1,7 @@
 """Staging: one typed view per raw table. It drops exact replays and filters nothing else."""
 
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType
@@ -38,10 +39,12 @@ def drop_replays(rows: DataFrame) -> DataFrame:
 
 
 class Staging:
-    """The staging views over a folder of inputs."""
+    """The staging views over a folder of inputs. The ``options`` are those of ``Inputs``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, with_deliveries: bool = False) -> None:
-        self.inputs = Inputs(spark, str(data_dir), with_deliveries)
+    def __init__(
+        self, spark: SparkSession, path: str, with_deliveries: bool = False, **options: Any
+    ) -> None:
+        self.inputs = Inputs(spark, str(path), with_deliveries, **options)
 
     def geo(self) -> DataFrame:
         return self.inputs.read("raw_geo").withColumn("state", blank_to_null("state"))

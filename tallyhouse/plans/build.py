@@ -38,6 +38,9 @@ _COSTLY_VIEWS = {"stg_orders": "fct_orders", "stg_subscription_events": "fct_sub
 CUSTOMER_FILE = "merged_customer_file"
 CONTROL_RESULTS = "control_results"
 BUILD_OUTCOME = "build_outcome"
+# Keys of the store's state: what a stopped build was asked for, and where the last one registered.
+UNFINISHED_BUILD = "build/unfinished"
+BUILD_DATABASE = "build/database"
 _OUTCOME_SCHEMA = (
     "relation string, status string, row_count bigint, written_in_run int, "
     "failed_controls array<string>"
@@ -51,6 +54,8 @@ class WarehouseBuild:
     A relation whose error controls fail is stored all the same, for inspection. Whatever depends on
     it is skipped and keeps the rows of the last build. Progress is committed with each table, so a
     build that was stopped goes on where it was, provided that its inputs haven't changed.
+
+    A build that isn't ``gated`` runs and records the controls too, but skips nothing.
     """
 
     staging: Staging
@@ -60,6 +65,7 @@ class WarehouseBuild:
     database: str | None = None
     partition_facts: bool = False
     with_controls: bool = True
+    gated: bool = True
 
     def __post_init__(self) -> None:
         self._store = self.warehouse.store
@@ -83,16 +89,14 @@ class WarehouseBuild:
 
     def _start_or_resume(self) -> None:
         inputs = self.staging.inputs
-        request = {
-            "inputs": [inputs.path, inputs.with_deliveries, inputs.signature()],
-            "options": [str(self.calendar), str(self.customers_as_of), self.with_controls],
-        }
-        if self._store.state("build/unfinished") == request:
+        options = [str(self.calendar), str(self.customers_as_of), self.with_controls, self.gated]
+        request = {"inputs": [inputs.options(), inputs.signature()], "options": options}
+        if self._store.state(UNFINISHED_BUILD) == request:
             log.info("resuming the unfinished build in %s", self._store.root)
             self._store.commit(state={"build/run": self._run_no + 1})
         else:
             cleared = _progress_state(dict.fromkeys(RELATIONS, {}))
-            self._store.commit(state={"build/unfinished": request, "build/run": 1, **cleared})
+            self._store.commit(state={UNFINISHED_BUILD: request, "build/run": 1, **cleared})
 
     def _expose_staging(self, spools: ExitStack) -> None:
         """Readers get lazy views. The build's controls and facts share one spooled copy."""
@@ -116,6 +120,10 @@ class WarehouseBuild:
             row_count = self._store.read(CUSTOMER_SNAPSHOT).count()
             progress = {"status": BUILT, "row_count": row_count, "written_in_run": self._run_no}
             self._store.commit(state=_progress_state({CUSTOMER_SNAPSHOT: progress}))
+        if self.database:
+            if not self._store.is_plain(CUSTOMER_SNAPSHOT):
+                self._store.compact(CUSTOMER_SNAPSHOT)
+            self.warehouse.register(self.database, [CUSTOMER_SNAPSHOT])
         self._relations[CUSTOMER_SNAPSHOT] = self._store.read(CUSTOMER_SNAPSHOT)
 
     def _merge_customer_inputs(self) -> None:
@@ -127,6 +135,9 @@ class WarehouseBuild:
         merged, given = store.state(key), self.staging.inputs.signature(["raw_customers"])
         records = self.staging.customer_records(self.customers_as_of)
         file = self.staging.customer_file_records().drop("valid_from")
+        if merged is not None:
+            # The history has no load at this time if the first file was empty, and must get none.
+            records = records.where(records.valid_from != wall_clock(self.customers_as_of))
         if merged not in (None, given):
             known = store.read(CUSTOMER_FILE if store.has(CUSTOMER_FILE) else CUSTOMER_SNAPSHOT)
             changed = file.subtract(known.select(*file.columns))
@@ -173,6 +184,8 @@ class WarehouseBuild:
         self._store.commit(state=_progress_state(judged))
 
     def _skip_if_blocked(self, name: str, inputs: Sequence[str]) -> bool:
+        if not self.gated:
+            return False
         blockers = [parent for parent in inputs if self._status(parent) in (FAILED, SKIPPED)]
         if blockers:
             log.error("skipping %s because of %s", name, ", ".join(blockers))
@@ -199,7 +212,7 @@ class WarehouseBuild:
         self._store.commit(
             Replace(CONTROL_RESULTS, small_table(spark, results, REPORT_SCHEMA)),
             Replace(BUILD_OUTCOME, small_table(spark, outcome, _OUTCOME_SCHEMA)),
-            state={"build/unfinished": None},
+            state={UNFINISHED_BUILD: None, BUILD_DATABASE: self.database},
         )
 
     @property
@@ -222,15 +235,22 @@ def warehouse_build(
     calendar: Calendar = REPORTING_CALENDAR,
     customers_as_of: datetime = FIRST_LOAD_AT,
     partition_facts: bool = False,
+    gated: bool = True,
+    elsewhere: Mapping[str, str | None] | None = None,
 ) -> DataFrame:
     """Build the warehouse at ``target`` from CSV or Parquet inputs; return each relation's status.
 
     With ``database``, its views and tables also appear in that catalog namespace. Changes to the
     customer file enter the history as of this run, or as of a new ``customers_as_of``.
     ``partition_facts`` stores the facts in one folder per day, which pays off for large ones.
+    Unless ``gated``, a failing control skips nothing. ``elsewhere`` takes single input tables from
+    other folders, or with None leaves them out.
     """
-    staging, warehouse = Staging(spark, data_dir, with_deliveries), Warehouse(spark, target)
-    WarehouseBuild(staging, warehouse, calendar, customers_as_of, database, partition_facts).run()
+    staging = Staging(spark, data_dir, with_deliveries, elsewhere=elsewhere or {})
+    warehouse = Warehouse(spark, target)
+    WarehouseBuild(
+        staging, warehouse, calendar, customers_as_of, database, partition_facts, gated=gated
+    ).run()
     return warehouse.store.read(BUILD_OUTCOME).select("relation", "status", "row_count")
 
 

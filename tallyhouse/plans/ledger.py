@@ -56,6 +56,10 @@ class Ledger:
         """The state to commit together with the rows of the loads at ``times``."""
         return {self._key: [time.isoformat() for time in (*self.merged(), *times)]}
 
+    def cleared(self) -> dict[str, list[str]]:
+        """The state to commit when the table starts afresh, without any load."""
+        return {self._key: []}
+
     @property
     def _key(self) -> str:
         return f"merged/{self.table}"

@@ -1,16 +1,21 @@
 """A stored warehouse as its readers see it."""
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.controls.rules import Relations
-from tallyhouse.functions.columns import quoted_name
+from tallyhouse.functions.columns import quoted_name, text_literal
 from tallyhouse.models.staging import Staging
+from tallyhouse.plans.ledger import Ledger
 from tallyhouse.sources.folders import Folder
+from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.sources.store import TableStore
 
 _STAGING_SOURCE = "staging_source"
+_RAW_FILES = "raw_files"
 
 
 def expose_as_views(relations: Relations) -> None:
@@ -25,30 +30,77 @@ class Warehouse:
     def __init__(self, spark: SparkSession, target: str | None = None) -> None:
         self.spark = spark
         self.store = TableStore(spark, target)
+        # The deliveries that were accepted or held back since the last full build.
+        self.judged = Ledger(self.store, "warehouse", "delivered_at")
 
     def point_staging_at(self, staging: Staging) -> None:
-        """Record which inputs the staging views show, so that any session can make them again."""
-        path = Folder(self.spark, staging.inputs.path).uri()
-        source = {"path": path, "with_deliveries": staging.inputs.with_deliveries}
-        self.store.commit(state={_STAGING_SOURCE: source})
+        """Record which inputs the staging views show, so that any session can make them again.
 
-    def relations(self) -> dict[str, DataFrame]:
-        """The staging views and all stored tables, by name."""
+        A full build starts with this. It replaces the facts, so all deliveries wait once more.
+        """
+        inputs = staging.inputs
+        source = {_STAGING_SOURCE: inputs.options(), _RAW_FILES: inputs.signature(RAW_SCHEMAS)}
+        self.store.commit(state=source | self.judged.cleared())
+
+    def staging_with(self, delivered_at: datetime) -> dict[str, dict]:
+        """The state to commit with a delivery's fact rows, so that staging shows them too."""
+        source = self.staging().inputs.options()
+        source["accepted"].append(delivered_at.isoformat())
+        return {_STAGING_SOURCE: source}
+
+    def staging(self) -> Staging:
         source = self.store.state(_STAGING_SOURCE)
         if source is None:
             raise FileNotFoundError(f"no warehouse has been built in {self.store.root}")
-        views = Staging(self.spark, source["path"], source["with_deliveries"]).views()
+        return Staging(self.spark, **source)
+
+    def raw_tables_changed(self) -> bool:
+        """Whether the raw files differ from those that the last build read."""
+        return self.staging().inputs.signature(RAW_SCHEMAS) != self.store.state(_RAW_FILES)
+
+    def relations(self) -> dict[str, DataFrame]:
+        """The staging views and all stored tables, by name."""
+        views = self.staging().views()
         return {**views, **{name: self.store.read(name) for name in self.store.tables()}}
 
     def register(self, database: str, tables: Iterable[str]) -> None:
-        """Point views in a catalog database at the current ``tables``, for BI tools to query."""
-        folders = {table: quoted_name(self.store.location(table)) for table in tables}
-        self.define_views(
-            database, {table: f"SELECT * FROM parquet.{at}" for table, at in folders.items()}
-        )
+        """List the current ``tables`` in a catalog database, for BI tools to query.
+
+        One plain folder becomes an external table, and anything else a view over its folders.
+        """
+        for table in tables:
+            folders = [Folder(self.spark, at).uri() for at in self.store.locations(table)]
+            if self.store.is_plain(table):
+                self.define_table(database, table, folders[0], self.store.read(table).schema)
+            else:
+                scans = (f"SELECT * FROM parquet.{quoted_name(at)}" for at in folders)
+                self.define_views(database, {table: " UNION ALL ".join(scans)})
+
+    def define_table(self, database: str, name: str, location: str, schema: StructType) -> None:
+        """Create an external table over a Parquet folder, or move it there in one step."""
+        full_name, kind = self._catalog_entry(database, name)
+        if kind == "EXTERNAL":
+            self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION {text_literal(location)}")
+            return
+        if kind == "VIEW":
+            self.spark.sql(f"DROP VIEW {full_name}")
+        self.spark.catalog.createTable(full_name, location, "parquet", schema)
 
     def define_views(self, database: str, queries: Mapping[str, str]) -> None:
         """Create or replace views in a catalog database, where other sessions find them."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
         for name, query in queries.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query}")
+            full_name, kind = self._catalog_entry(database, name)
+            # Only the name goes. A managed table would lose its files, so Spark's refusal stands.
+            if kind == "EXTERNAL":
+                self.spark.sql(f"DROP TABLE {full_name}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS {query}")
+
+    def _catalog_entry(self, database: str, name: str) -> tuple[str, str | None]:
+        """A relation's full name and its kind, if it exists. A missing database is created."""
+        catalog, full_name = self.spark.catalog, f"{database}.{name}"
+        if not catalog.databaseExists(database):
+            home = text_literal(Folder(self.spark, f"{self.store.root}/catalog").uri())
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
+        if not catalog.tableExists(full_name):
+            return full_name, None
+        return full_name, catalog.getTable(full_name).tableType

@@ -110,6 +110,21 @@ def customers_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_orders(Staging(spark, data_dir).as_received("raw_orders"))
 
 
+def version_usage(customers: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
+    """The customer dimension, with the ``order_lines`` and ``subscription_events`` of each key.
+
+    The facts are counted before the join, so a large account arrives there as one row.
+    """
+    keys = orders.select("customer_sk", F.lit(True).alias("is_order")).union(
+        events.select("customer_sk", F.lit(False))
+    )
+    counts = keys.groupBy("customer_sk").agg(
+        F.count_if("is_order").alias("order_lines"),
+        F.count_if(~F.col("is_order")).alias("subscription_events"),
+    )
+    return customers.join(counts, "customer_sk", "left").fillna(0, counts.columns[1:])
+
+
 def customer_base_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row to sanity-check a raw load: row counts, orders per customer and attach rate."""
     inputs = Staging(spark, data_dir).inputs

@@ -1,7 +1,7 @@
 """The folder of input tables that jobs read."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import quoted_name
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.csv_files import load_csv, load_csv_sql
 from tallyhouse.sources.folders import Folder
-from tallyhouse.sources.schemas import DELIVERIES, INPUT_SCHEMAS
+from tallyhouse.sources.schemas import DELIVERIES, INPUT_SCHEMAS, RAW_SCHEMAS
 
 _FORMATS = ("parquet", "csv")
 
@@ -24,12 +24,19 @@ class Inputs:
     """A folder with one file or sub-folder per table, named ``<table>.parquet`` or ``<table>.csv``.
 
     With ``with_deliveries``, the raw order and event tables also hold the rows of all later
-    deliveries, which makes them "everything received so far".
+    deliveries, which makes them "everything received so far". Without it, they hold only the
+    deliveries whose ISO times are in ``accepted``.
+
+    ``elsewhere`` names another folder for single tables, or None to do without a table.
+    ``database`` is the catalog namespace that lists the raw tables, if one does.
     """
 
     spark: SparkSession
     path: str
     with_deliveries: bool = False
+    accepted: Sequence[str] = ()
+    elsewhere: Mapping[str, str | None] = field(default_factory=dict)
+    database: str | None = None
 
     def has(self, table: str) -> bool:
         return self._entry(table) is not None
@@ -38,10 +45,10 @@ class Inputs:
         entry = self._entry(table)
         if entry is None:
             raise FileNotFoundError(f"{self.path} holds neither {table}.parquet nor {table}.csv")
-        return self._folder / entry
+        return self._folder(table) / entry
 
     def is_parquet_folder(self, table: str) -> bool:
-        return self._folder.has_folder(f"{table}.parquet")
+        return self.has(table) and self._folder(table).has_folder(f"{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
         """The table's rows, with its declared schema."""
@@ -50,22 +57,37 @@ class Inputs:
             rows = load_csv(self.spark, location, schema)
         else:
             rows = self.spark.read.schema(schema).parquet(location)
-        if self.with_deliveries and table in DELIVERIES:
-            rows = rows.unionByName(self.read(DELIVERIES[table]).drop("delivered_at"))
+        if condition := self._delivered_to(table):
+            delivered = self.read(DELIVERIES[table]).where(condition)
+            rows = rows.unionByName(delivered.drop("delivered_at"))
         return rows
 
     def read_sql(self, table: str) -> str:
         """``read`` as a SQL query that means the same in any session."""
         location, schema = Folder(self.spark, self.location(table)).uri(), INPUT_SCHEMAS[table]
         select = f"SELECT {', '.join(schema.names)} FROM"
-        if location.endswith(".csv"):
+        if self.database and table in RAW_SCHEMAS:
+            query = f"{select} {self.database}.{table}"
+        elif location.endswith(".csv"):
             query = load_csv_sql(location, schema)
         else:
             query = f"{select} parquet.{quoted_name(location)}"
-        if self.with_deliveries and table in DELIVERIES:
-            query += f" UNION ALL {select} ({self.read_sql(DELIVERIES[table])})"
+        if condition := self._delivered_to(table):
+            query += f" UNION ALL {select} ({self.read_sql(DELIVERIES[table])}) WHERE {condition}"
         return query
 
+    def options(self) -> dict:
+        """The JSON values from which any session can make these inputs again."""
+        return {
+            "path": Folder(self.spark, self.path).uri(),
+            "with_deliveries": self.with_deliveries,
+            "accepted": list(self.accepted),
+            "database": self.database,
+            "elsewhere": {
+                table: path and self._folder(table).uri() for table, path in self.elsewhere.items()
+            },
+        }
+
     def verify(self, tables: Iterable[str]) -> None:
         """Check the tables' files against their declared schemas before any work starts.
 
@@ -76,15 +98,27 @@ class Inputs:
 
     def signature(self, tables: Iterable[str] = INPUT_SCHEMAS) -> dict[str, list[int]]:
         """A value that changes when files of ``tables`` are added, replaced or removed."""
-        entries = filter(None, map(self._entry, tables))
-        return {entry: self._folder.signature(entry) for entry in entries}
+        entries = ((table, self._entry(table)) for table in tables)
+        return {entry: self._folder(table).signature(entry) for table, entry in entries if entry}
 
     @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+    def _folders(self) -> dict[str, Folder]:
+        paths = filter(None, [self.path, *self.elsewhere.values()])
+        return {path: Folder(self.spark, path) for path in paths}
+
+    def _folder(self, table: str) -> Folder | None:
+        return self._folders.get(self.elsewhere.get(table, self.path))
 
     def _entry(self, table: str) -> str | None:
-        return next(filter(self._folder.has, (f"{table}.{suffix}" for suffix in _FORMATS)), None)
+        folder, names = self._folder(table), (f"{table}.{suffix}" for suffix in _FORMATS)
+        return folder and next(filter(folder.has, names), None)
+
+    def _delivered_to(self, table: str) -> str | None:
+        """The SQL condition on the delivered rows that count as part of ``table``, if any do."""
+        if table not in DELIVERIES or not (self.with_deliveries or self.accepted):
+            return None
+        times = ", ".join(f"TIMESTAMP_NTZ '{time}'" for time in self.accepted)
+        return "true" if self.with_deliveries else f"delivered_at IN ({times})"
 
     def _verify_table(self, table: str) -> None:
         location = self.location(table)

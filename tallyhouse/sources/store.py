@@ -101,6 +101,18 @@ class TableStore:
             raise ValueError(f"{table} spans several folders; read it through the store")
         return f"{self.root}/data/{entry['folders'][0]}"
 
+    def locations(self, table: str) -> list[str]:
+        """The Parquet folders whose rows, taken together, are a table that has no upserts."""
+        entry = self._entry(table)
+        if entry["upserts"]:
+            raise ValueError(f"{table} has pending upserts; compact it first")
+        return [f"{self.root}/data/{folder}" for folder in entry["folders"]]
+
+    def is_plain(self, table: str) -> bool:
+        """Whether the table is one folder of Parquet files, without partitions or upserts."""
+        entry = self._entry(table)
+        return len(entry["folders"]) == 1 and not (entry["upserts"] or entry["partitioned"])
+
     def replace(self, table: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table whole, and return it as stored."""
         self.commit(Replace(table, rows, cluster_by))
