@@ -1,4 +1,4 @@
-"""Command line: build, test, reconcile and query a warehouse, or run a single job."""
+"""Command line: build, refresh, test, reconcile and query a warehouse, or run a single job."""
 
 import argparse
 import inspect
@@ -17,6 +17,7 @@ from tallyhouse.plans.build import FAILED, warehouse_build
 from tallyhouse.plans.comparison import reconcile_marts
 from tallyhouse.plans.csv_exchange import export_table
 from tallyhouse.plans.ledger import LoadRefused
+from tallyhouse.plans.refresh import judge_deliveries
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.policy import FIRST_LOAD_AT, REPORTING_CALENDAR
 from tallyhouse.session import start_session
@@ -66,6 +67,15 @@ def build(args: argparse.Namespace) -> int:
     return CONTROL_FAILED if any(row.status == FAILED for row in outcome.collect()) else SUCCESS
 
 
+def refresh(args: argparse.Namespace) -> int:
+    """Add the waiting deliveries to a built warehouse, and hold back those that fail a control."""
+    verdicts = list(judge_deliveries(Warehouse(_session(args), args.target)))
+    for verdict in verdicts:
+        decision = "accepted" if verdict.accepted else "held back:"
+        print(verdict.delivered_at, decision, *verdict.failed_controls)
+    return SUCCESS if all(verdict.accepted for verdict in verdicts) else CONTROL_FAILED
+
+
 def audit(args: argparse.Namespace) -> int:
     """Run all controls on a stored warehouse without changing it."""
     spark = _session(args)
@@ -199,6 +209,7 @@ _OPTIONS_OF_COMMAND = {
         "--customers-as-of",
         "--partition-facts",
     ),
+    refresh: (),
     audit: ("--report",),
     reconcile: ("--against", "--export"),
     query: ("sql", "--export"),

@@ -11,6 +11,8 @@ from tallyhouse.plans import (
     drills,
     kpi_marts,
     order_files,
+    publication,
+    refresh,
     rekey,
     release,
     restatement,
@@ -51,6 +53,8 @@ JOBS_BY_TOPIC = {
         kpi_marts.mart_subscription_metrics,
         kpi_marts.mart_warranty_rate,
         order_files.order_csv_load,
+        publication.warehouse_catalog,
+        refresh.warehouse_incremental_refresh,
         rekey.late_customer_rekey,
         release.gross_margin_gate,
         restatement.revenue_mart_restatement,
@@ -76,6 +80,7 @@ JOBS_BY_TOPIC = {
         defects.defect_census,
         defects.defect_trend,
         defects.inject_defects,
+        defects.inject_source_defects,
         layer_reports.staging_controls,
         layer_reports.dimension_key_controls,
         layer_reports.fact_controls,

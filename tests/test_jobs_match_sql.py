@@ -10,7 +10,7 @@ from tallyhouse.session import default_settings
 from tallyhouse.sql_text import plain_sql
 from tests.support import AS_IF_HUGE, assert_matches_sql, plan_of
 
-# These are checked against their error bounds or held-out outcomes in their own test modules.
+# Their own test modules check these against error bounds, held-out outcomes or a full rebuild.
 INEXACT_JOBS = {
     "approx_customer_spend_quantiles",
     "approx_distinct_buyers",
@@ -19,7 +19,9 @@ INEXACT_JOBS = {
     "churn_risk_model",
     "claim_risk_model",
     "inject_defects",
+    "inject_source_defects",
     "revenue_forecast",
+    "warehouse_incremental_refresh",
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 INPUT_SETTING = "spark.tallyhouse.tests.input"
