@@ -10,8 +10,11 @@ Candidates are never listed as pairs, of which a family of near copies has too m
 2. Each node's *home* is the most typical node among those that share a prefix shingle with it.
 3. Each node is compared with its home. Those that link are *attached*, and need no comparison with
    each other. For a family of close copies, that is all the work.
-4. The attached and the loose nodes of a home are two *teams*. Teams that share a prefix shingle are
-   compared in *tiles*: one bounded batch of each, filtered and verified in a task.
+4. The attached and the loose nodes of a home are two *teams*. Teams are compared in *tiles*: one
+   bounded batch of each, filtered and verified in a task.
+5. In a large family, the loose nodes meet one batch of the attached, then four, and so on. A node
+   is attached by its first link, so its work depends on how rare its links are, not on the family.
+6. Teams that share a prefix shingle are then compared in full, which makes the result exact.
 """
 
 from collections.abc import Iterator
@@ -37,6 +40,12 @@ _SET_OVERHEAD = 64
 # A node's number starts with its rarity, from 0 to 127, so that the smallest is the most typical.
 _MAX_RARITY = 127
 _RARITY_SHIFT = 56
+# Each search for first links is this much wider than the last, and covers at most one such part of
+# its family. So all searches together cost less than the full comparison that they try to spare.
+_SEARCH_GROWTH = 4
+# A strip is this many batches of a team. Two strips meet in one task.
+_STRIP_BATCHES = 16
+_SIDES = ("left", "right")
 
 _PROFILE = pa.schema(
     {
@@ -85,13 +94,10 @@ class JaccardJoin:
             profiles = save(self._profiles(docs))
             nodes = save(_nodes(profiles))
             homes = save(_homes(nodes, save))
-            to_homes = save(self._links_to_homes(nodes, homes, save))
-            attached = to_homes.select(F.col("right").alias("node"), F.lit(True).alias("linked"))
-            teams = homes.join(attached, "node", "left").withColumn(
-                "attached", F.isnotnull("linked") | (F.col("node") == F.col("home"))
-            )
-            others = save(self._links_between_teams(nodes, teams, save, spanning=True))
-            roots = connected_components(to_homes.unionByName(others), save)
+            teams, attaching = self._attach(nodes, homes, save)
+            tiles = teams.tiles(teams.meetings(homes, save), nodes, save)
+            others = save(self._verified(tiles, spanning=True))
+            roots = connected_components(attaching.unionByName(others), save)
             return materialized(_labelled(profiles, nodes, roots, save))
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -104,11 +110,13 @@ class JaccardJoin:
         with workspace(docs.sparkSession) as save:
             profiles = save(self._profiles(docs)).where("n_shingles > 0")
             nodes = save(_nodes(profiles))
-            teams = _homes(nodes, save).withColumn("attached", F.lit(False))
-            links = save(self._links_between_teams(nodes, teams, save, spanning=False))
+            homes = save(_homes(nodes, save))
+            teams = self._teams(_all_loose(homes), save)
+            tiles = teams.tiles(teams.meetings(homes, save), nodes, save)
+            links = save(self._verified(tiles, spanning=False))
             set_ids = save(profiles.groupBy("set_digest").agg(F.min("doc_id").alias("set_id")))
             named = nodes.join(set_ids, "set_digest").select("node", "set_id")
-            for side in ("left", "right"):
+            for side in _SIDES:
                 links = links.join(named.toDF(side, f"{side}_set"), side)
             ends = F.array_sort(F.array("left_set", "right_set"))
             links = links.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "similarity")
@@ -140,30 +148,21 @@ class JaccardJoin:
         tiles = batches.join(hosts, "team").select("left", F.col("sets").alias("right"))
         return self._verified(tiles, spanning=False)
 
-    def _links_between_teams(
-        self, nodes: DataFrame, members: DataFrame, save: Save, spanning: bool
-    ) -> DataFrame:
-        """An attached team is named by its home, and a loose one by that number's complement."""
-        team = F.when(F.col("attached"), F.col("home")).otherwise(F.bitwise_not("home"))
-        members = save(members.select("node", "weight", "prefix", team.alias("team")))
-        sizes = save(self._team_sizes(members))
-        entries = save(members.select("team", F.explode("prefix").alias("shingle")).distinct())
-        meeting = (
-            entries.toDF("left_team", "shingle")
-            .join(entries.toDF("right_team", "shingle"), "shingle")
-            .where("left_team < right_team")
-            .select("left_team", "right_team")
-            .distinct()
-        )
-        loose = sizes.where("team < 0 AND n_nodes > 1").select("team", "team")
-        tiles = save(meeting.union(loose))
-
-        playing = tiles.select(F.explode(F.array("left_team", "right_team")).alias("team"))
-        batches = save(_batches(nodes, members, save(sizes.join(playing.distinct(), "team"))))
-        for side in ("left", "right"):
-            tiles = tiles.join(batches.toDF(f"{side}_team", f"{side}_batch", side), f"{side}_team")
-        tiles = tiles.where("left_team != right_team OR left_batch <= right_batch")
-        return self._verified(tiles.select("left", "right"), spanning)
+    def _attach(self, nodes: DataFrame, homes: DataFrame, save: Save) -> tuple["_Teams", DataFrame]:
+        """The teams after the searches for first links, and the links that attached their nodes."""
+        links = save(self._links_to_homes(nodes, homes, save))
+        teams, width = self._teams(_attached(_all_loose(homes), links), save), 1
+        while not (families := teams.split_families(width * _SEARCH_GROWTH)).isEmpty():
+            searched = (F.col("team") < 0) | (F.col("batch") < width)
+            tiles = teams.tiles(families, nodes, save, searched)
+            found = save(self._verified(tiles, spanning=True))
+            teams = self._teams(_attached(teams.members, found), save)
+            links, width = links.unionByName(found), width * _SEARCH_GROWTH
+        return teams, links
+
+    def _teams(self, members: DataFrame, save: Save) -> "_Teams":
+        members = save(members)
+        return _Teams(members, save(self._team_sizes(members)))
 
     def _team_sizes(self, members: DataFrame) -> DataFrame:
         n_batches = F.ceil(F.sum("weight") / self.batch_shingles).alias("n_batches")
@@ -183,6 +182,66 @@ class JaccardJoin:
         return tiles.mapInArrow(join_tiles, from_arrow_type(_LINK))
 
 
+@dataclass(frozen=True)
+class _Teams:
+    """Each node's ``team``, and the teams' sizes.
+
+    An attached team is named by its home, and a loose one by that number's complement.
+    """
+
+    members: DataFrame
+    sizes: DataFrame
+
+    def split_families(self, min_batches: int) -> DataFrame:
+        """The attached and the loose team of each home that has both, in over ``min_batches``."""
+        return (
+            self.sizes.groupBy(F.greatest("team", F.bitwise_not("team")).alias("left_team"))
+            .agg(F.count("*").alias("n_teams"), F.sum("n_batches").alias("n_batches"))
+            .where((F.col("n_teams") == 2) & (F.col("n_batches") > min_batches))
+            .select("left_team", F.bitwise_not("left_team").alias("right_team"))
+        )
+
+    def meetings(self, homes: DataFrame, save: Save) -> DataFrame:
+        """The teams that share a prefix shingle, and each loose team with itself."""
+        prefixes = homes.select("node", "prefix").join(self.members, "node")
+        entries = save(prefixes.select("team", F.explode("prefix").alias("shingle")).distinct())
+        sharing = (
+            entries.toDF("left_team", "shingle")
+            .join(entries.toDF("right_team", "shingle"), "shingle")
+            .where("left_team < right_team")
+            .select("left_team", "right_team")
+            .distinct()
+        )
+        loose = self.sizes.where("team < 0 AND n_nodes > 1").select("team", "team")
+        return save(sharing.union(loose))
+
+    def tiles(
+        self, meetings: DataFrame, nodes: DataFrame, save: Save, only: Column | str = "true"
+    ) -> DataFrame:
+        """The ``left`` and ``right`` sets of each tile, among the batches that meet ``only``.
+
+        A meeting is cut into squares of one strip by one. However large its teams, no join key
+        then makes more tiles than a square holds, and a batch is shuffled once for each square.
+        """
+        playing = meetings.select(F.explode(F.array("left_team", "right_team")).alias("team"))
+        sizes = save(self.sizes.join(playing.distinct(), "team"))
+        strip = F.expr(f"batch div {_STRIP_BATCHES} AS strip")
+        batches = _batches(nodes, self.members, sizes).where(only)
+        batches = save(batches.select("team", strip, "batch", "sets"))
+
+        squares, strips = meetings, batches.select("team", "strip").distinct()
+        for side in _SIDES:
+            squares = squares.join(strips.toDF(f"{side}_team", f"{side}_strip"), f"{side}_team")
+        squares = save(squares.where("left_team != right_team OR left_strip <= right_strip"))
+
+        def dealt(side: str) -> DataFrame:
+            key = [f"{side}_team", f"{side}_strip"]
+            return squares.join(batches.toDF(*key, f"{side}_batch", side), key)
+
+        tiles = dealt("left").join(dealt("right"), squares.columns)
+        return tiles.where("left_team != right_team OR left_batch <= right_batch").select(*_SIDES)
+
+
 def _profile(
     block: Block, frequencies: Frequencies, shingle_words: int, threshold: Fraction
 ) -> pa.Table:
@@ -233,6 +292,18 @@ def _homes(nodes: DataFrame, save: Save) -> DataFrame:
     )
 
 
+def _all_loose(homes: DataFrame) -> DataFrame:
+    return homes.select("node", "weight", F.bitwise_not("home").alias("team"))
+
+
+def _attached(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members``, with each loose node attached that is its own home or a link's right end."""
+    linked = links.select(F.col("right").alias("node"), F.lit(True).alias("linked")).distinct()
+    home = F.bitwise_not("team")
+    team = F.when(F.col("linked") | (F.col("node") == home), home).otherwise(F.col("team"))
+    return members.join(linked, "node", "left").select("node", "weight", team.alias("team"))
+
+
 def _batches(nodes: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
     """The ``sets`` of each ``team`` of ``sizes``, dealt into its number of batches."""
     return (

@@ -77,6 +77,28 @@ def test_pairs_lose_no_link(spark):
     assert bag(members) == Counter((i, set_ids[shingles(text, 1)]) for i, text in rows if text)
 
 
+def test_a_loose_family_is_grouped_without_comparing_all_of_it(spark, monkeypatch):
+    def variant(bits):
+        words = [f"word{place}" for place in range(110)]
+        words[10:100:10] = [f"slot{slot}is{bits >> slot & 1}" for slot in range(9)]
+        return " ".join(words)
+
+    verify, n_tiles = JaccardJoin._verified, Counter()
+
+    def count_and_verify(join, tiles, spanning):
+        n_tiles[spanning] += tiles.count()
+        return verify(join, tiles, spanning)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    docs = frame(spark, [(bits, variant(bits)) for bits in range(512)])
+    join = JaccardJoin(batch_shingles=4000)
+    # Texts link if they differ in up to 3 of the 9 slots, so each links with a quarter of the rest.
+    links, _ = join.pairs(docs)
+    assert links.count() == 512 * (9 + 36 + 84) // 2
+    assert bag(join.groups(docs).select("component_id")) == {(0,): 512}
+    assert n_tiles[True] < n_tiles[False] / 2
+
+
 def test_each_further_order_removes_candidates_but_no_link():
     draw = np.random.default_rng(1)
     pool = draw.integers(2**63, size=60).astype(np.uint64)
