@@ -28,6 +28,12 @@ _STYLED_BLOCKS = (
     range(0x1D400, 0x1D800),
 )
 _DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# The same in German, French and Spanish.
+_FOREIGN_DIGIT_WORDS = (
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
 
 
 class Edit(NamedTuple):
@@ -96,6 +102,10 @@ def _homoglyphs() -> dict[int, str]:
     return table | {ord(digit): str(int(digit)) for digit in digits}
 
 
+def _foreign_number(run: re.Match) -> str:
+    return "".join(_FOREIGN_DIGITS[word] for word in re.split("[ -]", run[0].lower()))
+
+
 def _bracketed(word: str) -> str:
     return rf"[ ]{{0,3}} [\[({{<] [ ]? (?:{word}) [ ]? [\])}}>] [ ]{{0,3}}"
 
@@ -111,24 +121,39 @@ _SPELLED_DIGIT = re.compile(
     rf"\b(?ai:({_ANY_DIGIT_WORD}))\b(?:[ -](?=(?ai:{_ANY_DIGIT_WORD})\b))?"
 )
 
-_DOT = rf"{_bracketed(r'dot|[.]')} | \b[ ](?:dot|[.])[ ]\b | _dot_ | -dot- | &[#]46;"
+_FOREIGN_DIGITS = {
+    word: str(digit) for words in _FOREIGN_DIGIT_WORDS for digit, word in enumerate(words.split())
+}
+# Several of these, like "un", are everyday words, so only three or more in a row count.
+_ANY_FOREIGN_DIGIT = "|".join(_FOREIGN_DIGITS)
+_FOREIGN_RUN = rf"(?:{_ANY_FOREIGN_DIGIT})(?:[ -](?:{_ANY_FOREIGN_DIGIT})){{2,}}"
+_FOREIGN_NUMBER = re.compile(rf"\b(?ai:{_FOREIGN_RUN})\b")
+
+# The French "point" is also common in English, so it counts only in brackets.
+_DOT_WORDS = "dot|punkt|punto"
+_AT_WORDS = "arobase|arroba"
+_DOT = rf"""{_bracketed(f"{_DOT_WORDS}|point|[.]")} | \b[ ](?:{_DOT_WORDS}|[.])[ ]\b
+    | _dot_ | -dot- | &[#]46;"""
 # The bare word "at" is common in prose, so it counts only before a name with a disguised dot.
-_AT = rf"""{_bracketed("at|@")} | \b[ ]@[ ]\b | _at_ | &[#]64; | %40
+_AT = rf"""{_bracketed(f"at|{_AT_WORDS}|@")} | \b[ ](?:{_AT_WORDS}|@)[ ]\b
+    | _at_ | &[#]64; | %40
     | [ ]at[ ] (?!the[ ]|a[ ]) (?=[a-z0-9-]{{1,63}}+(?:{_DOT}))"""
 _SIGNS = {"dot": ".", "at": "@", "plus": "+"}
 _SPELLED_SIGN = re.compile(
-    rf"""(?=[\[({{<_&%-] | [ ][ \[({{<.@] | [ ](?:at|dot)[ ] | plus)
+    rf"""(?=[\[({{<_&%-] | [ ][ \[({{<.@] | [ ](?:at|{_AT_WORDS}|{_DOT_WORDS})[ ] | plus)
     (?: (?P<dot>{_DOT}) | (?P<at>{_AT}) | (?P<plus>\bplus[ ]?(?=[0-9])) )""",
     re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 
 # In RE2 syntax: matches at least every text that gains a digit or an @ by being made plain.
 HINT_OF_DISGUISE = (
-    r"[^\x00-\xac\xae-\x{2ff}]|[\[({<_]| \. |" rf"(?i:\b(?:dot|{_ANY_DIGIT_WORD})\b)"
+    r"[^\x00-\xac\xae-\x{2ff}]|[\[({<_]| \. |"
+    rf"(?i:\b(?:{_AT_WORDS}|{_DOT_WORDS}|{_ANY_DIGIT_WORD}|{_FOREIGN_RUN})\b)"
 )
 
 _CASCADE = (
     Transducer(_INVISIBLE, lambda match: ""),
+    Transducer(_FOREIGN_NUMBER, _foreign_number),
     Transducer(_SPELLED_DIGIT, lambda match: str(_DIGIT_WORDS.index(match[1].lower()))),
     Transducer(_SPELLED_SIGN, lambda match: _SIGNS[match.lastgroup]),
 )
