@@ -4,10 +4,15 @@ Under any global order of the shingles, two similar sets share one among their f
 order is by corpus frequency, and its prefixes find the candidates. A candidate must then share a
 prefix shingle under each further order too, before its overlap is counted.
 
+A set's *lead* at a shingle is the number of its shingles before that one, per shingle from there
+on. What precedes the first shingle that two sets share is in only one of them, so their leads there
+add up to ``1 / threshold - 1`` at most. That keeps apart texts that merely hold the same passage.
+
 Candidates are never listed as pairs, of which a family of near copies has too many:
 
 1. Equal sets become one *node*. Sets with too many unique shingles to be similar to any drop out.
 2. Each node's *home* is the most typical node among those that share a prefix shingle with it.
+   Here and below, a shingle counts only where the leads allow a link.
 3. Each node is compared with its home. Those that link are *attached*, and need no comparison with
    each other. For a family of close copies, that is all the work.
 4. The attached and the loose nodes of a home are two *teams*. Teams are compared in *tiles*: one
@@ -45,6 +50,8 @@ _RARITY_SHIFT = 56
 _SEARCH_GROWTH = 4
 # A strip is this many batches of a team. Two strips meet in one task.
 _STRIP_BATCHES = 16
+# Leads are counted in such parts and rounded down, which can't rule out a link.
+_LEAD_PARTS = 1000
 _SIDES = ("left", "right")
 
 _PROFILE = pa.schema(
@@ -93,7 +100,7 @@ class JaccardJoin:
         with workspace(docs.sparkSession) as save:
             profiles = save(self._profiles(docs))
             nodes = save(_nodes(profiles))
-            homes = save(_homes(nodes, save))
+            homes = save(_homes(nodes, self._max_leads, save))
             teams, attaching = self._attach(nodes, homes, save)
             tiles = teams.tiles(teams.meetings(homes, save), nodes, save)
             others = save(self._verified(tiles, spanning=True))
@@ -110,7 +117,7 @@ class JaccardJoin:
         with workspace(docs.sparkSession) as save:
             profiles = save(self._profiles(docs)).where("n_shingles > 0")
             nodes = save(_nodes(profiles))
-            homes = save(_homes(nodes, save))
+            homes = save(_homes(nodes, self._max_leads, save))
             teams = self._teams(_all_loose(homes), save)
             tiles = teams.tiles(teams.meetings(homes, save), nodes, save)
             links = save(self._verified(tiles, spanning=False))
@@ -131,6 +138,10 @@ class JaccardJoin:
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
+    @property
+    def _max_leads(self) -> int:
+        return int(_LEAD_PARTS * (1 / self._exact_threshold - 1))
+
     def _profiles(self, docs: DataFrame) -> DataFrame:
         blocks = Blocks.of(docs, self.block_bytes)
         n_cells, shingle_words, threshold = blocks.count, self.shingle_words, self._exact_threshold
@@ -142,7 +153,7 @@ class JaccardJoin:
         return blocks.receive(answers, profile, _PROFILE)
 
     def _links_to_homes(self, nodes: DataFrame, homes: DataFrame, save: Save) -> DataFrame:
-        guests = homes.where("node != home").select("node", "weight", F.col("home").alias("team"))
+        guests = homes.where("node != home").withColumnRenamed("home", "team")
         batches = _batches(nodes, guests, save(self._team_sizes(guests)))
         hosts = nodes.select(F.col("node").alias("team"), F.array(_set()).alias("left"))
         tiles = batches.join(hosts, "team").select("left", F.col("sets").alias("right"))
@@ -162,7 +173,7 @@ class JaccardJoin:
 
     def _teams(self, members: DataFrame, save: Save) -> "_Teams":
         members = save(members)
-        return _Teams(members, save(self._team_sizes(members)))
+        return _Teams(members, save(self._team_sizes(members)), self._max_leads)
 
     def _team_sizes(self, members: DataFrame) -> DataFrame:
         n_batches = F.ceil(F.sum("weight") / self.batch_shingles).alias("n_batches")
@@ -184,13 +195,14 @@ class JaccardJoin:
 
 @dataclass(frozen=True)
 class _Teams:
-    """Each node's ``team``, and the teams' sizes.
+    """Each node's ``team`` and smallest ``lead``, and the teams' sizes.
 
     An attached team is named by its home, and a loose one by that number's complement.
     """
 
     members: DataFrame
     sizes: DataFrame
+    max_leads: int
 
     def split_families(self, min_batches: int) -> DataFrame:
         """The attached and the loose team of each home that has both, in over ``min_batches``."""
@@ -204,16 +216,20 @@ class _Teams:
     def meetings(self, homes: DataFrame, save: Save) -> DataFrame:
         """The teams that share a prefix shingle, and each loose team with itself."""
         prefixes = homes.select("node", "prefix").join(self.members, "node")
-        entries = save(prefixes.select("team", F.explode("prefix").alias("shingle")).distinct())
+        entries = prefixes.select("team", F.inline("prefix"))
+        entries = save(entries.groupBy("team", "shingle").agg(_least_lead()))
+        # Of two leads that fit, one is at most half of what they may add up to.
+        early = entries.where(2 * F.col("lead") <= self.max_leads)
+        pair = [f"{side}_team" for side in _SIDES]
         sharing = (
-            entries.toDF("left_team", "shingle")
-            .join(entries.toDF("right_team", "shingle"), "shingle")
-            .where("left_team < right_team")
-            .select("left_team", "right_team")
+            early.toDF("left_team", "shingle", "left_lead")
+            .join(entries.toDF("right_team", "shingle", "right_lead"), "shingle")
+            .where(self._leads_fit() & F.expr("left_team != right_team"))
+            .select(F.least(*pair), F.greatest(*pair))
             .distinct()
         )
         loose = self.sizes.where("team < 0 AND n_nodes > 1").select("team", "team")
-        return save(sharing.union(loose))
+        return save(sharing.union(loose).toDF(*pair))
 
     def tiles(
         self, meetings: DataFrame, nodes: DataFrame, save: Save, only: Column | str = "true"
@@ -222,25 +238,31 @@ class _Teams:
 
         A meeting is cut into squares of one strip by one. However large its teams, no join key
         then makes more tiles than a square holds, and a batch is shuffled once for each square.
+        Squares and tiles are left out if even their smallest leads allow no link.
         """
         playing = meetings.select(F.explode(F.array("left_team", "right_team")).alias("team"))
         sizes = save(self.sizes.join(playing.distinct(), "team"))
         strip = F.expr(f"batch div {_STRIP_BATCHES} AS strip")
         batches = _batches(nodes, self.members, sizes).where(only)
-        batches = save(batches.select("team", strip, "batch", "sets"))
+        batches = save(batches.select("team", strip, "batch", "lead", "sets"))
 
-        squares, strips = meetings, batches.select("team", "strip").distinct()
+        squares, strips = meetings, batches.groupBy("team", "strip").agg(_least_lead())
         for side in _SIDES:
-            squares = squares.join(strips.toDF(f"{side}_team", f"{side}_strip"), f"{side}_team")
+            own = strips.toDF(*(f"{side}_{name}" for name in strips.columns))
+            squares = squares.join(own, f"{side}_team")
+        squares = squares.where(self._leads_fit()).drop("left_lead", "right_lead")
         squares = save(squares.where("left_team != right_team OR left_strip <= right_strip"))
 
         def dealt(side: str) -> DataFrame:
             key = [f"{side}_team", f"{side}_strip"]
-            return squares.join(batches.toDF(*key, f"{side}_batch", side), key)
+            return squares.join(batches.toDF(*key, f"{side}_batch", f"{side}_lead", side), key)
 
-        tiles = dealt("left").join(dealt("right"), squares.columns)
+        tiles = dealt("left").join(dealt("right"), squares.columns).where(self._leads_fit())
         return tiles.where("left_team != right_team OR left_batch <= right_batch").select(*_SIDES)
 
+    def _leads_fit(self) -> Column:
+        return F.col("left_lead") + F.col("right_lead") <= self.max_leads
+
 
 def _profile(
     block: Block, frequencies: Frequencies, shingle_words: int, threshold: Fraction
@@ -277,23 +299,46 @@ def _nodes(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _homes(nodes: DataFrame, save: Save) -> DataFrame:
-    """The nodes that have candidates, with ``home``, ``weight`` and their shared ``prefix``."""
+def _homes(nodes: DataFrame, max_leads: int, save: Save) -> DataFrame:
+    """The nodes that have candidates, with ``home``, ``weight``, smallest ``lead`` and ``prefix``.
+
+    The prefix lists each ``shingle``, with its ``lead``, that could be the first of a link.
+    """
+    prefix = F.slice("shared", 1, F.col("n_prefix").cast("int"))
     entries = nodes.select(
         "node",
-        (F.size("shared") + _SET_OVERHEAD).alias("weight"),
-        F.explode(F.slice("shared", 1, F.col("n_prefix").cast("int"))).alias("shingle"),
+        "n_shingles",
+        F.size("shared").alias("n_shared"),
+        F.posexplode(prefix).alias("place", "shingle"),
+    ).selectExpr(
+        "node",
+        "shingle",
+        f"n_shared + {_SET_OVERHEAD} AS weight",
+        f"{_LEAD_PARTS} * n_shingles div (n_shared - place) - {_LEAD_PARTS} AS lead",
+    )
+    holders = (
+        entries.groupBy("shingle")
+        .agg(F.min("node").alias("home"), F.min("lead").alias("least"), F.count("*").alias("n"))
+        .where((F.col("n") > 1) & (2 * F.col("least") <= max_leads))
     )
-    holders = entries.groupBy("shingle").agg(F.min("node").alias("home"), F.count("*").alias("n"))
     return (
-        entries.join(save(holders.where("n > 1").drop("n")), "shingle")
+        entries.join(save(holders.drop("n")), "shingle")
+        .where(F.col("lead") + F.col("least") <= max_leads)
         .groupBy("node", "weight")
-        .agg(F.min("home").alias("home"), F.collect_list("shingle").alias("prefix"))
+        .agg(
+            F.min("home").alias("home"),
+            _least_lead(),
+            F.collect_list(F.struct("shingle", "lead")).alias("prefix"),
+        )
     )
 
 
+def _least_lead() -> Column:
+    return F.min("lead").alias("lead")
+
+
 def _all_loose(homes: DataFrame) -> DataFrame:
-    return homes.select("node", "weight", F.bitwise_not("home").alias("team"))
+    return homes.select("node", "weight", "lead", F.bitwise_not("home").alias("team"))
 
 
 def _attached(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -301,17 +346,17 @@ def _attached(members: DataFrame, links: DataFrame) -> DataFrame:
     linked = links.select(F.col("right").alias("node"), F.lit(True).alias("linked")).distinct()
     home = F.bitwise_not("team")
     team = F.when(F.col("linked") | (F.col("node") == home), home).otherwise(F.col("team"))
-    return members.join(linked, "node", "left").select("node", "weight", team.alias("team"))
+    return members.join(linked, "node", "left").select("node", "weight", "lead", team.alias("team"))
 
 
 def _batches(nodes: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
     """The ``sets`` of each ``team`` of ``sizes``, dealt into its number of batches."""
     return (
         members.join(sizes, "team")
-        .select("node", "team", F.pmod(F.xxhash64("node"), "n_batches").alias("batch"))
+        .select("node", "team", "lead", F.pmod(F.xxhash64("node"), "n_batches").alias("batch"))
         .join(nodes, "node")
         .groupBy("team", "batch")
-        .agg(F.collect_list(_set()).alias("sets"))
+        .agg(_least_lead(), F.collect_list(_set()).alias("sets"))
     )
 
 

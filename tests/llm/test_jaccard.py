@@ -52,6 +52,19 @@ def families():
     return list(enumerate(texts, 1000))
 
 
+@pytest.fixture
+def n_tiles(monkeypatch):
+    """How many tiles are verified, by whether they stop at links that span."""
+    verify, counts = JaccardJoin._verified, Counter()
+
+    def count_and_verify(join, tiles, spanning):
+        counts[spanning] += tiles.count()
+        return verify(join, tiles, spanning)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    return counts
+
+
 def test_report_matches_brute_force(spark, tmp_path, sample_dir):
     rows = read_rows(sample_dir) + odd_rows() + families()
     assert bag(near_copies(spark, write_corpus(tmp_path, rows))) == groups_by_brute_force(rows)
@@ -77,19 +90,12 @@ def test_pairs_lose_no_link(spark):
     assert bag(members) == Counter((i, set_ids[shingles(text, 1)]) for i, text in rows if text)
 
 
-def test_a_loose_family_is_grouped_without_comparing_all_of_it(spark, monkeypatch):
+def test_a_loose_family_is_grouped_without_comparing_all_of_it(spark, n_tiles):
     def variant(bits):
         words = [f"word{place}" for place in range(110)]
         words[10:100:10] = [f"slot{slot}is{bits >> slot & 1}" for slot in range(9)]
         return " ".join(words)
 
-    verify, n_tiles = JaccardJoin._verified, Counter()
-
-    def count_and_verify(join, tiles, spanning):
-        n_tiles[spanning] += tiles.count()
-        return verify(join, tiles, spanning)
-
-    monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
     docs = frame(spark, [(bits, variant(bits)) for bits in range(512)])
     join = JaccardJoin(batch_shingles=4000)
     # Texts link if they differ in up to 3 of the 9 slots, so each links with a quarter of the rest.
@@ -99,6 +105,30 @@ def test_a_loose_family_is_grouped_without_comparing_all_of_it(spark, monkeypatc
     assert n_tiles[True] < n_tiles[False] / 2
 
 
+def numbered_words(stem, count):
+    return " ".join(f"{stem}x{place}" for place in range(count))
+
+
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, n_tiles):
+    passage = numbered_words("common", 84)
+    # Any two share 80 of their 120 shingles. The excerpts are too short to link with them.
+    texts = [f"{passage} {numbered_words(owner, 20)}" for owner in range(600)]
+    rows = list(enumerate([*texts, numbered_words("common", 70), numbered_words("common", 50)]))
+    found = JaccardJoin(batch_shingles=1500).groups(frame(spark, rows))
+    assert bag(found.drop("document", "is_first")) == groups_by_brute_force(rows)
+    # They fill 58 batches, which make 1,711 pairs.
+    assert n_tiles.total() < 400
+
+
+def test_links_exactly_at_the_threshold_survive_the_bound_on_leads(spark):
+    # With 60 words in common, two texts reach three quarters if they add up to 20 of their own.
+    passage = numbered_words("common", 60)
+    rows = [(own, f"{passage} {numbered_words(own, own)}") for own in range(23)]
+    links, _ = JaccardJoin(shingle_words=1, batch_shingles=100).pairs(frame(spark, rows))
+    expected = [pair for pair in combinations(range(23), 2) if sum(pair) <= 20]
+    assert bag(links.drop("similarity")) == Counter(expected)
+
+
 def test_each_further_order_removes_candidates_but_no_link():
     draw = np.random.default_rng(1)
     pool = draw.integers(2**63, size=60).astype(np.uint64)
