@@ -127,8 +127,8 @@ def _leaks(items: list[Row], rule: MatchRule) -> Column:
 
 
 def _search(texts: list[str], index: QGramIndex) -> list[list[tuple[int, int, int, int]]]:
-    """Each text's leaks. The gaps between texts are wider than any match could bridge."""
-    characters, places, starts = folded(texts, gap=index.max_edits + 1)
+    """Each text's leaks. Matches that overhang a gap between texts from both sides never meet."""
+    characters, places, starts = folded(texts, gap=2 * index.max_edits + 1)
     stretches = []
     for item, start, end, edits in sorted(set(index.search(characters))):
         if stretches and stretches[-1][0] == item and start <= stretches[-1][2]:

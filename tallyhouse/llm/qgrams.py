@@ -26,20 +26,19 @@ _ALIGNMENTS_PER_STEP = 2**13
 class MatchRule:
     """An item matches where a window of it occurs with at most ``error_rate`` edits a character.
 
-    Windows start every ``stride`` characters, and the last one ends with the item. A shorter item
-    is its own window, with no more edits than leave it one q-gram. Items under ``min_chars`` are
-    too short to be evidence of anything, and never match.
+    A window starts at every character of the item that leaves room for one. A shorter item is its
+    own window, with no more edits than leave it one q-gram. Items under ``min_chars`` are too short
+    to be evidence of anything, and never match.
     """
 
     window: int = 80
-    stride: int = 20
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 24
 
     def __post_init__(self) -> None:
-        if not 1 <= self.q <= self.min_chars <= self.window or self.stride < 1:
-            raise ValueError("a rule needs 1 <= q <= min_chars <= window, and a positive stride")
+        if not 1 <= self.q <= self.min_chars <= self.window:
+            raise ValueError("a rule needs 1 <= q <= min_chars <= window")
         if self.edit_budget(self.window) < int(self.window * self.error_rate):
             raise ValueError("q is too large for the error rate: a match could keep no q-gram")
 
@@ -83,11 +82,8 @@ class QGramIndex:
         for start in range(0, len(text), _STRETCH_CHARS):
             hashes = _gram_hashes(text[start : start + _STRETCH_CHARS + reach], self.rule.q)
             for places, grams in self._hits(hashes, reach):
-                items, firsts, diagonals = self._promising_windows(places, grams)
-                diagonals += start
-                for first in range(0, len(items), _ALIGNMENTS_PER_STEP):
-                    some = slice(first, first + _ALIGNMENTS_PER_STEP)
-                    yield from self._verified(text, items[some], firsts[some], diagonals[some])
+                for items, firsts, diagonals in self._promising_windows(places, grams):
+                    yield from self._verified(text, items, firsts, diagonals + start)
 
     def _hits(self, hashes: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places and the item q-grams there, in bounded steps that overlap by ``reach``."""
@@ -104,8 +100,12 @@ class QGramIndex:
 
     def _promising_windows(
         self, places: np.ndarray, grams: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The item, first offset and band's lowest diagonal of each window with enough hits."""
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The item, first offset and band's lowest diagonal of each window with enough hits.
+
+        They come in bounded steps. The count slides over a band's hits, so the work depends on
+        those and not on the item's length.
+        """
         rule, longest, offsets = self.rule, self._longest, self._offsets[grams]
         steps_per_item = (_STRETCH_CHARS + 2 * rule.window + longest) // self._step + 2
         steps = (places - offsets + longest) // self._step
@@ -114,32 +114,56 @@ class QGramIndex:
         first_hits = run_starts(hits // longest)
         cells, counts = hits[first_hits] // longest, np.diff(first_hits, append=len(hits))
         counts[:-1] += counts[1:] * (np.diff(cells) == 1)
-        bands = cells[counts >= self._needed[cells // steps_per_item]]
-
-        last_first = (self._lengths - self._widths)[bands // steps_per_item]
-        n_windows = -(-last_first // rule.stride) + 1
-        firsts = ranges(np.zeros_like(n_windows), n_windows) * rule.stride
-        firsts = np.minimum(firsts, np.repeat(last_first, n_windows))
-        bands = np.repeat(bands, n_windows)
+        enough = counts >= self._needed[cells // steps_per_item]
+        first_hits, counts = first_hits[enough], counts[enough]
+        bands = np.repeat(cells[enough], counts)
+        offsets = np.sort(bands * longest + hits[ranges(first_hits, counts)] % longest) % longest
         items, steps = np.divmod(bands, steps_per_item)
-        lows = np.stack([bands, bands + 1]) * longest + firsts
-        highs = lows + self._widths[items] - rule.q + 1
-        inside = (hits.searchsorted(highs) - hits.searchsorted(lows)).sum(axis=0)
-        enough = inside >= self._needed[items]
-        return items[enough], firsts[enough], steps[enough] * self._step - longest
+        widths, diagonals = self._widths[items], steps * self._step - longest
+
+        # Each hit stands for the windows that hold it first, and that reach the last hit they need.
+        after_previous = np.roll(offsets, 1) + 1
+        after_previous[run_starts(bands)] = 0
+        last_hits = np.arange(len(offsets)) + self._needed[items] - 1
+        lows = np.maximum(after_previous, offsets.take(last_hits, mode="clip") + rule.q - widths)
+        n_windows = np.minimum(offsets, self._lengths[items] - widths) - lows + 1
+        leading = np.flatnonzero((n_windows > 0) & (last_hits < np.repeat(counts.cumsum(), counts)))
+        for first, stop in cuts(n_windows[leading], _ALIGNMENTS_PER_STEP):
+            some = leading[first:stop]
+            owners = np.repeat(some, n_windows[some])
+            yield items[owners], ranges(lows[some], n_windows[some]), diagonals[owners]
 
     def _verified(
         self, text: np.ndarray, items: np.ndarray, firsts: np.ndarray, diagonals: np.ndarray
     ) -> Iterator[tuple[int, int, int, int]]:
+        """The item, start, end and edits of those windows that match.
+
+        Moving a window by one character saves one edit at most. So the middle window of each band
+        is aligned first, and rules out those that are too near it to get within the budget.
+        """
+        starts = np.union1d(run_starts(items), run_starts(diagonals))
+        sizes = np.diff(starts, append=len(items))
+        middles = starts + sizes // 2
+        edits, _ = self._aligned(text, items[middles], firsts[middles], diagonals[middles])
+        fewest = np.repeat(edits, sizes) - np.abs(firsts - np.repeat(firsts[middles], sizes))
+        possible = np.flatnonzero(fewest <= self._budgets[items])
+        if len(possible):
+            items = items[possible]
+            edits, ends = self._aligned(text, items, firsts[possible], diagonals[possible])
+            found = np.stack([items, ends - self._widths[items], ends, edits], axis=1)
+            yield from map(tuple, found[edits <= self._budgets[items]].tolist())
+
+    def _aligned(
+        self, text: np.ndarray, items: np.ndarray, firsts: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's fewest edits around its band, and where in the text it then ends."""
         widths, band = self._widths[items], 2 * (self._step + self.max_edits)
         corners = diagonals + firsts - self.max_edits
         rows = np.arange(self.rule.window + band - 1)[:, None]
         patterns = self._characters.take(self._starts[items] + firsts + rows, mode="clip")
         regions = text.take(corners + rows, mode="clip")
         edits, ends = banded_alignment(patterns, widths, regions, band)
-        ends += corners
-        found = np.stack([items, ends - widths, ends, edits], axis=1)
-        return map(tuple, found[edits <= self._budgets[items]].tolist())
+        return edits, ends + corners
 
 
 def banded_alignment(
@@ -149,13 +173,16 @@ def banded_alignment(
 
     Alignments keep to the region's first ``band`` diagonals, and may start on any of them.
     """
-    diagonals = np.arange(band, dtype=np.int32)[:, None]
-    costs = np.zeros((band, len(lengths)), np.int32)
+    # Any run of added characters is a sum of these.
+    skips = [2**power for power in range((band - 1).bit_length())]
+    costs = np.zeros((band, len(lengths)), np.min_scalar_type(lengths.max() + band))
+    shortest = lengths.min()
     for row in range(lengths.max()):
         step = costs + (regions[row : row + band] != patterns[row])
         np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-        step = np.minimum.accumulate(step - diagonals) + diagonals
-        np.copyto(costs, step, where=row < lengths)
+        for skip in skips:
+            np.minimum(step[skip:], step[:-skip] + skip, out=step[skip:])
+        costs = step if row < shortest else np.where(row < lengths, step, costs)
     return costs.min(axis=0), costs.argmin(axis=0) + lengths
 
 

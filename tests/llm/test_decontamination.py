@@ -41,7 +41,7 @@ def matches_by_brute_force(items, text, rule):
     found = {}
     for index, item in enumerate(items):
         width = min(len(item), rule.window)
-        firsts = [*range(0, len(item) - width, rule.stride), len(item) - width]
+        firsts = range(len(item) - width + 1)
         edits = min(fewest_edits(item[first : first + width], text) for first in firsts)
         if edits <= rule.edit_budget(width):
             found[index] = edits
@@ -54,7 +54,7 @@ def test_the_filter_loses_no_match(monkeypatch, alphabet, step):
     for limit in ("_STRETCH_CHARS", "_HITS_PER_STEP", "_ALIGNMENTS_PER_STEP"):
         monkeypatch.setattr(qgrams, limit, step * 9)
     draw, outcomes = random.Random(step), Counter()
-    rule = MatchRule(window=24, stride=7, error_rate=0.17, q=4, min_chars=10)
+    rule = MatchRule(window=24, error_rate=0.17, q=4, min_chars=10)
     for _ in range(15):
         items = ["".join(draw.choices(alphabet, k=draw.randint(10, 45))) for _ in range(5)]
         text = "".join(misspelled(item, draw.randint(0, 16), draw, alphabet) for item in items)
@@ -84,6 +84,20 @@ def test_edited_and_partial_passages_are_found(spark, tmp_path):
     assert (rows[0][1][leak.start : leak.end], leak.edits) == (QUESTION[:-1], 0)
 
 
+@pytest.mark.parametrize("n_edits", [4, 8, 9])
+def test_an_excerpt_has_the_whole_edit_budget_wherever_it_starts(spark, tmp_path, n_edits):
+    item = "".join(filter(str.isalpha, QUESTION))
+    rows = []
+    for first in range(len(item) - 79):
+        # Corrupted on purpose, with a character that the made-up item doesn't hold.
+        excerpt = list(item[first : first + 80])
+        excerpt[4 : 4 + 8 * n_edits : 8] = "7" * n_edits
+        rows.append((first, "".join(excerpt)))
+    report = benchmark_leaks(spark, write_corpus(tmp_path, rows, [item])).collect()
+    expected = [n_edits] if n_edits <= 8 else []
+    assert [[leak.edits for leak in row.leaks] for row in report] == [expected] * len(rows)
+
+
 def test_sample_items_are_found_wherever_they_stand(spark, medium_dir):
     items = [text for _, text in read_rows(medium_dir, "benchmark", ("item_id", "text"))]
     docs = read_rows(medium_dir)
