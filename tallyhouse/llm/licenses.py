@@ -81,17 +81,34 @@ def _grams(df: DataFrame, words: str, at: str, gram_words: int) -> DataFrame:
 
 
 def _votes(texts: DataFrame, catalog: DataFrame, gram_words: int) -> DataFrame:
-    """The ``hits`` of each document, template and diagonal."""
-    template_grams = _grams(catalog, "wording", "template_at", gram_words)
+    """The ``hits`` of each document, template and diagonal.
+
+    An edit spoils at most k of the k-grams, so every word of a copy is within k words per edit of
+    a hit. The ends of a run of hits carry that many words outwards, and the others only their own.
+    """
+
+    def margin(step: int, expected: str) -> Column:
+        run_goes_on = F.get("words", F.col("at") + step) == F.col(expected)
+        return F.when(run_goes_on, 0).otherwise(F.col("reach"))
+
+    template_grams = _grams(catalog, "wording", "template_at", gram_words).select(
+        "gram",
+        "template",
+        "template_at",
+        F.get("wording", F.col("template_at") - 1).alias("before"),
+        F.get("wording", F.col("template_at") + gram_words).alias("after"),
+        (gram_words * F.col("max_edits")).alias("reach"),
+    )
     small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     words = texts.select("document", F.regexp_extract_all(small, F.lit(WORD), 0).alias("words"))
-    context_at = F.greatest(F.col("at") - 2 * gram_words, F.lit(0))
-    context = F.array_join(F.slice("words", context_at + 1, 5 * gram_words), " ").alias("context")
+    context_at = F.greatest(F.col("at") - margin(-1, "before"), F.lit(0))
+    context_size = F.col("at") + gram_words + margin(gram_words, "after") - context_at
+    context = F.array_join(F.slice("words", context_at + 1, context_size), " ").alias("context")
     diagonal = (F.col("at") - F.col("template_at")).alias("diagonal")
     hit = F.struct("template_at", diagonal, context_at.alias("context_at"), context)
     return (
         _grams(words, "words", "at", gram_words)
-        .join(F.broadcast(template_grams.select("gram", "template", "template_at")), "gram")
+        .join(F.broadcast(template_grams), "gram")
         .select("document", "template", diagonal, hit.alias("hit"))
         .distinct()
         .groupBy("document", "template", "diagonal")
@@ -124,8 +141,8 @@ def _merged(diagonals: DataFrame, gram_words: int, max_drift: int) -> DataFrame:
 def _verified(bands: DataFrame) -> DataFrame:
     """A ``match`` for each band whose span is within the template's edit budget.
 
-    Words become single symbols, so that ``levenshtein`` counts edits of words. A word too far from
-    every hit to be carried by one counts as different.
+    Words become single symbols, so that ``levenshtein`` counts edits of words. The outermost hits
+    suggest the span, but words may be added or missing beyond them, so both its edges are fitted.
     """
     size = F.size("wording")
 
@@ -149,17 +166,42 @@ def _verified(bands: DataFrame) -> DataFrame:
         return F.decode(F.unhex(F.array_join(F.transform(words, symbol), "")), "UTF-16BE")
 
     known = F.map_from_entries(F.array_distinct(F.flatten(F.transform("hits", placed_words))))
-    places = F.sequence("first_word", F.col("end_word") - 1)
-    span = F.transform(F.array(known), lambda words: F.transform(places, lambda at: words[at]))[0]
+    places = F.sequence("region_at", F.col("diagonal") + size + F.col("max_edits") - 1)
+    region = F.transform(F.array(known), lambda words: F.transform(places, lambda at: words[at]))[0]
+    spans = (
+        bands.withColumn("first_word", F.greatest(outermost_diagonal(1), F.lit(0)))
+        .withColumn("end_word", outermost_diagonal(-1) + size)
+        .withColumn("region_at", F.greatest(F.col("diagonal") - F.col("max_edits"), F.lit(0)))
+        .withColumns({"region": symbols(region), "pattern": symbols(F.col("wording"))})
+        .transform(_fitted, "first_word", F.col("diagonal"))
+        .transform(_fitted, "end_word", F.col("diagonal") + size)
+    )
     similarity = (1 - F.col("edits") / size).alias("similarity")
     is_notice = (F.col("max_edits") > 0).alias("is_notice")
     match = F.struct("first_word", "end_word", "template", "label", similarity, is_notice)
+    is_copy = (F.col("edits") <= F.col("max_edits")) & (F.col("first_word") < F.col("end_word"))
+    return spans.where(is_copy).select("document", match.alias("match"))
+
+
+def _fitted(spans: DataFrame, edge: str, unedited: Column) -> DataFrame:
+    """The spans and their fewest ``edits``, with ``edge`` moved no further than those take.
+
+    Within the edit budget, the edge is at most ``max_edits`` words from its ``unedited`` place.
+    """
+
+    def trial(shift: Column) -> Column:
+        at = F.greatest(unedited + shift, F.lit(0))
+        first, end = (at if name == edge else F.col(name) for name in ("first_word", "end_word"))
+        words = F.col("region").substr(first - F.col("region_at") + 1, end - first)
+        edits = F.levenshtein(words, "pattern").alias("edits")
+        return F.struct(edits, F.abs(at - F.col(edge)).alias("move"), at.alias("at"))
+
+    best = F.array_min(F.transform(F.sequence(-F.col("max_edits"), "max_edits"), trial))
+    # Exploding keeps Catalyst from repeating the trials wherever their result is used.
     return (
-        bands.withColumn("first_word", F.greatest(outermost_diagonal(1), F.lit(0)))
-        .withColumn("end_word", outermost_diagonal(-1) + size)
-        .withColumn("edits", F.levenshtein(symbols(span), symbols(F.col("wording"))))
-        .where((F.col("edits") <= F.col("max_edits")) & (F.col("first_word") < F.col("end_word")))
-        .select("document", match.alias("match"))
+        spans.withColumn("best", F.explode(F.array(best)))
+        .withColumns({edge: F.col("best.at"), "edits": F.col("best.edits")})
+        .drop("best")
     )
 
 

@@ -82,6 +82,46 @@ def test_edited_notices_are_found_across_diagonals(spark):
     ]
 
 
+def fewest_edits(wording, words):
+    """The full table of edit distances between the wording and any part of the words."""
+    costs = [0] * (len(words) + 1)
+    for row, wanted in enumerate(wording, 1):
+        above, costs = costs, [row]
+        for at, found in enumerate(words):
+            costs.append(min(above[at] + (wanted != found), above[at + 1] + 1, costs[-1] + 1))
+    return min(costs)
+
+
+def test_clustered_edits_are_counted_exactly(spark):
+    # These notices are made up for the test, and corrupted on purpose.
+    draw, templates = random.Random(1), [NOTICE["bsd"], NOTICE["mit"]]
+    copies = []
+    for template in templates:
+        words = template.words
+        for n_edits in range(template.max_edits + 2):
+            for first in (2, 5, len(words) - 3 * n_edits):
+                changed = range(first, first + 3 * n_edits, 3)
+                copies.append(["x" if at in changed else word for at, word in enumerate(words)])
+            copies.append(words[:2] + ["x"] * n_edits + words[2:])
+            copies.append(words[:-2] + ["x"] * n_edits + words[-2:])
+            for _ in range(15):
+                copy = list(words)
+                for _ in range(n_edits):
+                    at = draw.randrange(len(copy))
+                    copy[at : at + 1] = draw.choice([[], ["x"], [draw.choice(words), copy[at]]])
+                copies.append(copy)
+    copies = [["filler"] * draw.randint(0, 12) + copy + ["filler"] * 3 for copy in copies]
+    found = matches(spark, *map(" ".join, copies), templates=templates)
+    assert [[(label, score) for label, _, _, score in one] for one in found] == [
+        [
+            (template.label, round(1 - edits / len(template.words), 3))
+            for template in templates
+            if (edits := fewest_edits(template.words, copy)) <= template.max_edits
+        ]
+        for copy in copies
+    ]
+
+
 def test_only_the_closest_of_overlapping_notices_stays(spark):
     lesser = NOTICE["lgpl"].text
     found = matches(spark, lesser, lesser.replace("Lesser", "Library"), templates=NOTICES)
