@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import map_texts
-from tallyhouse.llm.corpus import workspace
+from tallyhouse.llm.corpus import Save, workspace
 from tallyhouse.llm.html_blocks import content_blocks
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialized
@@ -28,19 +28,27 @@ _PARSED = pa.struct({"has_article": pa.bool_(), "blocks": pa.list_(_BLOCK)})
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree is template if this many, and this share, of its host's different pages hold it."""
+    """A subtree is template if this many, and this share, of its host's different pages hold it.
+
+    From ``enough_pages`` on the share is waived, since a large host's sections and languages may
+    each have a template of their own.
+    """
 
     min_pages: int
     min_share: float
+    enough_pages: int | None = None
 
     def is_met(self) -> Column:
         pages = F.col("pages")
-        return (pages >= self.min_pages) & (pages >= self.min_share * F.col("host_pages"))
+        is_common = pages >= self.min_share * F.col("host_pages")
+        if self.enough_pages is not None:
+            is_common |= pages >= self.enough_pages
+        return (pages >= self.min_pages) & is_common
 
 
 def extract_main_text(
     pages: DataFrame,
-    anywhere: Recurrence = Recurrence(3, 0.5),
+    anywhere: Recurrence = Recurrence(3, 0.5, enough_pages=100),
     in_articles: Recurrence = Recurrence(5, 0.8),
 ) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``url``, ``text`` and ``n_template_blocks`` removed.
@@ -57,12 +65,17 @@ def extract_main_text(
     page = map_texts("html", _parse, _PARSED, _BATCH_BYTES)
     parsed = pages.select("page_id", "url", host.alias("host"), page.alias("page"))
     parsed = materialized(parsed.select("page_id", "url", "host", "page.*"))
+    parsed = parsed.withColumn("layout", F.xxhash64("has_article", "blocks.subtree"))
 
-    template = F.when(F.col("has_article"), F.col("in_articles")).otherwise(F.col("anywhere"))
-    kept = F.filter("blocks", lambda one: ~F.array_contains(template, one.subtree).eqNullSafe(True))
+    def is_content(block: Column) -> Column:
+        return ~F.array_contains("template", _block_key(block.subtree)).eqNullSafe(True)
+
+    with workspace(pages.sparkSession) as save:
+        templates = _templates(parsed, anywhere, in_articles, save)
+        removals = materialized(_template_blocks(parsed, templates))
     return (
-        lookup_join(parsed, _templates(parsed, anywhere, in_articles), "host")
-        .withColumn("kept", kept)
+        lookup_join(parsed, removals, ["host", "layout"])
+        .withColumn("kept", F.filter("blocks", is_content))
         .select(
             "page_id",
             "url",
@@ -76,11 +89,10 @@ def _parse(pages: pa.StringArray) -> Iterator[pa.Array]:
     yield pa.array([content_blocks(page) for page in pages.to_pylist()], _PARSED)
 
 
-def _templates(parsed: DataFrame, anywhere: Recurrence, in_articles: Recurrence) -> DataFrame:
-    """Per host that has a template, the subtrees that meet each rule.
-
-    However large the host, a list is no longer than its average page's blocks over ``min_share``.
-    """
+def _templates(
+    parsed: DataFrame, anywhere: Recurrence, in_articles: Recurrence, save: Save
+) -> DataFrame:
+    """Each ``host`` and ``subtree`` that meets a rule, with a flag for either rule."""
     # A null subtree stands for the page itself, so one aggregation counts the hosts' pages too.
     subtrees = F.array_append(F.array_distinct("subtrees"), F.lit(None).cast("long"))
     counts = (
@@ -92,11 +104,33 @@ def _templates(parsed: DataFrame, anywhere: Recurrence, in_articles: Recurrence)
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min(anywhere.min_pages, in_articles.min_pages))
     )
-    rules = {"anywhere": anywhere.is_met(), "in_articles": in_articles.is_met()}
-    lists = [F.collect_list(F.when(met, F.col("subtree"))).alias(to) for to, met in rules.items()]
-    with workspace(parsed.sparkSession) as save:
-        counts = save(counts)
-        hosts = counts.where("subtree IS NULL").select("host", F.col("pages").alias("host_pages"))
-        recurring = counts.where("subtree IS NOT NULL").join(hosts, "host")
-        recurring = recurring.where(rules["anywhere"] | rules["in_articles"])
-        return materialized(recurring.groupBy("host").agg(*lists))
+    counts = save(counts)
+    hosts = counts.where("subtree IS NULL").select("host", F.col("pages").alias("host_pages"))
+    rules = anywhere.is_met().alias("anywhere"), in_articles.is_met().alias("in_articles")
+    recurring = counts.where("subtree IS NOT NULL").join(hosts, "host")
+    return save(recurring.select("host", "subtree", *rules).where("anywhere OR in_articles"))
+
+
+def _template_blocks(parsed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per ``host`` and ``layout`` that has any, the keys of the blocks that are ``template``.
+
+    However many templates a host has, a list is no longer than its own page's blocks.
+    """
+    blocks = (
+        parsed.where(F.isnotnull("host"))
+        .select("host", "layout", "has_article", F.col("blocks.subtree").alias("subtrees"))
+        .distinct()
+        .withColumn("subtree", F.explode(F.array_distinct("subtrees")))
+        .drop("subtrees")
+    )
+    return (
+        lookup_join(blocks, templates, ["host", "subtree"], "inner")
+        .where(F.when(F.col("has_article"), F.col("in_articles")).otherwise(F.col("anywhere")))
+        .groupBy("host", "layout")
+        .agg(F.collect_list(_block_key(F.col("subtree"))).alias("template"))
+    )
+
+
+def _block_key(subtree: Column) -> Column:
+    """Differs by layout, since equal lists would compress so well as to seem fit to broadcast."""
+    return F.xxhash64("layout", subtree)

@@ -54,6 +54,26 @@ def test_templates_are_found_per_host_without_any_labels(spark, request, setting
     ]
 
 
+@pytest.mark.parametrize("settings_name", [None, "as_if_huge"])
+def test_sections_of_a_large_host_lose_their_own_templates(spark, request, settings_name):
+    if settings_name:
+        request.getfixturevalue(settings_name)
+    sections = [
+        ("a.example", "div", "Imprint", 150, False),
+        ("a.example", "div", "Impressum", 100, False),
+        ("a.example", "div", "A common quote", 99, True),
+        ("a.example", "article", "A proverb", 150, True),
+        ("a.example", "article", "Imprint", 1, True),
+        ("b.example", "div", "Imprint", 2, True),
+    ]
+    pages, expected = [], []
+    for host, tag, line, n_pages, stays in sections:
+        for i in range(len(pages), len(pages) + n_pages):
+            pages.append((f"https://{host}/{i}", f"<{tag}><p>Story {i}<p>{line}</{tag}>"))
+            expected.append(f"Story {i}" + f"\n\n{line}" * stays)
+    assert extracted(spark, pages * 2) == expected * 2
+
+
 def test_removal_inside_an_article_takes_more_evidence(spark):
     pages = [
         (f"https://{host}/{i}", f"<article><p>Story {i}<p>Tell a friend</article>")
