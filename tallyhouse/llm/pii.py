@@ -83,8 +83,9 @@ def spans_in(text: str) -> list[Span]:
 def _spans_of_batch(texts: pa.StringArray) -> list[list[Span]]:
     """Every identifier has a digit or an @, so a quick pass clears texts with no hint of one."""
     is_suspect = pc.match_substring_regex(texts, f"[0-9@]|{HINT_OF_DISGUISE}")
-    suspects = pc.if_else(is_suspect, texts, None)
-    return [spans_in(text) if text else [] for text in suspects.to_pylist()]
+    # Arrow's if_else would be shorter, but it garbles the texts of a sliced batch.
+    found = map(spans_in, texts.filter(is_suspect).to_pylist())
+    return [next(found) if suspect else [] for suspect in is_suspect.to_pylist()]
 
 
 def _without_known(spans: list[Span]) -> list[Span]:

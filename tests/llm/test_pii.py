@@ -124,5 +124,12 @@ def test_redaction_covers_overlapping_spans(spark):
     assert bag(docs.select(redact_pii("text"))) == Counter([("Ask [EMAIL] or [PHONE].",), ("",)])
 
 
+def test_texts_beyond_the_first_batch_are_searched_whole(spark):
+    filler = "é" * 2**19
+    docs = frame(spark, [(n, f"{filler} jo{n}@example.com") for n in range(6)]).coalesce(1)
+    endings = docs.select(redact_pii("text").substr(len(filler), 100))
+    assert bag(endings) == Counter({("é [EMAIL]",): 6})
+
+
 def test_empty_table(spark, tmp_path):
     assert personal_data(spark, write_corpus(tmp_path, [])).collect() == []
