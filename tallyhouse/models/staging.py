@@ -1,16 +1,21 @@
 """Staging: one typed view per raw table. It drops exact replays and filters nothing else."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallyhouse.functions.columns import blank_to_null
 from tallyhouse.functions.dates import Calendar, wall_clock
 from tallyhouse.functions.parsing import date_or_fail, parse_or_fail_sql
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.policy import FIRST_LOAD_AT
+from tallyhouse.session import spooled
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import DELIVERIES, RAW_SCHEMAS, date_column
 
@@ -38,6 +43,26 @@ def drop_replays(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+@contextmanager
+def spooled_without_replays(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A spooled copy of ``drop_replays(rows)``, made with as little shuffling as the rows allow.
+
+    A replay repeats its ``key``, so the repeated keys are worked out first, from that column alone.
+    If they fit a broadcast, only their rows and those without a key are shuffled whole.
+    """
+    counts = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_copies"))
+    with spooled(counts.where("_copies > 1")) as repeated:
+        if fits_broadcast(repeated):
+            marked = rows.join(F.broadcast(repeated), key, "left")
+            is_single = F.isnotnull(key) & F.isnull("_copies")
+            singles = marked.where(is_single).select(*rows.columns)
+            distinct = singles.union(drop_replays(marked.where(~is_single).select(*rows.columns)))
+        else:
+            distinct = drop_replays(rows)
+        with spooled(distinct) as copy:
+            yield copy
+
+
 class Staging:
     """The staging views over a folder of inputs. The ``options`` are those of ``Inputs``."""
 

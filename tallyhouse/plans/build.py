@@ -13,12 +13,12 @@ from tallyhouse.controls.evaluation import REPORT_SCHEMA, control_label, run_con
 from tallyhouse.controls.rules import ERROR, PASS, WARN
 from tallyhouse.functions.dates import Calendar, wall_clock
 from tallyhouse.models.lineage import CUSTOMER_SNAPSHOT, Model, model_layers
-from tallyhouse.models.staging import Staging
+from tallyhouse.models.staging import Staging, spooled_without_replays
 from tallyhouse.operators.frames import small_table
 from tallyhouse.plans.snapshot import merge_customer_loads
 from tallyhouse.plans.warehouse import Warehouse, expose_as_views
 from tallyhouse.policy import FIRST_LOAD_AT, REPORTING_CALENDAR
-from tallyhouse.session import side_by_side, spooled
+from tallyhouse.session import materialized, side_by_side
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.sources.store import Replace
 
@@ -78,7 +78,7 @@ class WarehouseBuild:
             raise ValueError(f"stop_after must be one of {list(layers)}, got {stop_after!r}")
         self.staging.inputs.verify(RAW_SCHEMAS)
         self._start_or_resume()
-        with ExitStack() as spools:
+        with self.staging.inputs.bounded_tasks(), ExitStack() as spools:
             self._expose_staging(spools)
             self._merge_history()
             for layer, models in layers.items():
@@ -105,10 +105,13 @@ class WarehouseBuild:
         expose_as_views(views)
         if self.database:
             self.warehouse.define_views(self.database, self.staging.view_definitions())
+
+        def spool(view: str) -> DataFrame:
+            received = self.staging.as_received(view.replace("stg_", "raw_"))
+            return spools.enter_context(spooled_without_replays(received, received.columns[0]))
+
         costly = [view for view, fact in _COSTLY_VIEWS.items() if not self._progress(fact)]
-        copies = side_by_side(
-            self.warehouse.spark, lambda view: spools.enter_context(spooled(views[view])), costly
-        )
+        copies = side_by_side(self.warehouse.spark, spool, costly)
         self._relations = views | dict(zip(costly, copies))
         self._judge(list(views))
 
@@ -140,7 +143,7 @@ class WarehouseBuild:
             records = records.where(records.valid_from != wall_clock(self.customers_as_of))
         if merged not in (None, given):
             known = store.read(CUSTOMER_FILE if store.has(CUSTOMER_FILE) else CUSTOMER_SNAPSHOT)
-            changed = file.subtract(known.select(*file.columns))
+            changed = materialized(file.subtract(known.select(*file.columns)))
             now = wall_clock(datetime.now(UTC).replace(tzinfo=None))
             records = records.unionByName(changed.withColumn("valid_from", now))
         merge_customer_loads(store, records, commit_together=True)

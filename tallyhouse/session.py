@@ -1,5 +1,6 @@
 """Helpers around the Spark session: settings, reusing results, and side-by-side actions."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +16,17 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Session setting: the compressed bytes that a task reads within ``bounded_tasks``.
+MAX_TASK_BYTES_SETTING = "spark.tallyhouse.maxTaskBytes"
+DEFAULT_MAX_TASK_BYTES = 8 * 2**20
+
+_TASK_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 SESSION_SETTINGS = {
     # Overflowing arithmetic must fail instead of yielding null.
     "spark.sql.ansi.enabled": "true",
@@ -49,6 +61,32 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """For the actions within the block, more input makes more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes. A row of ids and amounts takes under ten of those and
+    over a hundred in a hash table or a sort, so tasks of the usual size need gigabytes, and spill.
+    A session that asks for smaller tasks or more partitions keeps them.
+    """
+    conf = spark.conf
+    limit = _byte_count(conf.get(MAX_TASK_BYTES_SETTING, str(DEFAULT_MAX_TASK_BYTES)))
+    partitions = conf.get(_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")
+    settings = {key: min(limit, _byte_count(conf.get(key))) for key in _TASK_SIZE_SETTINGS}
+    settings[_PARTITIONS_SETTING] = max(int(partitions), input_bytes // limit)
+    earlier = {key: conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                conf.unset(key)
+            elif value != str(settings[key]):
+                conf.set(key, value)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` within the block. Lineage is kept, so lost partitions are recomputed."""
@@ -90,6 +128,12 @@ def side_by_side(
         return [future.result() for future in futures]
 
 
+def _byte_count(size: str) -> int:
+    """A size as Spark's settings spell it, such as 64MB, in bytes."""
+    number, unit = re.fullmatch(r"([0-9]+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def _written_to(folder: str, df: DataFrame) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")

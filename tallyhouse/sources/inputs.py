@@ -1,13 +1,14 @@
 """The folder of input tables that jobs read."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import quoted_name
-from tallyhouse.session import side_by_side
+from tallyhouse.session import bounded_tasks, side_by_side
 from tallyhouse.sources.csv_files import load_csv, load_csv_sql
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.schemas import DELIVERIES, INPUT_SCHEMAS, RAW_SCHEMAS
@@ -101,6 +102,11 @@ class Inputs:
         entries = ((table, self._entry(table)) for table in tables)
         return {entry: self._folder(table).signature(entry) for table, entry in entries if entry}
 
+    def bounded_tasks(self, session: SparkSession | None = None) -> AbstractContextManager[None]:
+        """A block whose tasks are sized for these inputs, in their own ``session`` or another."""
+        entries = self.signature([*RAW_SCHEMAS, "customer_extracts", *DELIVERIES.values()])
+        return bounded_tasks(session or self.spark, sum(size for _, size, _ in entries.values()))
+
     @cached_property
     def _folders(self) -> dict[str, Folder]:
         paths = filter(None, [self.path, *self.elsewhere.values()])

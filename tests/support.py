@@ -78,6 +78,11 @@ def as_text(df: DataFrame) -> list[str]:
 
 def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows Spark's tasks read from files while ``work`` runs."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, work))
+
+
+def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    """Spark's figures for each stage that it runs while ``work`` does."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -89,12 +94,12 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
 
     first = next_stage()
     work()
-    rows = 0
+    stages = []
     for stage in range(first + 1, next_stage()):
         # In a long session, Spark forgets the stages that it skipped. Those read nothing.
         with suppress(Py4JJavaError):
-            rows += context.statusStore().lastStageAttempt(stage).inputRecords()
-    return rows
+            stages.append(context.statusStore().lastStageAttempt(stage))
+    return stages
 
 
 @contextmanager
