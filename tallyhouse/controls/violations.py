@@ -10,7 +10,7 @@ from tallyhouse.models.marts import REVENUE_MART, SUBSCRIPTION_MART, Marts
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import stack
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.session import side_by_side
+from tallyhouse.session import materialized, side_by_side
 from tallyhouse.sources.schemas import date_column
 
 # The required values that source systems are known to leave out.
@@ -49,12 +49,14 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated order and event ids, telling harmless replays from rows that would count twice."""
     inputs = _received(spark, data_dir).inputs
-    return stack(
+    repeated = stack(
         repeated_ids(inputs.read(f"raw_{source}"), id_column).select(
             F.lit(source).alias("source"), "*"
         )
         for source, id_column in (("orders", "order_id"), ("subscription_events", "event_id"))
     )
+    with inputs.bounded_tasks():
+        return materialized(repeated)
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tests.support import NO_BROADCASTS, bag, stages_of
 ROWS = 6000
 BOUNDED_JOBS = [
     "warehouse_build",
+    "check_unique",
 ]
 
 
