@@ -19,11 +19,13 @@ from tallyhouse.models.lineage import unstored_relations
 from tallyhouse.models.marts import Marts
 from tallyhouse.models.staging import Staging
 from tallyhouse.policy import REPORTING_CALENDAR
+from tallyhouse.session import materialized
 
 
 def staging_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and status of the 23 staging controls."""
-    return _report(STAGING_CONTROLS, Staging(spark, data_dir, with_deliveries=True).views())
+    staging = Staging(spark, data_dir, with_deliveries=True)
+    return _report(staging, STAGING_CONTROLS, staging.views())
 
 
 def dimension_report(dimensions: Relations) -> DataFrame:
@@ -50,16 +52,18 @@ def fact_controls(
         "fct_subscription_events": subscription_fact(staging.events(), records, calendar),
         "fct_returns_warranty": claim_fact(staging.claims(), calendar),
     }
-    return _report(FACT_CONTROLS, relations)
+    return _report(staging, FACT_CONTROLS, relations)
 
 
 def mart_controls(
     spark: SparkSession, data_dir: str, calendar: Calendar = REPORTING_CALENDAR
 ) -> DataFrame:
     """Failures and status of the 16 mart controls, both reconciliations included."""
-    marts = Marts(Staging(spark, data_dir, with_deliveries=True), calendar, read_orders_once=True)
-    return _report(MART_CONTROLS, {"fct_orders": marts.order_total, **marts.by_name()})
+    staging = Staging(spark, data_dir, with_deliveries=True)
+    marts = Marts(staging, calendar, read_orders_once=True)
+    return _report(staging, MART_CONTROLS, {"fct_orders": marts.order_total, **marts.by_name()})
 
 
-def _report(controls: Sequence[Control], relations: Relations) -> DataFrame:
-    return run_controls(controls, relations).drop("layer", "rows_checked")
+def _report(staging: Staging, controls: Sequence[Control], relations: Relations) -> DataFrame:
+    with staging.inputs.bounded_tasks():
+        return materialized(run_controls(controls, relations).drop("layer", "rows_checked"))

@@ -15,6 +15,7 @@ ROWS = 6000
 BOUNDED_JOBS = [
     "warehouse_build",
     "check_unique",
+    "staging_controls",
 ]
 
 
