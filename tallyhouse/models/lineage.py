@@ -6,12 +6,13 @@ from functools import cache, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Calendar
 from tallyhouse.models import facts, marts
 from tallyhouse.models.dimensions import CUSTOMER_HISTORY, customer_dimension, date_dimension
 from tallyhouse.models.staging import Staging
-from tallyhouse.operators.joins import lookup_join, optional_join
+from tallyhouse.operators.joins import optional_join, sparse_lookup_join
 from tallyhouse.session import materialized
 
 CUSTOMER_SNAPSHOT = "customer_snapshot"
@@ -37,10 +38,17 @@ def model_layers(
 
     With ``as_views`` they compute nothing ahead, and a reader pays only for the joins that it uses.
     """
-    join = optional_join if as_views else lookup_join
-    order_fact = partial(facts.order_fact, join=join)
     stored_sales, summing = cache(lambda orders: materialized(marts.monthly_sales(orders))), Lock()
 
+    def keyed(
+        to_fact: Callable[..., DataFrame], rows: DataFrame, customers: DataFrame, calendar: Calendar
+    ) -> DataFrame:
+        """All customers of the first load share their start, so only the others are looked up."""
+        if as_views:
+            return to_fact(rows, customers, calendar, optional_join)
+        first_load = customers.agg(F.min("valid_from")).scalar()
+        return to_fact(rows, customers, calendar, partial(sparse_lookup_join, usual=first_load))
+
     def sales(orders: DataFrame) -> DataFrame:
         """Summed once for the two marts that are built from it side by side."""
         with summing:
@@ -57,11 +65,11 @@ def model_layers(
         "fact": [
             Model(name, inputs, partial(transform, calendar=calendar), cluster_by=("date_id",))
             for name, inputs, transform in (
-                ("fct_orders", ("stg_orders", "dim_customer"), order_fact),
+                ("fct_orders", ("stg_orders", "dim_customer"), partial(keyed, facts.order_fact)),
                 (
                     "fct_subscription_events",
                     ("stg_subscription_events", "dim_customer"),
-                    partial(facts.subscription_fact, join=join),
+                    partial(keyed, facts.subscription_fact),
                 ),
                 ("fct_returns_warranty", ("stg_returns_warranty",), facts.claim_fact),
             )

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import SALT, salt_pair
@@ -53,6 +53,21 @@ def lookup_join(
     return joined.select(*rows.columns, *added)
 
 
+def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, usual: Column) -> DataFrame:
+    """A left ``lookup_join`` to one value per key, for when most keys have the ``usual`` one.
+
+    The keys with another value or none are worked out first, from the key column alone. If they fit
+    a broadcast, the whole rows are never shuffled. ``usual`` affects the cost, never the result.
+    """
+    if fits_broadcast(lookup):
+        return lookup_join(rows, lookup, key)
+    (name,) = lookup.drop(key).columns
+    named = rows.select(key).dropna().distinct().join(lookup, key, "left")
+    unusual = named.withColumn("_unusual", ~F.col(name).eqNullSafe(usual)).where("_unusual")
+    value = F.when(F.isnotnull(key) & F.isnull("_unusual"), usual).otherwise(F.col(name))
+    return lookup_join(rows, materialized(unusual), key).select(*rows.columns, value.alias(name))
+
+
 def optional_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """A left join to a ``lookup`` grouped by ``key``, for views whose readers may not need it.
 

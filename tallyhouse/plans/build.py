@@ -18,7 +18,7 @@ from tallyhouse.operators.frames import small_table
 from tallyhouse.plans.snapshot import merge_customer_loads
 from tallyhouse.plans.warehouse import Warehouse, expose_as_views
 from tallyhouse.policy import FIRST_LOAD_AT, REPORTING_CALENDAR
-from tallyhouse.session import materialized, side_by_side
+from tallyhouse.session import COMPACT_FILES, default_settings, materialized, side_by_side
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.sources.store import Replace
 
@@ -78,7 +78,11 @@ class WarehouseBuild:
             raise ValueError(f"stop_after must be one of {list(layers)}, got {stop_after!r}")
         self.staging.inputs.verify(RAW_SCHEMAS)
         self._start_or_resume()
-        with self.staging.inputs.bounded_tasks(), ExitStack() as spools:
+        with (
+            self.staging.inputs.bounded_tasks(),
+            default_settings(self.warehouse.spark, COMPACT_FILES),
+            ExitStack() as spools,
+        ):
             self._expose_staging(spools)
             self._merge_history()
             for layer, models in layers.items():

@@ -27,6 +27,9 @@ _TASK_SIZE_SETTINGS = (
 )
 _PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Snappy, Spark's default, leaves columns of ids much larger.
+COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
+
 SESSION_SETTINGS = {
     # Overflowing arithmetic must fail instead of yielding null.
     "spark.sql.ansi.enabled": "true",

@@ -1,15 +1,19 @@
 """Large inputs are cut into more tasks, and whole rows stay out of needless shuffles."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.models.staging import spooled_without_replays
 from tallyhouse.operators.frames import small_table
+from tallyhouse.operators.joins import sparse_lookup_join
 from tallyhouse.session import MAX_TASK_BYTES_SETTING, bounded_tasks, default_settings
 from tests.datasets import event, order, small_business, write_tables
-from tests.support import NO_BROADCASTS, bag, stages_of
+from tests.support import NO_BROADCASTS, bag, plan_of, stages_of
 
 ROWS = 6000
 BOUNDED_JOBS = [
@@ -67,3 +71,21 @@ def test_rows_with_an_id_of_their_own_are_not_shuffled_whole(spark):
             assert copy.count() == ROWS
 
     assert sum(stage.shuffleWriteBytes() for stage in stages_of(spark, spool)) < 20 * ROWS
+
+
+def test_a_build_stores_compact_files(spark, small_dir, store):
+    JOBS["warehouse_build"](spark, small_dir, store.root)
+    footers = map(pq.read_metadata, Path(store.location("fct_orders")).glob("*.parquet"))
+    assert {one.row_group(0).column(0).compression for one in footers if one.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("usual", [7, 8, None])
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10])
+def test_a_sparse_lookup_equals_a_left_join(spark, store, monkeypatch, usual, max_broadcast_rows):
+    monkeypatch.setattr("tallyhouse.operators.joins.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    values = [(None, 7), (1, 8), (2, None), *((n, 7) for n in range(3, 50))]
+    lookup = store.replace("lookup", small_table(spark, values, "id bigint, value int"))
+    rows = small_table(spark, [(n,) for n in (None, 1, 1, 2, 3, 3, 4, 99)], "id bigint")
+    joined = sparse_lookup_join(rows, lookup, "id", F.lit(usual))
+    assert ("_salt" in plan_of(joined)) == (max_broadcast_rows == 0)
+    assert bag(joined) == bag(rows.join(lookup, "id", "left"))
