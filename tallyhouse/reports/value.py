@@ -13,6 +13,7 @@ from tallyhouse.operators.frames import drill_across, stack
 from tallyhouse.operators.periods import fill_periods, in_time_order, running_balance
 from tallyhouse.operators.sampling import first_per_group
 from tallyhouse.policy import REPORTING_CALENDAR
+from tallyhouse.session import materialized
 
 _CONTRIBUTION = "revenue - cogs + subscription_revenue - claim_cost"
 
@@ -131,7 +132,9 @@ def customer_value_to_date(
 ) -> DataFrame:
     """What each customer in the customer file has contributed so far, across all three facts."""
     staging = Staging(spark, data_dir)
-    return customer_contribution(staging.customers(), _activity(staging, calendar), calendar)
+    values = customer_contribution(staging.customers(), _activity(staging, calendar), calendar)
+    with staging.inputs.bounded_tasks():
+        return materialized(values)
 
 
 def cohort_lifetime_value(
@@ -139,7 +142,9 @@ def cohort_lifetime_value(
 ) -> DataFrame:
     """How the value of an average customer builds up with age, for each month's new buyers."""
     staging = Staging(spark, data_dir)
-    return contribution_by_age(staging.customers(calendar), _activity(staging, calendar), calendar)
+    customers, activity = staging.customers(calendar), _activity(staging, calendar)
+    with staging.inputs.bounded_tasks():
+        return materialized(contribution_by_age(customers, activity, calendar))
 
 
 def revenue_concentration(

@@ -20,6 +20,7 @@ BOUNDED_JOBS = [
     "warehouse_build",
     "check_unique",
     "staging_controls",
+    "customer_value_to_date",
 ]
 
 
