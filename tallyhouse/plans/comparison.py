@@ -14,7 +14,7 @@ from tallyhouse.operators.reconcile import reconcile_tables
 from tallyhouse.plans.kpi_marts import publish_marts
 from tallyhouse.plans.upsert import screen_deliveries
 from tallyhouse.policy import REPORTING_CALENDAR
-from tallyhouse.session import side_by_side
+from tallyhouse.session import materialized, side_by_side
 from tallyhouse.sources.store import TableStore
 
 # The measures that a mart's other columns follow from.
@@ -82,4 +82,5 @@ def reconcile_order_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     screened = screen_deliveries(staging.as_received("order_deliveries"))
     accepted = screened.where("reject_reason IS NULL").drop("reject_reason")
     after = apply_changes(before, accepted, ["order_id"], "delivered_at")
-    return reconcile_order_lines(before, after)
+    with staging.inputs.bounded_tasks():
+        return materialized(reconcile_order_lines(before, after))

@@ -21,6 +21,7 @@ BOUNDED_JOBS = [
     "check_unique",
     "staging_controls",
     "customer_value_to_date",
+    "reconcile_order_builds",
 ]
 
 
