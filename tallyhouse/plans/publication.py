@@ -8,7 +8,7 @@ from tallyhouse.models.staging import Staging
 from tallyhouse.operators.frames import small_table, stack
 from tallyhouse.plans.build import RELATIONS, WarehouseBuild
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import side_by_side
+from tallyhouse.session import MAX_TASK_BYTES_SETTING, bounded_tasks, side_by_side
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.schemas import DELIVERIES, RAW_SCHEMAS
@@ -29,7 +29,13 @@ def land_raw_tables(inputs: Inputs, warehouse: Warehouse, database: str) -> Stag
         raise FileExistsError(f"{database} or {raw.path} already holds a warehouse's tables")
     inputs.verify(RAW_SCHEMAS)
     locations = {table: f"{raw.uri()}/{table}.parquet" for table in RAW_SCHEMAS}
-    side_by_side(spark, lambda table: inputs.read(table).write.parquet(locations[table]), locations)
+
+    def copy(table: str) -> None:
+        inputs.read(table).write.parquet(locations[table])
+
+    # Small tasks write small row groups, without which no later scan could be cut finely.
+    with inputs.bounded_tasks():
+        side_by_side(spark, copy, locations)
     for table, location in locations.items():
         warehouse.define_table(database, table, location, RAW_SCHEMAS[table])
     later_loads = dict.fromkeys(["customer_extracts", *DELIVERIES.values()], inputs.path)
@@ -49,16 +55,24 @@ def append_deliveries(inputs: Inputs, database: str) -> None:
     side_by_side(inputs.spark, append, DELIVERIES)
 
 
-def catalog_listing(spark: SparkSession, database: str) -> dict[str, tuple[str, int]]:
-    """Each relation's kind and row count, as a new session finds them by name alone."""
+def catalog_listing(
+    spark: SparkSession, database: str, raw_bytes: int = 0
+) -> dict[str, tuple[str, int]]:
+    """Each relation's kind and row count, as a new session finds them by name alone.
+
+    Counting a staging view drops its replays, in tasks sized for raw tables of ``raw_bytes``.
+    """
     reader = spark.newSession()
+    if limit := spark.conf.get(MAX_TASK_BYTES_SETTING, None):
+        reader.conf.set(MAX_TASK_BYTES_SETTING, limit)
     counts = stack(
         reader.table(f"{database}.{name}").selectExpr(f"'{name}' AS relation", "count(*) AS n")
         for name in PUBLISHED
     )
     listed = reader.sql(f"SHOW VIEWS IN {database}").where("NOT isTemporary").collect()
     views = {view.viewName for view in listed}
-    return {name: ("view" if name in views else "table", n) for name, n in counts.collect()}
+    with bounded_tasks(reader, raw_bytes):
+        return {name: ("view" if name in views else "table", n) for name, n in counts.collect()}
 
 
 def warehouse_catalog(
@@ -73,8 +87,8 @@ def warehouse_catalog(
     database = database or f"tallyhouse_{uuid.uuid4().hex}"
     staging = land_raw_tables(inputs, warehouse, database)
     WarehouseBuild(staging, warehouse, database=database, gated=False).run()
-    before = catalog_listing(spark, database)
+    before = catalog_listing(spark, database, inputs.stored_bytes())
     append_deliveries(inputs, database)
-    after = catalog_listing(spark, database)
+    after = catalog_listing(spark, database, inputs.stored_bytes())
     listing = [(name, *before[name], after[name][1]) for name in PUBLISHED]
     return small_table(spark, listing, _LISTING_SCHEMA)

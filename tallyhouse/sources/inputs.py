@@ -102,10 +102,14 @@ class Inputs:
         entries = ((table, self._entry(table)) for table in tables)
         return {entry: self._folder(table).signature(entry) for table, entry in entries if entry}
 
-    def bounded_tasks(self, session: SparkSession | None = None) -> AbstractContextManager[None]:
-        """A block whose tasks are sized for these inputs, in their own ``session`` or another."""
+    def stored_bytes(self) -> int:
+        """The size of the raw tables and of all that arrived after them."""
         entries = self.signature([*RAW_SCHEMAS, "customer_extracts", *DELIVERIES.values()])
-        return bounded_tasks(session or self.spark, sum(size for _, size, _ in entries.values()))
+        return sum(size for _, size, _ in entries.values())
+
+    def bounded_tasks(self) -> AbstractContextManager[None]:
+        """A block whose tasks are sized for these inputs."""
+        return bounded_tasks(self.spark, self.stored_bytes())
 
     @cached_property
     def _folders(self) -> dict[str, Folder]:

@@ -22,6 +22,7 @@ BOUNDED_JOBS = [
     "staging_controls",
     "customer_value_to_date",
     "reconcile_order_builds",
+    "warehouse_catalog",
 ]
 
 
