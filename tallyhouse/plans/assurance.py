@@ -22,7 +22,8 @@ def audit_warehouse(warehouse: Warehouse, reports: TableStore) -> bool:
     missing = [name for name in LAYER_OF_RELATION if name not in relations]
     if missing:
         raise LookupError(f"{warehouse.store.root} has never had {', '.join(missing)} built")
-    report = reports.replace(CONTROL_REPORT, run_controls(ALL_CONTROLS, relations))
+    with warehouse.staging().inputs.bounded_tasks():
+        report = reports.replace(CONTROL_REPORT, run_controls(ALL_CONTROLS, relations))
     passed = verdict(report.collect()) != ERROR
     reports.commit(state={"warehouse_passed": passed})
     return passed

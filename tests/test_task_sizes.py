@@ -23,6 +23,7 @@ BOUNDED_JOBS = [
     "customer_value_to_date",
     "reconcile_order_builds",
     "warehouse_catalog",
+    "control_suite",
 ]
 
 
