@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.profile import profile_columns
-from tallyhouse.session import side_by_side
+from tallyhouse.session import materialized, side_by_side
 from tallyhouse.sources.csv_files import load_csv, write_csv
 from tallyhouse.sources.folders import Folder, scratch_folder
 from tallyhouse.sources.inputs import Inputs
@@ -67,6 +67,8 @@ def export_csv(spark: SparkSession, data_dir: str, target: str | None = None) ->
 def seed_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Move the raw tables to ``target`` by way of CSV, and profile every column that arrived."""
     seed_dir, store = scratch_folder(spark), TableStore(spark, target)
-    write_seeds(Inputs(spark, data_dir), seed_dir)
-    load_seeds(seed_dir, store)
-    return profile_columns({table: store.read(table) for table in RAW_SCHEMAS})
+    inputs = Inputs(spark, data_dir)
+    with inputs.bounded_tasks():
+        write_seeds(inputs, seed_dir)
+        load_seeds(seed_dir, store)
+        return materialized(profile_columns({table: store.read(table) for table in RAW_SCHEMAS}))

@@ -24,6 +24,7 @@ BOUNDED_JOBS = [
     "reconcile_order_builds",
     "warehouse_catalog",
     "control_suite",
+    "seed_load",
 ]
 
 
