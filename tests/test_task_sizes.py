@@ -25,6 +25,7 @@ BOUNDED_JOBS = [
     "warehouse_catalog",
     "control_suite",
     "seed_load",
+    "fct_orders_upsert",
 ]
 
 
